@@ -12,3 +12,8 @@ from pyspark.sql import functions as F
 def named(**expressions: str) -> list[Column]:
     """Turn ``name="SQL expression"`` pairs into named columns for ``select`` or ``agg``."""
     return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+
+
+def evaluated_once(value: Column) -> Column:
+    """The same value, but as a generator, which Catalyst doesn't copy into the filters on it."""
+    return F.explode(F.array(value))

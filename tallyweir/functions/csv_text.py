@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 
 
-def split_record(line: str, width: int) -> Column:
-    """The fields of a line, still in their quotes; null unless it is a record of that width."""
-    record = rf"^{FIELD}(?:,{FIELD}){{{width - 1}}}\z"
+def split_record(line: str) -> Column:
+    """The fields of a line, still in their quotes; null unless it is exactly one record."""
     return F.expr(
-        f"""CASE WHEN {line} NOT RLIKE r'{record}' THEN NULL
-                 WHEN contains({line}, '"') THEN regexp_extract_all({line} || ',', r'({FIELD}),')
-                 ELSE split({line}, ',') END"""
+        rf"""CASE WHEN NOT (contains({line}, '"') OR contains({line}, '\r') OR contains({line}, '\n'))
+                  THEN split({line}, ',')
+                  WHEN {line} RLIKE r'^{FIELD}(?:,{FIELD})*+\z'
+                  THEN regexp_extract_all({line} || ',', r'({FIELD}),') END"""
     )
 
 

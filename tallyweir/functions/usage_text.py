@@ -1,7 +1,13 @@
-"""Strict readers for the dates, times and durations in phone logs. Unusable text gives null."""
+"""Strict readers for the dates, times and durations in phone logs.
+
+Checking a time or duration is kept apart from converting it, so that a query only pays for the
+values that it uses.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,16 +20,16 @@ DURATION = r"^\d{1,5}:\d{1,5}:\d{1,5}(?::|\z)"
 
 def is_day_first(text: str) -> Column:
     """Tell whether a date is written in the order day, month, year."""
-    return F.expr(f"{text} RLIKE r'{DAY_FIRST_DATE}'")
+    return _matches(text, DAY_FIRST_DATE)
 
 
 def parse_date(text: str) -> Column:
-    """Read a real date written dd?MM?yyyy or yyyy?MM?dd, where ? is any one non-digit."""
+    """Read a real date written dd?MM?yyyy or yyyy?MM?dd, where ? is any one non-digit; else null."""
 
     def iso(year_at: int, month_at: int, day_at: int) -> str:
         return (
-            f"concat_ws('-', substr({text}, {year_at}, 4), "
-            f"substr({text}, {month_at}, 2), substr({text}, {day_at}, 2))"
+            f"concat(substr({text}, {year_at}, 4), '-', "
+            f"substr({text}, {month_at}, 2), '-', substr({text}, {day_at}, 2))"
         )
 
     return F.expr(
@@ -32,17 +38,30 @@ def parse_date(text: str) -> Column:
     )
 
 
-def parse_time_of_day(text: str) -> Column:
-    """Read HH:mm:ss below 24:00:00 as seconds since midnight."""
-    parts = (f"substr({text}, {start}, 2)" for start in (1, 4, 7))
-    return F.expr(f"CASE WHEN {text} RLIKE r'{TIME_OF_DAY}' THEN {_seconds(*parts)} END")
+def is_time_of_day(text: str) -> Column:
+    """Tell whether text is HH:mm:ss below 24:00:00."""
+    return _matches(text, TIME_OF_DAY)
+
+
+def second_of_day(text: str) -> Column:
+    """The seconds since midnight of text that passes :func:`is_time_of_day`."""
+    return _seconds(f"substr({text}, {start}, 2)" for start in (1, 4, 7))
+
+
+def is_duration(text: str) -> Column:
+    """Tell whether text is hours:minutes:seconds. Parts may overflow; further parts are ignored."""
+    return _matches(text, DURATION)
+
+
+def duration_seconds(text: str) -> Column:
+    """The seconds of text that passes :func:`is_duration`."""
+    return _seconds(f"substring_index(substring_index({text}, ':', {n}), ':', -1)" for n in (1, 2, 3))
 
 
-def parse_duration(text: str) -> Column:
-    """Read hours:minutes:seconds as seconds. Any part may overflow; further parts are ignored."""
-    parts = (f"substring_index(substring_index({text}, ':', {n}), ':', -1)" for n in (1, 2, 3))
-    return F.expr(f"CASE WHEN {text} RLIKE r'{DURATION}' THEN {_seconds(*parts)} END")
+def _matches(text: str, pattern: str) -> Column:
+    return F.expr(f"coalesce({text} RLIKE r'{pattern}', false)")
 
 
-def _seconds(hours: str, minutes: str, seconds: str) -> str:
-    return f"3600 * bigint({hours}) + 60 * bigint({minutes}) + bigint({seconds})"
+def _seconds(parts: Iterable[str]) -> Column:
+    hours, minutes, seconds = (f"try_cast({part} AS INT)" for part in parts)
+    return F.expr(f"3600L * {hours} + 60L * {minutes} + {seconds}")

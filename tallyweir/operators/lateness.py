@@ -2,29 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Mapping
 
-from tallyweir.functions.clock import window_start
-from tallyweir.operators.running import with_running
-from tallyweir.operators.slicing import SLICE, slice_hot_keys
+from pyspark.sql import DataFrame
 
+from tallyweir.functions import named
+from tallyweir.operators.lookup import lookup_join
+from tallyweir.workspace import materialize
 
-def with_stream_time(
-    rows: DataFrame, order: str, time: str, resume_from: Column | None = None
+
+def flag_late(
+    rows: DataFrame,
+    order: str,
+    time: str,
+    window_seconds: int,
+    waits: Mapping[str, int],
+    reached_second: int | None = None,
 ) -> DataFrame:
-    """Add ``stream_time``: the greatest ``time`` of all rows so far, this one included.
+    """Add a flag for each of ``waits``, which maps the flag's name to a number of seconds.
 
-    ``resume_from`` is the stream time that earlier input had reached, if there was any.
-    """
-    sliced = slice_hot_keys(rows, [], [order])
-    timed = with_running(sliced, stream_time=("max", time)).drop(SLICE)
-    if resume_from is None:
-        return timed
-    return timed.withColumn("stream_time", F.greatest("stream_time", resume_from))
+    A row is late if an earlier row's time is at least the wait past the end of its window.
+    ``reached_second`` is the greatest time of all earlier input, in epoch seconds, if there was any.
 
+    The rows are neither sorted nor shuffled. It is enough to know, for each window, the first row
+    that closed it, and that table has about one row per window of the calendar.
+    """
 
-def is_late(time: str, window_seconds: int, wait_seconds: int) -> Column:
-    """Tell whether a row's window had ended at least ``wait_seconds`` before its stream time."""
-    since_start = F.unix_seconds("stream_time") - F.unix_seconds(window_start(time, window_seconds))
-    return since_start >= window_seconds + wait_seconds
+    def window_of(second: str | int, wait: int = 0) -> str:
+        return f"floor(({second} - {wait}) / {window_seconds})"
+
+    second = f"unix_seconds({time})"
+    last_closed = {flag: f"{window_of(second, wait)} - 1" for flag, wait in waits.items()}
+    closings = (
+        rows.groupBy(*named(own=window_of(second), **last_closed))
+        .agg(*named(first=f"min({order})"))
+        .selectExpr("*", f"explode(array(own, {', '.join(waits)})) AS _window")
+        .groupBy("_window")
+        .agg(*named(**{flag: f"min(IF(_window <= {flag}, first, NULL))" for flag in waits}))
+        .selectExpr("_window", *(f"min({f}) OVER (ORDER BY _window DESC) AS {f}" for f in waits))
+    )
+    windowed = rows.selectExpr("*", f"{window_of(second)} AS _window")
+    reached = "bigint(NULL)" if reached_second is None else f"{reached_second}L"
+    return lookup_join(windowed, materialize(closings), ["_window"], spread_by=order).selectExpr(
+        *rows.columns,
+        *(
+            f"coalesce({order} > {flag} OR _window < {window_of(reached, wait)}, false) AS {flag}"
+            for flag, wait in waits.items()
+        ),
+    )

@@ -1,175 +1,142 @@
 """All-time totals and top-k lists as they stood at each firing of a trigger.
 
-Totals only grow, so a list can change only through the items of the latest stretch. The work is
-therefore linear in the input; no grid of firings by items is ever built.
+Totals only grow, so a list can change only through the row that has just come. The work is
+therefore linear in the input, and no grid of firings by items is ever built. The tasks that find
+the firings also keep the lists, so the rows are shuffled once and only the lists come back. For
+a hot key, aggregations and windows over its slices give the totals and leaders that each opens with.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions import named
-from tallyweir.operators.slicing import SLICE, Sliced
-from tallyweir.operators.trigger import Firings
+from tallyweir.operators import leader_tasks as tasks
+from tallyweir.operators.ranking import top_k
+from tallyweir.operators.slicing import SLICE
+from tallyweir.operators.trigger import Trigger
+
+cloudpickle.register_pickle_by_value(tasks)
 
 
 @dataclass(frozen=True)
-class Board:
-    """What is ranked.
+class Tally:
+    """Counts items under a trigger.
 
-    ``item`` names the counted thing and breaks ties. ``weight`` is the positive amount that a row
-    adds to its item. ``lists`` holds one SQL condition on the item for each separate list.
+    ``item`` names the counted thing and breaks ties. ``amount`` is the positive number that a row
+    adds to its item, and ``unpublished`` the part of it that no earlier firing has seen. ``lists``
+    has one condition on the item for each separate list of ``size`` places. All three are SQL.
     """
 
+    trigger: Trigger
     item: tuple[str, ...]
-    weight: str = "1"
-    size: int = 3
+    amount: str = "1"
+    unpublished: str = "1"
     lists: tuple[str, ...] = ("true",)
+    size: int = 3
 
-
-def totals_at_firings(firings: Firings, item: Sequence[str], weight: str = "1") -> DataFrame:
-    """One row per firing and item of its stretch: what was ``added``, and the new ``total``."""
-    source = firings.source
-    rows = firings.closed.selectExpr(*source.group, "fire_no", *item, f"{weight} AS added")
-    if not source.has_hot_keys:
-        return _running_totals(rows, source.group, item)
-
-    openings = _opening_totals(_closing_totals(source, item, weight), source, item)
-    totals = _running_totals(rows.unionByName(openings), source.group, item)
-    # A stretch that crosses a cut has rows in both slices.
-    return (
-        totals.where("fire_no > 0")
-        .groupBy(*source.keys, "fire_no", *item)
-        .agg(*named(added="sum(added)", total="max(total)"))
-    )
-
-
-def leaders_at_firings(firings: Firings, board: Board, **details: str) -> DataFrame:
-    """One row per firing, list and ``place``, with the item that held it and its ``total``.
-
-    ``details`` are further output columns, each a SQL expression on the firing row.
-    """
-    source, item = firings.source, board.item
-    marks = {"fires": "true", **details}
-    rows = firings.rows.selectExpr(
-        *source.group,
-        "fire_no",
-        *item,
-        f"{board.weight} AS added",
-        *(f"IF(fires, {value}, NULL) AS {name}" for name, value in marks.items()),
-    )
-    if source.has_hot_keys:
-        closing = _closing_totals(source, item, board.weight)
-        openings = _opening_totals(closing, source, item).unionByName(
-            _opening_leaders(closing, source, board)
-        )
-        rows = rows.unionByName(openings.distinct(), allowMissingColumns=True)
-
-    totals = _running_totals(rows, source.group, item, carry=list(marks))
-    contenders = _with_standing(totals, ["fire_no", *source.group], board).where(
-        f"_standing <= {board.size} OR fires"
-    )
-    # The firing row sorts last in its stretch, so the lists are complete when it is reached.
-    boards = _with_boards(contenders, source.group, ["fire_no", "fires"], board).where("fires")
-    return _places(boards, [*source.keys, "fire_no", *details], board)
-
-
-def _running_totals(
-    rows: DataFrame, group: Sequence[str], item: Sequence[str], carry: Sequence[str] = ()
-) -> DataFrame:
-    """Sum per stretch and item, then over the stretches. Later windows reuse the one shuffle."""
-    so_far = Window.partitionBy(*item, *group).orderBy("fire_no")
-    return (
-        rows.repartition(*group)
-        .groupBy(*group, "fire_no", *item)
-        .agg(*named(added="sum(added)", **{name: f"max({name})" for name in carry}))
-        .withColumn("total", F.sum("added").over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
-    )
-
-
-def _closing_totals(source: Sliced, item: Sequence[str], weight: str) -> DataFrame:
-    """For each slice of a hot key and each item in it, the item's total when the slice ends."""
-    so_far = Window.partitionBy(*item, *source.keys).orderBy(SLICE)
-    return (
-        source.hot_rows.groupBy(*source.group, *item)
-        .agg(*named(added=f"sum({weight})"))
-        .withColumn("total", F.sum("added").over(so_far))
-    )
-
-
-def _opening_totals(closing: DataFrame, source: Sliced, item: Sequence[str]) -> DataFrame:
-    """What the items of a slice had gathered before it, as a stretch numbered 0."""
-    return closing.where("total > added").selectExpr(
-        *source.group, "0L AS fire_no", *item, "total - added AS added"
-    )
-
-
-def _opening_leaders(closing: DataFrame, source: Sliced, board: Board) -> DataFrame:
-    """The leaders that a slice inherits, who need not occur in it, as a stretch numbered 0."""
-    contenders = _with_standing(closing, source.group, board).where(f"_standing <= {board.size}")
-    in_order = Window.partitionBy(*source.keys).orderBy(SLICE, *board.item)
-    handovers = (
-        _with_boards(contenders, source.keys, [SLICE, *board.item], board)
-        .withColumn("_next_slice", F.lead(SLICE).over(in_order))
-        .where(f"_next_slice > {SLICE}")
-    )
-    return _places(handovers, [*source.keys, "_next_slice"], board).selectExpr(
-        *source.keys, f"_next_slice AS {SLICE}", "0L AS fire_no", *board.item, "total AS added"
-    )
-
-
-def _with_standing(totals: DataFrame, partition: Sequence[str], board: Board) -> DataFrame:
-    """Rank totals within a partition and list. Only the best few can enter an all-time list."""
-    lists = [F.expr(condition) for condition in board.lists]
-    best_first = Window.partitionBy(*partition, *lists).orderBy(F.desc("total"), *board.item)
-    return totals.withColumn("_standing", F.row_number().over(best_first))
-
-
-def _with_boards(
-    totals: DataFrame, partition: Sequence[str], order: Sequence[str], board: Board
-) -> DataFrame:
-    """Add ``_boards``: every list as it stands after each row, one place after another.
-
-    This is an insertion sort with one running minimum per place. A row challenges the holder of
-    the first place, and the loser challenges the next, unless it is the row's own outdated total.
-    """
-    item = f"struct({', '.join(board.item)})"
-    earlier = (
-        f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
-    lists, places = range(len(board.lists)), range(board.size)
-    entry = f"struct(-total AS minus_total, {item} AS item)"
-    challengers = [f"IF({condition}, {entry}, NULL)" for condition in board.lists]
-    for place in places:
-        duels = [(f"_challenger_{n}_{place}", f"_holder_{n}_{place}") for n in lists]
-        totals = totals.selectExpr(
-            "*",
-            *(f"{value} AS {new}" for value, (new, _) in zip(challengers, duels)),
-            *(f"min({value}) {earlier} AS {old}" for value, (_, old) in zip(challengers, duels)),
+    def per_stretch(self) -> DataFrame:
+        """One row per firing and item of its stretch: what was ``added``, and the new ``total``."""
+        source = self.trigger.source
+        counter = self.trigger.schema(self.item, "added BIGINT, total BIGINT")
+        parts = self._run(tasks.Totals.per_stretch, f"fire_no BIGINT, {counter}", with_leaders=False)
+        if not source.has_hot_keys:
+            return parts
+        # A stretch that crosses a cut has rows in several slices.
+        stretches = parts.groupBy(*source.keys, "fire_no", *self.item)
+        return stretches.agg(*named(added="sum(added)", total="max(total)"))
+
+    def leaders(self, **details: str) -> DataFrame:
+        """One row per firing, list and ``place``, with the item that held it and its ``total``.
+
+        ``details`` are further output columns, each naming a column of the firing row.
+        ``firings`` is the number of the key's last firing.
+        """
+        size = self.size
+        return self._run(
+            lambda totals: totals.leaders(size, details), self._leader_columns(details), details
         )
-        challengers = [
-            f"CASE WHEN {new} > {old} THEN {new} "
-            f"WHEN {new} < {old} AND {old}.item != {item} THEN {old} END"
-            for new, old in duels
+
+    def leaders_and_balances(self, **details: str) -> DataFrame:
+        """The :meth:`leaders`, and from the same pass rows without a place for :meth:`counters`."""
+        size = self.size
+
+        def both(totals: tasks.Totals) -> pa.Table:
+            parts = [totals.leaders(size, details), totals.balances()]
+            return pa.concat_tables(parts, promote_options="default")
+
+        return self._run(both, f"{self._leader_columns(details)}, pending BIGINT", details)
+
+    def counters(self, balances: DataFrame | None = None) -> DataFrame:
+        """Each item's amount ``published`` up to its key's last firing, and ``pending`` since."""
+        if balances is None:
+            columns = self.trigger.schema(self.item, "firings BIGINT, total BIGINT, pending BIGINT")
+            balances = self._run(tasks.Totals.balances, columns, with_totals=False)
+        sums = named(published="sum(total - pending)", pending="sum(pending)", firings="max(firings)")
+        counted = balances.where("pending IS NOT NULL")
+        return counted.groupBy(*self.trigger.source.keys, *self.item).agg(*sums)
+
+    def _leader_columns(self, details: Mapping[str, str]) -> str:
+        types = dict(self.trigger.source.rows.dtypes)
+        described = "".join(f"{name} {types[column]}, " for name, column in details.items())
+        counter = self.trigger.schema(self.item, "total BIGINT, firings BIGINT")
+        return f"fire_no BIGINT, place INT, {described}{counter}"
+
+    def _run(
+        self,
+        reduce: Callable[[tasks.Totals], pa.Table],
+        columns: str,
+        details: Mapping[str, str] | None = None,
+        with_totals: bool = True,
+        with_leaders: bool = True,
+    ) -> DataFrame:
+        keys, item = self.trigger.source.keys, self.item
+        inputs = [
+            *item,
+            *(details or {}).values(),
+            f"bigint({self.amount}) AS {tasks.AMOUNT}",
+            f"bigint({self.unpublished}) AS {tasks.UNPUBLISHED}",
+            self._list_number,
         ]
-    winners = (f"least(_challenger_{n}_{p}, _holder_{n}_{p})" for n in lists for p in places)
-    return totals.selectExpr("*", f"array({', '.join(winners)}) AS _boards")
-
-
-def _places(boards: DataFrame, columns: Sequence[str], board: Board) -> DataFrame:
-    """Unfold ``_boards`` into one row per place that is taken."""
-    return (
-        boards.selectExpr(*columns, "posexplode(_boards) AS (_position, _entry)")
-        .where("_entry IS NOT NULL")
-        .selectExpr(
-            *columns,
-            f"_position % {board.size} + 1 AS place",
-            "_entry.item.*",
-            "-_entry.minus_total AS total",
+        is_cut = self.trigger.source.has_hot_keys
+        return self.trigger.run(
+            lambda bundle: reduce(tasks.Totals(bundle, keys, item)),
+            self.trigger.schema(keys, columns),
+            inputs,
+            self._openings(with_leaders) if is_cut and with_totals else None,
+        )
+
+    @property
+    def _list_number(self) -> str:
+        cases = " ".join(f"WHEN {condition} THEN {n}" for n, condition in enumerate(self.lists))
+        return f"CASE {cases} END AS {tasks.LIST}"
+
+    def _openings(self, with_leaders: bool) -> DataFrame:
+        """What the items of each slice, and the leaders it inherits, had gathered before it."""
+        source = self.trigger.source
+        group, item, size = source.group, self.item, self.size
+        so_far = Window.partitionBy(*item, *source.keys).orderBy(SLICE)
+        closing = (
+            source.hot_rows.groupBy(*group, *item)
+            .agg(*named(added=f"sum({self.amount})"))
+            .withColumn("total", F.sum("added").over(so_far))
         )
-    )
+        openings = closing.where("total > added").selectExpr(*group, *item, "total - added AS total")
+        if with_leaders:
+            listed = closing.selectExpr("*", self._list_number)
+            inherited = (
+                top_k(listed, [*group, tasks.LIST], "total", *item, k=size)
+                .groupBy(*source.keys)
+                .applyInArrow(
+                    lambda table: tasks.inherited_leaders(table, group, item, size),
+                    self.trigger.schema([*group, *item], "place INT, total BIGINT"),
+                )
+            )
+            openings = openings.unionByName(inherited.drop("place")).distinct()
+        return openings.selectExpr(*group, *item, f"total AS {tasks.AMOUNT}", self._list_number)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tallyweir.functions import named
 
 
-def top_k(rows: DataFrame, group: Sequence[str], score: str, tie: str, k: int = 3) -> DataFrame:
-    """Keep each group's ``k`` highest scores, numbered in ``place``; the lesser ``tie`` wins ties.
+def top_k(rows: DataFrame, group: Sequence[str], score: str, *ties: str, k: int = 3) -> DataFrame:
+    """Keep each group's ``k`` highest scores, numbered in ``place``; ``ties`` sort upwards.
 
     For ``k`` up to 1000 Spark applies the limit in every task ahead of the shuffle, so a large
     group is never gathered in one place.
     """
-    best_first = Window.partitionBy(*group).orderBy(F.expr(score).desc(), tie)
+    best_first = Window.partitionBy(*group).orderBy(F.expr(score).desc(), *ties)
     return rows.withColumn("place", F.row_number().over(best_first)).where(f"place <= {k}")
 
 
@@ -45,7 +45,7 @@ def frequent_items(
     )
     best_evicted = F.expr(f"max(IF(place > {capacity}, weight, 0))")
     return (
-        top_k(weights, group, "weight", item, capacity + 1)
+        top_k(weights, group, "weight", item, k=capacity + 1)
         .withColumn("evicted", best_evicted.over(Window.partitionBy(*group)))
         .where(f"place <= {capacity}")
         .join(sizes, list(group))

@@ -1,14 +1,14 @@
-"""Per-row running aggregates."""
+"""Per-row running aggregates and counts."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.operators.slicing import SLICE, Sliced
+from tallyweir.operators.slicing import BUNDLE, SLICE, Sliced, slice_hot_keys
 
 Running = tuple[Literal["sum", "min", "max"], str]
 
@@ -22,26 +22,27 @@ def with_running(sliced: Sliced, **columns: Running) -> DataFrame:
     slice of a hot key is led by one extra row that stands for all slices before it.
     """
 
-    def accumulate(frame: DataFrame, window: WindowSpec) -> DataFrame:
+    def accumulate(
+        frame: DataFrame, partition: Sequence[str], order: Sequence[str], last: str
+    ) -> DataFrame:
+        within = f"PARTITION BY {', '.join(partition)}" if partition else ""
+        window = f"{within} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND {last}"
         return frame.withColumns(
-            {name: F.expr(f"{how}({name})").over(window) for name, (how, _) in columns.items()}
+            {name: F.expr(f"{how}({name}) OVER ({window})") for name, (how, _) in columns.items()}
         )
 
-    def in_order(partition: Sequence[str], order: Sequence[str], last: int) -> WindowSpec:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        return window.rowsBetween(Window.unboundedPreceding, last)
-
-    rows = sliced.rows.withColumns({name: F.expr(value) for name, (_, value) in columns.items()})
-    if not sliced.has_hot_keys:
-        return accumulate(rows, in_order(sliced.keys, sliced.order, 0))
-
-    per_slice = sliced.hot_rows.groupBy(*sliced.group).agg(
-        *(F.expr(f"{how}({value}) AS {name}") for name, (how, value) in columns.items())
+    values = [f"{value} AS {name}" for name, (_, value) in columns.items()]
+    rows = sliced.rows.selectExpr("*", *values, "true AS _is_input")
+    if sliced.has_hot_keys:
+        per_slice = sliced.hot_rows.groupBy(*sliced.group).agg(
+            *(F.expr(f"{how}({value}) AS {name}") for name, (how, value) in columns.items())
+        )
+        openings = accumulate(per_slice, sliced.keys, [SLICE], "1 PRECEDING")
+        rows = rows.unionByName(openings, allowMissingColumns=True)
+    running = accumulate(
+        sliced.bundled(rows), [*sliced.group, BUNDLE], [*sliced.order, "_is_input"], "CURRENT ROW"
     )
-    openings = accumulate(per_slice, in_order(sliced.keys, [SLICE], -1))
-    led = rows.unionByName(openings.withColumn("_opens", F.lit(True)), allowMissingColumns=True)
-    order = [*sliced.order, F.desc("_opens")]
-    return accumulate(led, in_order(sliced.group, order, 0)).where("_opens IS NULL").drop("_opens")
+    return running.where("_is_input").drop("_is_input", SLICE, BUNDLE)
 
 
 def count_up(
@@ -53,4 +54,16 @@ def count_up(
     """
     blocks = ranges.withColumn("_block", F.expr(f"explode(sequence({first}, {last}, {block}))"))
     numbers = F.expr(f"explode(sequence(_block, least(_block + {block - 1}, {last})))")
-    return blocks.repartition(*blocks.columns).withColumn(output, numbers).drop("_block")
+    # Left to itself, Spark would size the tasks by the blocks and not by what they unfold to.
+    tasks = ranges.sparkSession.sparkContext.defaultParallelism
+    return blocks.repartition(tasks, *blocks.columns).withColumn(output, numbers).drop("_block")
+
+
+def positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The key and order columns with each row's ``position`` in its key, counted from 1.
+
+    Copies of a row are folded for the sort and unfolded afterwards, so any number of them is fine.
+    """
+    distinct = rows.groupBy(*keys, *order).count()
+    through = with_running(slice_hot_keys(distinct, keys, order), through=("sum", "count"))
+    return count_up(through, "through - count + 1", "through", "position").drop("count", "through")

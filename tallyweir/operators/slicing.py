@@ -5,8 +5,8 @@ task per key. Here a key with more than a task's share of the rows is cut along
 Operators then summarise each slice, work out from the small summaries what state each slice
 opens with, and process all slices in parallel.
 
-The cuts are constants in the plan, so a task that is run again finds the same rows in its slice.
-They only spread the work: results never depend on where they fall.
+The cuts are chosen from a sample and are constants in the plan, so a task that is run again finds
+the same rows in its slice. They only spread the work: no result depends on where they fall.
 """
 
 from __future__ import annotations
@@ -17,38 +17,47 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
+from tallyweir.workspace import cached
+
 SLICE = "_slice"
+BUNDLE = "_bundle"
 
-MAX_ROWS_SETTING = "spark.tallyweir.maxRowsPerSlice"
-DEFAULT_MAX_ROWS = 2_000_000
-# Below this size the extra passes cost more than the single task that they would replace.
-MIN_ROWS = 100_000
+# The number of rows that one task should take: a core's share, within these bounds.
+MAX_ROWS_SETTING = "spark.tallyweir.maxRowsPerTask"
+DEFAULT_MAX_ROWS = 1_000_000
+MIN_ROWS = 20_000
+# For a smaller key the extra passes would cost more than the one task that they replace.
+MIN_HOT_ROWS = 100_000
 
-# Bounds on the sample of (key hash, position) from which the cuts are chosen.
-SAMPLE_ROWS_PER_SLICE = 256
+# Bounds on the sample of key hashes and positions, and on the slices that it can tell apart.
+SAMPLED_PER_HOT_KEY = 200
 MAX_SAMPLE_ROWS = 4_000_000
 MAX_SLICES = 250_000
 
 
 @dataclass(frozen=True)
 class Sliced:
-    """Rows with their key and order. If any key is hot they have a slice number as well.
+    """Rows with their key and order, and the number of task-sized ``bundles`` that they fill.
 
-    Slice numbers of a hot key are positive and rise with the order; other keys are in slice 0.
+    If any key is hot the rows have a slice number too. For a hot key it is positive and rises with
+    the order; other keys are in slice 0. ``has_large_ties`` warns that some slice is still too
+    large, because its rows can't be told apart by a numeric order column.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    has_hot_keys: bool
+    bundles: int
+    has_hot_keys: bool = False
+    has_large_ties: bool = False
 
     @property
     def group(self) -> tuple[str, ...]:
-        """The columns that identify one task-sized run of consecutive rows of one key."""
+        """The columns that identify one run of consecutive rows of one key."""
         return (*self.keys, SLICE) if self.has_hot_keys else self.keys
 
     @property
@@ -56,42 +65,73 @@ class Sliced:
         """The rows of the keys that were cut."""
         return self.rows.where(f"{SLICE} > 0")
 
+    def bundled(self, rows: DataFrame) -> DataFrame:
+        """Shuffle whole groups of ``rows`` into bundles; a key's slices go to one after another."""
+        turn = f"{_key_hash(self.keys)} DIV 2 + {SLICE if self.has_hot_keys else 0}"
+        numbered = rows.withColumn(BUNDLE, F.expr(f"int(pmod({turn}, {self.bundles}))"))
+        return numbered.repartitionById(min(self.bundles, MAX_SLICES), BUNDLE)
+
 
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sliced:
-    """Measure the keys of ``rows`` and cut those that are too large for one task.
+    """Measure the keys of ``rows`` in one pass, and cut those that are too large for one task.
 
     Without ``keys`` the whole input is one key. The first ``order`` column must be a number or a
     timestamp. Nulls sort first, which is how a caller puts saved state ahead of new rows.
     """
     keys, order = tuple(keys), tuple(order)
-    key_hash = f"xxhash64({', '.join(keys)})" if keys else "0L"
-    sizes = rows.selectExpr(f"{key_hash} AS key_hash").groupBy("key_hash").count()
-    total, largest = sizes.selectExpr("sum(count)", "max(count)").first()
-    budget = _rows_per_slice(rows.sparkSession, total or 0)
-    if not total or largest <= budget:
-        return Sliced(rows, keys, order, has_hot_keys=False)
-
-    positions = _positions(rows, order)
-    fraction = min(1.0, SAMPLE_ROWS_PER_SLICE / budget, MAX_SAMPLE_ROWS / total)
-    sample = rows.selectExpr(key_hash, *positions).sample(fraction, seed=0).toArrow()
-    hashes, *sampled = (column.to_numpy() for column in sample.columns)
+    spark = rows.sparkSession
+    max_rows = int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
+    min_hot_rows = min(MIN_HOT_ROWS, max_rows)
+    fraction, (hashes, *sampled) = _sample(
+        rows.selectExpr(_key_hash(keys), *_positions(rows, order)),
+        min(1.0, SAMPLED_PER_HOT_KEY / min_hot_rows),
+    )
+    total = len(hashes) / fraction
+    budget = min(max_rows, max(MIN_ROWS, math.ceil(total / spark.sparkContext.defaultParallelism)))
+    bundles = max(1, math.ceil(total / budget))
     distinct, seen = np.unique(hashes, return_counts=True)
+    if seen.max(initial=0) <= fraction * max(budget, min_hot_rows):
+        return Sliced(rows, keys, order, bundles)
+
     # Half the budget leaves a wide margin for sampling error.
-    hot_hashes = distinct[seen >= min(seen.max(), fraction * budget / 2)]
-    is_hot = np.isin(hashes, hot_hashes)
-    slices = min(max(2, math.ceil(is_hot.sum() / fraction / budget)), MAX_SLICES)
+    hot_hashes = distinct[seen > fraction * budget / 2]
+    hot_sample = [values[np.isin(hashes, hot_hashes)] for values in sampled]
+    values, repeats = np.unique(hot_sample[0], return_counts=True)
+    crowded = values[repeats > fraction * budget]
+    ranged = _with_ranges(rows, order, hot_sample, crowded, min(bundles, MAX_SLICES))
+    slice_no = F.expr(f"IF({_is_among(_key_hash(keys), hot_hashes)}, {SLICE} + 1, 0)")
+    has_large_ties = len(sampled) == 1 and bool(np.isfinite(crowded).any())
+    return Sliced(ranged.withColumn(SLICE, slice_no), keys, order, bundles, True, has_large_ties)
+
 
-    ranged = _with_ranges(rows, positions, [values[is_hot] for values in sampled], slices)
-    hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})"
-    numbered = ranged.withColumn(SLICE, F.expr(f"IF({hot}, {SLICE} + 1, 0)"))
-    return Sliced(numbered, keys, order, has_hot_keys=True)
+def _with_ranges(
+    rows: DataFrame,
+    order: Sequence[str],
+    sampled: Sequence[np.ndarray],
+    crowded: np.ndarray,
+    count: int,
+) -> DataFrame:
+    """Number about ``count`` ranges of the order in ``SLICE``.
+
+    A ``crowded`` position, such as the time on all clocks that were never set, gets a range of its
+    own, which is cut again by the tie-breaker. Rows without any order are dealt out by their hash.
+    """
+    leading, *tie_breaker = _positions(rows, order)
+    tied = crowded[np.isfinite(crowded)]
+    cuts = np.concatenate([_even_cuts(sampled[0], count), tied, np.nextafter(tied, np.inf)])
+    ranged, number = _bucketize(rows, leading, cuts, "_range"), "_range"
+    if tied.size and tie_breaker:
+        tie_cuts = _even_cuts(sampled[1][np.isin(sampled[0], tied)], count)
+        ranged = _bucketize(ranged, tie_breaker[0], tie_cuts, "_tie")
+        number = f"{number} * {count + 1} + IF({_is_among(leading, tied)}, _tie, 0)"
+    if tied.size < crowded.size:
+        unordered = " AND ".join(f"{name} IS NULL" for name in order)
+        number = f"IF({unordered}, pmod({_key_hash(rows.columns)}, {count}), {count} + {number})"
+    return ranged.selectExpr(*rows.columns, f"bigint({number}) AS {SLICE}")
 
 
-def _rows_per_slice(spark: SparkSession, total: int) -> int:
-    """One core's share of the rows, within the fixed bounds."""
-    fair_share = math.ceil(total / spark.sparkContext.defaultParallelism)
-    most = int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-    return min(most, max(MIN_ROWS, fair_share))
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})" if keys else "0L"
 
 
 def _positions(rows: DataFrame, order: Sequence[str]) -> list[str]:
@@ -106,35 +146,25 @@ def _positions(rows: DataFrame, order: Sequence[str]) -> list[str]:
     return [f"coalesce(double({name}), double('-inf'))" for name in numeric]
 
 
-def _with_ranges(
-    rows: DataFrame, positions: Sequence[str], samples: Sequence[np.ndarray], slices: int
-) -> DataFrame:
-    """Number ranges of about equal size in ``SLICE``.
-
-    A position that fills whole ranges by itself, such as the time on a clock that was never set,
-    gets a range of its own, which is cut again by the tie-breaker.
-    """
-    cuts, repeats = np.unique(_even_cuts(samples[0], slices), return_counts=True)
-    crowded = cuts[repeats > 1]
-    cuts = np.union1d(cuts, np.nextafter(crowded, np.inf))
-    rows = _bucketize(rows, positions[0], cuts, SLICE)
-    if len(positions) == 1 or not crowded.size:
-        return rows
-
-    tied = samples[1][np.isin(samples[0], crowded)]
-    rows = _bucketize(rows, positions[1], _even_cuts(tied, slices), "_tie")
-    listed = ", ".join(f"double('{value}')" for value in crowded)
-    within = f"IF({positions[0]} IN ({listed}), _tie, 0)"
-    return rows.withColumn(SLICE, F.expr(f"{SLICE} * {slices + 1} + {within}")).drop("_tie")
+def _sample(rows: DataFrame, fraction: float) -> tuple[float, list[np.ndarray]]:
+    """Fetch a sample of bounded size; return the fraction really taken, and its columns."""
+    with cached(rows.sample(fraction, seed=0)) as sample:
+        share = min(1.0, MAX_SAMPLE_ROWS / max(1, sample.count()))
+        fetched = sample.sample(share, seed=1).toArrow()
+    return fraction * share, [column.to_numpy() for column in fetched.columns]
 
 
 def _even_cuts(sample: np.ndarray, slices: int) -> np.ndarray:
-    """The first value of each of ``slices`` equally long runs of the sorted sample."""
-    return np.sort(sample)[np.arange(slices) * len(sample) // slices]
+    """The values that divide the sample into ``slices`` equally long runs."""
+    return np.sort(sample)[np.arange(1, slices) * len(sample) // slices]
 
 
 def _bucketize(rows: DataFrame, position: str, cuts: np.ndarray, output: str) -> DataFrame:
     inner = np.unique(cuts[np.isfinite(cuts)]).tolist() or [0.0]
     search = Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol="_at", outputCol=output)
-    bucketed = search.transform(rows.withColumn("_at", F.expr(position)))
-    return bucketed.withColumn(output, F.expr(f"bigint({output})")).drop("_at")
+    return search.transform(rows.withColumn("_at", F.expr(position))).drop("_at")
+
+
+def _is_among(value: str, numbers: np.ndarray) -> str:
+    suffix = "D" if numbers.dtype.kind == "f" else "L"
+    return f"{value} IN ({', '.join(f'{number!r}{suffix}' for number in numbers.tolist())})"

@@ -1,9 +1,9 @@
 """The threshold trigger: a key fires when one of its counters reaches a limit, and all reset.
 
 Where a key fires depends on where it fired last, which no window function can express, so this
-operator runs Python on Arrow batches. A hot key is still spread over the cluster: a slice can
-only open in a few ways that matter, each slice is summarised for all of them, and a pass over
-the summaries alone tells which one applies.
+operator runs NumPy on task-sized bundles of rows. A hot key is still spread over the cluster: a
+slice can only open in a few ways that matter, each slice is summarised for all of them, and a
+pass over the summaries alone tells which one applies.
 """
 
 from __future__ import annotations
@@ -12,40 +12,20 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyweir.operators import trigger_tasks as tasks
-from tallyweir.operators.running import with_running
-from tallyweir.operators.slicing import Sliced
+from tallyweir.operators.slicing import BUNDLE, Sliced
 
 # Executors then need no installed copy of the package.
 cloudpickle.register_pickle_by_value(tasks)
 
 
 @dataclass(frozen=True)
-class Firings:
-    """The rows of ``source`` with the columns that a trigger adds.
-
-    ``fire_no`` numbers a key's stretches from 1; a stretch ends with the row that fires.
-    ``fires`` marks that row. :func:`fire_on_thresholds` also gives ``firings``, the number of
-    times the key has fired by the end of the input; rows with a greater ``fire_no`` still wait.
-    """
-
-    source: Sliced
-    rows: DataFrame
-
-    @property
-    def closed(self) -> DataFrame:
-        """The rows up to and including each key's last firing."""
-        return self.rows.where("fire_no <= firings")
-
-
-def fire_on_thresholds(
-    source: Sliced, thresholds: Mapping[str, int], earlier_firings: str = "0"
-) -> Firings:
-    """Run the trigger over each key's rows in order.
+class Trigger:
+    """A trigger over each key's rows in order.
 
     ``thresholds`` maps what a row adds to a counter, as a SQL expression that is never negative,
     to that counter's limit. No surplus is carried over a firing.
@@ -53,74 +33,83 @@ def fire_on_thresholds(
     To resume, put the saved counters into ``source`` as rows with a null order, and name the
     column in which those rows hold the key's number of firings so far as ``earlier_firings``.
     """
-    limits = list(thresholds.values())
-    if not source.keys or not limits or min(limits) < 1:
-        raise ValueError("a trigger needs a key and thresholds of at least 1")
-    weights = {tasks.WEIGHT.format(index): added for index, added in enumerate(thresholds)}
-    inputs = {**weights, tasks.EARLIER: earlier_firings, tasks.FINAL: "NULL"}
-    helpers = [f"bigint({value}) AS {name}" for name, value in inputs.items()]
-
-    rows = source.rows.selectExpr("*", *helpers)
-    if source.has_hot_keys:
-        hot_rows = source.hot_rows.selectExpr(*source.group, *source.order, *helpers)
-        rows = rows.unionByName(_openings(hot_rows, source, limits), allowMissingColumns=True)
-
-    columns = source.rows.columns
-    numbered = _in_tasks(
-        rows.repartition(*source.group).sortWithinPartitions(*source.group, *source.order),
-        partial(tasks.number_rows, group=source.group, limits=limits, columns=columns),
-        keep=columns,
-        add=["fire_no BIGINT", "fires BOOLEAN", "firings BIGINT"],
-    )
-    return Firings(source, numbered)
-
-
-def fire_every(source: Sliced, count: int, weight: str) -> Firings:
-    """Fire at every ``count``-th unit of each key, where column ``weight`` holds a row's units.
-
-    With one counter and no surplus the firings follow from a running sum, so no Python is needed.
-    A row whose units span several stretches is split, and ``weight`` is then each part's share.
-    """
-    before = f"_through - {weight}"
-    stretches = f"sequence(({before}) DIV {count} + 1, (_through - 1) DIV {count} + 1)"
-    share = f"least(_through, fire_no * {count}) - greatest({before}, (fire_no - 1) * {count})"
-    rows = (
-        with_running(source, _through=("sum", weight))
-        .withColumn("fire_no", F.expr(f"explode({stretches})"))
-        .withColumns({"fires": F.expr(f"_through >= fire_no * {count}"), weight: F.expr(share)})
-    )
-    return Firings(source, rows.drop("_through"))
-
-
-def _openings(hot_rows: DataFrame, source: Sliced, limits: Sequence[int]) -> DataFrame:
-    """One row per slice of a hot key, with the counters and firings that the slice opens with."""
-
-    def longs(patterns: Sequence[str], *names: str) -> list[str]:
-        counters = [pattern.format(index) for pattern in patterns for index in range(len(limits))]
-        return [f"{name} BIGINT" for name in (*counters, *names)]
-
-    group = source.group
-    summaries = _in_tasks(
-        hot_rows.repartition(*group).sortWithinPartitions(*group, *source.order),
-        partial(tasks.summarise_slices, group=group, limits=limits),
-        keep=group,
-        add=longs([tasks.REACHED, tasks.LEFT], tasks.EARLIER, tasks.FIRED),
-    )
-    # Counters only grow, so sorting by them restores the order of a slice's summary rows.
-    reached = [tasks.REACHED.format(index) for index in range(len(limits))]
-    openings = _in_tasks(
-        summaries.repartition(*source.keys).sortWithinPartitions(*group, *reached),
-        partial(tasks.chain_slices, group=group, limits=limits),
-        keep=group,
-        add=longs([tasks.WEIGHT], tasks.EARLIER, tasks.FINAL),
-    )
-    whole_key = Window.partitionBy(*source.keys)
-    return openings.withColumn(tasks.FINAL, F.max(tasks.FINAL).over(whole_key))
-
-
-def _in_tasks(
-    rows: DataFrame, task: Callable, keep: Sequence[str], add: Sequence[str]
-) -> DataFrame:
-    types = dict(rows.dtypes)
-    kept = [f"{name} {types[name]}" for name in keep]
-    return rows.mapInArrow(task, ", ".join([*kept, *add]))
+
+    source: Sliced
+    thresholds: Mapping[str, int]
+    earlier_firings: str = "0"
+
+    def __post_init__(self) -> None:
+        if not self.source.keys or min(self.thresholds.values(), default=0) < 1:
+            raise ValueError("a trigger needs a key and thresholds of at least 1")
+
+    def numbered(self, *columns: str) -> DataFrame:
+        """Every row's key, order and ``columns``, with three more.
+
+        ``fire_no`` numbers a key's stretches from 1; a stretch ends with the row that ``fires``.
+        ``firings`` is the number of times the key has fired by the end of the input, so rows with
+        a greater ``fire_no`` are still waiting.
+        """
+        kept = [*self.source.keys, *self.source.order, *columns]
+        schema = self.schema(kept, "fire_no BIGINT, fires BOOLEAN, firings BIGINT")
+        return self.run(partial(tasks.number_rows, columns=kept), schema, columns)
+
+    def run(
+        self,
+        task: Callable[[tasks.Numbered], pa.Table],
+        schema: str,
+        inputs: Sequence[str],
+        openings: DataFrame | None = None,
+    ) -> DataFrame:
+        """Shuffle the rows once, number each bundle, and let ``task`` reduce it on the spot.
+
+        The task sees the key, the order and ``inputs``, which are SQL select items. ``openings``
+        are further rows, with the state that the task needs at the start of each slice.
+        """
+        source, rule = self.source, self._rule
+        rows = self._task_input(source.rows, inputs)
+        if source.has_hot_keys:
+            rows = rows.unionByName(self._opening_counters(), allowMissingColumns=True)
+        if openings is not None:
+            marked = openings.selectExpr("*", f"0L AS {tasks.FINAL}")
+            rows = rows.unionByName(marked, allowMissingColumns=True)
+        bundles = source.bundled(rows).groupBy(BUNDLE)
+        return bundles.applyInArrow(lambda table: task(tasks.Numbered(table, rule)), schema)
+
+    def schema(self, columns: Sequence[str], added: str) -> str:
+        """The schema of some columns of the source, followed by ``added``."""
+        types = dict(self.source.rows.dtypes)
+        return ", ".join([*(f"{name} {types[name]}" for name in columns), added])
+
+    @property
+    def _rule(self) -> tasks.Rule:
+        return tasks.Rule(self.source.group, self.source.order, list(self.thresholds.values()))
+
+    @property
+    def _helpers(self) -> dict[str, str]:
+        weights = {tasks.WEIGHT.format(n): added for n, added in enumerate(self.thresholds)}
+        return {**weights, tasks.EARLIER: self.earlier_firings, tasks.FINAL: "NULL"}
+
+    def _task_input(self, rows: DataFrame, inputs: Sequence[str] = ()) -> DataFrame:
+        columns = dict.fromkeys([*self.source.group, *self.source.order, *inputs])
+        helpers = (f"bigint({value}) AS {name}" for name, value in self._helpers.items())
+        return rows.selectExpr(*columns, *helpers)
+
+    def _opening_counters(self) -> DataFrame:
+        """One row per slice of a hot key, with the counters and firings that it opens with."""
+        source, rule = self.source, self._rule
+        summaries = (
+            source.bundled(self._task_input(source.hot_rows))
+            .groupBy(BUNDLE)
+            .applyInArrow(
+                lambda table: tasks.summarise_slices(table, rule),
+                self.schema(source.group, f"{tasks.EARLIER} BIGINT, summary BINARY"),
+            )
+        )
+        return (
+            summaries.repartition(*source.keys)
+            .sortWithinPartitions(*source.group)
+            .mapInArrow(
+                partial(tasks.chain_slices, rule=rule),
+                self.schema(source.group, ", ".join(f"{name} BIGINT" for name in self._helpers)),
+            )
+        )

@@ -1,166 +1,173 @@
-"""What the tasks of the threshold trigger do with their sorted Arrow batches.
+"""What a task of the threshold trigger does with its Arrow rows.
 
-Rows arrive sorted by group and order. ``WEIGHT`` columns hold what each row adds to each
-counter. Nothing from the package is imported, so that the module can travel with the tasks.
+Nothing from the package is imported here, so that the module can travel with the tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-WEIGHT, REACHED, LEFT = "_weight_{}", "_reached_{}", "_left_{}"
-EARLIER, FIRED, FINAL = "_earlier", "_fired", "_final"
+# Helper columns: what a row adds to each counter, and its key's firings before the row's group
+# and by the end of the input. Only the rows that open a slice have the last one.
+WEIGHT, EARLIER, FINAL = "_weight_{}", "_earlier", "_final"
 
-Batches = Iterator[pa.RecordBatch]
 
+class Rule(NamedTuple):
+    """The columns that group and order the rows, and the limit of each counter."""
 
-def number_rows(
-    batches: Batches, group: Sequence[str], limits: Sequence[int], columns: Sequence[str]
-) -> Batches:
-    """Add ``fire_no``, ``fires`` and ``firings`` to ``columns``, and drop the opening rows."""
-    for table, starts, ends in _whole_groups(batches, group):
-        _, first, following = _links(_matrix(table, WEIGHT, limits), limits, starts)
-        fires = np.zeros(table.num_rows, dtype=bool)
-        for row, end in zip(first.tolist(), ends.tolist()):
-            while row < end:
-                fires[row] = True
-                row = following[row]
+    group: Sequence[str]
+    order: Sequence[str]
+    limits: Sequence[int]
 
-        before = np.cumsum(fires) - fires
-        shift = np.maximum.reduceat(_longs(table, EARLIER), starts) - before[starts]
-        at_end = before[ends - 1] + fires[ends - 1] + shift
-        firings = np.maximum(at_end, np.maximum.reduceat(_longs(table, FINAL), starts))
-        numbered = _extend(
-            table.select(columns),
-            fire_no=before + np.repeat(shift, ends - starts) + 1,
-            fires=fires,
-            firings=np.repeat(firings, ends - starts),
-        )
-        yield from numbered.filter(table[FINAL].is_null()).to_batches()
 
+class Bundle:
+    """Whole groups of rows, put in order. Arrays and row numbers all refer to that order."""
 
-def summarise_slices(batches: Batches, group: Sequence[str], limits: Sequence[int]) -> Batches:
-    """List the rows at which a slice could first fire, and how the slice would end after each.
+    def __init__(self, table: pa.Table, group: Sequence[str], order: Sequence[str]) -> None:
+        groups = _ranks(table, group)
+        self._table = table
+        self._rows = np.lexsort([*(_sortable(table, name) for name in reversed(order)), groups])
+        self.member = groups[self._rows]
+        self.starts, self.ends = run_bounds(self.member)
 
-    Counters that open above zero only fire sooner, so the list ends at the row that fires from
-    zero and is never longer than the sum of the limits.
-    """
-    for table, starts, ends in _whole_groups(batches, group):
-        weights = _matrix(table, WEIGHT, limits)
-        sums, first, following = _links(weights, limits, starts)
-        rows = np.arange(table.num_rows)
-        member = np.repeat(np.arange(len(starts)), ends - starts)
-
-        # Pointer doubling finds each row's last firing in the slice and the number in between.
-        hops = (following < ends[member]).astype(np.int64)
-        last = np.where(hops, following, rows)
-        while (further := hops[last]).any():
-            hops, last = hops + further, last[last]
-
-        counted = weights.any(axis=0) | (rows == starts[member])
-        head = np.flatnonzero(counted & (rows <= first[member]))
-        start, end = starts[member[head]], ends[member[head]]
-        summary = _extend(
-            table.select(group).take(head),
-            **_by_counter(REACHED, sums[:, head] - sums[:, start] + weights[:, start]),
-            **_by_counter(LEFT, sums[:, end - 1] - sums[:, last[head]]),
-            **{
-                EARLIER: np.maximum.reduceat(_longs(table, EARLIER), starts)[member[head]],
-                FIRED: hops[head] + 1,
-            },
-        )
-        yield from summary.to_batches()
-
-
-def chain_slices(batches: Batches, group: Sequence[str], limits: Sequence[int]) -> Batches:
-    """Follow each key through its slice summaries, giving the state that each slice opens with."""
-    current_key, counters, firings = None, None, 0
-    for table, starts, ends in _whole_groups(batches, group):
-        reached, left = _matrix(table, REACHED, limits).T, _matrix(table, LEFT, limits).T
-        earlier, fired = _longs(table, EARLIER), _longs(table, FIRED)
-        slices = table.select(group).take(starts)
-        states = []
-        for values, start, end in zip(slices.to_pylist(), starts, ends):
-            key = [values[name] for name in group[:-1]]
-            if key != current_key:
-                current_key, counters, firings = key, np.zeros_like(limits), earlier[start]
-            opening = (*counters, firings)
-            hits = start + np.flatnonzero((counters + reached[start:end] >= limits).any(axis=1))
-            if hits.size:
-                counters, firings = left[hits[0]], firings + fired[hits[0]]
-            else:
-                counters = counters + reached[end - 1]
-            states.append((*opening, firings))
-        *weights, before, after = np.array(states, dtype=np.int64).T
-        openings = _extend(slices, **_by_counter(WEIGHT, weights), **{EARLIER: before, FINAL: after})
-        yield from openings.to_batches()
+    def longs(self, name: str, missing: int = 0) -> np.ndarray:
+        """The values of an integer column."""
+        return self._table[name].fill_null(missing).to_numpy()[self._rows]
 
+    def ranks(self, names: Sequence[str]) -> np.ndarray:
+        """Numbers from 0 that are equal, and sort, as the values of some columns do."""
+        return _ranks(self._table, names)[self._rows]
 
-def _links(
-    weights: np.ndarray, limits: Sequence[int], starts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Running sums, each group's first firing from zero, and the firing that follows each row.
+    def greatest(self, values: np.ndarray) -> np.ndarray:
+        """The greatest value of each group."""
+        return np.maximum.reduceat(values, self.starts)
 
-    A firing past the end of its group means that there is none.
-    """
-    sums = np.cumsum(weights, axis=1)
+    def pick(self, names: Sequence[str], rows: np.ndarray) -> dict[str, pa.ChunkedArray]:
+        """Some columns of some rows, in the types that Spark expects back."""
+        picked = self._table.select(names).take(self._rows[rows])
+        return {
+            name: values.cast(pa.timestamp("us", "UTC")) if _is_time(values) else values
+            for name, values in zip(names, picked.columns)
+        }
 
-    def firing_from(bases: np.ndarray) -> np.ndarray:
-        return np.minimum.reduce(
-            [np.searchsorted(run, base + limit) for run, base, limit in zip(sums, bases, limits)]
-        )
 
-    return sums, firing_from(sums[:, starts] - weights[:, starts]), firing_from(sums)
+class Numbered(Bundle):
+    """A bundle with each row's ``fire_no``, ``fires`` and ``firings``."""
 
+    def __init__(self, table: pa.Table, rule: Rule) -> None:
+        super().__init__(table, rule.group, rule.order)
+        _, first, following = _links(self, rule.limits)
+        self.fires = np.zeros(table.num_rows, dtype=bool)
+        for row, end in zip(first.tolist(), self.ends.tolist()):
+            while row < end:
+                self.fires[row] = True
+                row = following[row]
 
-def _whole_groups(
-    batches: Batches, group: Sequence[str]
-) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
-    """Recut batches so that none ends inside a group; give each with its groups' bounds."""
+        through = np.cumsum(self.fires)
+        before = through - self.fires
+        shift = self.greatest(self.longs(EARLIER)) - before[self.starts]
+        final = self.longs(FINAL, missing=-1)
+        self.is_input = final < 0
+        self.fire_no = before + shift[self.member] + 1
+        self.firings = np.maximum(through[self.ends - 1] + shift, self.greatest(final))[self.member]
 
-    def with_bounds(parts: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-        table = pa.Table.from_batches(parts)
-        starts = _group_starts(table, group)
-        return table, starts, np.append(starts[1:], table.num_rows)
 
-    held = []
-    for batch in filter(len, batches):
-        cut = _group_starts(batch, group)[-1]
-        if cut:
-            yield with_bounds([*held, batch.slice(0, cut)])
-            held = []
-        held.append(batch.slice(cut))
-    if held:
-        yield with_bounds(held)
+def number_rows(bundle: Numbered, columns: Sequence[str]) -> pa.Table:
+    """Return the input rows with their numbers."""
+    rows = np.flatnonzero(bundle.is_input)
+    numbers = {"fire_no": bundle.fire_no, "fires": bundle.fires, "firings": bundle.firings}
+    return pa.table(bundle.pick(columns, rows) | {name: v[rows] for name, v in numbers.items()})
 
 
-def _group_starts(rows: pa.Table | pa.RecordBatch, group: Sequence[str]) -> np.ndarray:
-    opens = np.zeros(rows.num_rows, dtype=bool)
-    opens[0] = True
-    for name in group:
-        this, previous = rows[name][1:], rows[name][:-1]
-        one_is_null = pc.xor(this.is_null(), previous.is_null())
-        opens[1:] |= np.asarray(pc.coalesce(pc.not_equal(this, previous), one_is_null), dtype=bool)
-    return np.flatnonzero(opens)
+def summarise_slices(table: pa.Table, rule: Rule) -> pa.Table:
+    """For each slice, list the rows at which it could first fire and how it would end after each.
 
+    Counters that open above zero only fire sooner, so the list stops at the row that fires from
+    zero and is never longer than the sum of the limits. Each entry has the counters reached at
+    that row, the counters left at the end of the slice, and the slice's number of firings.
+    """
+    bundle = Bundle(table, rule.group, rule.order)
+    sums, first, following = _links(bundle, rule.limits)
+    # Pointer doubling finds the last firing after each row, and the number of firings up to it.
+    hops = (following < bundle.ends[bundle.member]).astype(np.int64)
+    last = np.where(hops, following, np.arange(table.num_rows))
+    while (further := hops[last]).any():
+        hops, last = hops + further, last[last]
+
+    summaries = []
+    for start, end, fire in zip(bundle.starts, bundle.ends, first):
+        head = np.arange(start, min(fire + 1, end))
+        head = head[(sums[head + 1] != sums[head]).any(axis=1) | (head == start)]
+        entries = [sums[head + 1] - sums[start], sums[end] - sums[last[head] + 1], hops[head] + 1]
+        summaries.append(np.column_stack(entries).tobytes())
+    described = {EARLIER: bundle.greatest(bundle.longs(EARLIER)), "summary": summaries}
+    return pa.table(bundle.pick(rule.group, bundle.starts) | described)
+
+
+def chain_slices(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
+    """Follow each key through its sorted summaries, giving the state that each slice opens with."""
+    keys, width = rule.group[:-1], len(rule.limits)
+    rows = (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
+    for _, summaries in groupby(rows, lambda row: row.select(keys).to_pylist()):
+        counters, firings, slices, openings = np.zeros(width, dtype=np.int64), 0, [], []
+        for row in summaries:
+            firings = max(firings, row[EARLIER][0].as_py())
+            slices.append(row.select(rule.group).take([0]))
+            openings.append((*counters, firings))
+            entries = np.frombuffer(row["summary"][0].as_py(), np.int64).reshape(-1, 2 * width + 1)
+            reached = counters + entries[:, :width]
+            fired = entries[(reached >= rule.limits).any(axis=1)]
+            if len(fired):
+                counters, firings = fired[0, width:-1], firings + fired[0, -1]
+            else:
+                counters = reached[-1]
+        names = [*map(WEIGHT.format, range(width)), EARLIER, FINAL]
+        states = np.array([(*opening, firings) for opening in openings], dtype=np.int64).T
+        columns = [*pa.Table.from_batches(slices).combine_chunks().columns, *states]
+        yield from pa.table(columns, names=[*rule.group, *names]).to_batches()
+
+
+def run_bounds(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of rows that agree in all columns starts, and where it has ended."""
+    changes = np.flatnonzero(np.any([values[1:] != values[:-1] for values in columns], axis=0)) + 1
+    return np.append(0, changes), np.append(changes, len(columns[0]))
+
+
+def _links(bundle: Bundle, limits: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sums before each row, each group's first firing, and the firing that follows each row.
+
+    All firings are counted from zero. One past the end of its group means that there is none.
+    """
+    sums = [np.append(0, np.cumsum(bundle.longs(WEIGHT.format(n)))) for n in range(len(limits))]
+    reaching = [np.searchsorted(run[1:], run + limit) for run, limit in zip(sums, limits)]
+    firing_from = np.minimum.reduce(reaching)
+    return np.column_stack(sums), firing_from[bundle.starts], firing_from[1:]
 
-def _longs(table: pa.Table, name: str) -> np.ndarray:
-    return table[name].fill_null(0).to_numpy()
 
+def _ranks(table: pa.Table, names: Sequence[str]) -> np.ndarray:
+    def dense(values: pa.ChunkedArray) -> np.ndarray:
+        encoded = values.dictionary_encode("encode").combine_chunks()
+        places = pc.rank(encoded.dictionary, null_placement="at_start").to_numpy()
+        return places.astype(np.int64)[encoded.indices.to_numpy()] - 1
 
-def _matrix(table: pa.Table, pattern: str, limits: Sequence[int]) -> np.ndarray:
-    return np.stack([_longs(table, pattern.format(index)) for index in range(len(limits))])
+    ranks, *others = (dense(table[name]) for name in names)
+    for minor in others:
+        ranks = dense(pa.chunked_array([ranks * table.num_rows + minor]))
+    return ranks
 
 
-def _by_counter(pattern: str, matrix: Sequence[np.ndarray]) -> dict[str, np.ndarray]:
-    return {pattern.format(index): values for index, values in enumerate(matrix)}
+def _sortable(table: pa.Table, name: str) -> np.ndarray:
+    values = table[name]
+    if pa.types.is_integer(values.type) or _is_time(values):
+        return values.cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy()
+    return _ranks(table, [name])
 
 
-def _extend(table: pa.Table, **columns: np.ndarray) -> pa.Table:
-    for name, values in columns.items():
-        table = table.append_column(name, pa.array(values))
-    return table
+def _is_time(values: pa.ChunkedArray) -> bool:
+    return pa.types.is_timestamp(values.type)

@@ -166,6 +166,9 @@ class HardwarePeaksJob(AggregatingJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return hardware_daily_peaks(stream)
 
+    def has(self, batch_id: int) -> bool:
+        return self.peaks.has(batch_id)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.peaks.upsert(batch, batch_id, ["comment_date"], newest="mentions")
 

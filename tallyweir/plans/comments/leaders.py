@@ -4,24 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyweir.functions import named
-from tallyweir.operators.leaders import Board, leaders_at_firings
+from tallyweir.operators.leaders import Tally
+from tallyweir.operators.running import positions
 from tallyweir.operators.slicing import slice_hot_keys
-from tallyweir.operators.trigger import fire_every
+from tallyweir.operators.trigger import Trigger
 from tallyweir.plans.comments.mentions import mentions
+from tallyweir.workspace import materialize
 
 MENTIONS_PER_REFRESH = 100
 
 
 def topic_top_three(comments: DataFrame, every: int = MENTIONS_PER_REFRESH) -> DataFrame:
-    """The all-time top three of a topic at each refresh, with mentions in order of time.
-
-    Equal rows have no order among themselves, so they are folded into one with a weight.
-    """
-    order = ["time_ms", "acronym"]
-    distinct = mentions(comments).groupBy("topic", *order).agg(*named(copies="count(*)"))
-    firings = fire_every(slice_hot_keys(distinct, ["topic"], order), every, weight="copies")
-    board = Board(("acronym",), weight="copies")
-    return leaders_at_firings(firings, board, fire_time_ms="time_ms").selectExpr(
-        "topic", "fire_no", "place", "fire_time_ms", "acronym", "total AS mentions"
-    )
+    """The all-time top three of a topic at each refresh, with mentions in order of time."""
+    rows, order = mentions(comments), ["time_ms", "acronym"]
+    sliced = slice_hot_keys(rows, ["topic"], order)
+    if sliced.has_large_ties:
+        # A flood of rows with one time can only be spread over tasks once they are numbered.
+        numbered = materialize(positions(rows, ["topic"], order))
+        sliced = slice_hot_keys(numbered, ["topic"], ["position"])
+    leaders = Tally(Trigger(sliced, {"1": every}), ("acronym",)).leaders(fire_time_ms="time_ms")
+    return leaders.drop("firings").withColumnRenamed("total", "mentions")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions import named
-from tallyweir.operators.lateness import with_stream_time
-from tallyweir.plans.phone.late_sessions import HourlyCounts
+from tallyweir.plans.phone.late_sessions import HourlyCounts, flag_late_sessions
 from tallyweir.plans.phone.sessions import IS_IN_BAND, parse_usage_lines
 from tallyweir.sinks import AppendTable, KeyedTable
 from tallyweir.streaming.lines import LinesJob
@@ -64,9 +63,9 @@ class PhoneUsageJob(LinesJob):
         )
 
     def _count_hours(self, sessions: DataFrame, batch_id: int) -> None:
-        reached = self.totals.read(before=batch_id).agg(F.max("latest_time")).scalar()
-        starts = sessions.select("line_id", "app_name", "start_time")
-        self.hourly.add(with_stream_time(starts, "line_id", "start_time", reached), batch_id)
+        earlier = self.totals.read(before=batch_id)
+        (reached_second,) = earlier.selectExpr("unix_seconds(max(latest_time))").first()
+        self.hourly.add(flag_late_sessions(sessions, "line_id", reached_second), batch_id)
 
     def _add_to_totals(self, sessions: DataFrame, batch_id: int) -> None:
         as_totals = named(

@@ -13,7 +13,7 @@ from tallyweir.functions.clock import HOUR
 from tallyweir.operators.routing import copy_aside
 from tallyweir.operators.running import with_running
 from tallyweir.operators.slicing import slice_hot_keys
-from tallyweir.operators.trigger import fire_on_thresholds
+from tallyweir.operators.trigger import Trigger
 from tallyweir.plans.phone.sessions import IS_IN_BAND, parse_usage, sessions
 from tallyweir.sinks import AppendTable, KeyedTable
 from tallyweir.sources.csv_files import IS_BAD
@@ -101,6 +101,9 @@ class AppTotalsJob(AggregatingJob):
         sums = named(total_seconds="sum(duration_seconds)", sessions="count(*)", last_seq="max(seq)")
         return sessions(stream).groupBy("app_name").agg(*sums)
 
+    def has(self, batch_id: int) -> bool:
+        return self.totals.has(batch_id)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.totals.upsert(batch, batch_id, ["app_name"], newest="sessions")
 
@@ -165,12 +168,12 @@ class QuotaAlertsJob(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.unionByName(self.gathered.read(before=batch_id), allowMissingColumns=True)
         with cached(rows):
-            firings = fire_on_thresholds(
+            numbered = Trigger(
                 slice_hot_keys(rows, ["app_name"], ["seq"]),
                 {"duration_seconds": self.quota_seconds},
                 earlier_firings="alerts",
-            )
-            stretches = firings.rows.groupBy("app_name", "fire_no", "firings").agg(
+            ).numbered("duration_seconds", "sessions")
+            stretches = numbered.groupBy("app_name", "fire_no", "firings").agg(
                 *named(seq="max(seq)", seconds="sum(duration_seconds)", sessions="sum(sessions)")
             )
             with cached(stretches):

@@ -7,11 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyweir.functions import named
 from tallyweir.functions.clock import DAY, HOUR, MINUTE, utc_date, week_start
-from tallyweir.operators.lateness import is_late, with_stream_time
+from tallyweir.operators.lateness import flag_late
+from tallyweir.operators.routing import divert
 from tallyweir.plans.phone.sessions import hour_start, sessions
 from tallyweir.sinks import AppendTable, KeyedTable
 from tallyweir.workspace import cached, together
@@ -23,28 +25,23 @@ HOURLY_SCHEMA = (
     "app_name STRING, hour_start TIMESTAMP, on_time BIGINT, late_sessions BIGINT, "
     "sessions BIGINT, week DATE"
 )
-LATE_SCHEMA = "seq BIGINT, app_name STRING, start_time TIMESTAMP, stream_time TIMESTAMP"
+LATE_SCHEMA = "seq BIGINT, app_name STRING, start_time TIMESTAMP"
 
 
-def came_late(wait_seconds: int = WAIT_SECONDS) -> Column:
-    """Tell whether a session with a ``stream_time`` is late."""
-    return is_late("start_time", HOUR, wait_seconds)
-
-
-def timed_sessions(usage: DataFrame) -> DataFrame:
-    """Stored sessions, each with the ``stream_time`` at which it arrived."""
-    starts = sessions(usage).select("seq", "app_name", "start_time")
-    return with_stream_time(starts, "seq", "start_time")
+def flag_late_sessions(
+    starts: DataFrame, order: str, reached_second: int | None = None
+) -> DataFrame:
+    """Add ``is_late``; ``reached_second`` is the latest start among the sessions of earlier input."""
+    return flag_late(starts, order, "start_time", HOUR, {"is_late": WAIT_SECONDS}, reached_second)
 
 
 def watermark_loss(usage: DataFrame, waits: Sequence[int] = WAITS_COMPARED) -> DataFrame:
     """For each wait, the sessions that would be late and the hourly counts that would be short."""
-    late = [came_late(wait).cast("bigint").alias(f"late_{wait}") for wait in waits]
+    flags = {f"late_{wait}": wait for wait in waits}
     hours = (
-        timed_sessions(usage)
-        .select("app_name", hour_start(), *late)
-        .groupBy("app_name", "hour_start")
-        .agg(*named(starts="count(*)", **{f"late_{wait}": f"sum(late_{wait})" for wait in waits}))
+        flag_late(sessions(usage), "seq", "start_time", HOUR, flags)
+        .groupBy("app_name", hour_start())
+        .agg(*named(starts="count(*)", **{flag: f"count_if({flag})" for flag in flags}))
     )
     outcomes = ", ".join(
         f"""struct({wait} AS wait_seconds,
@@ -62,14 +59,14 @@ class HourlyCounts:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = KeyedTable(spark, path, HOURLY_SCHEMA, "week")
 
-    def add(self, timed: DataFrame, batch: int | str) -> None:
-        """Count sessions with a ``stream_time`` in, unless this batch has been counted."""
-        changes = timed.select(
+    def add(self, flagged: DataFrame, batch: int | str) -> None:
+        """Count sessions with an ``is_late`` flag in, unless this batch has been counted."""
+        changes = flagged.select(
             "app_name",
             hour_start(),
-            came_late().cast("bigint").alias("late_sessions"),
+            *named(on_time="bigint(NOT is_late)", late_sessions="bigint(is_late)", sessions="1L"),
             week_start(utc_date("start_time")).alias("week"),
-        ).selectExpr("*", "1 - late_sessions AS on_time", "1L AS sessions")
+        )
         sums = {name: f"sum({name})" for name in ("on_time", "late_sessions", "sessions")}
         self._table.merge(changes, batch, ["app_name", "hour_start", "week"], **sums)
 
@@ -88,14 +85,15 @@ class LateCorrection:
 
     def publish(self, usage: DataFrame, load: int | str = 0) -> None:
         """Count the sessions that were on time, and set the late ones aside."""
-        with cached(timed_sessions(usage)) as timed:
+        with cached(sessions(usage).select("seq", "app_name", "start_time")) as starts:
+            on_time, late = divert(flag_late_sessions(starts, "seq"), F.col("is_late"))
             together(
                 self._spark,
-                lambda: self.hourly.add(timed.where(~came_late()), f"on-time-{load}"),
-                lambda: self.late.append(timed.where(came_late()), load),
+                lambda: self.hourly.add(on_time, f"on-time-{load}"),
+                lambda: self.late.append(late, load),
             )
 
     def merge_late(self) -> None:
         """Add the late sessions of all loads that have not been merged yet."""
         for load in self.late.batches():
-            self.hourly.add(self.late.read(load), f"late-{load}")
+            self.hourly.add(self.late.read(load).withColumn("is_late", F.lit(True)), f"late-{load}")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir.functions import evaluated_once, usage_text
 from tallyweir.functions.clock import DAY, HOUR, window_start
-from tallyweir.functions.usage_text import parse_date, parse_duration, parse_time_of_day
 from tallyweir.sources.csv_files import with_fields
 
 # The fields of a usage file in their order, the word that marks a row as a state of the display,
@@ -20,16 +20,18 @@ IS_IN_BAND = f"duration_seconds BETWEEN {BAND_SECONDS[0]} AND {BAND_SECONDS[1]}"
 
 
 def parse_usage(usage: DataFrame) -> DataFrame:
-    """Add the typed values, null where the text is unusable, and a ``status``.
+    """Add a ``status`` and the typed values, which only mean something where the status is ok.
 
     The status is the first that applies of screen, bad_date, bad_time, bad_duration and ok.
     """
     typed = usage.withColumns(
         {
             "app_name": F.expr("coalesce(app_name, '')"),
-            "start_date": parse_date("usage_date"),
-            "start_second": parse_time_of_day("usage_time"),
-            "duration_seconds": parse_duration("duration"),
+            "start_date": evaluated_once(usage_text.parse_date("usage_date")),
+            "has_time": usage_text.is_time_of_day("usage_time"),
+            "start_second": usage_text.second_of_day("usage_time"),
+            "has_duration": usage_text.is_duration("duration"),
+            "duration_seconds": usage_text.duration_seconds("duration"),
         }
     )
     return typed.selectExpr(
@@ -37,8 +39,8 @@ def parse_usage(usage: DataFrame) -> DataFrame:
         f"timestamp_seconds({DAY}L * unix_date(start_date) + start_second) AS start_time",
         f"""CASE WHEN {IS_SCREEN} THEN 'screen'
                  WHEN start_date IS NULL THEN 'bad_date'
-                 WHEN start_second IS NULL THEN 'bad_time'
-                 WHEN duration_seconds IS NULL THEN 'bad_duration'
+                 WHEN NOT has_time THEN 'bad_time'
+                 WHEN NOT has_duration THEN 'bad_duration'
                  ELSE 'ok' END AS status""",
     )
 
@@ -51,7 +53,8 @@ def parse_usage_lines(lines: DataFrame) -> DataFrame:
 
 def sessions(usage: DataFrame) -> DataFrame:
     """The rows that are an app's session, with ``start_time`` and ``duration_seconds``."""
-    return parse_usage(usage).where("status = 'ok'")
+    is_ok = f"NOT {IS_SCREEN} AND has_time AND has_duration AND start_date IS NOT NULL"
+    return parse_usage(usage).where(is_ok)
 
 
 def hour_start() -> Column:

@@ -38,8 +38,8 @@ def quality_report(usage: DataFrame) -> DataFrame:
                 row_count="count(*)",
                 bad_dates="count_if(start_date IS NULL)",
                 day_first_dates="count_if(start_date IS NOT NULL AND is_day_first)",
-                bad_times="count_if(start_second IS NULL)",
-                bad_durations="count_if(duration_seconds IS NULL)",
+                bad_times="count_if(NOT has_time)",
+                bad_durations="count_if(NOT has_duration)",
                 bad_rows="count_if(status != 'ok')",
                 first_bad_seq="min(IF(status != 'ok', seq, NULL))",
             )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from tallyweir.functions import named
 from tallyweir.functions.clock import HOUR, MINUTE
-from tallyweir.operators.lateness import with_stream_time
+from tallyweir.operators.running import with_running
+from tallyweir.operators.slicing import slice_hot_keys
 from tallyweir.plans.store.events import actions, complete
 
 MICROS = 1_000_000
@@ -16,11 +17,10 @@ QUANTILE_ACCURACY = 5000
 
 def arrival_disorder(events: DataFrame) -> DataFrame:
     """Per store, how far its events lag behind the latest event time seen in any store."""
-    timed = with_stream_time(
-        actions(events).select("seq", "store_name", "event_time"), "seq", "event_time"
-    )
+    arrivals = actions(events).selectExpr("seq", "store_name", "unix_micros(event_time) AS time")
     return (
-        timed.selectExpr("store_name", "unix_micros(stream_time) - unix_micros(event_time) AS lag")
+        with_running(slice_hot_keys(arrivals, [], ["seq"]), latest=("max", "time"))
+        .selectExpr("store_name", "latest - time AS lag")
         .groupBy("store_name")
         .agg(
             *named(

@@ -84,7 +84,8 @@ class EventMergeJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
         super().__init__(spark, output, progress)
-        self.events = KeyedTable(spark, f"{self.output}/events", UNIQUE_SCHEMA, "event_date")
+        path = f"{self.output}/events"
+        self.events = KeyedTable(spark, path, UNIQUE_SCHEMA, "event_date", rebalance=False)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         deliveries = complete(batch).select(

@@ -13,8 +13,6 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweir.operators.leaders import leaders_at_firings
-from tallyweir.operators.trigger import Firings
 from tallyweir.plans.store.events import installs_and_uninstalls, routes
 from tallyweir.plans.store.firings import (
     COUNTER,
@@ -22,13 +20,18 @@ from tallyweir.plans.store.firings import (
     LIST_PER_TYPE,
     ONE_LIST,
     app_alerts,
+    app_counters,
+    app_stretches,
     closing_counters,
-    fire,
+    tally,
+    trigger,
 )
 from tallyweir.sinks import AppendTable, KeyedTable
 from tallyweir.streaming.job import StreamJob
 from tallyweir.workspace import cached, together
 
+TRIGGER_COLUMNS = ("seq", "store_name", *COUNTER)
+
 TOP_THREE_SCHEMA = (
     "store_name STRING, fire_no BIGINT, place INT, fire_seq BIGINT, "
     "app_id STRING, event_type STRING, total BIGINT"
@@ -55,7 +58,7 @@ class CounterSnapshot:
 
     def save(self, history: DataFrame) -> None:
         """Backfill the counters. The last ``seq`` read is written last and completes the save."""
-        closing_counters(fire(routes(history).main)).write.parquet(f"{self._path}/counters")
+        closing_counters(history).write.parquet(f"{self._path}/counters")
         history.selectExpr("max(seq) AS last_seq").write.parquet(f"{self._path}/position")
 
     def counters(self) -> DataFrame:
@@ -68,25 +71,25 @@ class CounterSnapshot:
         return events if last_seq is None else events.where(f"seq > {last_seq}")
 
 
-class ThresholdJob(StreamJob):
-    """Runs the trigger batch after batch, and saves the counters that the next batch needs."""
+class RefreshJob(StreamJob):
+    """Refreshes each store's ``lists`` batch after batch, and saves the counters in between."""
 
-    key = "store_name"
+    lists = LIST_PER_TYPE
 
     def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
         super().__init__(spark, output, progress)
         self.counters = self.state_table("counters", COUNTERS_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return installs_and_uninstalls(stream).select("seq", "store_name", *COUNTER)
+        return installs_and_uninstalls(stream).select(*TRIGGER_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        firings = fire(batch, self.opening_counters(batch_id), self.key)
-        with cached(firings.rows):
+        counting = tally(trigger(batch, self.opening_counters(batch_id)), self.lists)
+        with cached(counting.leaders_and_balances(fire_seq="seq")) as outcome:
             together(
                 self.spark,
-                lambda: self.publish(firings, batch_id),
-                lambda: self.counters.replace(closing_counters(firings), batch_id),
+                lambda: self.publish(outcome.where("place IS NOT NULL"), batch_id),
+                lambda: self.counters.replace(counting.counters(outcome), batch_id),
             )
 
     def opening_counters(self, batch_id: int) -> DataFrame:
@@ -94,16 +97,32 @@ class ThresholdJob(StreamJob):
         return self.counters.read(before=batch_id)
 
     @abstractmethod
-    def publish(self, firings: Firings, batch_id: int) -> None:
-        """Write what the firings of one batch give."""
+    def publish(self, leaders: DataFrame, batch_id: int) -> None:
+        """Write the refreshes of one batch."""
+
+
+class TopThreeByTypeJob(RefreshJob):
+    """Appends the most installed and most uninstalled apps at each refresh to ``top_three``."""
+
+    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
+        super().__init__(spark, output, progress)
+        self.refreshes = AppendTable(spark, f"{self.output}/top_three", BY_TYPE_SCHEMA)
 
+    def publish(self, leaders: DataFrame, batch_id: int) -> None:
+        self.refreshes.append(leaders, batch_id)
 
-class TopThreeJob(ThresholdJob):
-    """Appends each refresh of a store's three largest counters to ``top_three``.
+    def result(self) -> DataFrame:
+        return self.refreshes.read()
+
+
+class TopThreeJob(RefreshJob):
+    """Appends each refresh of a store's three largest counters, of any type, to ``top_three``.
 
     With ``snapshot``, the path of a :class:`CounterSnapshot`, it starts where that history ended.
     """
 
+    lists = ONE_LIST
+
     def __init__(
         self, spark: SparkSession, output: str, progress: str, snapshot: str | None = None
     ) -> None:
@@ -113,61 +132,54 @@ class TopThreeJob(ThresholdJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         events = self.snapshot.unseen(stream) if self.snapshot else stream
-        return routes(events).main.select("seq", "store_name", *COUNTER)
+        return routes(events).main.select(*TRIGGER_COLUMNS)
 
     def opening_counters(self, batch_id: int) -> DataFrame:
         if self.snapshot and batch_id == 0:
             return self.snapshot.counters()
         return super().opening_counters(batch_id)
 
-    def publish(self, firings: Firings, batch_id: int) -> None:
-        self.refreshes.append(leaders_at_firings(firings, ONE_LIST, fire_seq="seq"), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.refreshes.read()
-
-
-class TopThreeByTypeJob(ThresholdJob):
-    """Appends the most installed and most uninstalled apps at each refresh to ``top_three``."""
-
-    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
-        super().__init__(spark, output, progress)
-        self.refreshes = AppendTable(spark, f"{self.output}/top_three", BY_TYPE_SCHEMA)
-
-    def publish(self, firings: Firings, batch_id: int) -> None:
-        self.refreshes.append(leaders_at_firings(firings, LIST_PER_TYPE), batch_id)
+    def publish(self, leaders: DataFrame, batch_id: int) -> None:
+        self.refreshes.append(leaders, batch_id)
 
     def result(self) -> DataFrame:
         return self.refreshes.read()
 
 
-class LeaderboardJob(ThresholdJob):
+class LeaderboardJob(RefreshJob):
     """Keeps each store's two lists as of its latest refresh in ``leaderboard``, for serving."""
 
     def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
         super().__init__(spark, output, progress)
         self.leaderboard = KeyedTable(spark, f"{self.output}/leaderboard", LEADERBOARD_SCHEMA)
 
-    def publish(self, firings: Firings, batch_id: int) -> None:
-        refreshes = leaders_at_firings(firings, LIST_PER_TYPE, fire_seq="seq")
+    def publish(self, leaders: DataFrame, batch_id: int) -> None:
         keys = ["store_name", "event_type", "place"]
-        self.leaderboard.upsert(refreshes, batch_id, keys, newest="fire_no")
+        self.leaderboard.upsert(leaders.where("fire_no = firings"), batch_id, keys, newest="fire_no")
 
     def result(self) -> DataFrame:
         return self.leaderboard.read()
 
 
-class AppAlertsJob(ThresholdJob):
+class AppAlertsJob(StreamJob):
     """Runs the trigger per app, over all stores, and appends each alert to ``alerts``."""
 
-    key = "app_id"
-
     def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
         super().__init__(spark, output, progress)
         self.alerts = AppendTable(spark, f"{self.output}/alerts", APP_ALERTS_SCHEMA)
+        self.counters = self.state_table("counters", COUNTERS_SCHEMA)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return installs_and_uninstalls(stream).select(*TRIGGER_COLUMNS)
 
-    def publish(self, firings: Firings, batch_id: int) -> None:
-        self.alerts.append(app_alerts(firings), batch_id)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        alerting = trigger(batch, self.counters.read(before=batch_id), key="app_id")
+        with cached(app_stretches(alerting)) as stretches:
+            together(
+                self.spark,
+                lambda: self.alerts.append(app_alerts(stretches), batch_id),
+                lambda: self.counters.replace(app_counters(stretches), batch_id),
+            )
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -7,19 +7,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tallyweir.functions import named
-from tallyweir.operators.leaders import Board, leaders_at_firings, totals_at_firings
+from tallyweir.operators.leaders import Tally
 from tallyweir.operators.slicing import slice_hot_keys
-from tallyweir.operators.trigger import Firings, fire_on_thresholds
+from tallyweir.operators.trigger import Trigger
 from tallyweir.plans.store.events import complete, routes
 
 # How many events of a type, since the last refresh, cause the next one.
 THRESHOLDS = {"install": 100, "uninstall": 50}
 
 COUNTER = ("app_id", "event_type")
-ONE_LIST = Board(COUNTER, weight="events")
-LIST_PER_TYPE = Board(
-    COUNTER, weight="events", lists=("event_type = 'install'", "event_type = 'uninstall'")
-)
+ONE_LIST = ("true",)
+LIST_PER_TYPE = ("event_type = 'install'", "event_type = 'uninstall'")
 
 COUNTERS_SCHEMA = (
     "store_name STRING, app_id STRING, event_type STRING, "
@@ -27,73 +25,72 @@ COUNTERS_SCHEMA = (
 )
 
 
-def fire(
+def trigger(
     events: DataFrame,
     counters: DataFrame | None = None,
     key: str = "store_name",
     order: Sequence[str] = ("seq",),
-    keep: Sequence[str] = (),
     thresholds: Mapping[str, int] = THRESHOLDS,
-) -> Firings:
-    """Run the trigger over complete ``events``, going on from saved ``counters`` if given.
+) -> Trigger:
+    """The trigger over complete ``events``, going on from saved ``counters`` if given.
 
-    Each row of the result stands for a number of ``events``: one, or all those of a saved counter.
-    ``keep`` names further columns of the events to pass along.
+    Each of its rows stands for some ``events``, of which some are ``pending``: for one event, or
+    for all those of a saved counter.
     """
-    rows = events.selectExpr("store_name", *COUNTER, *order, *keep, "1L AS events")
-    unpublished, earlier = "1", "0"
+    rows = events.selectExpr("*", "1L AS events", "1L AS pending", "0L AS earlier")
     if counters is not None:
         saved = counters.selectExpr(
             "store_name", *COUNTER, "published + pending AS events", "pending", "firings AS earlier"
         )
-        rows = rows.selectExpr("*", "1L AS pending").unionByName(saved, allowMissingColumns=True)
-        unpublished, earlier = "pending", "earlier"
-    limits = {
-        f"IF(event_type = '{event_type}', {unpublished}, 0)": limit
-        for event_type, limit in thresholds.items()
-    }
-    return fire_on_thresholds(slice_hot_keys(rows, [key], order), limits, earlier)
-
-
-def closing_counters(firings: Firings) -> DataFrame:
-    """The state after the input: each counter's events up to and after the last firing."""
-    unpublished = "pending" if "pending" in firings.rows.columns else "1"
-    waiting = f"sum(IF(fire_no > firings, {unpublished}, 0))"
-    return firings.rows.groupBy("store_name", *COUNTER).agg(
-        *named(published=f"sum(events) - {waiting}", pending=waiting, firings="max(firings)")
-    )
+        rows = rows.unionByName(saved, allowMissingColumns=True)
+    limits = {f"IF(event_type = '{name}', pending, 0)": limit for name, limit in thresholds.items()}
+    return Trigger(slice_hot_keys(rows, [key], order), limits, earlier_firings="earlier")
+
+
+def tally(refreshes: Trigger, lists: tuple[str, ...] = ONE_LIST) -> Tally:
+    """The counters per app and event type under a store's :func:`trigger`."""
+    return Tally(refreshes, COUNTER, amount="events", unpublished="pending", lists=lists)
 
 
 def fire_points(events: DataFrame) -> DataFrame:
     """One row per refresh: the event that caused it and what had gathered since the last one."""
-    stretches = fire(routes(events).main, keep=["event_time"]).closed
-    return stretches.groupBy("store_name", "fire_no").agg(
-        *named(
-            fire_seq="max(seq)",
-            fire_time="max_by(event_time, seq)",
-            cause="IF(bool_or(fires AND event_type = 'install'), 'install', 'uninstall')",
-            installs="count_if(event_type = 'install')",
-            uninstalls="count_if(event_type = 'uninstall')",
-            buffered="count(*)",
+    return (
+        trigger(routes(events).main)
+        .numbered("event_type", "event_time")
+        .where("fire_no <= firings")
+        .groupBy("store_name", "fire_no")
+        .agg(
+            *named(
+                fire_seq="max(seq)",
+                fire_time="max_by(event_time, seq)",
+                cause="IF(bool_or(fires AND event_type = 'install'), 'install', 'uninstall')",
+                installs="count_if(event_type = 'install')",
+                uninstalls="count_if(event_type = 'uninstall')",
+                buffered="count(*)",
+            )
         )
     )
 
 
 def fire_histogram(events: DataFrame) -> DataFrame:
     """What each refresh adds to each counter, and the counter's new all-time total."""
-    return totals_at_firings(fire(routes(events).main), COUNTER)
+    return tally(trigger(routes(events).main)).per_stretch()
+
+
+def closing_counters(events: DataFrame) -> DataFrame:
+    """Each counter's events up to and after its store's last refresh."""
+    return tally(trigger(routes(events).main)).counters()
 
 
 def top_three(events: DataFrame) -> DataFrame:
     """The three largest counters of a store at each of its refreshes, in order of arrival."""
-    return leaders_at_firings(fire(routes(events).main), ONE_LIST)
+    return tally(trigger(routes(events).main)).leaders().drop("firings")
 
 
 def top_three_by_event_time(events: DataFrame) -> DataFrame:
     """The same refreshes as if events had arrived in the order in which they happened."""
-    firings = fire(routes(events).main, order=["event_time", "seq"])
-    leaders = leaders_at_firings(firings, ONE_LIST, fire_time="event_time")
-    return leaders.select("store_name", "fire_no", "place", "fire_time", *COUNTER, "total")
+    refreshes = trigger(routes(events).main, order=["event_time", "seq"])
+    return tally(refreshes).leaders(fire_time="event_time").drop("firings")
 
 
 def top_three_changes(events: DataFrame) -> DataFrame:
@@ -101,14 +98,12 @@ def top_three_changes(events: DataFrame) -> DataFrame:
 
     A place is new at its own refresh and old at the next, which saves joining the lists.
     """
-    leaders = leaders_at_firings(fire(routes(events).main), ONE_LIST, last_fire_no="firings")
     sides = "stack(2, fire_no, NULL, place, fire_no + 1, place, NULL)"
     return (
-        leaders.selectExpr(
-            "store_name", *COUNTER, "last_fire_no", f"{sides} AS (refresh, old_place, new_place)"
-        )
-        .where("refresh <= last_fire_no")
-        .withColumnRenamed("refresh", "fire_no")
+        tally(trigger(routes(events).main))
+        .leaders()
+        .selectExpr("store_name", *COUNTER, "firings", f"{sides} AS (fire_no, old_place, new_place)")
+        .where("fire_no <= firings")
         .groupBy("store_name", "fire_no", *COUNTER)
         .agg(*named(old_place="max(old_place)", new_place="max(new_place)"))
         .where("old_place IS DISTINCT FROM new_place")
@@ -118,44 +113,39 @@ def top_three_changes(events: DataFrame) -> DataFrame:
 def errors_per_firing(events: DataFrame) -> DataFrame:
     """For each refresh, the errors since the previous one and the time between the two."""
     relevant = complete(events).where("event_type IN ('install', 'uninstall', 'error')")
-    stretches = (
-        fire(relevant, keep=["arrival_time"])
-        .closed.where("fires OR event_type = 'error'")
-        .groupBy("store_name", "fire_no")
-        .agg(
-            *named(
-                failures="count_if(NOT fires)",
-                apps="count(DISTINCT IF(fires, NULL, app_id))",
-                arrived="max(IF(fires, unix_micros(arrival_time), NULL))",
-            )
-        )
-    )
     # A firing ends its own stretch and begins the next.
-    sides = "stack(2, fire_no, failures, apps, NULL, arrived, fire_no + 1, 0L, 0L, arrived, NULL)"
+    stretch = "explode(IF(fires AND fire_no < firings, array(fire_no, fire_no + 1), array(fire_no)))"
+    arrived = "unix_micros(arrival_time)"
     return (
-        stretches.selectExpr("store_name", f"{sides} AS (refresh, errors, error_apps, since, until)")
-        .withColumnRenamed("refresh", "fire_no")
+        trigger(relevant.selectExpr("*", "IF(event_type = 'error', app_id, NULL) AS failed_app"))
+        .numbered("failed_app", "arrival_time")
+        .where("fire_no <= firings AND (fires OR failed_app IS NOT NULL)")
+        .selectExpr("* EXCEPT (fire_no)", "fire_no AS own", f"{stretch} AS fire_no")
         .groupBy("store_name", "fire_no")
         .agg(
             *named(
-                errors="sum(errors)",
-                error_apps="sum(error_apps)",
-                gap_micros="max(until) - max(since)",
-                has_ended="count(until) > 0",
+                errors="count(failed_app)",
+                error_apps="count(DISTINCT failed_app)",
+                gap_micros=f"max(IF(fires AND own = fire_no, {arrived}, NULL)) "
+                f"- max(IF(own < fire_no, {arrived}, NULL))",
             )
         )
-        .where("has_ended")
-        .drop("has_ended")
     )
 
 
-def app_alerts(firings: Firings) -> DataFrame:
-    """For a trigger keyed by app: each alert, and the store with most of the events behind it."""
-    per_store = firings.closed.groupBy("app_id", "fire_no", "event_type", "store_name").agg(
+def app_stretches(alerts: Trigger) -> DataFrame:
+    """For a trigger keyed by app: the events of each stretch, per type and store."""
+    numbered = alerts.numbered("event_type", "store_name", "pending")
+    return numbered.groupBy("app_id", "fire_no", "firings", "event_type", "store_name").agg(
         *named(share="sum(pending)", alert_seq="max(IF(fires, seq, NULL))")
     )
+
+
+def app_alerts(stretches: DataFrame) -> DataFrame:
+    """Each alert in :func:`app_stretches`, and the store with most of the events behind it."""
     return (
-        per_store.groupBy("app_id", "fire_no", "event_type")
+        stretches.where("fire_no <= firings")
+        .groupBy("app_id", "fire_no", "event_type")
         .agg(*named(alert_seq="max(alert_seq)", top="min(struct(-share AS minus, store_name))"))
         .where("alert_seq IS NOT NULL")
         .selectExpr(
@@ -167,3 +157,10 @@ def app_alerts(firings: Firings) -> DataFrame:
             "-top.minus AS top_store_events",
         )
     )
+
+
+def app_counters(stretches: DataFrame) -> DataFrame:
+    """What the next alerts need of :func:`app_stretches`: waiting events, and alerts so far."""
+    return stretches.groupBy("store_name", *COUNTER).agg(
+        *named(published="0L", pending="sum(IF(fire_no > firings, share, 0))", firings="max(firings)")
+    )

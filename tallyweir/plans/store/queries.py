@@ -17,6 +17,7 @@ from tallyweir.plans.store.error_jobs import (
     WatermarkedErrorsJob,
 )
 from tallyweir.plans.store.event_jobs import EventIngestJob, EventMergeJob, EventRoutingJob
+from tallyweir.plans.store.events import REQUIRED_FIELDS
 from tallyweir.plans.store.firing_jobs import (
     AppAlertsJob,
     CounterSnapshot,
@@ -30,6 +31,9 @@ from tallyweir.sources.tables import STORE_EVENTS
 from tallyweir.streaming.replay import load_in_batches, replay, stream_once
 from tallyweir.workspace import new_folder
 
+# All that a replay has to deliver to the leaderboard jobs.
+COUNTED = ("seq", *REQUIRED_FIELDS)
+
 
 def app_store_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job: top-three refreshes and ten-second error counts from one stream."""
@@ -83,7 +87,7 @@ def store_errors_per_firing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_top_three_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the refreshes in three instalments, stopping and restarting the job between them."""
-    return replay(TopThreeJob, STORE_EVENTS.read(spark, data_dir), "seq")
+    return replay(TopThreeJob, STORE_EVENTS.read(spark, data_dir).select(*COUNTED), "seq")
 
 
 def store_top_three_by_type_on_fire(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +97,7 @@ def store_top_three_by_type_on_fire(spark: SparkSession, data_dir: str) -> DataF
 
 def store_leaderboard_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a serving table of each store's current two lists through three instalments."""
-    return replay(LeaderboardJob, STORE_EVENTS.read(spark, data_dir), "seq")
+    return replay(LeaderboardJob, STORE_EVENTS.read(spark, data_dir).select(*COUNTED), "seq")
 
 
 def store_counter_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

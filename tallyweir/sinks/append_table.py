@@ -22,18 +22,20 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: int | str) -> None:
         """Publish the table's columns of ``rows`` all at once, unless this batch is there."""
-        target = f"batch={batch}"
-        if self._folder.exists(target):
+        if self.has(batch):
             return
         attempt = f"_attempts/{uuid.uuid4().hex}"
         writer = rows.to(self._empty.schema).write
         writer.parquet(self._folder / attempt, partitionBy=self._partition_by)
-        self._folder.rename(attempt, target)
+        self._folder.rename(attempt, f"batch={batch}")
+
+    def has(self, batch: int | str) -> bool:
+        """Tell whether a batch has been published."""
+        return self._folder.exists(f"batch={batch}")
 
     def batches(self) -> list[str]:
         """The ids of the published batches."""
-        names = self._folder.names()
-        return [name.removeprefix("batch=") for name in names if name.startswith("batch=")]
+        return [name.removeprefix("batch=") for name in self._folder.names(pattern="batch=*")]
 
     def read(self, batch: int | str | None = None) -> DataFrame:
         """Read all published rows, or those of one batch."""

@@ -24,16 +24,23 @@ class KeyedTable:
     A batch writes those partitions to a new folder, and then a small commit file that names the
     current folder of every partition. The commit's name records the batch, so a batch that comes
     again is skipped. ``partition_by`` is a non-null column with few values, such as a date;
-    partitions are named by the text of that value.
+    partitions are named by the text of that value. ``rebalance`` spends a shuffle on getting few
+    files per partition, which tables with large partitions can do without.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str | None = None,
+        rebalance: bool = True,
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._empty = no_rows(spark, schema)
         self._partition_by = partition_by
+        self._rebalance = rebalance
         self._own_folders: set[str] = set()
         self._recently_used: deque[set[str]] = deque(maxlen=VERSIONS_KEPT)
 
@@ -119,7 +126,9 @@ class KeyedTable:
         # The files keep the column too, so that folders of many versions can be read as one table.
         layout = f"by_{self._partition_by}"
         laid_out = rows.selectExpr("*", f"{self._partition_by} AS {layout}")
-        laid_out.hint("rebalance", layout).write.parquet(self._folder / attempt, partitionBy=layout)
+        if self._rebalance:
+            laid_out = laid_out.hint("rebalance", layout)
+        laid_out.write.parquet(self._folder / attempt, partitionBy=layout)
         return {
             unquote(name.partition("=")[2]): f"{attempt}/{name}"
             for name in self._folder.names(attempt)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyweir.functions import named
+from tallyweir.functions import evaluated_once, named
 from tallyweir.functions.csv_text import split_record, unquote
 from tallyweir.sources.tables import file_stream
 
@@ -47,9 +47,13 @@ def number_lines(lines: DataFrame, first_id: int = 0) -> DataFrame:
 
 def with_fields(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add a text column for each declared field. All are null if the line has another shape."""
-    records = lines.withColumn("_fields", split_record("line_text", len(fields)))
     values = {name: unquote(f"_fields[{position}]") for position, name in enumerate(fields)}
-    return records.withColumns(values).drop("_fields")
+    return (
+        lines.withColumn("_fields", evaluated_once(split_record("line_text")))
+        .withColumn("_fields", F.expr(f"IF(size(_fields) = {len(fields)}, _fields, NULL)"))
+        .withColumns(values)
+        .drop("_fields")
+    )
 
 
 def _located(text: DataFrame) -> DataFrame:

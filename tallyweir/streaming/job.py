@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.sinks import KeyedTable
 from tallyweir.sinks.folder import Folder
-from tallyweir.workspace import cached, new_folder
+from tallyweir.workspace import new_folder
 
 
 class StreamJob(ABC):
@@ -81,12 +81,17 @@ class StreamJob(ABC):
 
 
 class AggregatingJob(StreamJob):
-    """A job whose prepared stream is an aggregation kept in Spark's state store."""
+    """A job whose prepared stream is an aggregation in Spark's state store, with one output."""
 
     output_mode = "update"
 
+    @abstractmethod
+    def has(self, batch_id: int) -> bool:
+        """Tell whether the output already holds a batch."""
+
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
-        # The store is saved by computing the batch, so that must happen even if all tables skip it.
-        with cached(batch):
+        if self.has(batch_id):
+            # Spark saves the state by computing the batch, so that must happen all the same.
             batch.write.format("noop").mode("append").save()
+        else:
             self.apply(batch, batch_id)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
+from tallyweir.sinks.folder import Folder
 from tallyweir.streaming.job import StreamJob
+from tallyweir.workspace import new_folder, together
 
 
 def stream_once(job_type: type[StreamJob], stream: DataFrame) -> DataFrame:
@@ -19,11 +22,13 @@ def replay(job_type: type[StreamJob], rows: DataFrame, order: str, count: int =
 
     The job stops after each instalment and restarts from its saved progress for the next.
     """
-    job = job_type.in_new_folder(rows.sparkSession)
-    inbox = f"{job.progress}/inbox"
-    for instalment in instalments(rows, order, count):
-        instalment.write.mode("append").parquet(inbox)
-        job.run(job.spark.readStream.schema(rows.schema).parquet(inbox))
+    spark = rows.sparkSession
+    job, files = job_type.in_new_folder(spark), Folder(spark, new_folder(spark, "replay"))
+    parts = enumerate(instalments(rows, order, count))
+    together(spark, *(partial(part.write.parquet, files / f"waiting/{n}") for n, part in parts))
+    for number in range(count):
+        files.rename(f"waiting/{number}", f"inbox/{number}")
+        job.run(spark.readStream.schema(rows.schema).parquet(files / "inbox/*"))
     return job.result()
 
 

@@ -53,6 +53,9 @@ class WindowCountJob(AggregatingJob):
             .count()
         )
 
+    def has(self, batch_id: int) -> bool:
+        return self.closed.has(batch_id)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.closed.append(self._as_output(batch), batch_id)
 
