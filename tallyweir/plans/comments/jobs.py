@@ -53,7 +53,7 @@ class AcronymCountsJob(StreamJob):
 
 
 class AcronymCommentsJob(LinesJob):
-    """The whole comment job. From CSV lines it writes three outputs.
+    """Turns CSV lines into daily acronym counts and Hardware rows by part of the day.
 
     ``acronym_counts`` has the mentions per date and acronym. ``hardware`` gets the Hardware rows
     with their part of the day. ``quarantine`` gets the lines that can't be read.
@@ -88,6 +88,13 @@ class AcronymCommentsJob(LinesJob):
         )
         return acronyms.unionByName(parts, allowMissingColumns=True)
 
+    def news(self, batch_id: int) -> DataFrame:
+        counts = self.counting.counts.rows_changed_by(batch_id)
+        parts = self.hardware.read(batch_id).groupBy("day_part").count()
+        return parts.selectExpr("format_string('%s: +%d', day_part, count) AS message").union(
+            counts.selectExpr("format_string('%s %s: %d', string(comment_date), acronym, mentions)")
+        )
+
 
 class CommentIngestJob(LinesJob):
     """Loads CSV lines into ``comments``, by date, and the unreadable ones into ``quarantine``."""

@@ -9,8 +9,11 @@ SQL_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql
 
 
 def definition(name: str) -> str:
-    """A statement for DuckDB in UTC. In the files, ``${other}`` stands for another statement."""
-    statement = Template(SQL_FILES[name].read_text(encoding="utf-8"))
-    return statement.substitute(
-        {other: f"({definition(other)})" for other in statement.get_identifiers()}
-    )
+    """The statement of that name, for a DuckDB session in UTC with a view of each table."""
+    return expand(SQL_FILES[name].read_text(encoding="utf-8"))
+
+
+def expand(statement: str) -> str:
+    """Replace each ``${name}`` with the statement of that name, in parentheses."""
+    template = Template(statement)
+    return template.substitute({name: f"({definition(name)})" for name in template.get_identifiers()})

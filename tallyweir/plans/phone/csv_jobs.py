@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions import named
 from tallyweir.plans.phone.late_sessions import HourlyCounts, flag_late_sessions
-from tallyweir.plans.phone.sessions import IS_IN_BAND, parse_usage_lines
+from tallyweir.plans.phone.sessions import CSV_FIELDS, IS_IN_BAND, parse_usage_lines
+from tallyweir.plans.phone.usage import hourly_messages
 from tallyweir.sinks import AppendTable, KeyedTable
 from tallyweir.streaming.lines import LinesJob
 from tallyweir.workspace import together
@@ -28,7 +29,7 @@ TOTALS_SCHEMA = (
 
 
 class PhoneUsageJob(LinesJob):
-    """The whole phone job. From CSV lines it writes four outputs.
+    """Turns CSV lines into hourly counts, totals per app and the sessions of 30 to 60 minutes.
 
     ``hourly`` has the sessions per app and hour, up to the newest hour; a session counts as on
     time unless it came a second or more after its hour. ``totals`` has each app's seconds.
@@ -62,6 +63,16 @@ class PhoneUsageJob(LinesJob):
             .union(_of_kind(self.band.read(), "band", "start_time", "line_id", "duration_seconds"))
         )
 
+    def news(self, batch_id: int) -> DataFrame:
+        hours = self.hourly.table.rows_changed_by(batch_id).where("on_time > 0")
+        totals = self.totals.rows_changed_by(batch_id)
+        return (
+            hourly_messages(hours.withColumn("sessions", F.col("on_time")))
+            .select("message")
+            .union(totals.selectExpr("format_string('%s: %d s in all', app_name, total_seconds)"))
+            .union(self.band.read(batch_id).select(F.concat_ws(" ", *CSV_FIELDS)))
+        )
+
     def _count_hours(self, sessions: DataFrame, batch_id: int) -> None:
         earlier = self.totals.read(before=batch_id)
         (reached_second,) = earlier.selectExpr("unix_seconds(max(latest_time))").first()

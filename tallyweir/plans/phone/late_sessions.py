@@ -57,7 +57,7 @@ class HourlyCounts:
     """A table of sessions per app and hour that tells those on time from the late ones."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, HOURLY_SCHEMA, "week")
+        self.table = KeyedTable(spark, path, HOURLY_SCHEMA, "week")
 
     def add(self, flagged: DataFrame, batch: int | str) -> None:
         """Count sessions with an ``is_late`` flag in, unless this batch has been counted."""
@@ -68,11 +68,11 @@ class HourlyCounts:
             week_start(utc_date("start_time")).alias("week"),
         )
         sums = {name: f"sum({name})" for name in ("on_time", "late_sessions", "sessions")}
-        self._table.merge(changes, batch, ["app_name", "hour_start", "week"], **sums)
+        self.table.merge(changes, batch, ["app_name", "hour_start", "week"], **sums)
 
     def read(self) -> DataFrame:
         """The counts so far, those of the newest hours included."""
-        return self._table.read().drop("week")
+        return self.table.read().drop("week")
 
 
 class LateCorrection:

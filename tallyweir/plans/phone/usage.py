@@ -18,6 +18,7 @@ from tallyweir.plans.phone.sessions import (
     parse_usage,
     sessions,
 )
+from tallyweir.workspace import materialize
 
 VOLUME = {"sessions": "count(*)", "total_seconds": "sum(duration_seconds)"}
 # Ranks are off by at most one part in this many.
@@ -91,7 +92,7 @@ def daily_usage(usage: DataFrame) -> DataFrame:
 
 def daily_top_three(usage: DataFrame) -> DataFrame:
     """Each day's three apps with the most time, and their share of that day's time."""
-    daily = daily_usage(usage)
+    daily = materialize(daily_usage(usage))
     days = daily.groupBy("start_date").agg(*named(day_seconds="sum(total_seconds)"))
     return (
         top_k(daily, ["start_date"], "total_seconds", "app_name")

@@ -70,22 +70,22 @@ class ArrivalWindows:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = _table_by_day(spark, path, WINDOWS_SCHEMA)
+        self.table = _table_by_day(spark, path, WINDOWS_SCHEMA)
 
     def add(self, events: DataFrame, batch_id: int) -> set[str]:
         """Count a batch in, and return the days since the epoch that it touched."""
-        self._table.merge(
+        self.table.merge(
             window_counts(events).withColumn("epoch_day", _epoch_day("window_start")),
             batch_id,
             keys=["store_name", "window_start", "epoch_day"],
             events="sum(events)",
             errors="sum(errors)",
         )
-        return self._table.changed_by(batch_id)
+        return self.table.changed_by(batch_id)
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The counts of some days since the epoch, or of all."""
-        return self._table.read(days)
+        return self.table.read(days)
 
 
 class ErrorRateJob(StreamJob):

@@ -16,7 +16,7 @@ from tallyweir.workspace import together
 
 
 class AppStoreMetricsJob(StreamJob):
-    """From one event stream, writes three outputs.
+    """Turns one event stream into top-three refreshes and ten-second error counts.
 
     ``top_three`` gets each store's three largest counters after every 100 installs or 50
     uninstalls. ``errors`` has its errors per ten seconds of arrival, up to the newest window.
@@ -45,7 +45,7 @@ class AppStoreMetricsJob(StreamJob):
             "kind", "store_name", "window_start", "fire_no", "place", *COUNTER, "total"
         )
 
-    def messages(self) -> DataFrame:
-        """The same results in their text form."""
-        lists = list_messages(self.top_three.result())
-        return lists.unionByName(error_messages(self.errors.read()))
+    def news(self, batch_id: int) -> DataFrame:
+        lists = list_messages(self.top_three.refreshes.read(batch_id))
+        errors = error_messages(self.errors.table.rows_changed_by(batch_id))
+        return lists.unionByName(errors).orderBy("tick", "store_name")

@@ -37,6 +37,7 @@ PHONE = Feed(
     parse_usage_lines,
     "app_name STRING, usage_date STRING, usage_time STRING, duration STRING",
 )
+FEEDS = {feed.name: feed for feed in (COMMENTS, PHONE)}
 
 
 class StrictLoad:
@@ -48,8 +49,8 @@ class StrictLoad:
         self.rows = AppendTable(spark, f"{output}/{feed.name}/rows", schema)
         self.report = AppendTable(spark, f"{output}/{feed.name}/report", REPORT_SCHEMA)
 
-    def load(self, lines: DataFrame, load: int | str = 0) -> None:
-        """Judge every line of some whole files, and only then publish those without a fault."""
+    def load(self, lines: DataFrame, load: int | str = 0) -> DataFrame:
+        """Judge every line of some whole files, publish the good files, and return the others."""
         verdicts = self.feed.parse(lines).groupBy("file_name").agg(
             *named(
                 line_count="count(*)",
@@ -59,6 +60,8 @@ class StrictLoad:
             )
         )
         self.report.append(verdicts.withColumn("feed", F.lit(self.feed.name)), load)
-        failed = self.report.read(load).where("bad_lines > 0").select("file_name")
-        passed = lookup_join(lines, failed, ["file_name"], spread_by="line_id", how="left_anti")
+        failed = self.report.read(load).where("bad_lines > 0")
+        names = failed.select("file_name")
+        passed = lookup_join(lines, names, ["file_name"], spread_by="line_id", how="left_anti")
         self.rows.append(self.feed.parse(passed), load)
+        return failed

@@ -75,6 +75,11 @@ class KeyedTable:
         old = self.locations(before=batch)
         return {name for name, folder in self.locations().items() if old.get(name) != folder}
 
+    def rows_changed_by(self, batch: int | str) -> DataFrame:
+        """The rows that are new or different since just before a batch."""
+        partitions = self.changed_by(batch)
+        return self.read(partitions).exceptAll(self.read(partitions, before=batch))
+
     def replace(self, rows: DataFrame, batch: int | str, partitions: Collection[str] = ()) -> None:
         """Let ``rows`` be all there is in their partitions and in any further ``partitions``."""
         if not self.has(batch):

@@ -1,4 +1,4 @@
-"""Text output for results that have a ``message`` column."""
+"""Output for people: text files and the console."""
 
 from __future__ import annotations
 
@@ -12,3 +12,12 @@ def write_messages(messages: DataFrame, path: str) -> DataFrame:
     written = materialize(messages)
     written.select("message").write.text(path)
     return written
+
+
+def print_rows(rows: DataFrame, limit: int) -> None:
+    """Show some rows on the console: as their messages if they have any, else as a table."""
+    if "message" not in rows.columns:
+        rows.show(limit, truncate=False)
+        return
+    for (message,) in rows.select("message").take(limit):
+        print(message)

@@ -21,7 +21,11 @@ class Table:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the stored table."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        return self.read_files(spark, self.path(data_dir))
+
+    def read_files(self, spark: SparkSession, path: str) -> DataFrame:
+        """Read rows of this kind from any Parquet file or folder."""
+        return spark.read.schema(self.schema).parquet(path)
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Stream the stored table in one micro-batch, since its files need not be in order."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ class StreamJob(ABC):
         self.output = str(output).rstrip("/")
         self.progress = str(progress).rstrip("/")
         self.checkpoint = f"{self.progress}/checkpoint"
+        self.after_batch: Callable[[int], None] = lambda batch_id: None
 
     @classmethod
     def in_new_folder(cls, spark: SparkSession, **options) -> Self:
@@ -47,6 +49,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """Read what the job has published so far."""
 
+    def news(self, batch_id: int) -> DataFrame:
+        """What to show on the console right after a batch."""
+        return self.result()
+
     def run(self, stream: DataFrame) -> Self:
         """Process all input that has arrived and was not yet read, then stop."""
         self._start(stream, availableNow=True).awaitTermination()
@@ -78,6 +84,7 @@ class StreamJob(ABC):
 
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
         self.apply(batch, batch_id)
+        self.after_batch(batch_id)
 
 
 class AggregatingJob(StreamJob):
@@ -94,4 +101,4 @@ class AggregatingJob(StreamJob):
             # Spark saves the state by computing the batch, so that must happen all the same.
             batch.write.format("noop").mode("append").save()
         else:
-            self.apply(batch, batch_id)
+            super()._deliver(batch, batch_id)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyweir.sinks import AppendTable
 from tallyweir.sources.csv_files import IS_BAD, number_lines
@@ -34,7 +35,8 @@ class LinesJob(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch if "line_id" in batch.columns else self._numbered(batch, batch_id)
-        with cached(self.parse(lines)) as parsed:
+        text_if_needed = F.expr(f"IF({IS_BAD}, line_text, NULL)")
+        with cached(self.parse(lines).withColumn("line_text", text_if_needed)) as parsed:
             rejected = parsed.where(IS_BAD).withColumnRenamed("status", "reason")
             together(
                 self.spark,

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import io
+import os
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from tallyweir.plans.definitions import definition
+from tallyweir.plans.definitions import definition, expand
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -23,10 +27,12 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str | Path) -> None:
-    """Require the columns, types and rows that the SQL statement ``name`` gives."""
+def assert_matches_definition(result: DataFrame, name: str, data_dir: str | Path) -> int:
+    """Require the columns, types and rows that the statement ``name`` gives; return how many."""
     with connect(data_dir) as database:
-        assert_same_table(result.toArrow(), database.sql(definition(name)).to_arrow_table())
+        expected = database.sql(definition(name)).to_arrow_table()
+    assert_same_table(result.toArrow(), expected)
+    return expected.num_rows
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
@@ -42,6 +48,34 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             assert found.equals(wanted), f"column {field.name} differs"
 
 
+def sql_frame(data_dir: str | Path, statement: str) -> pd.DataFrame:
+    """Run a statement in which ``${name}`` stands for one of the library's definitions."""
+    with connect(data_dir) as database:
+        return database.sql(expand(statement)).to_arrow_table().to_pandas()
+
+
+def as_frame(result: DataFrame) -> pd.DataFrame:
+    """A result with its times in UTC, as :func:`sql_frame` gives them."""
+    return result.toArrow().to_pandas()
+
+
+def deliver(inbox: Path, rows: pa.Table) -> None:
+    """Let one more Parquet file arrive, later than all before it."""
+    inbox.mkdir(exist_ok=True)
+    number = len(list(inbox.iterdir()))
+    hidden = inbox / f".{number}"
+    pq.write_table(rows, hidden)
+    os.utime(hidden, (1_700_000_000 + number,) * 2)
+    hidden.rename(inbox / f"{number}.parquet")
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The text of the plan that Spark would run."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset of tuples."""
     return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))
