@@ -7,6 +7,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tallyweir.catalog import JOBS, QUERIES
@@ -24,13 +25,22 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
         _print_catalog()
-    else:
-        arguments.run(spark or build_session(master=arguments.master), arguments)
+        return
+    if spark is None:
+        spark = build_session(master=arguments.master)
+        spark.sparkContext.setLogLevel(arguments.log_level)
+    try:
+        arguments.run(spark, arguments)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        raise SystemExit(error.getMessage()) from error
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyweir", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
+    parser.add_argument("--log-level", default="WARN", help="how much Spark logs")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List all queries and jobs.")
 
@@ -88,7 +98,8 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a streaming job, from where it last stopped."""
     job_type, table = JOBS[arguments.name]
-    job = job_type(spark, arguments.output, arguments.progress, **_settings(job_type, arguments.set))
+    settings = _settings(job_type, arguments.set)
+    job = job_type(spark, arguments.output, arguments.progress, **settings)
     if arguments.print:
         job.after_batch = lambda batch_id: print_rows(job.news(batch_id), arguments.print)
     watch = watch_lines if table.schema == LINES and not arguments.line_table else table.watch

@@ -15,9 +15,9 @@ FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 
 def split_record(line: str) -> Column:
     """The fields of a line, still in their quotes; null unless it is exactly one record."""
+    is_plain = " AND ".join(f"NOT contains({line}, '{mark}')" for mark in ('"', r"\r", r"\n"))
     return F.expr(
-        rf"""CASE WHEN NOT (contains({line}, '"') OR contains({line}, '\r') OR contains({line}, '\n'))
-                  THEN split({line}, ',')
+        rf"""CASE WHEN {is_plain} THEN split({line}, ',')
                   WHEN {line} RLIKE r'^{FIELD}(?:,{FIELD})*+\z'
                   THEN regexp_extract_all({line} || ',', r'({FIELD}),') END"""
     )
@@ -30,3 +30,8 @@ def unquote(field: str) -> Column:
                  THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
                  ELSE {field} END"""
     )
+
+
+def whole_number(value: str) -> Column:
+    """The number that a value gives in ASCII digits alone; else, or if it is too large, null."""
+    return F.expr(rf"IF({value} RLIKE r'^\d+\z', try_cast({value} AS BIGINT), NULL)")

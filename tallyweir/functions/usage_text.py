@@ -24,7 +24,7 @@ def is_day_first(text: str) -> Column:
 
 
 def parse_date(text: str) -> Column:
-    """Read a real date written dd?MM?yyyy or yyyy?MM?dd, where ? is any one non-digit; else null."""
+    """Read a real date written dd?MM?yyyy or yyyy?MM?dd (? is any one non-digit); else null."""
 
     def iso(year_at: int, month_at: int, day_at: int) -> str:
         return (
@@ -55,7 +55,8 @@ def is_duration(text: str) -> Column:
 
 def duration_seconds(text: str) -> Column:
     """The seconds of text that passes :func:`is_duration`."""
-    return _seconds(f"substring_index(substring_index({text}, ':', {n}), ':', -1)" for n in (1, 2, 3))
+    heads = (f"substring_index({text}, ':', {parts})" for parts in (1, 2, 3))
+    return _seconds(f"substring_index({head}, ':', -1)" for head in heads)
 
 
 def _matches(text: str, pattern: str) -> Column:

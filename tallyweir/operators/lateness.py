@@ -22,7 +22,7 @@ def flag_late(
     """Add a flag for each of ``waits``, which maps the flag's name to a number of seconds.
 
     A row is late if an earlier row's time is at least the wait past the end of its window.
-    ``reached_second`` is the greatest time of all earlier input, in epoch seconds, if there was any.
+    ``reached_second`` is the greatest time of any earlier input, in epoch seconds.
 
     The rows are neither sorted nor shuffled. It is enough to know, for each window, the first row
     that closed it, and that table has about one row per window of the calendar.

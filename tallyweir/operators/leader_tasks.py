@@ -47,8 +47,8 @@ class Totals:
         bundle = self._bundle
         rows, (added,) = self._sum_runs([bundle.fire_no], bundle.longs(AMOUNT))
         kept = (added > 0) & (bundle.fire_no <= bundle.firings)[rows]
-        rows = rows[kept]
-        values = {"fire_no": bundle.fire_no[rows], "added": added[kept], "total": self._totals[rows]}
+        rows, added = rows[kept], added[kept]
+        values = {"fire_no": bundle.fire_no[rows], "added": added, "total": self._totals[rows]}
         return pa.table(bundle.pick([*self._keys, *self._item], rows) | values)
 
     def balances(self) -> pa.Table:
@@ -59,6 +59,11 @@ class Totals:
         values = {"firings": bundle.firings[rows], "total": total, "pending": pending}
         return pa.table(bundle.pick([*self._keys, *self._item], rows) | values).filter(total > 0)
 
+    def leaders_and_balances(self, size: int, details: Mapping[str, str]) -> pa.Table:
+        """Both kinds of rows in one table, since a task has only one output."""
+        parts = [self.leaders(size, details), self.balances()]
+        return pa.concat_tables(parts, promote_options="default")
+
     def _sum_runs(
         self, periods: Sequence[np.ndarray], *amounts: np.ndarray
     ) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -76,7 +81,8 @@ def inherited_leaders(
     *keys, slice_no = group
     bundle = Bundle(closing, keys, [slice_no])
     handovers = run_bounds(bundle.longs(slice_no))[0][1:] - 1
-    rows, places = _lists_at(bundle, handovers, item, bundle.ranks(item), bundle.longs("total"), size)
+    items, totals = bundle.ranks(item), bundle.longs("total")
+    rows, places = _lists_at(bundle, handovers, item, items, totals, size)
     return pa.table(bundle.pick(group, rows + 1) | places)
 
 
@@ -94,11 +100,12 @@ def _lists_at(
     highest = bundle.greatest(totals)
     vacant = (np.cumsum(highest) - highest)[bundle.member]
     lists, scores = bundle.longs(LIST, missing=-1), vacant + totals - 1j * items
+    per_list = (np.where(lists == n, scores, vacant) for n in range(lists.max(initial=0) + 1))
     boards = np.array(
         [
             best[marks] - vacant[marks]
-            for number in range(lists.max(initial=0) + 1)
-            for best in _running_best(np.where(lists == number, scores, vacant), vacant, items, size)
+            for challengers in per_list
+            for best in _running_best(challengers, vacant, items, size)
         ]
     )
     position, mark = np.nonzero(boards.real > 0)

@@ -3,13 +3,14 @@
 Totals only grow, so a list can change only through the row that has just come. The work is
 therefore linear in the input, and no grid of firings by items is ever built. The tasks that find
 the firings also keep the lists, so the rows are shuffled once and only the lists come back. For
-a hot key, aggregations and windows over its slices give the totals and leaders that each opens with.
+a hot key, aggregations and windows over its slices give the state that each one opens with.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -31,23 +32,24 @@ class Tally:
 
     ``item`` names the counted thing and breaks ties. ``amount`` is the positive number that a row
     adds to its item, and ``unpublished`` the part of it that no earlier firing has seen. ``lists``
-    has one condition on the item for each separate list of ``size`` places. All three are SQL.
+    has one condition on the item for each separate list of ``size`` places; without any, all items
+    compete in one list. Amounts and conditions are SQL.
     """
 
     trigger: Trigger
     item: tuple[str, ...]
     amount: str = "1"
     unpublished: str = "1"
-    lists: tuple[str, ...] = ("true",)
+    lists: tuple[str, ...] = ()
     size: int = 3
 
     def per_stretch(self) -> DataFrame:
         """One row per firing and item of its stretch: what was ``added``, and the new ``total``."""
+        columns = "fire_no BIGINT, " + self.trigger.schema(self.item, "added BIGINT, total BIGINT")
         source = self.trigger.source
-        counter = self.trigger.schema(self.item, "added BIGINT, total BIGINT")
-        parts = self._run(tasks.Totals.per_stretch, f"fire_no BIGINT, {counter}", with_leaders=False)
         if not source.has_hot_keys:
-            return parts
+            return self._run(tasks.Totals.per_stretch, columns)
+        parts = self._run(tasks.Totals.per_stretch, columns, self._opening_totals(self._closing()))
         # A stretch that crosses a cut has rows in several slices.
         stretches = parts.groupBy(*source.keys, "fire_no", *self.item)
         return stretches.agg(*named(added="sum(added)", total="max(total)"))
@@ -58,29 +60,28 @@ class Tally:
         ``details`` are further output columns, each naming a column of the firing row.
         ``firings`` is the number of the key's last firing.
         """
-        size = self.size
-        return self._run(
-            lambda totals: totals.leaders(size, details), self._leader_columns(details), details
-        )
-
-    def leaders_and_balances(self, **details: str) -> DataFrame:
-        """The :meth:`leaders`, and from the same pass rows without a place for :meth:`counters`."""
-        size = self.size
+        reduce = partial(tasks.Totals.leaders, size=self.size, details=details)
+        return self._run(reduce, self._leader_columns(details), self._openings(), details.values())
 
-        def both(totals: tasks.Totals) -> pa.Table:
-            parts = [totals.leaders(size, details), totals.balances()]
-            return pa.concat_tables(parts, promote_options="default")
+    def balances(self) -> DataFrame:
+        """Partial sums per item, from which :meth:`counters` makes the state after the input."""
+        columns = self.trigger.schema(self.item, "firings BIGINT, total BIGINT, pending BIGINT")
+        return self._run(tasks.Totals.balances, columns)
 
-        return self._run(both, f"{self._leader_columns(details)}, pending BIGINT", details)
+    def leaders_and_balances(self, **details: str) -> DataFrame:
+        """Both from one pass. Only leaders have a ``place``, and only balances are ``pending``."""
+        reduce = partial(tasks.Totals.leaders_and_balances, size=self.size, details=details)
+        columns = f"{self._leader_columns(details)}, pending BIGINT"
+        return self._run(reduce, columns, self._openings(), details.values())
 
-    def counters(self, balances: DataFrame | None = None) -> DataFrame:
+    def counters(self, balances: DataFrame) -> DataFrame:
         """Each item's amount ``published`` up to its key's last firing, and ``pending`` since."""
-        if balances is None:
-            columns = self.trigger.schema(self.item, "firings BIGINT, total BIGINT, pending BIGINT")
-            balances = self._run(tasks.Totals.balances, columns, with_totals=False)
-        sums = named(published="sum(total - pending)", pending="sum(pending)", firings="max(firings)")
-        counted = balances.where("pending IS NOT NULL")
-        return counted.groupBy(*self.trigger.source.keys, *self.item).agg(*sums)
+        sums = {"published": "sum(total - pending)", "pending": "sum(pending)"}
+        return (
+            balances.where("pending IS NOT NULL")
+            .groupBy(*self.trigger.source.keys, *self.item)
+            .agg(*named(**sums, firings="max(firings)"))
+        )
 
     def _leader_columns(self, details: Mapping[str, str]) -> str:
         types = dict(self.trigger.source.rows.dtypes)
@@ -92,51 +93,60 @@ class Tally:
         self,
         reduce: Callable[[tasks.Totals], pa.Table],
         columns: str,
-        details: Mapping[str, str] | None = None,
-        with_totals: bool = True,
-        with_leaders: bool = True,
+        openings: DataFrame | None = None,
+        also_needs: Iterable[str] = (),
     ) -> DataFrame:
         keys, item = self.trigger.source.keys, self.item
-        inputs = [
-            *item,
-            *(details or {}).values(),
-            f"bigint({self.amount}) AS {tasks.AMOUNT}",
-            f"bigint({self.unpublished}) AS {tasks.UNPUBLISHED}",
-            self._list_number,
-        ]
-        is_cut = self.trigger.source.has_hot_keys
+        numbers = {
+            tasks.AMOUNT: self.amount,
+            tasks.UNPUBLISHED: self.unpublished,
+            tasks.LIST: self._list_number,
+        }
+        if openings is not None:
+            openings = self._with_list(openings).withColumnRenamed("total", tasks.AMOUNT)
         return self.trigger.run(
             lambda bundle: reduce(tasks.Totals(bundle, keys, item)),
             self.trigger.schema(keys, columns),
-            inputs,
-            self._openings(with_leaders) if is_cut and with_totals else None,
+            [*item, *also_needs],
+            numbers,
+            openings,
         )
 
     @property
     def _list_number(self) -> str:
         cases = " ".join(f"WHEN {condition} THEN {n}" for n, condition in enumerate(self.lists))
-        return f"CASE {cases} END AS {tasks.LIST}"
+        return f"CASE {cases} END" if self.lists else "0"
 
-    def _openings(self, with_leaders: bool) -> DataFrame:
-        """What the items of each slice, and the leaders it inherits, had gathered before it."""
+    def _with_list(self, items: DataFrame) -> DataFrame:
+        return items.selectExpr("*", f"bigint({self._list_number}) AS {tasks.LIST}")
+
+    def _closing(self) -> DataFrame:
+        """For each slice of a hot key and each item in it, the item's total when the slice ends."""
         source = self.trigger.source
-        group, item, size = source.group, self.item, self.size
-        so_far = Window.partitionBy(*item, *source.keys).orderBy(SLICE)
-        closing = (
-            source.hot_rows.groupBy(*group, *item)
+        so_far = Window.partitionBy(*self.item, *source.keys).orderBy(SLICE)
+        return (
+            source.hot_rows.groupBy(*source.group, *self.item)
             .agg(*named(added=f"sum({self.amount})"))
             .withColumn("total", F.sum("added").over(so_far))
         )
-        openings = closing.where("total > added").selectExpr(*group, *item, "total - added AS total")
-        if with_leaders:
-            listed = closing.selectExpr("*", self._list_number)
-            inherited = (
-                top_k(listed, [*group, tasks.LIST], "total", *item, k=size)
-                .groupBy(*source.keys)
-                .applyInArrow(
-                    lambda table: tasks.inherited_leaders(table, group, item, size),
-                    self.trigger.schema([*group, *item], "place INT, total BIGINT"),
-                )
+
+    def _opening_totals(self, closing: DataFrame) -> DataFrame:
+        """What the items of each slice had gathered before it."""
+        counter = [*self.trigger.source.group, *self.item]
+        return closing.where("total > added").selectExpr(*counter, "total - added AS total")
+
+    def _openings(self) -> DataFrame | None:
+        """The opening totals, and the leaders that each slice inherits but need not contain."""
+        source, item, size = self.trigger.source, self.item, self.size
+        if not source.has_hot_keys:
+            return None
+        group, closing = source.group, self._closing()
+        inherited = (
+            top_k(self._with_list(closing), [*group, tasks.LIST], "total", *item, k=size)
+            .groupBy(*source.keys)
+            .applyInArrow(
+                lambda best: tasks.inherited_leaders(best, group, item, size),
+                self.trigger.schema([*group, *item], "place INT, total BIGINT"),
             )
-            openings = openings.unionByName(inherited.drop("place")).distinct()
-        return openings.selectExpr(*group, *item, f"total AS {tasks.AMOUNT}", self._list_number)
+        )
+        return self._opening_totals(closing).unionByName(inherited.drop("place")).distinct()

@@ -31,7 +31,7 @@ MAX_ROWS_SETTING = "spark.tallyweir.maxRowsPerTask"
 DEFAULT_MAX_ROWS = 1_000_000
 MIN_ROWS = 20_000
 # For a smaller key the extra passes would cost more than the one task that they replace.
-MIN_HOT_ROWS = 100_000
+MIN_HOT_ROWS = 250_000
 
 # Bounds on the sample of key hashes and positions, and on the slices that it can tell apart.
 SAMPLED_PER_HOT_KEY = 200

@@ -14,7 +14,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tallyweir.operators import trigger_tasks as tasks
 from tallyweir.operators.slicing import BUNDLE, Sliced
@@ -57,23 +57,32 @@ class Trigger:
         self,
         task: Callable[[tasks.Numbered], pa.Table],
         schema: str,
-        inputs: Sequence[str],
+        columns: Sequence[str],
+        numbers: Mapping[str, str] | None = None,
         openings: DataFrame | None = None,
     ) -> DataFrame:
         """Shuffle the rows once, number each bundle, and let ``task`` reduce it on the spot.
 
-        The task sees the key, the order and ``inputs``, which are SQL select items. ``openings``
-        are further rows, with the state that the task needs at the start of each slice.
+        The task sees the key, the order, ``columns``, and ``numbers``, which are named integer
+        expressions. ``openings`` are further rows with what it needs at the start of each slice.
         """
         source, rule = self.source, self._rule
-        rows = self._task_input(source.rows, inputs)
-        if source.has_hot_keys:
-            rows = rows.unionByName(self._opening_counters(), allowMissingColumns=True)
+        bundles, complete = self._bundles(source.rows, columns, numbers or {})
+        if not source.has_hot_keys:
+            return bundles.applyInArrow(
+                lambda rows: task(tasks.Numbered(complete(rows), rule)), schema
+            )
+
+        def opened(rows: pa.Table, opening_rows: pa.Table) -> pa.Table:
+            both = pa.concat_tables([complete(rows), opening_rows], promote_options="default")
+            return task(tasks.Numbered(both, rule))
+
+        state = self._opening_counters()
         if openings is not None:
             marked = openings.selectExpr("*", f"0L AS {tasks.FINAL}")
-            rows = rows.unionByName(marked, allowMissingColumns=True)
-        bundles = source.bundled(rows).groupBy(BUNDLE)
-        return bundles.applyInArrow(lambda table: task(tasks.Numbered(table, rule)), schema)
+            state = state.unionByName(marked, allowMissingColumns=True)
+        # Unlike a union, a cogroup lets the rows be shuffled while the state is still worked out.
+        return bundles.cogroup(source.bundled(state).groupBy(BUNDLE)).applyInArrow(opened, schema)
 
     def schema(self, columns: Sequence[str], added: str) -> str:
         """The schema of some columns of the source, followed by ``added``."""
@@ -85,31 +94,33 @@ class Trigger:
         return tasks.Rule(self.source.group, self.source.order, list(self.thresholds.values()))
 
     @property
-    def _helpers(self) -> dict[str, str]:
+    def _counting(self) -> dict[str, str]:
         weights = {tasks.WEIGHT.format(n): added for n, added in enumerate(self.thresholds)}
-        return {**weights, tasks.EARLIER: self.earlier_firings, tasks.FINAL: "NULL"}
-
-    def _task_input(self, rows: DataFrame, inputs: Sequence[str] = ()) -> DataFrame:
-        columns = dict.fromkeys([*self.source.group, *self.source.order, *inputs])
-        helpers = (f"bigint({value}) AS {name}" for name, value in self._helpers.items())
-        return rows.selectExpr(*columns, *helpers)
+        return {**weights, tasks.EARLIER: self.earlier_firings}
+
+    def _bundles(
+        self, rows: DataFrame, columns: Sequence[str], numbers: Mapping[str, str]
+    ) -> tuple[GroupedData, Callable[[pa.Table], pa.Table]]:
+        """The shuffled rows, and a function that adds the constant columns they travel without."""
+        numbers = {**numbers, **self._counting}
+        constants = {name: int(value) for name, value in numbers.items() if value.isdigit()}
+        sent = rows.selectExpr(
+            *dict.fromkeys([*self.source.group, *self.source.order, *columns]),
+            *(f"bigint({sql}) AS {name}" for name, sql in numbers.items() if name not in constants),
+        )
+        return self.source.bundled(sent).groupBy(BUNDLE), partial(tasks.with_constants, **constants)
 
     def _opening_counters(self) -> DataFrame:
         """One row per slice of a hot key, with the counters and firings that it opens with."""
         source, rule = self.source, self._rule
-        summaries = (
-            source.bundled(self._task_input(source.hot_rows))
-            .groupBy(BUNDLE)
-            .applyInArrow(
-                lambda table: tasks.summarise_slices(table, rule),
-                self.schema(source.group, f"{tasks.EARLIER} BIGINT, summary BINARY"),
-            )
+        bundles, complete = self._bundles(source.hot_rows, (), {})
+        summaries = bundles.applyInArrow(
+            lambda rows: tasks.summarise_slices(complete(rows), rule),
+            self.schema(source.group, f"{tasks.EARLIER} BIGINT, summary BINARY"),
         )
+        state = ", ".join(f"{name} BIGINT" for name in (*self._counting, tasks.FINAL))
         return (
             summaries.repartition(*source.keys)
             .sortWithinPartitions(*source.group)
-            .mapInArrow(
-                partial(tasks.chain_slices, rule=rule),
-                self.schema(source.group, ", ".join(f"{name} BIGINT" for name in self._helpers)),
-            )
+            .mapInArrow(partial(tasks.chain_slices, rule=rule), self.schema(source.group, state))
         )

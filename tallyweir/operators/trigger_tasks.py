@@ -37,7 +37,9 @@ class Bundle:
         self.starts, self.ends = run_bounds(self.member)
 
     def longs(self, name: str, missing: int = 0) -> np.ndarray:
-        """The values of an integer column."""
+        """The values of an integer column, with ``missing`` for a null or for the whole column."""
+        if name not in self._table.column_names:
+            return np.full(len(self._rows), missing)
         return self._table[name].fill_null(missing).to_numpy()[self._rows]
 
     def ranks(self, names: Sequence[str]) -> np.ndarray:
@@ -78,6 +80,13 @@ class Numbered(Bundle):
         self.firings = np.maximum(through[self.ends - 1] + shift, self.greatest(final))[self.member]
 
 
+def with_constants(table: pa.Table, **constants: int) -> pa.Table:
+    """Add columns that have one value throughout."""
+    for name, value in constants.items():
+        table = table.append_column(name, pa.repeat(value, table.num_rows))
+    return table
+
+
 def number_rows(bundle: Numbered, columns: Sequence[str]) -> pa.Table:
     """Return the input rows with their numbers."""
     rows = np.flatnonzero(bundle.is_input)

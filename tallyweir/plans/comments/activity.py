@@ -26,7 +26,7 @@ def hardware_labels(comments: DataFrame) -> DataFrame:
 
 
 def hardware_by_part(comments: DataFrame) -> DataFrame:
-    """Hardware mentions and distinct comments in each of the four parts, with the busiest marked."""
+    """Hardware mentions and distinct comments in all four parts, with the busiest marked."""
     parts = ", ".join(
         f"""struct('{part}' AS day_part,
                    zeroifnull(sum(count) FILTER (WHERE day_part = '{part}')) AS mentions,

@@ -11,20 +11,19 @@ from tallyweir.operators.running import count_up
 from tallyweir.plans.comments.acronyms import daily_counts
 from tallyweir.plans.comments.activity import hardware_daily_peaks
 from tallyweir.plans.comments.mentions import (
-    CSV_FIELDS,
+    CSV_SCHEMA,
     hardware_mentions,
     is_hardware,
     mentions,
     parse_comment_lines,
 )
-from tallyweir.sinks import AppendTable, KeyedTable
 from tallyweir.sources.tables import FORUM_COMMENTS
 from tallyweir.streaming.job import AggregatingJob, StreamJob
 from tallyweir.streaming.lines import LinesJob
 from tallyweir.workspace import cached, together
 
-LOADED_SCHEMA = f"line_id BIGINT, file_name STRING, {FORUM_COMMENTS.schema}, comment_date DATE"
-LABELLED_SCHEMA = f"{FORUM_COMMENTS.schema}, day_part STRING, day_part_as_coded STRING"
+LOADED_SCHEMA = f"line_id BIGINT, file_name STRING, {CSV_SCHEMA}, comment_date DATE"
+LABELLED_SCHEMA = f"{CSV_SCHEMA}, day_part STRING, day_part_as_coded STRING"
 COUNTS_SCHEMA = "comment_date DATE, acronym STRING, mentions BIGINT, last_time_ms BIGINT"
 CHANGES_SCHEMA = "comment_date DATE, acronym STRING, running_count BIGINT"
 TOTALS_SCHEMA = "comment_date DATE, acronym STRING, mentions BIGINT, month DATE"
@@ -36,8 +35,9 @@ class AcronymCountsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
         super().__init__(spark, output, progress)
-        path = f"{self.output}/acronym_counts"
-        self.counts = KeyedTable(spark, path, COUNTS_SCHEMA, "comment_date")
+        self.counts = self.keyed_table(
+            "acronym_counts", COUNTS_SCHEMA, partition_by="comment_date"
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.merge(
@@ -62,7 +62,7 @@ class AcronymCommentsJob(LinesJob):
     def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
         super().__init__(spark, output, progress)
         self.counting = AcronymCountsJob(spark, output, progress)
-        self.hardware = AppendTable(spark, f"{self.output}/hardware", LABELLED_SCHEMA)
+        self.hardware = self.append_table("hardware", LABELLED_SCHEMA, rebalance=False)
 
     def parse(self, lines: DataFrame) -> DataFrame:
         return parse_comment_lines(lines)
@@ -101,7 +101,9 @@ class CommentIngestJob(LinesJob):
 
     def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
         super().__init__(spark, output, progress)
-        self.comments = AppendTable(spark, f"{self.output}/comments", LOADED_SCHEMA, "comment_date")
+        self.comments = self.append_table(
+            "comments", LOADED_SCHEMA, partition_by="comment_date", rebalance=False
+        )
 
     def parse(self, lines: DataFrame) -> DataFrame:
         return parse_comment_lines(lines)
@@ -111,7 +113,8 @@ class CommentIngestJob(LinesJob):
 
     def result(self) -> DataFrame:
         """Every line with its ``status``, and its fields if it was loaded."""
-        loaded = self.comments.read().selectExpr("line_id", "'ok' AS status", *CSV_FIELDS)
+        fields = "* EXCEPT (line_id, file_name, comment_date)"
+        loaded = self.comments.read().selectExpr("line_id", "'ok' AS status", fields)
         rejected = self.quarantine.read().selectExpr("line_id", "reason AS status")
         return loaded.unionByName(rejected, allowMissingColumns=True)
 
@@ -121,8 +124,8 @@ class HardwareCopyJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
         super().__init__(spark, output, progress)
-        self.main = AppendTable(spark, f"{self.output}/main", FORUM_COMMENTS.schema)
-        self.hardware = AppendTable(spark, f"{self.output}/hardware", FORUM_COMMENTS.schema)
+        self.main = self.append_table("main", FORUM_COMMENTS.schema, rebalance=False)
+        self.hardware = self.append_table("hardware", FORUM_COMMENTS.schema, rebalance=False)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         main, hardware = copy_aside(batch, is_hardware())
@@ -145,8 +148,8 @@ class RunningCountsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
         super().__init__(spark, output, progress)
-        self.changes = AppendTable(spark, f"{self.output}/changes", CHANGES_SCHEMA)
-        self.totals = self.state_table("totals", TOTALS_SCHEMA, "month")
+        self.changes = self.append_table("changes", CHANGES_SCHEMA, rebalance=False)
+        self.totals = self.state_table("totals", TOTALS_SCHEMA, partition_by="month")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         keys = ["comment_date", "acronym", "month"]
@@ -168,7 +171,7 @@ class HardwarePeaksJob(AggregatingJob):
 
     def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
         super().__init__(spark, output, progress)
-        self.peaks = KeyedTable(spark, f"{self.output}/peaks", PEAKS_SCHEMA)
+        self.peaks = self.keyed_table("peaks", PEAKS_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return hardware_daily_peaks(stream)

@@ -11,7 +11,7 @@ from tallyweir.sources.csv_files import with_fields
 
 # The topic whose activity is followed, and the fields of a comment file in their order.
 HARDWARE = "Hardware"
-CSV_FIELDS = ("comment_id", "time_ms", "user_name", "topic", "acronym")
+CSV_SCHEMA = "comment_id STRING, time_ms BIGINT, user_name STRING, topic STRING, acronym STRING"
 
 TEXT_FIELDS = ["comment_id", "user_name", "topic", "acronym"]
 POSTED = "timestamp_millis(time_ms)"
@@ -24,13 +24,12 @@ def is_hardware() -> Column:
 
 def parse_comment_lines(lines: DataFrame) -> DataFrame:
     """Add the typed fields to CSV lines, and a ``status``: ok, bad_shape or bad_time."""
-    time_ms = F.expr(r"IF(time_ms RLIKE r'^\d+\z', try_cast(time_ms AS BIGINT), NULL)")
     status = (
-        F.when(F.isnull("comment_id"), "bad_shape")
+        F.when(~F.col("is_record"), "bad_shape")
         .when(is_epoch_ms("time_ms"), "ok")
         .otherwise("bad_time")
     )
-    return with_fields(lines, CSV_FIELDS).withColumn("time_ms", time_ms).withColumn("status", status)
+    return with_fields(lines, CSV_SCHEMA).withColumn("status", status).drop("is_record")
 
 
 def mentions(comments: DataFrame) -> DataFrame:

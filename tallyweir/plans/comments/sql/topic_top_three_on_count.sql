@@ -10,7 +10,9 @@ WITH numbered AS MATERIALIZED (
     GROUP BY ALL
 )
 SELECT topic, fire_no,
-       row_number() OVER (PARTITION BY topic, fire_no ORDER BY mentions DESC, acronym)::INT AS place,
+       row_number() OVER (
+           PARTITION BY topic, fire_no ORDER BY mentions DESC, acronym
+       )::INT AS place,
        fire_time_ms, acronym, mentions
 FROM standings
 QUALIFY place <= 3

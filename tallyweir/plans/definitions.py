@@ -16,4 +16,5 @@ def definition(name: str) -> str:
 def expand(statement: str) -> str:
     """Replace each ``${name}`` with the statement of that name, in parentheses."""
     template = Template(statement)
-    return template.substitute({name: f"({definition(name)})" for name in template.get_identifiers()})
+    parts = {name: f"({definition(name)})" for name in template.get_identifiers()}
+    return template.substitute(parts)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions import named
 from tallyweir.plans.phone.late_sessions import HourlyCounts, flag_late_sessions
-from tallyweir.plans.phone.sessions import CSV_FIELDS, IS_IN_BAND, parse_usage_lines
+from tallyweir.plans.phone.sessions import IS_IN_BAND, parse_usage_lines
 from tallyweir.plans.phone.usage import hourly_messages
-from tallyweir.sinks import AppendTable, KeyedTable
 from tallyweir.streaming.lines import LinesJob
 from tallyweir.workspace import together
 
@@ -39,8 +38,8 @@ class PhoneUsageJob(LinesJob):
     def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
         super().__init__(spark, output, progress)
         self.hourly = HourlyCounts(spark, f"{self.output}/hourly")
-        self.totals = KeyedTable(spark, f"{self.output}/totals", TOTALS_SCHEMA)
-        self.band = AppendTable(spark, f"{self.output}/band", BAND_SCHEMA)
+        self.totals = self.keyed_table("totals", TOTALS_SCHEMA)
+        self.band = self.append_table("band", BAND_SCHEMA)
 
     def parse(self, lines: DataFrame) -> DataFrame:
         return parse_usage_lines(lines)
@@ -66,11 +65,12 @@ class PhoneUsageJob(LinesJob):
     def news(self, batch_id: int) -> DataFrame:
         hours = self.hourly.table.rows_changed_by(batch_id).where("on_time > 0")
         totals = self.totals.rows_changed_by(batch_id)
+        raw_row = F.concat_ws(" ", "app_name", "usage_date", "usage_time", "duration")
         return (
             hourly_messages(hours.withColumn("sessions", F.col("on_time")))
             .select("message")
             .union(totals.selectExpr("format_string('%s: %d s in all', app_name, total_seconds)"))
-            .union(self.band.read(batch_id).select(F.concat_ws(" ", *CSV_FIELDS)))
+            .union(self.band.read(batch_id).select(raw_row))
         )
 
     def _count_hours(self, sessions: DataFrame, batch_id: int) -> None:
@@ -104,8 +104,10 @@ class PhoneIngestJob(LinesJob):
 
     def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
         super().__init__(spark, output, progress)
-        self.sessions = AppendTable(spark, f"{self.output}/sessions", LOADED_SCHEMA, "start_date")
-        self.dropped = AppendTable(spark, f"{self.output}/dropped", DROPPED_SCHEMA)
+        self.sessions = self.append_table(
+            "sessions", LOADED_SCHEMA, partition_by="start_date", rebalance=False
+        )
+        self.dropped = self.append_table("dropped", DROPPED_SCHEMA)
 
     def parse(self, lines: DataFrame) -> DataFrame:
         return parse_usage_lines(lines)

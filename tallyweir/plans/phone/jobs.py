@@ -15,7 +15,7 @@ from tallyweir.operators.running import with_running
 from tallyweir.operators.slicing import slice_hot_keys
 from tallyweir.operators.trigger import Trigger
 from tallyweir.plans.phone.sessions import IS_IN_BAND, parse_usage, sessions
-from tallyweir.sinks import AppendTable, KeyedTable
+from tallyweir.plans.phone.usage import VOLUME
 from tallyweir.sources.csv_files import IS_BAD
 from tallyweir.sources.tables import PHONE_USAGE
 from tallyweir.streaming.job import AggregatingJob, StreamJob
@@ -40,8 +40,8 @@ class NormalizeJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
         super().__init__(spark, output, progress)
-        self.sessions = AppendTable(spark, f"{self.output}/sessions", SESSION_SCHEMA)
-        self.quarantine = AppendTable(spark, f"{self.output}/quarantine", REJECTED_SCHEMA)
+        self.sessions = self.append_table("sessions", SESSION_SCHEMA, rebalance=False)
+        self.quarantine = self.append_table("quarantine", REJECTED_SCHEMA)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         rejected = parse_usage(batch).where(IS_BAD).withColumnRenamed("status", "reason")
@@ -60,8 +60,8 @@ class TargetBandJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
         super().__init__(spark, output, progress)
-        self.sessions = AppendTable(spark, f"{self.output}/sessions", SESSION_SCHEMA)
-        self.band = AppendTable(spark, f"{self.output}/band", PHONE_USAGE.schema)
+        self.sessions = self.append_table("sessions", SESSION_SCHEMA, rebalance=False)
+        self.band = self.append_table("band", PHONE_USAGE.schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return sessions(stream)
@@ -95,11 +95,10 @@ class AppTotalsJob(AggregatingJob):
 
     def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
         super().__init__(spark, output, progress)
-        self.totals = KeyedTable(spark, f"{self.output}/totals", TOTALS_SCHEMA)
+        self.totals = self.keyed_table("totals", TOTALS_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        sums = named(total_seconds="sum(duration_seconds)", sessions="count(*)", last_seq="max(seq)")
-        return sessions(stream).groupBy("app_name").agg(*sums)
+        return sessions(stream).groupBy("app_name").agg(*named(**VOLUME, last_seq="max(seq)"))
 
     def has(self, batch_id: int) -> bool:
         return self.totals.has(batch_id)
@@ -119,7 +118,7 @@ class RunningUsageJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
         super().__init__(spark, output, progress)
-        self.changes = AppendTable(spark, f"{self.output}/changes", CHANGES_SCHEMA)
+        self.changes = self.append_table("changes", CHANGES_SCHEMA, rebalance=False)
         self.so_far = self.state_table("so_far", SO_FAR_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -159,7 +158,7 @@ class QuotaAlertsJob(StreamJob):
     ) -> None:
         super().__init__(spark, output, progress)
         self.quota_seconds = quota_seconds
-        self.alerts = AppendTable(spark, f"{self.output}/alerts", ALERTS_SCHEMA)
+        self.alerts = self.append_table("alerts", ALERTS_SCHEMA)
         self.gathered = self.state_table("gathered", GATHERED_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ LATE_SCHEMA = "seq BIGINT, app_name STRING, start_time TIMESTAMP"
 def flag_late_sessions(
     starts: DataFrame, order: str, reached_second: int | None = None
 ) -> DataFrame:
-    """Add ``is_late``; ``reached_second`` is the latest start among the sessions of earlier input."""
+    """Add ``is_late``; ``reached_second`` is the latest start in any earlier input."""
     return flag_late(starts, order, "start_time", HOUR, {"is_late": WAIT_SECONDS}, reached_second)
 
 

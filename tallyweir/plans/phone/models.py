@@ -38,7 +38,7 @@ def profile_clusters(usage: DataFrame, min_sessions: int = MIN_PROFILE_SESSIONS)
         .groupBy("app_name")
         .agg(*named(sessions="sum(count)", profile=f"array({shares})", parts=f"array({parts})"))
         .where(f"sessions >= {min_sessions}")
-        .selectExpr("* EXCEPT (parts)", "int(array_position(parts, array_max(parts))) AS cluster_no")
+        .selectExpr("*", "int(array_position(parts, array_max(parts))) AS cluster_no")
     )
     groups = refine_clusters(profiles, "profile", dimensions=24)
     return groups.select("app_name", "sessions", "cluster_no", "squared_distance")

@@ -11,7 +11,7 @@ from tallyweir.sources.csv_files import with_fields
 
 # The fields of a usage file in their order, the word that marks a row as a state of the display,
 # and the least and greatest length in seconds of the sessions that are singled out.
-CSV_FIELDS = ("app_name", "usage_date", "usage_time", "duration")
+CSV_SCHEMA = "app_name STRING, usage_date STRING, usage_time STRING, duration STRING"
 SCREEN_MARKER = "Screen"
 BAND_SECONDS = (1800, 3600)
 
@@ -47,8 +47,9 @@ def parse_usage(usage: DataFrame) -> DataFrame:
 
 def parse_usage_lines(lines: DataFrame) -> DataFrame:
     """:func:`parse_usage` for CSV lines, which may also have the status bad_shape."""
-    parsed = parse_usage(with_fields(lines, CSV_FIELDS))
-    return parsed.withColumn("status", F.expr("IF(duration IS NULL, 'bad_shape', status)"))
+    parsed = parse_usage(with_fields(lines, CSV_SCHEMA))
+    judged = parsed.withColumn("status", F.expr("IF(is_record, status, 'bad_shape')"))
+    return judged.drop("is_record", "has_time", "has_duration", "start_second")
 
 
 def sessions(usage: DataFrame) -> DataFrame:

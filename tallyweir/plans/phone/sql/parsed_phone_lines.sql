@@ -5,7 +5,8 @@ WITH split AS (
            regexp_matches(line_text, record) AS is_record,
            [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f) FOR f IN [
                regexp_extract(line_text, record, 1), regexp_extract(line_text, record, 2),
-               regexp_extract(line_text, record, 3), regexp_extract(line_text, record, 4)]] AS fields
+               regexp_extract(line_text, record, 3), regexp_extract(line_text, record, 4)
+           ]] AS fields
     FROM phone_lines
 ), raw_usage AS MATERIALIZED (
     SELECT line_id, file_name, is_record, fields[1] AS app_name, fields[2] AS usage_date,

@@ -151,7 +151,8 @@ def hourly_busy_seconds(usage: DataFrame) -> DataFrame:
         .agg(*named(begun="sum(begun)", ended="sum(ended)", idle="sum(idle)"))
         .withColumn("going_on", F.expr("sum(begun - ended)").over(by_hour))
         .withColumn("next_mark", F.lead("hour").over(by_hour))
-        .selectExpr("*", "explode(sequence(hour, IF(going_on > 0, next_mark - 1, hour))) AS covered")
+        .selectExpr("*", "IF(going_on > 0, next_mark - 1, hour) AS last_covered")
+        .selectExpr("*", "explode(sequence(hour, last_covered)) AS covered")
         .selectExpr("*", "going_on + IF(covered = hour, ended, 0) AS open_sessions")
         .selectExpr(
             "app_name",

@@ -10,7 +10,6 @@ from tallyweir.functions.clock import HOUR, utc_date, window_start
 from tallyweir.operators.lookup import lookup_join
 from tallyweir.operators.ranking import frequent_items, top_k
 from tallyweir.plans.store.events import actions, complete, installs_and_uninstalls
-from tallyweir.sinks import KeyedTable
 from tallyweir.streaming.job import StreamJob
 from tallyweir.workspace import materialize
 
@@ -122,7 +121,7 @@ class FrequentAppsJob(StreamJob):
     ) -> None:
         super().__init__(spark, output, progress)
         self.tracked_apps = tracked_apps
-        self.summary = KeyedTable(spark, f"{self.output}/summary", SUMMARY_SCHEMA)
+        self.summary = self.keyed_table("summary", SUMMARY_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return installs_and_uninstalls(stream).select(*self.chart, "app_id")

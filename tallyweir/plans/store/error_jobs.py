@@ -22,7 +22,7 @@ from tallyweir.plans.store.events import actions, error_events
 from tallyweir.sinks import KeyedTable
 from tallyweir.streaming.job import StreamJob
 from tallyweir.streaming.windows import WindowCountJob
-from tallyweir.workspace import materialize
+from tallyweir.workspace import materialize, together
 
 WINDOWS_SCHEMA = "store_name STRING, window_start TIMESTAMP, events BIGINT, errors BIGINT"
 RATES_SCHEMA = (
@@ -171,8 +171,7 @@ class DailyErrorLoad:
         arrived = counts.where(of_this_load)
         touched = self.arrivals.partitions_of(arrived)
         known = self.arrivals.read(touched).where(~of_this_load).unionByName(arrived)
-        self.arrivals.replace(known, load_id)
-        days = self.arrivals.read(touched).groupBy("store_name", "event_date").agg(
+        days = known.groupBy("store_name", "event_date").agg(
             *named(
                 errors="sum(errors)",
                 late_errors="sum(IF(arrival_date > event_date, errors, 0))",
@@ -180,7 +179,11 @@ class DailyErrorLoad:
                 last_arrival_date="max(arrival_date)",
             )
         )
-        self.days.replace(days, load_id)
+        together(
+            counts.sparkSession,
+            lambda: self.arrivals.replace(known, load_id),
+            lambda: self.days.replace(days, load_id),
+        )
 
 
 def _table_by_day(spark: SparkSession, path: str, schema: str) -> KeyedTable:

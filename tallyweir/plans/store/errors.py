@@ -112,10 +112,12 @@ def error_spikes(counts: DataFrame) -> DataFrame:
 
 def error_incidents(events: DataFrame) -> DataFrame:
     """Runs of two or more adjacent event-time windows in which an app failed in a store."""
-    counts = error_events(events).groupBy("store_name", "app_id", error_window("event_time")).count()
     run = F.session_window("window_start", f"{WINDOW_SECONDS} seconds")
     return (
-        counts.groupBy("store_name", "app_id", run)
+        error_events(events)
+        .groupBy("store_name", "app_id", error_window("event_time"))
+        .count()
+        .groupBy("store_name", "app_id", run)
         .agg(*named(windows="count(*)", errors="sum(count)", peak_errors="max(count)"))
         .where("windows > 1")
         .selectExpr(

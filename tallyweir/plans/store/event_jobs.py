@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyweir.functions import named
 from tallyweir.functions.clock import utc_date
 from tallyweir.plans.store.events import actions, complete, incomplete, routes
-from tallyweir.sinks import AppendTable, KeyedTable
 from tallyweir.sources.tables import STORE_EVENTS
 from tallyweir.streaming.job import StreamJob
 from tallyweir.workspace import together
@@ -28,8 +27,10 @@ class EventIngestJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
         super().__init__(spark, output, progress)
-        self.events = AppendTable(spark, f"{self.output}/events", DATED_SCHEMA, "event_date")
-        self.quarantine = AppendTable(spark, f"{self.output}/quarantine", QUARANTINE_SCHEMA)
+        self.events = self.append_table(
+            "events", DATED_SCHEMA, partition_by="event_date", rebalance=False
+        )
+        self.quarantine = self.append_table("quarantine", QUARANTINE_SCHEMA)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         dated = complete(batch).withColumn("event_date", utc_date("event_time"))
@@ -55,8 +56,8 @@ class EventRoutingJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
         super().__init__(spark, output, progress)
-        self.main = AppendTable(spark, f"{self.output}/main", STORE_EVENTS.schema)
-        self.errors = AppendTable(spark, f"{self.output}/errors", STORE_EVENTS.schema)
+        self.main = self.append_table("main", STORE_EVENTS.schema, rebalance=False)
+        self.errors = self.append_table("errors", STORE_EVENTS.schema, rebalance=False)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return actions(stream)
@@ -84,8 +85,9 @@ class EventMergeJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
         super().__init__(spark, output, progress)
-        path = f"{self.output}/events"
-        self.events = KeyedTable(spark, path, UNIQUE_SCHEMA, "event_date", rebalance=False)
+        self.events = self.keyed_table(
+            "events", UNIQUE_SCHEMA, partition_by="event_date", rebalance=False
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         deliveries = complete(batch).select(

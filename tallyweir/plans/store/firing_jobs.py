@@ -23,10 +23,9 @@ from tallyweir.plans.store.firings import (
     app_counters,
     app_stretches,
     closing_counters,
-    tally,
+    resumed_tally,
     trigger,
 )
-from tallyweir.sinks import AppendTable, KeyedTable
 from tallyweir.streaming.job import StreamJob
 from tallyweir.workspace import cached, together
 
@@ -84,12 +83,12 @@ class RefreshJob(StreamJob):
         return installs_and_uninstalls(stream).select(*TRIGGER_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        counting = tally(trigger(batch, self.opening_counters(batch_id)), self.lists)
-        with cached(counting.leaders_and_balances(fire_seq="seq")) as outcome:
+        tally = resumed_tally(batch, self.opening_counters(batch_id), self.lists)
+        with cached(tally.leaders_and_balances(fire_seq="seq")) as outcome:
             together(
                 self.spark,
                 lambda: self.publish(outcome.where("place IS NOT NULL"), batch_id),
-                lambda: self.counters.replace(counting.counters(outcome), batch_id),
+                lambda: self.counters.replace(tally.counters(outcome), batch_id),
             )
 
     def opening_counters(self, batch_id: int) -> DataFrame:
@@ -106,7 +105,7 @@ class TopThreeByTypeJob(RefreshJob):
 
     def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
         super().__init__(spark, output, progress)
-        self.refreshes = AppendTable(spark, f"{self.output}/top_three", BY_TYPE_SCHEMA)
+        self.refreshes = self.append_table("top_three", BY_TYPE_SCHEMA)
 
     def publish(self, leaders: DataFrame, batch_id: int) -> None:
         self.refreshes.append(leaders, batch_id)
@@ -128,7 +127,7 @@ class TopThreeJob(RefreshJob):
     ) -> None:
         super().__init__(spark, output, progress)
         self.snapshot = CounterSnapshot(spark, snapshot) if snapshot else None
-        self.refreshes = AppendTable(spark, f"{self.output}/top_three", TOP_THREE_SCHEMA)
+        self.refreshes = self.append_table("top_three", TOP_THREE_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         events = self.snapshot.unseen(stream) if self.snapshot else stream
@@ -151,11 +150,11 @@ class LeaderboardJob(RefreshJob):
 
     def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
         super().__init__(spark, output, progress)
-        self.leaderboard = KeyedTable(spark, f"{self.output}/leaderboard", LEADERBOARD_SCHEMA)
+        self.leaderboard = self.keyed_table("leaderboard", LEADERBOARD_SCHEMA)
 
     def publish(self, leaders: DataFrame, batch_id: int) -> None:
-        keys = ["store_name", "event_type", "place"]
-        self.leaderboard.upsert(leaders.where("fire_no = firings"), batch_id, keys, newest="fire_no")
+        latest, keys = leaders.where("fire_no = firings"), ["store_name", "event_type", "place"]
+        self.leaderboard.upsert(latest, batch_id, keys, newest="fire_no")
 
     def result(self) -> DataFrame:
         return self.leaderboard.read()
@@ -166,7 +165,7 @@ class AppAlertsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
         super().__init__(spark, output, progress)
-        self.alerts = AppendTable(spark, f"{self.output}/alerts", APP_ALERTS_SCHEMA)
+        self.alerts = self.append_table("alerts", APP_ALERTS_SCHEMA)
         self.counters = self.state_table("counters", COUNTERS_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

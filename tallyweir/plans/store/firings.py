@@ -16,7 +16,7 @@ from tallyweir.plans.store.events import complete, routes
 THRESHOLDS = {"install": 100, "uninstall": 50}
 
 COUNTER = ("app_id", "event_type")
-ONE_LIST = ("true",)
+ONE_LIST = ()
 LIST_PER_TYPE = ("event_type = 'install'", "event_type = 'uninstall'")
 
 COUNTERS_SCHEMA = (
@@ -34,22 +34,29 @@ def trigger(
 ) -> Trigger:
     """The trigger over complete ``events``, going on from saved ``counters`` if given.
 
-    Each of its rows stands for some ``events``, of which some are ``pending``: for one event, or
-    for all those of a saved counter.
+    With counters, each row stands for some ``events``, of which some are ``pending``: for one new
+    event, or for all those of a saved counter.
     """
-    rows = events.selectExpr("*", "1L AS events", "1L AS pending", "0L AS earlier")
+    rows, pending, earlier = events, "1", "0"
     if counters is not None:
         saved = counters.selectExpr(
             "store_name", *COUNTER, "published + pending AS events", "pending", "firings AS earlier"
         )
-        rows = rows.unionByName(saved, allowMissingColumns=True)
-    limits = {f"IF(event_type = '{name}', pending, 0)": limit for name, limit in thresholds.items()}
-    return Trigger(slice_hot_keys(rows, [key], order), limits, earlier_firings="earlier")
+        new = events.selectExpr("*", "1L AS events", "1L AS pending")
+        rows = new.unionByName(saved, allowMissingColumns=True)
+        pending, earlier = "pending", "earlier"
+    limits = {f"IF(event_type = '{kind}', {pending}, 0)": most for kind, most in thresholds.items()}
+    return Trigger(slice_hot_keys(rows, [key], order), limits, earlier)
 
 
-def tally(refreshes: Trigger, lists: tuple[str, ...] = ONE_LIST) -> Tally:
-    """The counters per app and event type under a store's :func:`trigger`."""
-    return Tally(refreshes, COUNTER, amount="events", unpublished="pending", lists=lists)
+def stored_tally(events: DataFrame, order: Sequence[str] = ("seq",)) -> Tally:
+    """Each store's counters per app and event type, from the start of raw ``events``."""
+    return Tally(trigger(routes(events).main, order=order), COUNTER)
+
+
+def resumed_tally(events: DataFrame, counters: DataFrame, lists: tuple[str, ...]) -> Tally:
+    """The same for a batch of counted events, going on from saved ``counters``."""
+    return Tally(trigger(events, counters), COUNTER, "events", "pending", lists)
 
 
 def fire_points(events: DataFrame) -> DataFrame:
@@ -74,23 +81,24 @@ def fire_points(events: DataFrame) -> DataFrame:
 
 def fire_histogram(events: DataFrame) -> DataFrame:
     """What each refresh adds to each counter, and the counter's new all-time total."""
-    return tally(trigger(routes(events).main)).per_stretch()
+    return stored_tally(events).per_stretch()
 
 
 def closing_counters(events: DataFrame) -> DataFrame:
     """Each counter's events up to and after its store's last refresh."""
-    return tally(trigger(routes(events).main)).counters()
+    tally = stored_tally(events)
+    return tally.counters(tally.balances())
 
 
 def top_three(events: DataFrame) -> DataFrame:
     """The three largest counters of a store at each of its refreshes, in order of arrival."""
-    return tally(trigger(routes(events).main)).leaders().drop("firings")
+    return stored_tally(events).leaders().drop("firings")
 
 
 def top_three_by_event_time(events: DataFrame) -> DataFrame:
     """The same refreshes as if events had arrived in the order in which they happened."""
-    refreshes = trigger(routes(events).main, order=["event_time", "seq"])
-    return tally(refreshes).leaders(fire_time="event_time").drop("firings")
+    tally = stored_tally(events, order=["event_time", "seq"])
+    return tally.leaders(fire_time="event_time").drop("firings")
 
 
 def top_three_changes(events: DataFrame) -> DataFrame:
@@ -99,10 +107,11 @@ def top_three_changes(events: DataFrame) -> DataFrame:
     A place is new at its own refresh and old at the next, which saves joining the lists.
     """
     sides = "stack(2, fire_no, NULL, place, fire_no + 1, place, NULL)"
+    changes = f"{sides} AS (fire_no, old_place, new_place)"
     return (
-        tally(trigger(routes(events).main))
+        stored_tally(events)
         .leaders()
-        .selectExpr("store_name", *COUNTER, "firings", f"{sides} AS (fire_no, old_place, new_place)")
+        .selectExpr("store_name", *COUNTER, "firings", changes)
         .where("fire_no <= firings")
         .groupBy("store_name", "fire_no", *COUNTER)
         .agg(*named(old_place="max(old_place)", new_place="max(new_place)"))
@@ -114,7 +123,7 @@ def errors_per_firing(events: DataFrame) -> DataFrame:
     """For each refresh, the errors since the previous one and the time between the two."""
     relevant = complete(events).where("event_type IN ('install', 'uninstall', 'error')")
     # A firing ends its own stretch and begins the next.
-    stretch = "explode(IF(fires AND fire_no < firings, array(fire_no, fire_no + 1), array(fire_no)))"
+    stretch = "explode(sequence(fire_no, IF(fires, least(fire_no + 1, firings), fire_no)))"
     arrived = "unix_micros(arrival_time)"
     return (
         trigger(relevant.selectExpr("*", "IF(event_type = 'error', app_id, NULL) AS failed_app"))
@@ -161,6 +170,7 @@ def app_alerts(stretches: DataFrame) -> DataFrame:
 
 def app_counters(stretches: DataFrame) -> DataFrame:
     """What the next alerts need of :func:`app_stretches`: waiting events, and alerts so far."""
+    waiting = "sum(IF(fire_no > firings, share, 0))"
     return stretches.groupBy("store_name", *COUNTER).agg(
-        *named(published="0L", pending="sum(IF(fire_no > firings, share, 0))", firings="max(firings)")
+        *named(published="0L", pending=waiting, firings="max(firings)")
     )

@@ -10,7 +10,6 @@ from tallyweir.plans.store.events import error_events, incomplete
 from tallyweir.plans.store.firing_jobs import TopThreeJob
 from tallyweir.plans.store.firings import COUNTER
 from tallyweir.plans.store.messages import error_messages, list_messages
-from tallyweir.sinks import AppendTable
 from tallyweir.streaming.job import StreamJob
 from tallyweir.workspace import together
 
@@ -27,7 +26,7 @@ class AppStoreMetricsJob(StreamJob):
         super().__init__(spark, output, progress)
         self.top_three = TopThreeJob(spark, output, progress)
         self.errors = ArrivalWindows(spark, f"{self.output}/errors")
-        self.quarantine = AppendTable(spark, f"{self.output}/quarantine", QUARANTINE_SCHEMA)
+        self.quarantine = self.append_table("quarantine", QUARANTINE_SCHEMA)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         together(

@@ -1,5 +1,6 @@
 WITH lags AS (
-    SELECT store_name, greatest(0, max(epoch_us(event_time)) OVER earlier - epoch_us(event_time)) AS lag
+    SELECT store_name,
+           greatest(0, max(epoch_us(event_time)) OVER earlier - epoch_us(event_time)) AS lag
     FROM ${complete_events}
     WHERE event_type != 'page_view'
     WINDOW earlier AS (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

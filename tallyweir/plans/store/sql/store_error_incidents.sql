@@ -1,7 +1,8 @@
 WITH windows AS (
     SELECT store_name, app_id, event_window, count(*) AS failed,
-           epoch(event_window)
-               - 10 * row_number() OVER (PARTITION BY store_name, app_id ORDER BY event_window) AS run
+           epoch(event_window) - 10 * row_number() OVER (
+               PARTITION BY store_name, app_id ORDER BY event_window
+           ) AS run
     FROM ${complete_events}
     WHERE event_type = 'error'
     GROUP BY store_name, app_id, event_window

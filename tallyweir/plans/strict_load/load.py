@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions import named
 from tallyweir.operators.lookup import lookup_join
-from tallyweir.plans.comments.mentions import parse_comment_lines
-from tallyweir.plans.phone.sessions import parse_usage_lines
+from tallyweir.plans.comments import mentions
+from tallyweir.plans.phone import sessions
 from tallyweir.sinks import AppendTable
 from tallyweir.sources.csv_files import IS_BAD
-from tallyweir.sources.tables import FORUM_COMMENTS
 
 REPORT_SCHEMA = (
     "feed STRING, file_name STRING, line_count BIGINT, bad_lines BIGINT, "
@@ -24,28 +23,24 @@ REPORT_SCHEMA = (
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of CSV file: how its lines are judged, and which of their values are published."""
+    """A kind of CSV file: how its lines are judged, and its columns."""
 
     name: str
     parse: Callable[[DataFrame], DataFrame]
-    values: str
+    schema: str
 
 
-COMMENTS = Feed("comments", parse_comment_lines, FORUM_COMMENTS.schema)
-PHONE = Feed(
-    "phone",
-    parse_usage_lines,
-    "app_name STRING, usage_date STRING, usage_time STRING, duration STRING",
-)
+COMMENTS = Feed("comments", mentions.parse_comment_lines, mentions.CSV_SCHEMA)
+PHONE = Feed("phone", sessions.parse_usage_lines, sessions.CSV_SCHEMA)
 FEEDS = {feed.name: feed for feed in (COMMENTS, PHONE)}
 
 
 class StrictLoad:
-    """Publishes the rows of a feed's good files in ``rows``, and a verdict per file in ``report``."""
+    """Publishes a feed's good files in ``rows``, and a verdict per file in ``report``."""
 
     def __init__(self, spark: SparkSession, feed: Feed, output: str) -> None:
         self.feed = feed
-        schema = f"line_id BIGINT, file_name STRING, {feed.values}"
+        schema = f"line_id BIGINT, file_name STRING, {feed.schema}"
         self.rows = AppendTable(spark, f"{output}/{feed.name}/rows", schema)
         self.report = AppendTable(spark, f"{output}/{feed.name}/report", REPORT_SCHEMA)
 

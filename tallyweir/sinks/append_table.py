@@ -2,31 +2,41 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.sinks.folder import Folder, no_rows
 
 
 class AppendTable:
-    """A Parquet folder with one ``batch=<id>`` subfolder per batch, which any tool can read."""
+    """A Parquet folder with one ``batch=<id>`` subfolder per batch, which any tool can read.
+
+    ``rebalance`` spends a shuffle on getting few, well-sized files. An output that is about as
+    large as its input has those anyway and should do without.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str | None = None,
+        rebalance: bool = True,
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._empty = no_rows(spark, schema)
-        self._partition_by = partition_by
+        self._layout = [partition_by] if partition_by else []
+        self._rebalance = rebalance
 
     def append(self, rows: DataFrame, batch: int | str) -> None:
         """Publish the table's columns of ``rows`` all at once, unless this batch is there."""
         if self.has(batch):
             return
-        attempt = f"_attempts/{uuid.uuid4().hex}"
-        writer = rows.to(self._empty.schema).write
-        writer.parquet(self._folder / attempt, partitionBy=self._partition_by)
+        rows = rows.to(self._empty.schema)
+        if self._rebalance:
+            rows = rows.hint("rebalance", *self._layout)
+        attempt = self._folder.new_name("_attempts/")
+        rows.write.partitionBy(*self._layout).parquet(self._folder / attempt)
         self._folder.rename(attempt, f"batch={batch}")
 
     def has(self, batch: int | str) -> bool:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
@@ -16,10 +17,17 @@ class Folder:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._filter_class = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self.own_names: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def new_name(self, prefix: str) -> str:
+        """A name for a subfolder that nothing else has used."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self.own_names.add(name)
+        return name
+
     def exists(self, name: str = "") -> bool:
         """Tell whether an entry, or the folder itself, exists."""
         return self._files.exists(self._at(name))
@@ -55,8 +63,9 @@ class Folder:
         finally:
             stream.close()
 
-    def remove(self, name: str) -> None:
-        """Remove a subfolder that the caller itself has written."""
+    def remove_own(self, name: str) -> None:
+        """Remove a subfolder named by this object's :meth:`new_name`; any other is an error."""
+        self.own_names.remove(name)
         self._files.delete(self._at(name), True)
 
     def _entries(self, name: str, pattern: str) -> Sequence[JavaObject]:

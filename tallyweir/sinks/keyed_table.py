@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import uuid
 from collections import deque
 from collections.abc import Collection, Sequence
 from urllib.parse import quote, unquote
@@ -41,7 +40,6 @@ class KeyedTable:
         self._empty = no_rows(spark, schema)
         self._partition_by = partition_by
         self._rebalance = rebalance
-        self._own_folders: set[str] = set()
         self._recently_used: deque[set[str]] = deque(maxlen=VERSIONS_KEPT)
 
     def has(self, batch: int | str) -> bool:
@@ -118,11 +116,11 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, batch: int | str, kept: dict[str, str]) -> None:
         version = self._folder.count(COMMITS) + 1
-        attempt = f"v{version}-{uuid.uuid4().hex}"
+        attempt = self._folder.new_name(f"v{version}-")
         locations = kept | self._write(rows.to(self._empty.schema), attempt)
         self._folder.write_text(f"{attempt}/_commit", json.dumps(locations))
         self._folder.rename(f"{attempt}/_commit", f"{COMMITS}/{version}={_as_name(batch)}")
-        self._release_outdated(attempt, locations)
+        self._release_outdated(kept, locations)
 
     def _write(self, rows: DataFrame, attempt: str) -> dict[str, str]:
         if self._partition_by is None:
@@ -140,13 +138,12 @@ class KeyedTable:
             if name.startswith(layout)
         }
 
-    def _release_outdated(self, attempt: str, locations: dict[str, str]) -> None:
+    def _release_outdated(self, old: dict[str, str], new: dict[str, str]) -> None:
         """Remove folders that this very object wrote and that no recent version still uses."""
-        self._own_folders.add(attempt)
-        self._recently_used.append({folder.partition("/")[0] for folder in locations.values()})
-        for outdated in self._own_folders.difference(*self._recently_used):
-            self._folder.remove(outdated)
-            self._own_folders.discard(outdated)
+        before, now = ({at.partition("/")[0] for at in version.values()} for version in (old, new))
+        self._recently_used.append(now)
+        for outdated in self._folder.own_names.difference(before, *self._recently_used):
+            self._folder.remove_own(outdated)
 
 
 def _as_name(batch: int | str) -> str:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from tallyweir.functions import evaluated_once, named
-from tallyweir.functions.csv_text import split_record, unquote
+from tallyweir.functions.csv_text import split_record, unquote, whole_number
+from tallyweir.operators.lookup import lookup_join
 from tallyweir.sources.tables import file_stream
+from tallyweir.workspace import materialize
 
 # A split is the part of a file that one task reads; splits sort in their order of arrival.
 SPLIT = "struct(_metadata.file_modification_time, _metadata.file_path, _metadata.file_block_start)"
@@ -20,7 +21,8 @@ IS_BAD = "startswith(status, 'bad_')"
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read the files of a folder as a line table: ``line_id``, ``file_name``, ``line_text``."""
-    return number_lines(_located(spark.read.text(folder)))
+    # Spark cuts files by the number of cores, which can change between two reads.
+    return number_lines(materialize(_located(spark.read.text(folder))))
 
 
 def watch_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -31,7 +33,8 @@ def watch_lines(spark: SparkSession, folder: str, max_files: int | None = None)
 def number_lines(lines: DataFrame, first_id: int = 0) -> DataFrame:
     """Give freshly read lines consecutive ids: by file age, then path, then place in the file.
 
-    Only one row per split is sorted, and the join back is on splits, whose size Spark bounds.
+    ``lines`` is read twice and must keep its partitions, as a micro-batch does. Only one row per
+    split is sorted.
     """
     placed = lines.withColumn("_place", F.monotonically_increasing_id())
     through = F.sum("_lines").over(Window.orderBy("split"))
@@ -40,18 +43,25 @@ def number_lines(lines: DataFrame, first_id: int = 0) -> DataFrame:
         .agg(*named(_lines="count(*)", _last="max(_place)"))
         .select("split", (through - F.col("_last") + (first_id - 1)).alias("_shift"))
     )
-    return placed.join(shifts, "split").selectExpr(
+    return lookup_join(placed, materialize(shifts), ["split"], spread_by="_place").selectExpr(
         "_place + _shift AS line_id", "file_name", "line_text"
     )
 
 
-def with_fields(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add a text column for each declared field. All are null if the line has another shape."""
-    values = {name: unquote(f"_fields[{position}]") for position, name in enumerate(fields)}
+def with_fields(lines: DataFrame, schema: str) -> DataFrame:
+    """Split each line by position into the STRING and BIGINT columns of ``schema``.
+
+    ``is_record`` tells whether the line has that shape; if not, all fields are null. A number is
+    also null unless it is written in ASCII digits alone. An empty text field stays empty text.
+    """
+    fields = StructType.fromDDL(schema).fields
+    texts = {field.name: unquote(f"_fields[{position}]") for position, field in enumerate(fields)}
+    numbers = {f.name: whole_number(f.name) for f in fields if isinstance(f.dataType, LongType)}
     return (
         lines.withColumn("_fields", evaluated_once(split_record("line_text")))
         .withColumn("_fields", F.expr(f"IF(size(_fields) = {len(fields)}, _fields, NULL)"))
-        .withColumns(values)
+        .withColumns({"is_record": F.isnotnull("_fields"), **texts})
+        .withColumns(numbers)
         .drop("_fields")
     )
 

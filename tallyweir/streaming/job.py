@@ -9,7 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.sinks import KeyedTable
+from tallyweir.sinks import AppendTable, KeyedTable
 from tallyweir.sinks.folder import Folder
 from tallyweir.workspace import new_folder
 
@@ -62,9 +62,17 @@ class StreamJob(ABC):
         """Keep processing new input until the returned query is stopped."""
         return self._start(stream, processingTime=f"{every_seconds} seconds")
 
-    def state_table(self, name: str, schema: str, partition_by: str | None = None) -> KeyedTable:
+    def append_table(self, name: str, schema: str, **layout) -> AppendTable:
+        """An output that only grows."""
+        return AppendTable(self.spark, f"{self.output}/{name}", schema, **layout)
+
+    def keyed_table(self, name: str, schema: str, **layout) -> KeyedTable:
+        """An output whose rows change."""
+        return KeyedTable(self.spark, f"{self.output}/{name}", schema, **layout)
+
+    def state_table(self, name: str, schema: str, **layout) -> KeyedTable:
         """A table for state that the job carries from batch to batch."""
-        return KeyedTable(self.spark, f"{self.progress}/{name}", schema, partition_by)
+        return KeyedTable(self.spark, f"{self.progress}/{name}", schema, **layout)
 
     def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         is_new = not Folder(self.spark, self.checkpoint).exists()

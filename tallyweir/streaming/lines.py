@@ -7,7 +7,6 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.sinks import AppendTable
 from tallyweir.sources.csv_files import IS_BAD, number_lines
 from tallyweir.sources.tables import LINES
 from tallyweir.streaming.job import StreamJob
@@ -23,7 +22,7 @@ class LinesJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
         super().__init__(spark, output, progress)
-        self.quarantine = AppendTable(spark, f"{self.output}/quarantine", f"{LINES}, reason STRING")
+        self.quarantine = self.append_table("quarantine", f"{LINES}, reason STRING")
 
     @abstractmethod
     def parse(self, lines: DataFrame) -> DataFrame:

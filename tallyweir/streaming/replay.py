@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallyweir.sinks.folder import Folder
 from tallyweir.streaming.job import StreamJob
-from tallyweir.workspace import new_folder, together
+from tallyweir.workspace import together
 
 
 def stream_once(job_type: type[StreamJob], stream: DataFrame) -> DataFrame:
@@ -23,12 +23,15 @@ def replay(job_type: type[StreamJob], rows: DataFrame, order: str, count: int =
     The job stops after each instalment and restarts from its saved progress for the next.
     """
     spark = rows.sparkSession
-    job, files = job_type.in_new_folder(spark), Folder(spark, new_folder(spark, "replay"))
+    job = job_type.in_new_folder(spark)
+    folder = Folder(spark, job.progress)
+    copy = folder.new_name("replay-")
     parts = enumerate(instalments(rows, order, count))
-    together(spark, *(partial(part.write.parquet, files / f"waiting/{n}") for n, part in parts))
+    together(spark, *(partial(part.write.parquet, folder / f"{copy}/{n}") for n, part in parts))
     for number in range(count):
-        files.rename(f"waiting/{number}", f"inbox/{number}")
-        job.run(spark.readStream.schema(rows.schema).parquet(files / "inbox/*"))
+        folder.rename(f"{copy}/{number}", f"{copy}/inbox/{number}")
+        job.run(spark.readStream.schema(rows.schema).parquet(folder / f"{copy}/inbox/*"))
+    folder.remove_own(copy)
     return job.result()
 
 

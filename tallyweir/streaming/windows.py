@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import DAY, seconds_after
-from tallyweir.sinks import AppendTable, KeyedTable
 from tallyweir.streaming.job import AggregatingJob
 
 # Spark's watermark starts at 1970 and would drop older rows even if they come first. It is
@@ -37,8 +36,8 @@ class WindowCountJob(AggregatingJob):
         super().__init__(spark, output, progress)
         self.wait_seconds = wait_seconds
         schema = f"{self.key} STRING, {self.start_column} TIMESTAMP, {self.count_column} BIGINT"
-        self.closed = AppendTable(spark, f"{self.output}/closed_windows", schema)
-        self.open = KeyedTable(spark, f"{self.output}/open_windows", schema)
+        self.closed = self.append_table("closed_windows", schema)
+        self.open = self.keyed_table("open_windows", schema)
 
     @abstractmethod
     def ticks(self, stream: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from tallyweir.sources.tables import (
 ARROW_TYPES = {"BIGINT": pa.int64(), "STRING": pa.string(), "TIMESTAMP": pa.timestamp("us", "UTC")}
 
 # The last two sort one way by code point and the other way by UTF-16 unit.
-NAMES = ["", " a", "a", "A", 'say "hi", ok', "back\\slash", "é", "é", "￿", "\U0001f600"]
+NAMES = ["", " a", "a", "A", 'say "hi", ok', "back\\slash", "é", "e\u0301", "\uffff", "\U0001f600"]
 BROKEN_LINES = [
     "",
     ",",
@@ -114,7 +114,7 @@ def _comments(rng: random.Random) -> list[tuple]:
             rng.choice([str(number // 3)] * 8 + ["", None]),
             odd_time if number % 15 == 0 else time_ms,
             rng.choice(["bot", "bot", "ann", "Ann", "", None]),
-            rng.choice(["Hardware"] * 8 + ["hardware", "Hardware ", "Hаrdware", "", "", None]),
+            rng.choice(["Hardware"] * 8 + ["hardware", "Hardware ", "H\u0430rdware", "", "", None]),
             rng.choice([*NAMES, "CPU", "CPU", "RAM", None]),
         )
         rows.append(rng.choice(rows) if number % 10 == 9 else row)

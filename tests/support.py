@@ -9,6 +9,7 @@ from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -43,7 +44,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     for field in actual.schema:
         found, wanted = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
-            pd.testing.assert_series_equal(found.to_pandas(), wanted.to_pandas(), rtol=1e-12, atol=0)
+            assert found.is_null().equals(wanted.is_null())
+            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-12)
         else:
             assert found.equals(wanted), f"column {field.name} differs"
 

@@ -33,18 +33,24 @@ def test_list_describes_everything(run):
 
 
 def test_query_with_a_setting(spark, run, odd_dir, tmp_path):
-    run("query", "store_errors_for_store", data=odd_dir, output=tmp_path / "out", set="store=Магазин")
+    output = str(tmp_path / "out")
+    run("query", "store_errors_for_store", data=odd_dir, output=output, set="store=Магазин")
     errors = sql_frame(odd_dir, "FROM ${arrival_errors} WHERE store_name = 'Магазин'").errors.sum()
-    written = spark.read.parquet(str(tmp_path / "out"))
+    written = spark.read.parquet(output)
     assert written.selectExpr("sum(store_errors)").first()[0] == errors > 0
 
 
-@pytest.mark.parametrize(("setting", "problem"), [("colour=red", "unknown"), ("cutoff=soon", "bad")])
+@pytest.mark.parametrize(("setting", "problem"), [("size=3", "unknown"), ("cutoff=soon", "bad")])
 def test_wrong_settings_are_explained(run, odd_dir, setting, problem):
     with pytest.raises(SystemExit, match=problem):
         run("query", "phone_hourly_forecast", data=odd_dir, set=setting)
 
 
+def test_a_missing_folder_is_named(run, tmp_path):
+    with pytest.raises(SystemExit, match="does not exist.*nowhere"):
+        run("query", "phone_usage_total", data=tmp_path / "nowhere")
+
+
 def test_app_store_job_prints_its_messages(run, odd_dir, folders):
     printed = run("job", "app-store", **folders | {"input": STORE_EVENTS.path(odd_dir)}, print=9999)
     messages = sql_frame(odd_dir, "FROM ${store_report_lines}").message
@@ -79,5 +85,6 @@ def test_batch_loads(spark, run, odd_dir, tmp_path):
 
 def test_strict_load_fails_when_a_file_does(run, folders):
     (folders["input"] / "1.csv").write_text("id,time,user,topic,acronym\n")
+    del folders["progress"]
     with pytest.raises(SystemExit, match="bad lines: 1"):
-        run("load-files", "comments", "--load-id", "1", input=folders["input"], output=folders["output"])
+        run("load-files", "comments", "--load-id", "1", **folders)

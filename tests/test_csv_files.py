@@ -25,12 +25,13 @@ def arrive(folder, name, lines):
 
 
 def fields_of(spark, lines):
-    parsed = with_fields(spark.createDataFrame(pa.table({"line_text": lines})), ["a", "b", "c"])
+    rows = spark.createDataFrame(pa.table({"line_text": lines}))
+    parsed = with_fields(rows, "a STRING, b STRING, c STRING")
     return [list(row) for row in parsed.select("a", "b", "c").collect()]
 
 
 def test_any_values_come_back_as_they_were_written(spark):
-    rng, alphabet = random.Random(1), "a \",\\\t\r\n\0#'é﻿￿ \U0001f600"
+    rng, alphabet = random.Random(1), "a \",\\\t\r\n\0#'é\ufeff\uffff\u2028\U0001f600"
     records = [
         ["".join(rng.choices(alphabet, k=rng.randint(0, 4))) for _ in range(3)] for _ in range(3000)
     ]
@@ -62,7 +63,8 @@ def test_lines_are_numbered_by_file_age_and_across_splits(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job_name", "query"), [("phone", "phone_usage_job"), ("comments-ingest", "comments_csv_ingest")]
+    ("job_name", "query"),
+    [("phone", "phone_usage_job"), ("comments-ingest", "comments_csv_ingest")],
 )
 def test_jobs_give_the_same_from_files_as_from_a_line_table(spark, tmp_path, job_name, query):
     job_type, table = JOBS[job_name]

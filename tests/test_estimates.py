@@ -82,7 +82,8 @@ def test_delay_quantiles(spark, data_dir):
 
 def test_duration_quantiles(spark, data_dir):
     truth = sql_frame(
-        data_dir, "SELECT app_name, list(duration_seconds) AS observed FROM ${sessions} GROUP BY ALL"
+        data_dir,
+        "SELECT app_name, list(duration_seconds) AS observed FROM ${sessions} GROUP BY ALL",
     )
     both = paired(QUERIES["phone_duration_quantiles_approx"](spark, data_dir), truth, ["app_name"])
     quantiles = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
@@ -141,7 +142,8 @@ def test_forecast_holds_up_against_the_four_week_mean(spark, data_dir):
     truth = sql_frame(
         data_dir,
         """WITH hours AS (
-               SELECT app_name, unnest(range(TIMESTAMPTZ '2024-03-11', '2024-03-18', INTERVAL 1 HOUR))
+               SELECT app_name,
+                      unnest(range(TIMESTAMPTZ '2024-03-11', '2024-03-18', INTERVAL 1 HOUR))
                           AS hour_start
                FROM (SELECT DISTINCT app_name FROM ${sessions} WHERE start_time < '2024-03-11')
            )

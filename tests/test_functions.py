@@ -78,4 +78,5 @@ def test_weeks_start_on_monday(spark):
 
 def test_epoch_milliseconds_run_from_1970_to_9999(spark):
     last = clock.LAST_EPOCH_MS
-    assert_maps(spark, clock.is_epoch_ms("value"), {-1: False, 0: True, last: True, last + 1: False})
+    cases = {-1: False, 0: True, last: True, last + 1: False}
+    assert_maps(spark, clock.is_epoch_ms("value"), cases)

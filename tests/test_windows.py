@@ -43,7 +43,10 @@ def test_nothing_is_late_within_one_batch(spark, data_dir, name, statement):
 
 @pytest.mark.parametrize(
     ("job_type", "table", "bounds"),
-    [(HourlySessionsJob, PHONE_USAGE, HOUR_BOUNDS), (WatermarkedErrorsJob, STORE_EVENTS, ERROR_BOUNDS)],
+    [
+        (HourlySessionsJob, PHONE_USAGE, HOUR_BOUNDS),
+        (WatermarkedErrorsJob, STORE_EVENTS, ERROR_BOUNDS),
+    ],
     ids=["hours", "errors"],
 )
 def test_only_late_rows_are_lost_across_batches(spark, odd_dir, job_type, table, bounds):
