@@ -6,7 +6,8 @@ Nothing from the package is imported here, so that the module can travel with th
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -121,25 +122,31 @@ def summarise_slices(table: pa.Table, rule: Rule) -> pa.Table:
 
 def chain_slices(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
     """Follow each key through its sorted summaries, giving the state that each slice opens with."""
-    keys, width = rule.group[:-1], len(rule.limits)
-    rows = (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
-    for _, summaries in groupby(rows, lambda row: row.select(keys).to_pylist()):
-        counters, firings, slices, openings = np.zeros(width, dtype=np.int64), 0, [], []
-        for row in summaries:
-            firings = max(firings, row[EARLIER][0].as_py())
-            slices.append(row.select(rule.group).take([0]))
-            openings.append((*counters, firings))
-            entries = np.frombuffer(row["summary"][0].as_py(), np.int64).reshape(-1, 2 * width + 1)
-            reached = counters + entries[:, :width]
-            fired = entries[(reached >= rule.limits).any(axis=1)]
-            if len(fired):
-                counters, firings = fired[0, width:-1], firings + fired[0, -1]
-            else:
-                counters = reached[-1]
-        names = [*map(WEIGHT.format, range(width)), EARLIER, FINAL]
-        states = np.array([(*opening, firings) for opening in openings], dtype=np.int64).T
-        columns = [*pa.Table.from_batches(slices).combine_chunks().columns, *states]
-        yield from pa.table(columns, names=[*rule.group, *names]).to_batches()
+    first = next(batches, None)
+    if first is None:
+        return
+    state = [*map(WEIGHT.format, range(len(rule.limits))), EARLIER, FINAL]
+    schema = pa.schema([*first.select(rule.group).schema, *((name, pa.int64()) for name in state)])
+    rows = (row for batch in chain([first], batches) for row in batch.to_pylist())
+    for _, slices in groupby(rows, itemgetter(*rule.group[:-1])):
+        counters, firings, openings = np.zeros_like(rule.limits), 0, []
+        for row in slices:
+            firings = max(firings, row[EARLIER])
+            openings.append([*(row[name] for name in rule.group), *counters, firings])
+            counters, fired = _pass_through(row["summary"], counters, rule.limits)
+            firings += fired
+        yield pa.record_batch([*zip(*openings), [firings] * len(openings)], schema=schema)
+
+
+def _pass_through(
+    summary: bytes, counters: np.ndarray, limits: Sequence[int]
+) -> tuple[np.ndarray, int]:
+    """The counters after a slice that opens with ``counters``, and how often it fires."""
+    width = len(limits)
+    entries = np.frombuffer(summary, np.int64).reshape(-1, 2 * width + 1)
+    reached = counters + entries[:, :width]
+    firing = entries[(reached >= limits).any(axis=1)]
+    return (firing[0, width:-1], firing[0, -1]) if len(firing) else (reached[-1], 0)
 
 
 def run_bounds(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.functions import named
 from tallyweir.functions.clock import utc_date
-from tallyweir.plans.store.events import actions, complete, incomplete, routes
+from tallyweir.plans.store.events import IDENTITY, actions, complete, incomplete, routes
 from tallyweir.sources.tables import STORE_EVENTS
 from tallyweir.streaming.job import StreamJob
 from tallyweir.workspace import together
 
 DATED_SCHEMA = f"{STORE_EVENTS.schema}, event_date DATE"
 QUARANTINE_SCHEMA = f"{STORE_EVENTS.schema}, reason STRING"
-
-# Deliveries that agree in all of these are the same event.
-IDENTITY = ("event_id", "store_name", "app_id", "event_type", "event_time")
 UNIQUE_SCHEMA = (
     "first_seq BIGINT, event_id STRING, store_name STRING, app_id STRING, event_type STRING, "
     "event_time TIMESTAMP, first_arrival TIMESTAMP, deliveries BIGINT, event_date DATE"

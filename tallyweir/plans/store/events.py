@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir.functions.clock import utc_date
 from tallyweir.operators.routing import Routes, divert
 
 # The fields that an event must have, each with the reason given when it is missing.
@@ -19,6 +20,9 @@ REQUIRED_FIELDS = {
 }
 IS_COMPLETE = " AND ".join(f"{field} IS NOT NULL" for field in REQUIRED_FIELDS)
 
+# Deliveries that agree in all of these are the same event.
+IDENTITY = ("event_id", "store_name", "app_id", "event_type", "event_time")
+
 
 def complete(events: DataFrame) -> DataFrame:
     """The events that have every required field."""
@@ -31,6 +35,11 @@ def incomplete(events: DataFrame) -> DataFrame:
     return events.where(f"NOT ({IS_COMPLETE})").withColumn("reason", F.expr(f"CASE {cases} END"))
 
 
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """Each event once, with the ``seq`` at which it first arrived."""
+    return events.groupBy(*IDENTITY).agg(F.min("seq").alias("seq"))
+
+
 def actions(events: DataFrame) -> DataFrame:
     """The complete events other than page views."""
     return complete(events).where("event_type != 'page_view'")
@@ -49,3 +58,10 @@ def error_events(events: DataFrame) -> DataFrame:
 def installs_and_uninstalls(events: DataFrame) -> DataFrame:
     """The complete events that change the number of installations."""
     return complete(events).where("event_type IN ('install', 'uninstall')")
+
+
+def before_latest_day(events: DataFrame) -> DataFrame:
+    """The log up to, but without, the first event that arrived on its latest day."""
+    days = events.groupBy(utc_date("arrival_time").alias("day")).agg(F.min("seq").alias("seq"))
+    (first_seq,) = days.agg(F.max_by("seq", "day")).first()
+    return events.where(F.col("seq") < first_seq)

@@ -10,7 +10,8 @@ from tallyweir.functions import named
 from tallyweir.operators.leaders import Tally
 from tallyweir.operators.slicing import slice_hot_keys
 from tallyweir.operators.trigger import Trigger
-from tallyweir.plans.store.events import complete, routes
+from tallyweir.plans.store.events import complete, first_deliveries, routes
+from tallyweir.workspace import materialize
 
 # How many events of a type, since the last refresh, cause the next one.
 THRESHOLDS = {"install": 100, "uninstall": 50}
@@ -101,6 +102,11 @@ def top_three_by_event_time(events: DataFrame) -> DataFrame:
     return tally.leaders(fire_time="event_time").drop("firings")
 
 
+def top_three_without_repeats(events: DataFrame) -> DataFrame:
+    """The refreshes as if every event had been delivered exactly once."""
+    return top_three(materialize(first_deliveries(routes(events).main).drop("event_id")))
+
+
 def top_three_changes(events: DataFrame) -> DataFrame:
     """The counters that entered, left or moved within a store's list at each refresh.
 

@@ -17,7 +17,7 @@ from tallyweir.plans.store.error_jobs import (
     WatermarkedErrorsJob,
 )
 from tallyweir.plans.store.event_jobs import EventIngestJob, EventMergeJob, EventRoutingJob
-from tallyweir.plans.store.events import REQUIRED_FIELDS
+from tallyweir.plans.store.events import REQUIRED_FIELDS, before_latest_day
 from tallyweir.plans.store.firing_jobs import (
     AppAlertsJob,
     CounterSnapshot,
@@ -75,6 +75,11 @@ def store_top_three_event_time_replay(spark: SparkSession, data_dir: str) -> Dat
     return firings.top_three_by_event_time(STORE_EVENTS.read(spark, data_dir))
 
 
+def store_top_three_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the refreshes from first deliveries only, so that repeats neither count nor fire."""
+    return firings.top_three_without_repeats(STORE_EVENTS.read(spark, data_dir))
+
+
 def store_top_three_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the refreshes into a feed of the counters that changed place."""
     return firings.top_three_changes(STORE_EVENTS.read(spark, data_dir))
@@ -107,6 +112,13 @@ def store_counter_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.counters()
 
 
+def store_top_three_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill up to the latest arrival day, and stream that day's refreshes from the snapshot."""
+    path = new_folder(spark, "counter-snapshot")
+    CounterSnapshot(spark, path).save(before_latest_day(STORE_EVENTS.read(spark, data_dir)))
+    return stream_once(TopThreeJob, STORE_EVENTS.stream(spark, data_dir), snapshot=path)
+
+
 def app_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert at every 100 installs or 50 uninstalls of an app, naming the leading store."""
     return stream_once(AppAlertsJob, STORE_EVENTS.stream(spark, data_dir))

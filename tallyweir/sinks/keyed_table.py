@@ -48,8 +48,10 @@ class KeyedTable:
 
     def locations(self, before: int | str | None = None) -> dict[str, str]:
         """Each partition's folder within the table: now, or just before a batch was applied."""
-        own_version = None if before is None else self._version_of(before)
-        version = self._folder.count(COMMITS) if own_version is None else own_version - 1
+        # Counting comes first, as another thread may commit that very batch in between.
+        version = self._folder.count(COMMITS)
+        if before is not None and (own_version := self._version_of(before)):
+            version = own_version - 1
         if version == 0:
             return {}
         (commit,) = self._folder.names(COMMITS, f"{version}=*")

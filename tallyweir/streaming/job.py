@@ -55,7 +55,11 @@ class StreamJob(ABC):
 
     def run(self, stream: DataFrame) -> Self:
         """Process all input that has arrived and was not yet read, then stop."""
-        self._start(stream, availableNow=True).awaitTermination()
+        query = self._start(stream, availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         return self
 
     def start(self, stream: DataFrame, every_seconds: float) -> StreamingQuery:

@@ -12,9 +12,9 @@ from tallyweir.streaming.job import StreamJob
 from tallyweir.workspace import together
 
 
-def stream_once(job_type: type[StreamJob], stream: DataFrame) -> DataFrame:
+def stream_once(job_type: type[StreamJob], stream: DataFrame, **options) -> DataFrame:
     """Run a job until the stream has no more input, and return its result."""
-    return job_type.in_new_folder(stream.sparkSession).run(stream).result()
+    return job_type.in_new_folder(stream.sparkSession, **options).run(stream).result()
 
 
 def replay(job_type: type[StreamJob], rows: DataFrame, order: str, count: int = 3) -> DataFrame:

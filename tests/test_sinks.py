@@ -7,6 +7,7 @@ import pytest
 
 from tallyweir import workspace
 from tallyweir.sinks import AppendTable, KeyedTable
+from tallyweir.sinks.folder import Folder
 from tallyweir.sinks.keyed_table import VERSIONS_KEPT
 from tallyweir.sinks.text import write_messages
 from tests.support import rows_of
@@ -64,6 +65,20 @@ def test_an_older_row_never_replaces_a_newer_one(spark, tmp_path, rows):
     assert rows_of(table.read()) == {("new", "a", 5): 1, ("new", "b", 2): 1}
 
 
+def test_a_batch_committed_during_a_read_before_it_stays_unseen(spark, tmp_path, rows, monkeypatch):
+    table, count = KeyedTable(spark, tmp_path, SCHEMA), Folder.count
+    table.replace(rows("('mon', 'a', 1)"), 0)
+
+    def commit_then_count(folder, name):
+        monkeypatch.undo()
+        table.replace(rows("('mon', 'a', 2)"), 1)
+        return count(folder, name)
+
+    monkeypatch.setattr(Folder, "count", commit_then_count)
+    assert rows_of(table.read(before=1)) == {("mon", "a", 1): 1}
+    assert table.has(1)
+
+
 def test_a_partition_can_be_replaced_by_nothing(spark, tmp_path, rows):
     table = KeyedTable(spark, tmp_path, SCHEMA, partition_by="day")
     table.replace(rows("('mon', 'a', 1), ('tue', 'a', 2), ('wed', 'a', 3)"), 0)
