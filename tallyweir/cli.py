@@ -18,6 +18,7 @@ from tallyweir.session import build_session
 from tallyweir.sinks.text import print_rows
 from tallyweir.sources.csv_files import read_lines, watch_lines
 from tallyweir.sources.tables import LINES, STORE_EVENTS
+from tallyweir.streaming.job import ProgressMismatch
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -31,6 +32,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         spark.sparkContext.setLogLevel(arguments.log_level)
     try:
         arguments.run(spark, arguments)
+    except ProgressMismatch as error:
+        raise SystemExit(str(error)) from error
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
             raise

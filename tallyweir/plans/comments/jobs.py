@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions import named
@@ -33,8 +33,7 @@ PEAKS_SCHEMA = "comment_date DATE, peak_part STRING, peak_mentions BIGINT, menti
 class AcronymCountsJob(StreamJob):
     """Adds each batch to ``acronym_counts``; dates that a batch doesn't touch aren't rewritten."""
 
-    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
-        super().__init__(spark, output, progress)
+    def declare_tables(self) -> None:
         self.counts = self.keyed_table(
             "acronym_counts", COUNTS_SCHEMA, partition_by="comment_date"
         )
@@ -59,9 +58,9 @@ class AcronymCommentsJob(LinesJob):
     with their part of the day. ``quarantine`` gets the lines that can't be read.
     """
 
-    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
-        super().__init__(spark, output, progress)
-        self.counting = AcronymCountsJob(spark, output, progress)
+    def declare_tables(self) -> None:
+        super().declare_tables()
+        self.counting = AcronymCountsJob(self.spark, self.output, self.progress)
         self.hardware = self.append_table("hardware", LABELLED_SCHEMA, rebalance=False)
 
     def parse(self, lines: DataFrame) -> DataFrame:
@@ -99,8 +98,8 @@ class AcronymCommentsJob(LinesJob):
 class CommentIngestJob(LinesJob):
     """Loads CSV lines into ``comments``, by date, and the unreadable ones into ``quarantine``."""
 
-    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
-        super().__init__(spark, output, progress)
+    def declare_tables(self) -> None:
+        super().declare_tables()
         self.comments = self.append_table(
             "comments", LOADED_SCHEMA, partition_by="comment_date", rebalance=False
         )
@@ -122,8 +121,7 @@ class CommentIngestJob(LinesJob):
 class HardwareCopyJob(StreamJob):
     """Writes every row to ``main``, and a copy of the Hardware rows to ``hardware``."""
 
-    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
-        super().__init__(spark, output, progress)
+    def declare_tables(self) -> None:
         self.main = self.append_table("main", FORUM_COMMENTS.schema, rebalance=False)
         self.hardware = self.append_table("hardware", FORUM_COMMENTS.schema, rebalance=False)
 
@@ -146,8 +144,7 @@ class RunningCountsJob(StreamJob):
     are only counted, never sorted or shuffled.
     """
 
-    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
-        super().__init__(spark, output, progress)
+    def declare_tables(self) -> None:
         self.changes = self.append_table("changes", CHANGES_SCHEMA, rebalance=False)
         self.totals = self.state_table("totals", TOTALS_SCHEMA, partition_by="month")
 
@@ -169,8 +166,7 @@ class RunningCountsJob(StreamJob):
 class HardwarePeaksJob(AggregatingJob):
     """Keeps each date's busiest part in ``peaks``. The state is four counts per date."""
 
-    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
-        super().__init__(spark, output, progress)
+    def declare_tables(self) -> None:
         self.peaks = self.keyed_table("peaks", PEAKS_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

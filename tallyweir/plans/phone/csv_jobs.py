@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions import named
@@ -35,9 +35,9 @@ class PhoneUsageJob(LinesJob):
     ``band`` gets the raw rows of 30 to 60 minutes, and ``quarantine`` the unreadable lines.
     """
 
-    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
-        super().__init__(spark, output, progress)
-        self.hourly = HourlyCounts(spark, f"{self.output}/hourly")
+    def declare_tables(self) -> None:
+        super().declare_tables()
+        self.hourly = HourlyCounts(self.spark, f"{self.output}/hourly")
         self.totals = self.keyed_table("totals", TOTALS_SCHEMA)
         self.band = self.append_table("band", BAND_SCHEMA)
 
@@ -102,8 +102,8 @@ class PhoneIngestJob(LinesJob):
     Screen rows are dropped; ``dropped`` lists them, so that every line is accounted for.
     """
 
-    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
-        super().__init__(spark, output, progress)
+    def declare_tables(self) -> None:
+        super().declare_tables()
         self.sessions = self.append_table(
             "sessions", LOADED_SCHEMA, partition_by="start_date", rebalance=False
         )

@@ -5,7 +5,9 @@ Where order matters, a batch is taken in ``seq`` order and batches count as they
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions import named
@@ -38,8 +40,7 @@ ALERTS_SCHEMA = (
 class NormalizeJob(StreamJob):
     """Writes typed rows to ``sessions`` and unusable ones to ``quarantine``; drops screen rows."""
 
-    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
-        super().__init__(spark, output, progress)
+    def declare_tables(self) -> None:
         self.sessions = self.append_table("sessions", SESSION_SCHEMA, rebalance=False)
         self.quarantine = self.append_table("quarantine", REJECTED_SCHEMA)
 
@@ -58,8 +59,7 @@ class NormalizeJob(StreamJob):
 class TargetBandJob(StreamJob):
     """Writes all sessions to ``sessions``, and the raw rows of 30 to 60 minutes to ``band``."""
 
-    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
-        super().__init__(spark, output, progress)
+    def declare_tables(self) -> None:
         self.sessions = self.append_table("sessions", SESSION_SCHEMA, rebalance=False)
         self.band = self.append_table("band", PHONE_USAGE.schema)
 
@@ -93,8 +93,7 @@ class HourlySessionsJob(WindowCountJob):
 class AppTotalsJob(AggregatingJob):
     """Keeps each app's all-time seconds in ``totals``. The state is one row per app."""
 
-    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
-        super().__init__(spark, output, progress)
+    def declare_tables(self) -> None:
         self.totals = self.keyed_table("totals", TOTALS_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -116,8 +115,7 @@ class RunningUsageJob(StreamJob):
     The state sums up an app's past as one session, which goes ahead of those of the next batch.
     """
 
-    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
-        super().__init__(spark, output, progress)
+    def declare_tables(self) -> None:
         self.changes = self.append_table("changes", CHANGES_SCHEMA, rebalance=False)
         self.so_far = self.state_table("so_far", SO_FAR_SCHEMA)
 
@@ -150,14 +148,13 @@ class RunningUsageJob(StreamJob):
         return self.changes.read()
 
 
+@dataclass
 class QuotaAlertsJob(StreamJob):
     """Appends to ``alerts`` whenever an app has gathered another ``quota_seconds`` of use."""
 
-    def __init__(
-        self, spark: SparkSession, output: str, progress: str, quota_seconds: int = QUOTA_SECONDS
-    ) -> None:
-        super().__init__(spark, output, progress)
-        self.quota_seconds = quota_seconds
+    quota_seconds: int = QUOTA_SECONDS
+
+    def declare_tables(self) -> None:
         self.alerts = self.append_table("alerts", ALERTS_SCHEMA)
         self.gathered = self.state_table("gathered", GATHERED_SCHEMA)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions import named
@@ -13,6 +15,8 @@ from tallyweir.plans.store.events import actions, complete, installs_and_uninsta
 from tallyweir.streaming.job import StreamJob
 from tallyweir.workspace import materialize
 
+CHART = ("store_name", "event_type")
+
 # A HyperLogLog sketch with 2^14 registers has a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -26,9 +30,8 @@ SUMMARY_SCHEMA = (
 
 def all_time_top_three(events: DataFrame) -> DataFrame:
     """Each store's three most installed and three most uninstalled apps."""
-    chart = ["store_name", "event_type"]
-    totals = installs_and_uninstalls(events).groupBy(*chart, "app_id").agg(*named(total="count(*)"))
-    return top_k(totals, chart, "total", "app_id").select(*chart, "place", "app_id", "total")
+    totals = installs_and_uninstalls(events).groupBy(*CHART, "app_id").agg(*named(total="count(*)"))
+    return top_k(totals, CHART, "total", "app_id").select(*CHART, "place", "app_id", "total")
 
 
 def daily_top_three(events: DataFrame) -> DataFrame:
@@ -111,26 +114,23 @@ def distinct_apps(events: DataFrame) -> DataFrame:
     )
 
 
+@dataclass
 class FrequentAppsJob(StreamJob):
     """Estimates the all-time top three on a stream from ``summary``, whose size is fixed."""
 
-    chart = ("store_name", "event_type")
+    tracked_apps: int = TRACKED_APPS
 
-    def __init__(
-        self, spark: SparkSession, output: str, progress: str, tracked_apps: int = TRACKED_APPS
-    ) -> None:
-        super().__init__(spark, output, progress)
-        self.tracked_apps = tracked_apps
+    def declare_tables(self) -> None:
         self.summary = self.keyed_table("summary", SUMMARY_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return installs_and_uninstalls(stream).select(*self.chart, "app_id")
+        return installs_and_uninstalls(stream).select(*CHART, "app_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self.summary.read(before=batch_id)
-        summary = frequent_items(earlier, batch, self.chart, "app_id", self.tracked_apps)
+        summary = frequent_items(earlier, batch, CHART, "app_id", self.tracked_apps)
         self.summary.replace(summary, batch_id)
 
     def result(self) -> DataFrame:
-        leaders = top_k(self.summary.read(), self.chart, "estimate", "app_id")
-        return leaders.select(*self.chart, "place", "app_id", "estimate", "events")
+        leaders = top_k(self.summary.read(), CHART, "estimate", "app_id")
+        return leaders.select(*CHART, "place", "app_id", "estimate", "events")

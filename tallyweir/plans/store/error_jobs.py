@@ -91,10 +91,9 @@ class ArrivalWindows:
 class ErrorRateJob(StreamJob):
     """Keeps each store's hourly error rate and worst ten seconds up to date in ``hourly``."""
 
-    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
-        super().__init__(spark, output, progress)
-        self.windows = ArrivalWindows(spark, f"{self.progress}/windows")
-        self.hourly = _table_by_day(spark, f"{self.output}/hourly", RATES_SCHEMA)
+    def declare_tables(self) -> None:
+        self.windows = ArrivalWindows(self.spark, f"{self.progress}/windows")
+        self.hourly = _table_by_day(self.spark, f"{self.output}/hourly", RATES_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return actions(stream).select("store_name", "event_type", "arrival_time")
@@ -114,10 +113,9 @@ class ErrorSpikesJob(StreamJob):
     after midnight. Each batch therefore judges its days, and the day after each, anew.
     """
 
-    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
-        super().__init__(spark, output, progress)
-        self.windows = ArrivalWindows(spark, f"{self.progress}/windows")
-        self.spikes = _table_by_day(spark, f"{self.output}/spikes", SPIKES_SCHEMA)
+    def declare_tables(self) -> None:
+        self.windows = ArrivalWindows(self.spark, f"{self.progress}/windows")
+        self.spikes = _table_by_day(self.spark, f"{self.output}/spikes", SPIKES_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return error_events(stream).select("store_name", "event_type", "arrival_time")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallyweir.functions import named
 from tallyweir.functions.clock import utc_date
@@ -22,8 +22,7 @@ UNIQUE_SCHEMA = (
 class EventIngestJob(StreamJob):
     """Lands events unchanged in ``events``, by date, and incomplete ones in ``quarantine``."""
 
-    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
-        super().__init__(spark, output, progress)
+    def declare_tables(self) -> None:
         self.events = self.append_table(
             "events", DATED_SCHEMA, partition_by="event_date", rebalance=False
         )
@@ -51,8 +50,7 @@ class EventIngestJob(StreamJob):
 class EventRoutingJob(StreamJob):
     """Drops page views, and writes errors to ``errors`` and all other events to ``main``."""
 
-    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
-        super().__init__(spark, output, progress)
+    def declare_tables(self) -> None:
         self.main = self.append_table("main", STORE_EVENTS.schema, rebalance=False)
         self.errors = self.append_table("errors", STORE_EVENTS.schema, rebalance=False)
 
@@ -80,8 +78,7 @@ class EventMergeJob(StreamJob):
     dates that occur in a batch need to be searched. Batches may come in any order.
     """
 
-    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
-        super().__init__(spark, output, progress)
+    def declare_tables(self) -> None:
         self.events = self.keyed_table(
             "events", UNIQUE_SCHEMA, partition_by="event_date", rebalance=False
         )

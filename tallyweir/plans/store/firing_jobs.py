@@ -10,6 +10,7 @@ Within a batch events are taken in ``seq`` order; batches count in the order in
 from __future__ import annotations
 
 from abc import abstractmethod
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from tallyweir.plans.store.firings import (
     COUNTERS_SCHEMA,
     LIST_PER_TYPE,
     ONE_LIST,
+    THRESHOLDS,
     app_alerts,
     app_counters,
     app_stretches,
@@ -70,20 +72,36 @@ class CounterSnapshot:
         return events if last_seq is None else events.where(f"seq > {last_seq}")
 
 
-class RefreshJob(StreamJob):
-    """Refreshes each store's ``lists`` batch after batch, and saves the counters in between."""
+@dataclass
+class ThresholdJob(StreamJob):
+    """A job that fires after so many ``installs`` or ``uninstalls``, and saves its counters."""
 
-    lists = LIST_PER_TYPE
+    installs: int = THRESHOLDS["install"]
+    uninstalls: int = THRESHOLDS["uninstall"]
+
+    @property
+    def thresholds(self) -> dict[str, int]:
+        """The limits by event type."""
+        return {"install": self.installs, "uninstall": self.uninstalls}
 
-    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
-        super().__init__(spark, output, progress)
+    def declare_tables(self) -> None:
         self.counters = self.state_table("counters", COUNTERS_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return installs_and_uninstalls(stream).select(*TRIGGER_COLUMNS)
 
+    def opening_counters(self, batch_id: int) -> DataFrame:
+        """The counters as they stood before a batch."""
+        return self.counters.read(before=batch_id)
+
+
+class RefreshJob(ThresholdJob):
+    """Refreshes each store's ``lists`` batch after batch, and saves the counters in between."""
+
+    lists = LIST_PER_TYPE
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        tally = resumed_tally(batch, self.opening_counters(batch_id), self.lists)
+        tally = resumed_tally(batch, self.opening_counters(batch_id), self.thresholds, self.lists)
         with cached(tally.leaders_and_balances(fire_seq="seq")) as outcome:
             together(
                 self.spark,
@@ -91,10 +109,6 @@ class RefreshJob(StreamJob):
                 lambda: self.counters.replace(tally.counters(outcome), batch_id),
             )
 
-    def opening_counters(self, batch_id: int) -> DataFrame:
-        """The counters as they stood before a batch."""
-        return self.counters.read(before=batch_id)
-
     @abstractmethod
     def publish(self, leaders: DataFrame, batch_id: int) -> None:
         """Write the refreshes of one batch."""
@@ -103,8 +117,8 @@ class RefreshJob(StreamJob):
 class TopThreeByTypeJob(RefreshJob):
     """Appends the most installed and most uninstalled apps at each refresh to ``top_three``."""
 
-    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
-        super().__init__(spark, output, progress)
+    def declare_tables(self) -> None:
+        super().declare_tables()
         self.refreshes = self.append_table("top_three", BY_TYPE_SCHEMA)
 
     def publish(self, leaders: DataFrame, batch_id: int) -> None:
@@ -114,6 +128,7 @@ class TopThreeByTypeJob(RefreshJob):
         return self.refreshes.read()
 
 
+@dataclass
 class TopThreeJob(RefreshJob):
     """Appends each refresh of a store's three largest counters, of any type, to ``top_three``.
 
@@ -122,20 +137,20 @@ class TopThreeJob(RefreshJob):
 
     lists = ONE_LIST
 
-    def __init__(
-        self, spark: SparkSession, output: str, progress: str, snapshot: str | None = None
-    ) -> None:
-        super().__init__(spark, output, progress)
-        self.snapshot = CounterSnapshot(spark, snapshot) if snapshot else None
+    snapshot: str | None = None
+
+    def declare_tables(self) -> None:
+        super().declare_tables()
+        self.history = CounterSnapshot(self.spark, self.snapshot) if self.snapshot else None
         self.refreshes = self.append_table("top_three", TOP_THREE_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        events = self.snapshot.unseen(stream) if self.snapshot else stream
+        events = self.history.unseen(stream) if self.history else stream
         return routes(events).main.select(*TRIGGER_COLUMNS)
 
     def opening_counters(self, batch_id: int) -> DataFrame:
-        if self.snapshot and batch_id == 0:
-            return self.snapshot.counters()
+        if self.history and batch_id == 0:
+            return self.history.counters()
         return super().opening_counters(batch_id)
 
     def publish(self, leaders: DataFrame, batch_id: int) -> None:
@@ -148,8 +163,8 @@ class TopThreeJob(RefreshJob):
 class LeaderboardJob(RefreshJob):
     """Keeps each store's two lists as of its latest refresh in ``leaderboard``, for serving."""
 
-    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
-        super().__init__(spark, output, progress)
+    def declare_tables(self) -> None:
+        super().declare_tables()
         self.leaderboard = self.keyed_table("leaderboard", LEADERBOARD_SCHEMA)
 
     def publish(self, leaders: DataFrame, batch_id: int) -> None:
@@ -160,19 +175,15 @@ class LeaderboardJob(RefreshJob):
         return self.leaderboard.read()
 
 
-class AppAlertsJob(StreamJob):
+class AppAlertsJob(ThresholdJob):
     """Runs the trigger per app, over all stores, and appends each alert to ``alerts``."""
 
-    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
-        super().__init__(spark, output, progress)
+    def declare_tables(self) -> None:
+        super().declare_tables()
         self.alerts = self.append_table("alerts", APP_ALERTS_SCHEMA)
-        self.counters = self.state_table("counters", COUNTERS_SCHEMA)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return installs_and_uninstalls(stream).select(*TRIGGER_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        alerting = trigger(batch, self.counters.read(before=batch_id), key="app_id")
+        alerting = trigger(batch, self.opening_counters(batch_id), self.thresholds, key="app_id")
         with cached(app_stretches(alerting)) as stretches:
             together(
                 self.spark,

@@ -29,9 +29,9 @@ COUNTERS_SCHEMA = (
 def trigger(
     events: DataFrame,
     counters: DataFrame | None = None,
+    thresholds: Mapping[str, int] = THRESHOLDS,
     key: str = "store_name",
     order: Sequence[str] = ("seq",),
-    thresholds: Mapping[str, int] = THRESHOLDS,
 ) -> Trigger:
     """The trigger over complete ``events``, going on from saved ``counters`` if given.
 
@@ -55,9 +55,11 @@ def stored_tally(events: DataFrame, order: Sequence[str] = ("seq",)) -> Tally:
     return Tally(trigger(routes(events).main, order=order), COUNTER)
 
 
-def resumed_tally(events: DataFrame, counters: DataFrame, lists: tuple[str, ...]) -> Tally:
+def resumed_tally(
+    events: DataFrame, counters: DataFrame, thresholds: Mapping[str, int], lists: tuple[str, ...]
+) -> Tally:
     """The same for a batch of counted events, going on from saved ``counters``."""
-    return Tally(trigger(events, counters), COUNTER, "events", "pending", lists)
+    return Tally(trigger(events, counters, thresholds), COUNTER, "events", "pending", lists)
 
 
 def fire_points(events: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallyweir.plans.store.error_jobs import ArrivalWindows
 from tallyweir.plans.store.event_jobs import QUARANTINE_SCHEMA
@@ -10,11 +10,10 @@ from tallyweir.plans.store.events import error_events, incomplete
 from tallyweir.plans.store.firing_jobs import TopThreeJob
 from tallyweir.plans.store.firings import COUNTER
 from tallyweir.plans.store.messages import error_messages, list_messages
-from tallyweir.streaming.job import StreamJob
 from tallyweir.workspace import together
 
 
-class AppStoreMetricsJob(StreamJob):
+class AppStoreMetricsJob(TopThreeJob):
     """Turns one event stream into top-three refreshes and ten-second error counts.
 
     ``top_three`` gets each store's three largest counters after every 100 installs or 50
@@ -22,29 +21,32 @@ class AppStoreMetricsJob(StreamJob):
     ``quarantine`` gets the events that lack a required field.
     """
 
-    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
-        super().__init__(spark, output, progress)
-        self.top_three = TopThreeJob(spark, output, progress)
-        self.errors = ArrivalWindows(spark, f"{self.output}/errors")
+    def declare_tables(self) -> None:
+        super().declare_tables()
+        self.errors = ArrivalWindows(self.spark, f"{self.output}/errors")
         self.quarantine = self.append_table("quarantine", QUARANTINE_SCHEMA)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        refresh, counted = super().apply, super().prepare(batch)
         together(
             self.spark,
-            lambda: self.top_three.apply(self.top_three.prepare(batch), batch_id),
+            lambda: refresh(counted, batch_id),
             lambda: self.errors.add(error_events(batch), batch_id),
             lambda: self.quarantine.append(incomplete(batch), batch_id),
         )
 
     def result(self) -> DataFrame:
         """Refreshes and error counts in one table, told apart by ``kind``."""
-        lists = self.top_three.result().selectExpr("'top3' AS kind", "*")
+        lists = self.refreshes.read().selectExpr("'top3' AS kind", "*")
         errors = self.errors.read().selectExpr("'errors' AS kind", "errors AS total", "*")
         return lists.unionByName(errors, allowMissingColumns=True).select(
             "kind", "store_name", "window_start", "fire_no", "place", *COUNTER, "total"
         )
 
     def news(self, batch_id: int) -> DataFrame:
-        lists = list_messages(self.top_three.refreshes.read(batch_id))
+        lists = list_messages(self.refreshes.read(batch_id))
         errors = error_messages(self.errors.table.rows_changed_by(batch_id))
         return lists.unionByName(errors).orderBy("tick", "store_name")

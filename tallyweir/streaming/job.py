@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from typing import Self
+from dataclasses import dataclass, field
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,22 +15,31 @@ from tallyweir.sinks.folder import Folder
 from tallyweir.workspace import new_folder
 
 
+class ProgressMismatch(ValueError):
+    """The progress folder doesn't belong to this job or to its output."""
+
+
+@dataclass
 class StreamJob(ABC):
     """Feeds each micro-batch of one stream to the tables in ``output``.
 
     ``progress`` holds Spark's checkpoint and the job's saved state; nothing lives only in memory.
     Every table skips a batch that it already has, and state is read as it was before the batch,
     so a job that failed between two writes simply completes the batch when it is started again.
+
+    Further fields of a subclass are its settings, which must stay the same across restarts.
     """
 
-    output_mode = "append"
+    spark: SparkSession = field(repr=False)
+    output: str = field(repr=False)
+    progress: str = field(repr=False)
 
-    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
-        self.spark = spark
-        self.output = str(output).rstrip("/")
-        self.progress = str(progress).rstrip("/")
+    output_mode: ClassVar[str] = "append"
+
+    def __post_init__(self) -> None:
         self.checkpoint = f"{self.progress}/checkpoint"
         self.after_batch: Callable[[int], None] = lambda batch_id: None
+        self.declare_tables()
 
     @classmethod
     def in_new_folder(cls, spark: SparkSession, **options) -> Self:
@@ -37,6 +47,10 @@ class StreamJob(ABC):
         folder = new_folder(spark, cls.__name__)
         return cls(spark, f"{folder}/output", f"{folder}/progress", **options)
 
+    @abstractmethod
+    def declare_tables(self) -> None:
+        """Make the job's outputs and state tables available as attributes."""
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Transform the stream. Filters and projections belong here, where they reach the scan."""
         return stream
@@ -78,13 +92,23 @@ class StreamJob(ABC):
         """A table for state that the job carries from batch to batch."""
         return KeyedTable(self.spark, f"{self.progress}/{name}", schema, **layout)
 
-    def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        is_new = not Folder(self.spark, self.checkpoint).exists()
-        if is_new and Folder(self.spark, self.output).count():
-            raise ValueError(
+    def _claim_progress(self) -> None:
+        """Record the job and its settings at the first start, and insist on them afterwards."""
+        folder = Folder(self.spark, self.progress)
+        if not folder.exists("checkpoint") and Folder(self.spark, self.output).count():
+            raise ProgressMismatch(
                 f"{self.output} is not empty, but {self.progress} holds no progress; "
                 "new batches would be mistaken for those already written"
             )
+        if not folder.exists("job"):
+            draft = folder.new_name("_job-")
+            folder.write_text(draft, repr(self))
+            folder.rename(draft, "job")
+        elif (owner := folder.read_text("job")) != repr(self):
+            raise ProgressMismatch(f"{self.progress} belongs to {owner}, not to {self!r}")
+
+    def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        self._claim_progress()
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)

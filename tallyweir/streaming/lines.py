@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.sources.csv_files import IS_BAD, number_lines
@@ -20,9 +20,9 @@ class LinesJob(StreamJob):
     files are numbered here, going on from batch to batch.
     """
 
-    def __init__(self, spark: SparkSession, output: str, progress: str) -> None:
-        super().__init__(spark, output, progress)
+    def declare_tables(self) -> None:
         self.quarantine = self.append_table("quarantine", f"{LINES}, reason STRING")
+        self.lines_read = self.state_table("lines_read", "lines BIGINT")
 
     @abstractmethod
     def parse(self, lines: DataFrame) -> DataFrame:
@@ -44,7 +44,6 @@ class LinesJob(StreamJob):
             )
 
     def _numbered(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        lines_read = self.state_table("lines_read", "lines BIGINT")
-        (earlier,) = lines_read.read(before=batch_id).first() or (0,)
-        lines_read.replace(batch.selectExpr(f"{earlier} + count(*) AS lines"), batch_id)
+        (earlier,) = self.lines_read.read(before=batch_id).first() or (0,)
+        self.lines_read.replace(batch.selectExpr(f"{earlier} + count(*) AS lines"), batch_id)
         return number_lines(batch, first_id=earlier)

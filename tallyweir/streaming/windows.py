@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from typing import Self
+from dataclasses import dataclass
+from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import DAY, seconds_after
@@ -16,6 +17,7 @@ from tallyweir.streaming.job import AggregatingJob
 CLOCK_LEAD_SECONDS = 730_485 * DAY
 
 
+@dataclass
 class WindowCountJob(AggregatingJob):
     """Writes each window's final count once, when the watermark has passed it, and forgets it.
 
@@ -25,16 +27,14 @@ class WindowCountJob(AggregatingJob):
 
     output_mode = "append"
 
-    key: str
-    start_column: str
-    count_column: str
-    window_seconds: int
+    key: ClassVar[str]
+    start_column: ClassVar[str]
+    count_column: ClassVar[str]
+    window_seconds: ClassVar[int]
 
-    def __init__(
-        self, spark: SparkSession, output: str, progress: str, wait_seconds: int = 1
-    ) -> None:
-        super().__init__(spark, output, progress)
-        self.wait_seconds = wait_seconds
+    wait_seconds: int = 1
+
+    def declare_tables(self) -> None:
         schema = f"{self.key} STRING, {self.start_column} TIMESTAMP, {self.count_column} BIGINT"
         self.closed = self.append_table("closed_windows", schema)
         self.open = self.keyed_table("open_windows", schema)

@@ -16,6 +16,7 @@ from tallyweir.plans.store.firing_jobs import CounterSnapshot, TopThreeJob
 from tallyweir.plans.store.metrics_job import AppStoreMetricsJob
 from tallyweir.sinks.folder import Folder
 from tallyweir.sources.tables import FORUM_COMMENTS, PHONE_USAGE, STORE_EVENTS
+from tallyweir.streaming.job import ProgressMismatch
 from tallyweir.streaming.replay import load_in_batches
 from tests import odd_tables
 from tests.odd_tables import as_arrow
@@ -154,10 +155,20 @@ def test_running_job_takes_files_as_they_come(spark, odd_dir, tmp_path):
 def test_old_output_with_new_progress_is_refused(spark, odd_dir, tmp_path):
     stream = FORUM_COMMENTS.stream(spark, odd_dir)
     HardwareCopyJob(spark, tmp_path / "output", tmp_path / "progress").run(stream)
-    with pytest.raises(ValueError, match="holds no progress"):
+    with pytest.raises(ProgressMismatch, match="holds no progress"):
         HardwareCopyJob(spark, tmp_path / "output", tmp_path / "elsewhere").run(stream)
 
 
+def test_a_restart_with_other_settings_is_refused(spark, tmp_path):
+    installs = [(seq, None, "shop", "app", "install", 0, 0) for seq in range(7)]
+    deliver(tmp_path / "inbox", as_arrow(STORE_EVENTS, installs))
+    stream = STORE_EVENTS.watch(spark, str(tmp_path / "inbox"))
+    job = TopThreeJob(spark, tmp_path / "output", tmp_path / "progress", installs=3).run(stream)
+    assert rows_of(job.result(), "fire_seq", "total") == {(2, 3): 1, (5, 6): 1}
+    with pytest.raises(ProgressMismatch, match="installs=3"):
+        TopThreeJob(spark, tmp_path / "output", tmp_path / "progress").run(stream)
+
+
 def test_incomplete_events_are_set_aside_with_their_reason(spark, odd_dir):
     job = AppStoreMetricsJob.in_new_folder(spark).run(STORE_EVENTS.stream(spark, odd_dir))
     statuses = sql_frame(odd_dir, "FROM ${store_events_ingest} WHERE status != 'loaded'")
