@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.operators.slicing import BUNDLE, SLICE, Sliced, slice_hot_keys
+from tallyweir.operators.slicing import BUNDLE, MAX_TASKS, SLICE, Sliced, slice_hot_keys, tasks_for
 
 Running = tuple[Literal["sum", "min", "max"], str]
 
@@ -45,18 +45,21 @@ def with_running(sliced: Sliced, **columns: Running) -> DataFrame:
     return running.where("_is_input").drop("_is_input", SLICE, BUNDLE)
 
 
-def count_up(
-    ranges: DataFrame, first: str, last: str, output: str, block: int = COUNTS_PER_BLOCK
-) -> DataFrame:
+def count_up(ranges: DataFrame, first: str, last: str, output: str, total: int) -> DataFrame:
     """Repeat each row once for every number from ``first`` to ``last``, which must not be less.
 
-    This is a running count without a sort. Long ranges are dealt out to tasks in blocks.
+    This is a running count without a sort. Long ranges are dealt out to tasks in blocks, and the
+    tasks are sized by ``total``, the number of rows to come, which Spark can't foresee.
     """
-    blocks = ranges.withColumn("_block", F.expr(f"explode(sequence({first}, {last}, {block}))"))
-    numbers = F.expr(f"explode(sequence(_block, least(_block + {block - 1}, {last})))")
-    # Left to itself, Spark would size the tasks by the blocks and not by what they unfold to.
-    tasks = ranges.sparkSession.sparkContext.defaultParallelism
-    return blocks.repartition(tasks, *blocks.columns).withColumn(output, numbers).drop("_block")
+    starts = F.expr(f"explode(sequence({first}, {last}, {COUNTS_PER_BLOCK}))")
+    numbers = F.expr(f"explode(sequence(_block, least(_block + {COUNTS_PER_BLOCK - 1}, {last})))")
+    tasks = min(tasks_for(ranges.sparkSession, total), MAX_TASKS)
+    return (
+        ranges.withColumn("_block", starts)
+        .repartition(tasks, *ranges.columns, "_block")
+        .withColumn(output, numbers)
+        .drop("_block")
+    )
 
 
 def positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -66,4 +69,5 @@ def positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     """
     distinct = rows.groupBy(*keys, *order).count()
     through = with_running(slice_hot_keys(distinct, keys, order), through=("sum", "count"))
-    return count_up(through, "through - count + 1", "through", "position").drop("count", "through")
+    numbered = count_up(through, "through - count + 1", "through", "position", rows.count())
+    return numbered.drop("count", "through")

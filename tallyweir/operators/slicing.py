@@ -12,12 +12,12 @@ the same rows in its slice. They only spread the work: no result depends on wher
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
@@ -30,6 +30,7 @@ BUNDLE = "_bundle"
 MAX_ROWS_SETTING = "spark.tallyweir.maxRowsPerTask"
 DEFAULT_MAX_ROWS = 1_000_000
 MIN_ROWS = 20_000
+MAX_TASKS = 250_000
 # For a smaller key the extra passes would cost more than the one task that they replace.
 MIN_HOT_ROWS = 250_000
 
@@ -37,6 +38,7 @@ MIN_HOT_ROWS = 250_000
 SAMPLED_PER_HOT_KEY = 200
 MAX_SAMPLE_ROWS = 4_000_000
 MAX_SLICES = 250_000
+MAX_PLACED_KEYS = 32
 
 
 @dataclass(frozen=True)
@@ -45,13 +47,15 @@ class Sliced:
 
     If any key is hot the rows have a slice number too. For a hot key it is positive and rises with
     the order; other keys are in slice 0. ``has_large_ties`` warns that some slice is still too
-    large, because its rows can't be told apart by a numeric order column.
+    large, because its rows can't be told apart by a numeric order column. ``homes`` names the
+    bundles of the largest uncut keys, by key hash.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     bundles: int
+    homes: Mapping[int, int]
     has_hot_keys: bool = False
     has_large_ties: bool = False
 
@@ -67,9 +71,13 @@ class Sliced:
 
     def bundled(self, rows: DataFrame) -> DataFrame:
         """Shuffle whole groups of ``rows`` into bundles; a key's slices go to one after another."""
-        turn = f"{_key_hash(self.keys)} DIV 2 + {SLICE if self.has_hot_keys else 0}"
+        key_hash = _key_hash(self.keys)
+        turn = f"{key_hash} DIV 2 + {SLICE if self.has_hot_keys else 0}"
+        if self.homes:
+            homes = ", ".join(f"{key}L, {bundle}L" for key, bundle in self.homes.items())
+            turn = f"coalesce(map({homes})[{key_hash}], {turn})"
         numbered = rows.withColumn(BUNDLE, F.expr(f"int(pmod({turn}, {self.bundles}))"))
-        return numbered.repartitionById(min(self.bundles, MAX_SLICES), BUNDLE)
+        return numbered.repartitionById(min(self.bundles, MAX_TASKS), BUNDLE)
 
 
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sliced:
@@ -80,28 +88,47 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """
     keys, order = tuple(keys), tuple(order)
     spark = rows.sparkSession
-    max_rows = int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-    min_hot_rows = min(MIN_HOT_ROWS, max_rows)
+    min_hot_rows = min(MIN_HOT_ROWS, _max_rows(spark))
     fraction, (hashes, *sampled) = _sample(
         rows.selectExpr(_key_hash(keys), *_positions(rows, order)),
         min(1.0, SAMPLED_PER_HOT_KEY / min_hot_rows),
     )
-    total = len(hashes) / fraction
-    budget = min(max_rows, max(MIN_ROWS, math.ceil(total / spark.sparkContext.defaultParallelism)))
-    bundles = max(1, math.ceil(total / budget))
+    bundles = tasks_for(spark, len(hashes) / fraction)
+    most_for_one_task = max(len(hashes) / bundles, fraction * min_hot_rows, 1)
     distinct, seen = np.unique(hashes, return_counts=True)
-    if seen.max(initial=0) <= fraction * max(budget, min_hot_rows):
-        return Sliced(rows, keys, order, bundles)
+    if seen.max(initial=0) <= most_for_one_task:
+        return Sliced(rows, keys, order, bundles, _homes(distinct, seen, bundles))
 
-    # Half the budget leaves a wide margin for sampling error.
-    hot_hashes = distinct[seen > fraction * budget / 2]
+    # Half a task's share leaves a wide margin for sampling error.
+    is_hot = seen > most_for_one_task / 2
+    hot_hashes, homes = distinct[is_hot], _homes(distinct[~is_hot], seen[~is_hot], bundles)
     hot_sample = [values[np.isin(hashes, hot_hashes)] for values in sampled]
     values, repeats = np.unique(hot_sample[0], return_counts=True)
-    crowded = values[repeats > fraction * budget]
+    crowded = values[repeats > most_for_one_task]
     ranged = _with_ranges(rows, order, hot_sample, crowded, min(bundles, MAX_SLICES))
     slice_no = F.expr(f"IF({_is_among(_key_hash(keys), hot_hashes)}, {SLICE} + 1, 0)")
     has_large_ties = len(sampled) == 1 and bool(np.isfinite(crowded).any())
-    return Sliced(ranged.withColumn(SLICE, slice_no), keys, order, bundles, True, has_large_ties)
+    sliced = ranged.withColumn(SLICE, slice_no)
+    return Sliced(sliced, keys, order, bundles, homes, True, has_large_ties)
+
+
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """How many tasks should share so many rows."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS))
+    return max(1, worthwhile, math.ceil(rows / _max_rows(spark)))
+
+
+def _max_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
+
+
+def _homes(hashes: np.ndarray, sizes: np.ndarray, bundles: int) -> dict[int, int]:
+    """Give each of the largest whole keys the emptiest bundle; a hash would pile some up."""
+    loads, homes = np.zeros(min(bundles, MAX_PLACED_KEYS)), {}
+    for key in np.argsort(-sizes)[:MAX_PLACED_KEYS]:
+        homes[int(hashes[key])] = emptiest = int(loads.argmin())
+        loads[emptiest] += sizes[key]
+    return homes
 
 
 def _with_ranges(

@@ -34,9 +34,7 @@ class AcronymCountsJob(StreamJob):
     """Adds each batch to ``acronym_counts``; dates that a batch doesn't touch aren't rewritten."""
 
     def declare_tables(self) -> None:
-        self.counts = self.keyed_table(
-            "acronym_counts", COUNTS_SCHEMA, partition_by="comment_date"
-        )
+        self.counts = self.keyed_table("acronym_counts", COUNTS_SCHEMA, partition_by="comment_date")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.merge(
@@ -157,7 +155,8 @@ class RunningCountsJob(StreamJob):
             ranges = counts.join(saved.withColumnRenamed("mentions", "saved"), keys, "left").select(
                 *keys, *named(low="zeroifnull(saved) + 1", high="zeroifnull(saved) + mentions")
             )
-            self.changes.append(count_up(ranges, "low", "high", "running_count"), batch_id)
+            (total,) = counts.selectExpr("zeroifnull(sum(mentions))").first()
+            self.changes.append(count_up(ranges, "low", "high", "running_count", total), batch_id)
 
     def result(self) -> DataFrame:
         return self.changes.read()

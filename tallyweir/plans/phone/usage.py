@@ -9,6 +9,7 @@ from tallyweir.functions import named
 from tallyweir.functions.clock import HOUR, seconds_after
 from tallyweir.functions.day_parts import day_part
 from tallyweir.functions.usage_text import is_day_first
+from tallyweir.operators.quantiles import approx_quantiles
 from tallyweir.operators.ranking import top_k
 from tallyweir.plans.phone.sessions import (
     BAND_SECONDS,
@@ -21,8 +22,6 @@ from tallyweir.plans.phone.sessions import (
 from tallyweir.workspace import materialize
 
 VOLUME = {"sessions": "count(*)", "total_seconds": "sum(duration_seconds)"}
-# Ranks are off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
 # The text form of an app's sessions in one hour.
 HOURLY_FORMAT = "%s: %d"
 
@@ -165,14 +164,8 @@ def hourly_busy_seconds(usage: DataFrame) -> DataFrame:
 
 def duration_quantiles(usage: DataFrame) -> DataFrame:
     """Estimates of the median and the tail of each app's session length."""
-    quantiles = f"percentile_approx(duration_seconds, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
-    return (
-        sessions(usage)
-        .groupBy("app_name")
-        .agg(*named(sessions="count(*)", seconds=quantiles))
-        .select(
-            "app_name",
-            "sessions",
-            *named(p50_seconds="seconds[0]", p90_seconds="seconds[1]", p99_seconds="seconds[2]"),
-        )
+    shares = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
+    quantiles = approx_quantiles(
+        sessions(usage), "app_name", "duration_seconds", shares, rank_error=0.001
     )
+    return quantiles.withColumnRenamed("count", "sessions")

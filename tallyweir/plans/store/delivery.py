@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 
 from tallyweir.functions import named
 from tallyweir.functions.clock import HOUR, MINUTE
+from tallyweir.operators.quantiles import approx_quantiles
 from tallyweir.operators.running import with_running
 from tallyweir.operators.slicing import slice_hot_keys
 from tallyweir.plans.store.events import actions, complete
 
 MICROS = 1_000_000
-# Ranks are off by at most one part in this many.
-QUANTILE_ACCURACY = 5000
 
 
 def arrival_disorder(events: DataFrame) -> DataFrame:
@@ -38,10 +37,6 @@ def arrival_disorder(events: DataFrame) -> DataFrame:
 def delay_quantiles(events: DataFrame) -> DataFrame:
     """Estimates of the median and the tail of each store's delivery delay."""
     delay = "unix_millis(arrival_time) - unix_millis(event_time)"
-    quantiles = f"percentile_approx({delay}, array(0.5, 0.95, 0.99), {QUANTILE_ACCURACY})"
-    return (
-        complete(events)
-        .groupBy("store_name")
-        .agg(*named(events="count(*)", ms=quantiles))
-        .selectExpr("store_name", "events", "ms[0] AS p50_ms", "ms[1] AS p95_ms", "ms[2] AS p99_ms")
-    )
+    shares = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
+    quantiles = approx_quantiles(complete(events), "store_name", delay, shares, rank_error=0.0005)
+    return quantiles.withColumnRenamed("count", "events")

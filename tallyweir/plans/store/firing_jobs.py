@@ -28,7 +28,7 @@ from tallyweir.plans.store.firings import (
     resumed_tally,
     trigger,
 )
-from tallyweir.streaming.job import StreamJob
+from tallyweir.streaming.job import ProgressMismatch, StreamJob
 from tallyweir.workspace import cached, together
 
 TRIGGER_COLUMNS = ("seq", "store_name", *COUNTER)
@@ -139,6 +139,11 @@ class TopThreeJob(RefreshJob):
 
     snapshot: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.snapshot and self.thresholds != THRESHOLDS:
+            raise ProgressMismatch("a snapshot holds counters for the standard thresholds")
+        super().__post_init__()
+
     def declare_tables(self) -> None:
         super().declare_tables()
         self.history = CounterSnapshot(self.spark, self.snapshot) if self.snapshot else None

@@ -16,7 +16,7 @@ from tallyweir.workspace import new_folder
 
 
 class ProgressMismatch(ValueError):
-    """The progress folder doesn't belong to this job or to its output."""
+    """Saved progress doesn't fit this job, its settings or its output."""
 
 
 @dataclass

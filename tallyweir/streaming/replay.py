@@ -54,9 +54,8 @@ def instalments(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
     """
     if count == 1:
         return [rows]
-    shares = ", ".join(str(step / count) for step in range(1, count))
-    (cuts,) = rows.selectExpr(f"percentile_approx({order}, array({shares}), {100 * count})").first()
-    cuts = cuts or [0] * (count - 1)
+    quantiles = rows.approxQuantile(order, [step / count for step in range(1, count)], 0.01 / count)
+    cuts = [int(quantile) for quantile in quantiles] or [0] * (count - 1)
     ranges = [
         f"{order} IS NULL OR {order} <= {cuts[0]}",
         *(f"{order} > {low} AND {order} <= {high}" for low, high in pairwise(cuts)),

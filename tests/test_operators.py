@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyweir.operators import slicing
+from tallyweir.operators import running, slicing
 from tallyweir.operators.lateness import flag_late
 from tallyweir.operators.lookup import lookup_join
 from tallyweir.operators.routing import copy_aside, divert
@@ -57,6 +57,12 @@ def test_small_keys_are_left_whole(spark):
     assert not sliced.has_hot_keys and sliced.group == ("key",)
 
 
+def test_a_few_large_keys_share_the_tasks_evenly(spark, rows_per_task):
+    rows_per_task(200)
+    sliced = slice_hot_keys(spark.range(1600).selectExpr("id", "id % 16 AS key"), ["key"], ["id"])
+    assert not sliced.has_hot_keys and largest_task(sliced.bundled(sliced.rows)) == 200
+
+
 def test_sizes_stay_right_when_the_sample_is_thinned(spark, rows_per_task, monkeypatch):
     monkeypatch.setattr(slicing, "MAX_SAMPLE_ROWS", 1000)
     rows_per_task(5000)
@@ -85,11 +91,13 @@ def test_running_aggregates_equal_a_loop(spark, rows_per_task, task_rows):
         assert [(row.total, row.most) for row in found if row.key == key] == expected
 
 
-def test_long_ranges_are_counted_up_in_several_tasks(spark):
+def test_long_ranges_are_counted_up_in_several_tasks(spark, rows_per_task, monkeypatch):
+    monkeypatch.setattr(running, "COUNTS_PER_BLOCK", 10)
+    rows_per_task(100)
     ranges = spark.sql("VALUES (3L, 1002L), (7L, 7L)").toDF("low", "high")
-    numbers = count_up(ranges, "low", "high", "number", block=30)
+    numbers = count_up(ranges, "low", "high", "number", total=1001)
     assert sorted(row.number for row in numbers.collect()) == sorted([*range(3, 1003), 7])
-    assert largest_task(numbers) < 1000 or spark.sparkContext.defaultParallelism == 1
+    assert largest_task(numbers) < 250
 
 
 def test_copies_get_consecutive_positions(spark):

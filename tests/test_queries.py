@@ -1,5 +1,7 @@
 """Every exact query against its SQL definition, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyweir.catalog import QUERIES
@@ -20,25 +22,43 @@ ORDER_DEPENDENT = [
 ]
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The selected queries, started a few at a time, since one small query leaves cores idle."""
+    selected = [
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if "runs" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(3)
+    yield {
+        (tables, name): pool.submit(QUERIES[name], spark, request.getfixturevalue(tables))
+        for tables, name in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_definition(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_query_matches_its_definition(request, runs, tables, name):
+    result = runs[tables, name].result()
     plan = physical_plan(result)
     for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert slow_step not in plan
-    assert assert_matches_definition(result, name, data_dir) > 0
-
-
-@pytest.mark.parametrize("name", ORDER_DEPENDENT)
-def test_cutting_keys_into_slices_changes_nothing(spark, odd_dir, rows_per_task, name):
-    rows_per_task(110)
-    assert_matches_definition(QUERIES[name](spark, odd_dir), name, odd_dir)
+    assert assert_matches_definition(result, name, request.getfixturevalue(tables)) > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_query_copes_with_empty_tables(request, runs, tables, name):
+    result = runs[tables, name].result()
     if name in EXACT:
-        assert_matches_definition(result, name, empty_dir)
+        assert_matches_definition(result, name, request.getfixturevalue(tables))
     else:
         assert result.isEmpty()
+
+
+@pytest.mark.parametrize("name", ORDER_DEPENDENT)
+def test_cutting_keys_into_slices_changes_nothing(spark, odd_dir, rows_per_task, name):
+    rows_per_task(110)
+    assert_matches_definition(QUERIES[name](spark, odd_dir), name, odd_dir)
