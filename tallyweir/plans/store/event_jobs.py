@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyweir.functions import named
-from tallyweir.functions.clock import utc_date
+from tallyweir.functions.clock import DAY, utc_date, window_start
 from tallyweir.plans.store.events import IDENTITY, actions, complete, incomplete, routes
 from tallyweir.sources.tables import STORE_EVENTS
 from tallyweir.streaming.job import StreamJob
@@ -15,7 +16,7 @@ DATED_SCHEMA = f"{STORE_EVENTS.schema}, event_date DATE"
 QUARANTINE_SCHEMA = f"{STORE_EVENTS.schema}, reason STRING"
 UNIQUE_SCHEMA = (
     "first_seq BIGINT, event_id STRING, store_name STRING, app_id STRING, event_type STRING, "
-    "event_time TIMESTAMP, first_arrival TIMESTAMP, deliveries BIGINT, event_date DATE"
+    "event_time TIMESTAMP, first_arrival TIMESTAMP, deliveries BIGINT, dates STRING"
 )
 
 
@@ -74,29 +75,58 @@ class EventRoutingJob(StreamJob):
 class EventMergeJob(StreamJob):
     """Merges an at-least-once feed into ``events``, with one row per event.
 
-    A redelivery has the event time of the first delivery, so however late it comes, only the
-    dates that occur in a batch need to be searched. Batches may come in any order.
+    The table is laid out by event date and date of first arrival. A redelivery has the event time
+    of the first delivery, so however late it comes, only the event dates of a batch are searched.
+    A late event that is merely new goes to a partition of its own day of arrival, so an older
+    partition is rewritten only if one of its events came again. Batches may come in any order.
     """
 
     def declare_tables(self) -> None:
         self.events = self.keyed_table(
-            "events", UNIQUE_SCHEMA, partition_by="event_date", rebalance=False
+            "events", UNIQUE_SCHEMA, partition_by="dates", rebalance=False
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        once = named(first_seq="seq", first_arrival="arrival_time", deliveries="1L")
+        return _with_dates(complete(stream).select(*IDENTITY, *once))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        deliveries = complete(batch).select(
-            *IDENTITY,
-            *named(first_seq="seq", first_arrival="arrival_time", deliveries="1L"),
-            utc_date("event_time").alias("event_date"),
-        )
-        self.events.merge(
-            deliveries,
-            batch_id,
-            keys=[*IDENTITY, "event_date"],
-            first_seq="min(first_seq)",
-            first_arrival="min_by(first_arrival, first_seq)",
-            deliveries="sum(deliveries)",
+        days = [window_start(time, DAY).alias(time) for time in ("event_time", "first_arrival")]
+        own = {pair.dates for pair in _with_dates(batch.select(days).distinct()).collect()}
+        touched = own | self._others_with_redeliveries(batch, own)
+        merged = (
+            self.events.read(touched)
+            .unionByName(batch)
+            .groupBy(*IDENTITY)
+            .agg(
+                *named(
+                    first_seq="min(first_seq)",
+                    first_arrival="min_by(first_arrival, first_seq)",
+                    deliveries="sum(deliveries)",
+                )
+            )
         )
+        self.events.replace(_with_dates(merged), batch_id, touched)
 
     def result(self) -> DataFrame:
-        return self.events.read().drop("event_date")
+        return self.events.read().drop("dates")
+
+    def _others_with_redeliveries(self, batch: DataFrame, own: set[str]) -> set[str]:
+        """Compare by hash, which is cheap to shuffle; a collision only costs a needless rewrite."""
+        event_dates = set(map(_event_date, own))
+        others = self.events.locations().keys() - own
+        searched = {dates for dates in others if _event_date(dates) in event_dates}
+        fingerprint = F.xxhash64(*IDENTITY).alias("fingerprint")
+        stored = self.events.read(searched).select("dates", fingerprint)
+        may_match = utc_date("event_time").isin(set(map(_event_date, searched)))
+        delivered = batch.where(may_match).select(fingerprint).distinct()
+        return self.events.partitions_of(stored.join(delivered, "fingerprint", "left_semi"))
+
+
+def _event_date(dates: str) -> str:
+    return dates.partition("_")[0]
+
+
+def _with_dates(events: DataFrame) -> DataFrame:
+    dates = F.concat_ws("_", utc_date("event_time"), utc_date("first_arrival"))
+    return events.withColumn("dates", dates)

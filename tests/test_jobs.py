@@ -12,6 +12,7 @@ from tallyweir.plans.comments.jobs import AcronymCountsJob, HardwareCopyJob
 from tallyweir.plans.phone.jobs import NormalizeJob, TargetBandJob
 from tallyweir.plans.phone.late_sessions import LateCorrection
 from tallyweir.plans.store.error_jobs import DailyErrorLoad, ErrorSpikesJob
+from tallyweir.plans.store.event_jobs import EventMergeJob
 from tallyweir.plans.store.firing_jobs import CounterSnapshot, TopThreeJob
 from tallyweir.plans.store.metrics_job import AppStoreMetricsJob
 from tallyweir.sinks.folder import Folder
@@ -204,6 +205,24 @@ def test_counts_of_untouched_dates_are_not_rewritten(spark):
     }
 
 
+def test_only_a_redelivery_rewrites_events_that_arrived_on_another_day(spark):
+    def delivery(seq, event_id, day):
+        times = datetime(2024, 3, 1, tzinfo=UTC), datetime(2024, 3, day, tzinfo=UTC)
+        rows = as_arrow(STORE_EVENTS, [(seq, event_id, "shop", "app", "install", *times)])
+        return job.prepare(spark.createDataFrame(rows))
+
+    job = EventMergeJob.in_new_folder(spark)
+    job.apply(delivery(20, None, day=2), 0)
+    job.apply(delivery(30, "", day=3), 1)
+    assert job.events.changed_by(1) == {"2024-03-01_2024-03-03"}
+    job.apply(delivery(90, "", day=30), 2)
+    for _ in range(2):
+        job.apply(delivery(10, None, day=1), 3)
+    assert job.events.locations().keys() == {"2024-03-01_2024-03-01", "2024-03-01_2024-03-03"}
+    merged = rows_of(job.result(), "event_id", "first_seq", "deliveries")
+    assert merged == {(None, 10, 2): 1, ("", 30, 2): 1}
+
+
 def test_late_errors_withdraw_a_spike_after_midnight(spark):
     def errors(count, time):
         rows = [(seq, None, "shop", "app", "error", time, time) for seq in range(count)]
