@@ -8,8 +8,10 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
-SALTS = 256
+MAX_BROADCAST_BYTES = 16 * 2**20
+# Each salt costs a copy of the lookup table, so a larger table gets fewer.
+MAX_SALTS = 1024
+MAX_COPIED_BYTES = 16 * 2**30
 
 
 def lookup_join(
@@ -27,6 +29,7 @@ def lookup_join(
     (size,) = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()
     if (size or 0) <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {SALTS})"))
-    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0L, {SALTS - 1}))"))
+    salts = max(2, min(MAX_SALTS, MAX_COPIED_BYTES // size))
+    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {salts})"))
+    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0L, {salts - 1}))"))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions import named
 from tallyweir.functions.clock import HOUR
+from tallyweir.operators.lookup import lookup_join
 from tallyweir.operators.routing import copy_aside
 from tallyweir.operators.running import with_running
 from tallyweir.operators.slicing import slice_hot_keys
@@ -123,26 +124,17 @@ class RunningUsageJob(StreamJob):
         return sessions(stream).select("seq", "app_name", "start_time", "duration_seconds")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrival = "struct(seq, start_time)"
         with cached(batch):
             rows = batch.unionByName(self.so_far.read(before=batch_id), allowMissingColumns=True)
-            running = with_running(
-                slice_hot_keys(rows, ["app_name"], ["seq"]),
-                first=("min", arrival),
-                running_seconds=("sum", "duration_seconds"),
-            )
-            changes = running.selectExpr("*", "first.start_time AS first_time")
-            so_far = rows.groupBy("app_name").agg(
-                *named(
-                    start_time=f"min({arrival}).start_time",
-                    duration_seconds="sum(duration_seconds)",
-                )
-            )
-            together(
-                self.spark,
-                lambda: self.changes.append(changes.where("seq IS NOT NULL"), batch_id),
-                lambda: self.so_far.replace(so_far, batch_id),
-            )
+            first = "coalesce(max(IF(seq IS NULL, start_time, NULL)), min_by(start_time, seq))"
+            summed = named(start_time=first, duration_seconds="sum(duration_seconds)")
+            self.so_far.replace(rows.groupBy("app_name").agg(*summed), batch_id)
+
+            sliced = slice_hot_keys(rows, ["app_name"], ["seq"])
+            running = with_running(sliced, running_seconds=("sum", "duration_seconds"))
+            firsts = self.so_far.read().selectExpr("app_name", "start_time AS first_time")
+            changes = lookup_join(running.where("seq IS NOT NULL"), firsts, ["app_name"], "seq")
+            self.changes.append(changes, batch_id)
 
     def result(self) -> DataFrame:
         return self.changes.read()

@@ -12,14 +12,19 @@ from tallyweir.functions.clock import HOUR, utc_hour
 from tallyweir.functions.day_parts import DAY_PARTS
 from tallyweir.operators.kmeans import refine_clusters
 from tallyweir.plans.phone.sessions import sessions
+from tallyweir.workspace import materialize
 
 MIN_PROFILE_SESSIONS = 20
 
 WEEK_HOURS = 168
 TRAINING_WEEKS = 4
 # The number of sessions at which a finer pattern of an app gets as much trust as the coarser one.
-HOUR_TRUST_SESSIONS = 24
-DAY_KIND_TRUST_SESSIONS = 8
+HOUR_TRUST = 24
+DAY_KIND_TRUST = 8
+
+# For an hour counted from the epoch, which fell on a Thursday.
+HOUR_OF_DAY = "pmod(hour, 24)"
+IS_WEEKEND = "pmod(floor(hour / 24), 7) IN (2, 3)"
 
 
 def profile_clusters(usage: DataFrame, min_sessions: int = MIN_PROFILE_SESSIONS) -> DataFrame:
@@ -47,58 +52,55 @@ def profile_clusters(usage: DataFrame, min_sessions: int = MIN_PROFILE_SESSIONS)
 def hourly_forecast(usage: DataFrame, cutoff: date) -> DataFrame:
     """Forecast each known app's sessions for every hour of the week from ``cutoff``.
 
-    The forecast is the app's rate at that hour on that kind of day, working day or weekend, over
-    the four weeks before. Where sessions are few it leans on the hour's rate over all days, and
-    that in turn on the app's overall rate. ``actual`` is what then happened.
+    Only earlier sessions go into the ``forecast``; ``actual`` is what then happened.
     """
     cutoff_hour = (cutoff - date(1970, 1, 1)).days * 24
-    is_weekend = f"pmod(floor(hour / 24) + {cutoff.weekday()}, 7) >= 5"
-    hour_of_day = "pmod(hour, 24)"
-    # An app's counts are folded into slots: one per hour of the forecast week, 24 for each kind
-    # of training day, and one for older sessions.
-    working, weekend, older = WEEK_HOURS, WEEK_HOURS + 24, WEEK_HOURS + 48
-    slot = f"""CASE WHEN hour >= 0 THEN hour
-                    WHEN hour < {-TRAINING_WEEKS * WEEK_HOURS} THEN {older}
-                    ELSE IF({is_weekend}, {weekend}, {working}) + {hour_of_day} END"""
-    apps = (
+    counts = materialize(
         sessions(usage)
-        .selectExpr("app_name", f"floor(unix_seconds(start_time) / {HOUR}) - {cutoff_hour} AS hour")
-        .where(f"hour < {WEEK_HOURS}")
-        .groupBy("app_name", *named(slot=slot))
+        .groupBy("app_name", *named(hour=f"floor(unix_seconds(start_time) / {HOUR})"))
         .count()
-        .groupBy("app_name")
-        .agg(
-            *named(
-                slots="map_from_entries(collect_list(struct(slot, count)))",
-                trained=f"sum(IF(slot >= {working} AND slot < {older}, count, 0))",
-                is_known=f"max(slot) >= {working}",
-            )
-        )
-        .where("is_known")
     )
-
-    days = 7 * TRAINING_WEEKS
+    habits = _learn_habits(counts.where(f"hour < {cutoff_hour}"), cutoff_hour)
+    week = F.expr(f"explode(sequence({cutoff_hour}L, {cutoff_hour + WEEK_HOURS - 1}))")
     return (
-        apps.withColumn("hour", F.expr(f"explode(sequence(0L, {WEEK_HOURS - 1}))"))
-        .select(
-            "*",
-            *named(
-                on_working_days=f"zeroifnull(slots[{working} + {hour_of_day}])",
-                on_weekends=f"zeroifnull(slots[{weekend} + {hour_of_day}])",
-                hour_share=f"(on_working_days + on_weekends + {HOUR_TRUST_SESSIONS} / 24) "
-                f"/ (trained + {HOUR_TRUST_SESSIONS})",
-                hour_rate=f"hour_share * trained / {days}",
-                seen=f"IF({is_weekend}, on_weekends, on_working_days)",
-                expected=f"hour_rate * IF({is_weekend}, 2, 5) * {TRAINING_WEEKS}",
-            ),
-        )
-        .select(
+        _predict(habits.withColumn("hour", week))
+        .join(counts.where(f"hour >= {cutoff_hour}"), ["app_name", "hour"], "left")
+        .selectExpr(
             "app_name",
-            *named(
-                hour_start=f"timestamp_seconds(({cutoff_hour} + hour) * {HOUR})",
-                actual="zeroifnull(slots[hour])",
-                forecast=f"hour_rate * (seen + {DAY_KIND_TRUST_SESSIONS}) "
-                f"/ (expected + {DAY_KIND_TRUST_SESSIONS})",
-            ),
+            f"timestamp_seconds(hour * {HOUR}) AS hour_start",
+            "zeroifnull(count) AS actual",
+            "forecast",
         )
     )
+
+
+def _learn_habits(past: DataFrame, cutoff_hour: int) -> DataFrame:
+    """Per app, its ``recent`` sessions in all and in 48 ``slots``: weekday and weekend hours."""
+    is_recent = f"hour >= {cutoff_hour - TRAINING_WEEKS * WEEK_HOURS}"
+    return (
+        past.groupBy("app_name", *named(slot=f"{HOUR_OF_DAY} + IF({IS_WEEKEND}, 24, 0)"))
+        .agg(*named(seen=f"sum(IF({is_recent}, count, 0))"))
+        .groupBy("app_name")
+        .agg(*named(recent="sum(seen)", slots="map_from_entries(collect_list(struct(slot, seen)))"))
+    )
+
+
+def _predict(hours: DataFrame) -> DataFrame:
+    """The app's recent rate at that hour on that kind of day.
+
+    Where sessions are few it leans on the hour's rate over all days, and that in turn on the app's
+    overall rate.
+    """
+    return hours.select(
+        "app_name",
+        "hour",
+        *named(
+            on_weekdays=f"zeroifnull(slots[{HOUR_OF_DAY}])",
+            on_weekends=f"zeroifnull(slots[{HOUR_OF_DAY} + 24])",
+            hour_share=f"(on_weekdays + on_weekends + {HOUR_TRUST} / 24) / (recent + {HOUR_TRUST})",
+            hour_rate=f"hour_share * recent / {7 * TRAINING_WEEKS}",
+            seen=f"IF({IS_WEEKEND}, on_weekends, on_weekdays)",
+            expected=f"hour_rate * IF({IS_WEEKEND}, 2, 5) * {TRAINING_WEEKS}",
+            forecast=f"hour_rate * (seen + {DAY_KIND_TRUST}) / (expected + {DAY_KIND_TRUST})",
+        ),
+    )

@@ -10,6 +10,7 @@ SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming jobs build their plans anew for each batch. Call-site capture slows that down, and
     # one batch generates more classes than the default cache holds.
@@ -17,7 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # At any other value Spark measures the Arrow batch after every row. Its rows are capped anyway.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Caches last for one batch, too short for compression to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
