@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.catalog import JOBS, QUERIES
 from tallyweir.plans.store.error_jobs import DailyErrorLoad
@@ -32,7 +32,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         spark.sparkContext.setLogLevel(arguments.log_level)
     try:
         arguments.run(spark, arguments)
-    except ProgressMismatch as error:
+    except (ProgressMismatch, FileNotFoundError) as error:
         raise SystemExit(str(error)) from error
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
@@ -77,6 +77,11 @@ def _parser() -> argparse.ArgumentParser:
             "--set", action="append", default=[], metavar="NAME=VALUE", help="see 'list'"
         )
 
+    result = command("result", _read_result, output="the job's output")
+    result.add_argument("name", choices=JOBS, metavar="NAME")
+    result.add_argument("--export", metavar="FOLDER", help="new folder for the whole result")
+    result.add_argument("--print", type=int, default=20, metavar="ROWS", help="else print so many")
+
     command("snapshot", _save_snapshot, input="stored events", output="new folder for the snapshot")
 
     errors = command("load-errors", _load_errors, input="stored events", output="holds the tables")
@@ -92,10 +97,7 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a query over stored tables."""
     query = QUERIES[arguments.name]
     result = query(spark, arguments.data, **_settings(query, arguments.set))
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        print_rows(result, arguments.print)
+    _hand_over(result, arguments.output, arguments.print)
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -113,6 +115,12 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         job.start(stream, arguments.every).awaitTermination()
 
 
+def _read_result(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Show or export what a streaming job has published so far."""
+    job = JOBS[arguments.name].job.reading(spark, arguments.output)
+    _hand_over(job.result(), arguments.export, arguments.print)
+
+
 def _save_snapshot(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Backfill the counters from which the job store-top-three can start."""
     CounterSnapshot(spark, arguments.output).save(STORE_EVENTS.read_files(spark, arguments.input))
@@ -137,6 +145,13 @@ def _load_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
         raise SystemExit(f"files left out for bad lines: {count}")
 
 
+def _hand_over(result: DataFrame, folder: str | None, rows_to_print: int) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        print_rows(result, rows_to_print)
+
+
 def _tunables(target: Callable) -> dict[str, object]:
     parameters = inspect.signature(target).parameters.values()
     return {each.name: each.default for each in parameters if each.default is not each.empty}

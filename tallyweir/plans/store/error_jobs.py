@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions import named
-from tallyweir.functions.clock import DAY, utc_date
+from tallyweir.functions.clock import utc_date
 from tallyweir.plans.store.errors import (
     WINDOW_SECONDS,
     error_spikes,
     error_window,
     hourly_error_rates,
     window_counts,
+    with_window_ends,
 )
 from tallyweir.plans.store.events import actions, error_events
 from tallyweir.sinks import KeyedTable
@@ -46,21 +48,10 @@ class WatermarkedErrorsJob(WindowCountJob):
     start_column = "window_start"
     count_column = "errors"
     window_seconds = WINDOW_SECONDS
-    time = "event_time"
 
     def ticks(self, stream: DataFrame) -> DataFrame:
         failing_store = "IF(event_type = 'error', store_name, NULL)"
-        return actions(stream).select(*named(store_name=failing_store, time=self.time))
-
-
-class WallClockErrorsJob(WatermarkedErrorsJob):
-    """Counts each store's errors per ten seconds of the cluster's own clock.
-
-    An error belongs to the moment at which its micro-batch began. Spark logs that moment, so a
-    batch that is run again lands in the same window, and no error is ever late.
-    """
-
-    time = "current_timestamp()"
+        return actions(stream).select(*named(store_name=failing_store, time="event_time"))
 
 
 class ArrivalWindows:
@@ -70,22 +61,43 @@ class ArrivalWindows:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = _table_by_day(spark, path, WINDOWS_SCHEMA)
+        self.table = _table_by_date(spark, path, WINDOWS_SCHEMA)
 
     def add(self, events: DataFrame, batch_id: int) -> set[str]:
-        """Count a batch in, and return the days since the epoch that it touched."""
+        """Count a batch in, and return the dates that it touched."""
         self.table.merge(
-            window_counts(events).withColumn("epoch_day", _epoch_day("window_start")),
+            window_counts(events).withColumn("arrival_date", utc_date("window_start")),
             batch_id,
-            keys=["store_name", "window_start", "epoch_day"],
+            keys=["store_name", "window_start", "arrival_date"],
             events="sum(events)",
             errors="sum(errors)",
         )
         return self.table.changed_by(batch_id)
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The counts of some days since the epoch, or of all."""
-        return self.table.read(days)
+    def read(self, dates: Collection[str] | None = None) -> DataFrame:
+        """The counts of some dates, or of all."""
+        return self.table.read(dates)
+
+
+class WallClockErrorsJob(StreamJob):
+    """Keeps each store's errors per ten seconds of the cluster's own clock in ``errors``.
+
+    An error arrives at the moment its micro-batch begins. Spark logs that moment, so a batch that
+    is run again lands in the same window. Counts show at once, also if the stream then falls idle.
+    """
+
+    def declare_tables(self) -> None:
+        self.errors = ArrivalWindows(self.spark, f"{self.output}/errors")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        now = F.current_timestamp().alias("arrival_time")
+        return error_events(stream).select("store_name", "event_type", now)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.errors.add(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return with_window_ends(self.errors.read())
 
 
 class ErrorRateJob(StreamJob):
@@ -93,17 +105,17 @@ class ErrorRateJob(StreamJob):
 
     def declare_tables(self) -> None:
         self.windows = ArrivalWindows(self.spark, f"{self.progress}/windows")
-        self.hourly = _table_by_day(self.spark, f"{self.output}/hourly", RATES_SCHEMA)
+        self.hourly = _table_by_date(self.spark, f"{self.output}/hourly", RATES_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return actions(stream).select("store_name", "event_type", "arrival_time")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         rates = hourly_error_rates(self.windows.read(self.windows.add(batch, batch_id)))
-        self.hourly.replace(rates.withColumn("epoch_day", _epoch_day("hour_start")), batch_id)
+        self.hourly.replace(rates.withColumn("arrival_date", utc_date("hour_start")), batch_id)
 
     def result(self) -> DataFrame:
-        return self.hourly.read().drop("epoch_day")
+        return self.hourly.read().drop("arrival_date")
 
 
 class ErrorSpikesJob(StreamJob):
@@ -115,7 +127,7 @@ class ErrorSpikesJob(StreamJob):
 
     def declare_tables(self) -> None:
         self.windows = ArrivalWindows(self.spark, f"{self.progress}/windows")
-        self.spikes = _table_by_day(self.spark, f"{self.output}/spikes", SPIKES_SCHEMA)
+        self.spikes = _table_by_date(self.spark, f"{self.output}/spikes", SPIKES_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return error_events(stream).select("store_name", "event_type", "arrival_time")
@@ -123,11 +135,11 @@ class ErrorSpikesJob(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         judged = _with_neighbours(self.windows.add(batch, batch_id), +1)
         spikes = error_spikes(self.windows.read(_with_neighbours(judged, -1)))
-        of_judged_days = F.col("epoch_day").isin([int(day) for day in judged])
+        of_judged_days = F.col("arrival_date").isin(judged)
         self.spikes.replace(spikes.where(of_judged_days), batch_id, judged)
 
     def result(self) -> DataFrame:
-        return self.spikes.read().drop("epoch_day")
+        return self.spikes.read().drop("arrival_date")
 
 
 class DailyErrorLoad:
@@ -143,16 +155,13 @@ class DailyErrorLoad:
 
     def load(self, events: DataFrame, arrival_date: date) -> None:
         """Load the errors that arrived on one UTC date. Running it again changes no figure."""
-        self._load(self._count(events), arrival_date)
+        start = datetime.combine(arrival_date, time(), UTC)
+        arrival = F.col("arrival_time")
+        self.backfill(events.where((arrival >= start) & (arrival < start + timedelta(days=1))))
 
     def backfill(self, events: DataFrame) -> None:
         """Run the load of every arrival date, oldest first, scanning the events only once."""
-        counts = materialize(self._count(events))
-        for (arrival_date,) in sorted(counts.select("arrival_date").distinct().collect()):
-            self._load(counts, arrival_date)
-
-    def _count(self, events: DataFrame) -> DataFrame:
-        return (
+        counts = materialize(
             error_events(events)
             .groupBy(
                 "store_name",
@@ -162,6 +171,8 @@ class DailyErrorLoad:
             )
             .agg(*named(errors="count(*)"))
         )
+        for (arrival_date,) in sorted(counts.select("arrival_date").distinct().collect()):
+            self._load(counts, arrival_date)
 
     def _load(self, counts: DataFrame, arrival_date: date) -> None:
         load_id = f"{arrival_date}-{uuid.uuid4().hex}"
@@ -184,13 +195,9 @@ class DailyErrorLoad:
         )
 
 
-def _table_by_day(spark: SparkSession, path: str, schema: str) -> KeyedTable:
-    return KeyedTable(spark, path, f"{schema}, epoch_day BIGINT", "epoch_day")
-
-
-def _epoch_day(time: str) -> Column:
-    return F.expr(f"floor(unix_seconds({time}) / {DAY})")
+def _table_by_date(spark: SparkSession, path: str, schema: str) -> KeyedTable:
+    return KeyedTable(spark, path, f"{schema}, arrival_date DATE", "arrival_date")
 
 
-def _with_neighbours(days: Collection[str], step: int) -> set[str]:
-    return {*days, *(str(int(day) + step) for day in days)}
+def _with_neighbours(dates: Collection[str], step: int) -> set[str]:
+    return {*dates, *(str(np.datetime64(day) + step) for day in dates)}

@@ -33,14 +33,15 @@ def window_counts(events: DataFrame, time: str = "arrival_time") -> DataFrame:
     )
 
 
+def with_window_ends(counts: DataFrame) -> DataFrame:
+    """The errors of :func:`window_counts`, with both bounds of each window."""
+    window_end = seconds_after("window_start", WINDOW_SECONDS).alias("window_end")
+    return counts.select("store_name", "window_start", window_end, "errors")
+
+
 def errors_by_event_time(events: DataFrame) -> DataFrame:
     """Each store's errors per window of the time at which they happened."""
-    return window_counts(error_events(events), "event_time").select(
-        "store_name",
-        "window_start",
-        seconds_after("window_start", WINDOW_SECONDS).alias("window_end"),
-        "errors",
-    )
+    return with_window_ends(window_counts(error_events(events), "event_time"))
 
 
 def errors_of_store(events: DataFrame, store: str) -> DataFrame:

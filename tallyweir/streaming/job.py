@@ -47,6 +47,13 @@ class StreamJob(ABC):
         folder = new_folder(spark, cls.__name__)
         return cls(spark, f"{folder}/output", f"{folder}/progress", **options)
 
+    @classmethod
+    def reading(cls, spark: SparkSession, output: str) -> Self:
+        """Open the output of a job that may be running elsewhere, only to read its tables."""
+        if not Folder(spark, output).exists():
+            raise FileNotFoundError(f"no job has written to {output}")
+        return cls(spark, output, progress=output)
+
     @abstractmethod
     def declare_tables(self) -> None:
         """Make the job's outputs and state tables available as attributes."""

@@ -49,6 +49,8 @@ def test_wrong_settings_are_explained(run, odd_dir, setting, problem):
 def test_a_missing_folder_is_named(run, tmp_path):
     with pytest.raises(SystemExit, match="does not exist.*nowhere"):
         run("query", "phone_usage_total", data=tmp_path / "nowhere")
+    with pytest.raises(SystemExit, match="no job has written.*nowhere"):
+        run("result", "phone", output=tmp_path / "nowhere")
 
 
 def test_app_store_job_prints_its_messages(run, odd_dir, folders):
@@ -72,6 +74,9 @@ def test_comment_job_prints_counts_and_parts(run, folders):
     (folders["input"] / "1.csv").write_text("1,0,ann,Hardware,CPU\n2,1,bob,Games,CPU\n")
     printed = run("job", "comments", **folders, print=9)
     assert sorted(printed.splitlines()) == ["1970-01-01 CPU: 2", "night: +1"]
+    assert "|acronym          |1970-01-01  |CPU       |2    |" in run(
+        "result", "comments", output=folders["output"]
+    )
 
 
 def test_batch_loads(spark, run, odd_dir, tmp_path):

@@ -7,7 +7,7 @@ import pytest
 from tallyweir.catalog import QUERIES
 from tallyweir.plans.definitions import expand
 from tallyweir.plans.phone.jobs import HourlySessionsJob
-from tallyweir.plans.store.error_jobs import WatermarkedErrorsJob
+from tallyweir.plans.store.error_jobs import WallClockErrorsJob, WatermarkedErrorsJob
 from tallyweir.sources.tables import PHONE_USAGE, STORE_EVENTS
 from tallyweir.streaming.replay import replay
 from tests.odd_tables import as_arrow
@@ -73,6 +73,13 @@ def test_hours_close_once_and_open_ones_go_on_after_a_stop(spark, tmp_path):
     assert run_with("00:30:00", "01:30:00", "05:00:00") == [[(0, 2), (1, 3)], [(5, 1)]]
 
 
+def test_wall_clock_counts_go_on_after_a_restart(spark, odd_dir):
+    result = replay(WallClockErrorsJob, STORE_EVENTS.read(spark, odd_dir), "seq", count=2)
+    counts = as_frame(result)
+    assert not counts.duplicated(["store_name", "window_start"]).any()
+    assert counts.errors.sum() == sql_frame(odd_dir, "FROM ${arrival_errors}").errors.sum()
+
+
 def test_wall_clock_windows_hold_every_error_at_the_time_of_the_run(spark, odd_dir):
     began = time.time()
     result = as_frame(QUERIES["store_errors_wall_clock"](spark, odd_dir))
