@@ -36,10 +36,12 @@ def frequent_items(
         .groupBy(*group, item)
         .agg(*named(weight="sum(weight)"))
     )
+    # Adding what the summary has let go to the weights gives the events without reading rows again.
+    forgotten = named(events="max(events) - sum(estimate - slack)", slack="max(slack)")
     sizes = (
-        summary.select(*group, "events", "slack")
-        .distinct()
-        .unionByName(rows.selectExpr(*group, "1L AS events", "0L AS slack"))
+        summary.groupBy(*group)
+        .agg(*forgotten)
+        .unionByName(weights.selectExpr(*group, "weight AS events", "0L AS slack"))
         .groupBy(*group)
         .agg(*named(events="sum(events)", slack="sum(slack)"))
     )

@@ -36,12 +36,17 @@ class Trigger:
 
     source: Sliced
     thresholds: Mapping[str, int]
-    earlier_firings: str = "0"
+    earlier_firings: str | None = None
 
     def __post_init__(self) -> None:
         if not self.source.keys or min(self.thresholds.values(), default=0) < 1:
             raise ValueError("a trigger needs a key and thresholds of at least 1")
 
+    @property
+    def is_resumed(self) -> bool:
+        """Whether the source holds saved state."""
+        return self.earlier_firings is not None
+
     def numbered(self, *columns: str) -> DataFrame:
         """Every row's key, order and ``columns``, with three more.
 
@@ -96,7 +101,7 @@ class Trigger:
     @property
     def _counting(self) -> dict[str, str]:
         weights = {tasks.WEIGHT.format(n): added for n, added in enumerate(self.thresholds)}
-        return {**weights, tasks.EARLIER: self.earlier_firings}
+        return {**weights, tasks.EARLIER: self.earlier_firings or "0"}
 
     def _bundles(
         self, rows: DataFrame, columns: Sequence[str], numbers: Mapping[str, str]

@@ -10,6 +10,7 @@ from tallyweir.functions.clock import utc_date, week_start
 from tallyweir.functions.day_parts import day_part
 from tallyweir.operators.ranking import top_k
 from tallyweir.plans.comments.mentions import POSTED, is_hardware, mentions
+from tallyweir.workspace import materialize
 
 # A HyperLogLog sketch with 2^14 registers has a standard error of 0.8% and at most 16 KB.
 SKETCH_BITS = 14
@@ -72,7 +73,7 @@ def daily_top_three(comments: DataFrame) -> DataFrame:
 
 def chart_series(comments: DataFrame, series: int = 10) -> DataFrame:
     """Gap-free daily counts of the most used acronyms, with a weekly mean and a running total."""
-    daily = daily_counts(comments)
+    daily = materialize(daily_counts(comments))
     charted = (
         daily.groupBy("acronym")
         .agg(*named(total="sum(mentions)"))

@@ -75,8 +75,7 @@ def errors_zero_filled(events: DataFrame) -> DataFrame:
         .agg(*named(errors_at="map_from_entries(collect_list(struct(window_start, errors)))"))
     )
     return (
-        known.repartition("hour")
-        .join(failures, ["store_name", "hour"], "left")
+        known.join(failures, ["store_name", "hour"], "left")
         .join(hours, "hour")
         .withColumn("window_start", F.explode("windows"))
         .where("window_start >= first_window")

@@ -25,7 +25,7 @@ from tallyweir.plans.store.firings import (
     app_counters,
     app_stretches,
     closing_counters,
-    resumed_tally,
+    tally,
     trigger,
 )
 from tallyweir.streaming.job import ProgressMismatch, StreamJob
@@ -90,9 +90,9 @@ class ThresholdJob(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return installs_and_uninstalls(stream).select(*TRIGGER_COLUMNS)
 
-    def opening_counters(self, batch_id: int) -> DataFrame:
-        """The counters as they stood before a batch."""
-        return self.counters.read(before=batch_id)
+    def opening_counters(self, batch_id: int) -> DataFrame | None:
+        """The counters as they stood before a batch; the first one has none."""
+        return self.counters.read(before=batch_id) if batch_id else None
 
 
 class RefreshJob(ThresholdJob):
@@ -101,12 +101,13 @@ class RefreshJob(ThresholdJob):
     lists = LIST_PER_TYPE
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        tally = resumed_tally(batch, self.opening_counters(batch_id), self.thresholds, self.lists)
-        with cached(tally.leaders_and_balances(fire_seq="seq")) as outcome:
+        refreshes = trigger(batch, self.opening_counters(batch_id), self.thresholds)
+        counted = tally(refreshes, self.lists)
+        with cached(counted.leaders_and_balances(fire_seq="seq")) as outcome:
             together(
                 self.spark,
                 lambda: self.publish(outcome.where("place IS NOT NULL"), batch_id),
-                lambda: self.counters.replace(tally.counters(outcome), batch_id),
+                lambda: self.counters.replace(counted.counters(outcome), batch_id),
             )
 
     @abstractmethod
@@ -153,7 +154,7 @@ class TopThreeJob(RefreshJob):
         events = self.history.unseen(stream) if self.history else stream
         return routes(events).main.select(*TRIGGER_COLUMNS)
 
-    def opening_counters(self, batch_id: int) -> DataFrame:
+    def opening_counters(self, batch_id: int) -> DataFrame | None:
         if self.history and batch_id == 0:
             return self.history.counters()
         return super().opening_counters(batch_id)

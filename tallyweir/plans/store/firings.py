@@ -35,31 +35,29 @@ def trigger(
 ) -> Trigger:
     """The trigger over complete ``events``, going on from saved ``counters`` if given.
 
-    With counters, each row stands for some ``events``, of which some are ``pending``: for one new
-    event, or for all those of a saved counter.
+    Each of its rows stands for some ``events``, of which some are ``pending``: for one new event,
+    or for all those of a saved counter.
     """
-    rows, pending, earlier = events, "1", "0"
+    rows, pending, earlier = events.selectExpr("*", "1L AS events", "1L AS pending"), "1", None
     if counters is not None:
         saved = counters.selectExpr(
             "store_name", *COUNTER, "published + pending AS events", "pending", "firings AS earlier"
         )
-        new = events.selectExpr("*", "1L AS events", "1L AS pending")
-        rows = new.unionByName(saved, allowMissingColumns=True)
+        rows = rows.unionByName(saved, allowMissingColumns=True)
         pending, earlier = "pending", "earlier"
     limits = {f"IF(event_type = '{kind}', {pending}, 0)": most for kind, most in thresholds.items()}
     return Trigger(slice_hot_keys(rows, [key], order), limits, earlier)
 
 
-def stored_tally(events: DataFrame, order: Sequence[str] = ("seq",)) -> Tally:
-    """Each store's counters per app and event type, from the start of raw ``events``."""
-    return Tally(trigger(routes(events).main, order=order), COUNTER)
+def tally(refreshes: Trigger, lists: tuple[str, ...] = ONE_LIST) -> Tally:
+    """Each store's counters per app and event type, under its :func:`trigger`."""
+    amounts = ("events", "pending") if refreshes.is_resumed else ("1", "1")
+    return Tally(refreshes, COUNTER, *amounts, lists)
 
 
-def resumed_tally(
-    events: DataFrame, counters: DataFrame, thresholds: Mapping[str, int], lists: tuple[str, ...]
-) -> Tally:
-    """The same for a batch of counted events, going on from saved ``counters``."""
-    return Tally(trigger(events, counters, thresholds), COUNTER, "events", "pending", lists)
+def stored_tally(events: DataFrame, order: Sequence[str] = ("seq",)) -> Tally:
+    """The :func:`tally` of raw events, from their start."""
+    return tally(trigger(routes(events).main, order=order))
 
 
 def fire_points(events: DataFrame) -> DataFrame:
@@ -89,8 +87,8 @@ def fire_histogram(events: DataFrame) -> DataFrame:
 
 def closing_counters(events: DataFrame) -> DataFrame:
     """Each counter's events up to and after its store's last refresh."""
-    tally = stored_tally(events)
-    return tally.counters(tally.balances())
+    counted = stored_tally(events)
+    return counted.counters(counted.balances())
 
 
 def top_three(events: DataFrame) -> DataFrame:
@@ -100,8 +98,8 @@ def top_three(events: DataFrame) -> DataFrame:
 
 def top_three_by_event_time(events: DataFrame) -> DataFrame:
     """The same refreshes as if events had arrived in the order in which they happened."""
-    tally = stored_tally(events, order=["event_time", "seq"])
-    return tally.leaders(fire_time="event_time").drop("firings")
+    counted = stored_tally(events, order=["event_time", "seq"])
+    return counted.leaders(fire_time="event_time").drop("firings")
 
 
 def top_three_without_repeats(events: DataFrame) -> DataFrame:

@@ -112,6 +112,7 @@ def test_frequent_apps_keep_their_size_and_bounds_over_batches(spark, sample_dir
     for chart, apps in sql_frame(sample_dir, APP_COUNTS).groupby(["store_name", "event_type"]):
         exact, kept = apps.set_index("app_id").exact, summaries.get_group(chart).set_index("app_id")
         (slack,) = set(kept.slack)
+        assert (kept.events == exact.sum()).all()
         assert len(kept) == min(20, len(exact)) and slack <= exact.sum() / 21
         assert (kept.estimate - exact[kept.index]).between(0, slack).all()
         assert (exact.drop(kept.index) <= slack).all()

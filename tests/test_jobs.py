@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyweir.catalog import JOBS
 from tallyweir.plans.comments.jobs import AcronymCountsJob, HardwareCopyJob
+from tallyweir.plans.phone.csv_jobs import PhoneUsageJob
 from tallyweir.plans.phone.jobs import NormalizeJob, TargetBandJob
 from tallyweir.plans.phone.late_sessions import LateCorrection
 from tallyweir.plans.store.error_jobs import DailyErrorLoad, ErrorSpikesJob
@@ -16,7 +17,7 @@ from tallyweir.plans.store.event_jobs import EventMergeJob
 from tallyweir.plans.store.firing_jobs import CounterSnapshot, TopThreeJob
 from tallyweir.plans.store.metrics_job import AppStoreMetricsJob
 from tallyweir.sinks.folder import Folder
-from tallyweir.sources.tables import FORUM_COMMENTS, PHONE_USAGE, STORE_EVENTS
+from tallyweir.sources.tables import FORUM_COMMENTS, PHONE_LINES, PHONE_USAGE, STORE_EVENTS
 from tallyweir.streaming.job import ProgressMismatch
 from tallyweir.streaming.replay import load_in_batches
 from tests import odd_tables
@@ -246,6 +247,14 @@ def test_daily_load_can_be_repeated_and_completed(spark, odd_dir, tmp_path):
     assert load.days.locations()["1969-12-31"] == oldest
 
 
+def test_an_hour_closed_by_an_earlier_batch_stays_closed(spark):
+    job = PhoneUsageJob.in_new_folder(spark)
+    for number, start in enumerate(["11:00:00", "10:59:59", "11:00:01", "10:59:59"]):
+        line = (number, "usage.csv", f"Chat,01.03.2024,{start},0:0:5")
+        job.apply(spark.createDataFrame(as_arrow(PHONE_LINES, [line])), number)
+    assert rows_of(job.hourly.read(), "on_time", "late_sessions") == {(1, 1): 1, (2, 0): 1}
+
+
 def test_late_sessions_are_merged_once(spark, odd_dir, tmp_path):
     correction = LateCorrection(spark, tmp_path)
     correction.publish(PHONE_USAGE.read(spark, odd_dir))
