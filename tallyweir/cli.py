@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -30,6 +31,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if spark is None:
         spark = build_session(master=arguments.master)
         spark.sparkContext.setLogLevel(arguments.log_level)
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+        logging.getLogger("tallyweir").setLevel(logging.INFO)
     try:
         arguments.run(spark, arguments)
     except (ProgressMismatch, FileNotFoundError) as error:

@@ -11,6 +11,7 @@ the same rows in its slice. They only spread the work: no result depends on wher
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from pyspark.sql.types import NumericType, TimestampType
 
 from tallyweir.workspace import cached
 
+log = logging.getLogger(__name__)
+
 SLICE = "_slice"
 BUNDLE = "_bundle"
 
@@ -102,6 +105,7 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     # Half a task's share leaves a wide margin for sampling error.
     is_hot = seen > most_for_one_task / 2
     hot_hashes, homes = distinct[is_hot], _homes(distinct[~is_hot], seen[~is_hot], bundles)
+    log.info("cutting %d hot values of %s for %d tasks", len(hot_hashes), keys, bundles)
     hot_sample = [values[np.isin(hashes, hot_hashes)] for values in sampled]
     values, repeats = np.unique(hot_sample[0], return_counts=True)
     crowded = values[repeats > most_for_one_task]

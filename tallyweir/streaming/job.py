@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -14,6 +16,8 @@ from tallyweir.sinks import AppendTable, KeyedTable
 from tallyweir.sinks.folder import Folder
 from tallyweir.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 
 class ProgressMismatch(ValueError):
     """Saved progress doesn't fit this job, its settings or its output."""
@@ -119,6 +123,7 @@ class StreamJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
+            .queryName(f"{type(self).__name__} to {self.output}")
             .foreachBatch(self._deliver)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
@@ -126,7 +131,9 @@ class StreamJob(ABC):
         )
 
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
+        began = time.monotonic()
         self.apply(batch, batch_id)
+        log.info("%r finished batch %d in %.1f s", self, batch_id, time.monotonic() - began)
         self.after_batch(batch_id)
 
 

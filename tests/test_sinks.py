@@ -119,6 +119,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         workspace.new_folder(cluster_session(), "job")
 
 
+def test_a_local_session_without_the_setting_keeps_one_folder_of_its_own():
+    session, chosen = cluster_session(), [None]
+    context = session.sparkContext
+    context.master, context.setCheckpointDir = "local[2]", chosen.append
+    context.getCheckpointDir = lambda: chosen[-1]
+    assert workspace.shared_folder(session) == workspace.shared_folder(session) == chosen[1]
+
+
 def test_actions_side_by_side_all_end_before_a_failure_is_raised(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):
