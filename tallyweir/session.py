@@ -6,7 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -33,7 +32,18 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
-    context = spark.sparkContext
-    if context.master.startswith("local") and spark.conf.get(SHUFFLE_SETTING, None) is None:
-        spark.conf.set(SHUFFLE_SETTING, context.defaultParallelism)
+    if spark.sparkContext.master.startswith("local"):
+        _fit_to_one_machine(spark)
     return spark
+
+
+def _fit_to_one_machine(spark: SparkSession) -> None:
+    """Replace defaults that are meant for a cluster, unless they have been set."""
+    fitted = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    }
+    for name, value in fitted.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
