@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweir.plans.store import anomalies, apps, delivery, errors, firings, messages
+from tallyweir.plans.store import anomalies, apps, delivery, errors, firings, messages, spellings
 from tallyweir.plans.store.error_jobs import (
     DailyErrorLoad,
     ErrorRateJob,
@@ -222,3 +222,8 @@ def store_arrival_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail of each store's delivery delay."""
     return delivery.delay_quantiles(STORE_EVENTS.read(spark, data_dir))
+
+
+def store_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the misspelt store names and event types that the metrics count apart."""
+    return spellings.spelling_variants(STORE_EVENTS.read(spark, data_dir))
