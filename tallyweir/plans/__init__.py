@@ -1,4 +1,4 @@
-"""The reports and jobs of the three feeds: ``store``, ``comments`` and ``phone``.
+"""The reports and jobs, by feed: ``store``, ``comments``, ``phone``, and ``strict_load``.
 
 In each package, plain functions map DataFrames to DataFrames, the job classes run on streams, and
 ``queries`` binds both to the tables of a data folder. The ``sql`` folder beside them states each

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,6 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._filter_class = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
         self.own_names: set[str] = set()
 
@@ -32,13 +30,16 @@ class Folder:
         """Tell whether an entry, or the folder itself, exists."""
         return self._files.exists(self._at(name))
 
-    def names(self, name: str = "", pattern: str = "*") -> list[str]:
-        """The matching entries of a subfolder, or of the folder itself; none if it is missing."""
-        return sorted(entry.getPath().getName() for entry in self._entries(name, pattern))
+    def names(self, name: str = "") -> list[str]:
+        """The entries of a subfolder, or of the folder itself; none if it is missing."""
+        if not self.exists(name):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
 
-    def count(self, name: str = "", pattern: str = "*") -> int:
-        """The number of such entries, which is much cheaper than fetching their names."""
-        return len(self._entries(name, pattern))
+    def make(self, name: str) -> None:
+        """Make a subfolder, unless it is there."""
+        if not self._files.mkdirs(self._at(name)):
+            raise OSError(f"cannot make {self / name}")
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not yet taken."""
@@ -68,12 +69,6 @@ class Folder:
         self.own_names.remove(name)
         self._files.delete(self._at(name), True)
 
-    def _entries(self, name: str, pattern: str) -> Sequence[JavaObject]:
-        path = self._at(name)
-        if not self._files.exists(path):
-            return []
-        return self._files.listStatus(path, self._filter_class(pattern))
-
     def _at(self, name: str) -> JavaObject:
         return self._path_class(self / name)
 

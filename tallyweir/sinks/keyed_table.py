@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Collection, Sequence
 from urllib.parse import quote, unquote
@@ -21,7 +22,7 @@ class KeyedTable:
     """A Parquet table that is changed batch by batch, rewriting only the touched partitions.
 
     A batch writes those partitions to a new folder, and then a small commit file that names the
-    current folder of every partition. The commit's name records the batch, so a batch that comes
+    current folder of every partition. The commit also records the batch, so a batch that comes
     again is skipped. ``partition_by`` is a non-null column with few values, such as a date;
     partitions are named by the text of that value. ``rebalance`` spends a shuffle on getting few
     files per partition, which tables with large partitions can do without.
@@ -48,14 +49,11 @@ class KeyedTable:
 
     def locations(self, before: int | str | None = None) -> dict[str, str]:
         """Each partition's folder within the table: now, or just before a batch was applied."""
-        # Counting comes first, as another thread may commit that very batch in between.
-        version = self._folder.count(COMMITS)
+        # The latest is looked up first, as another thread may commit that very batch in between.
+        version = self._latest_version()
         if before is not None and (own_version := self._version_of(before)):
             version = own_version - 1
-        if version == 0:
-            return {}
-        (commit,) = self._folder.names(COMMITS, f"{version}=*")
-        return json.loads(self._folder.read_text(f"{COMMITS}/{commit}"))
+        return self._commit_of(version)["locations"] if version else {}
 
     def read(
         self, partitions: Collection[str] | None = None, before: int | str | None = None
@@ -104,9 +102,25 @@ class KeyedTable:
         values = [name for name in self._empty.columns if name not in keys]
         self.merge(changes, batch, keys, **{name: f"max_by({name}, {newest})" for name in values})
 
+    def _has_version(self, version: int) -> bool:
+        return self._folder.exists(f"{COMMITS}/{version}")
+
+    def _commit_of(self, version: int) -> dict:
+        return json.loads(self._folder.read_text(f"{COMMITS}/{version}"))
+
+    def _latest_version(self) -> int:
+        """Search the consecutive versions, as a long-running job has too many to list."""
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda n: not self._has_version(n))
+
     def _version_of(self, batch: int | str) -> int | None:
-        commits = self._folder.names(COMMITS, f"*={_as_name(batch)}")
-        return int(commits[0].partition("=")[0]) if commits else None
+        """The version that a batch has claimed and then also committed, if any."""
+        for version in map(int, self._folder.names(_claims_of(batch))):
+            if self._has_version(version) and self._commit_of(version)["batch"] == str(batch):
+                return version
+        return None
 
     def _read(self, locations: dict[str, str], partitions: Collection[str] | None) -> DataFrame:
         paths = [
@@ -117,11 +131,13 @@ class KeyedTable:
         return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
 
     def _commit(self, rows: DataFrame, batch: int | str, kept: dict[str, str]) -> None:
-        version = self._folder.count(COMMITS) + 1
+        version = self._latest_version() + 1
         attempt = self._folder.new_name(f"v{version}-")
         locations = kept | self._write(rows.to(self._empty.schema), attempt)
-        self._folder.write_text(f"{attempt}/_commit", json.dumps(locations))
-        self._folder.rename(f"{attempt}/_commit", f"{COMMITS}/{version}={_as_name(batch)}")
+        commit = json.dumps({"batch": str(batch), "locations": locations})
+        self._folder.write_text(f"{attempt}/_commit", commit)
+        self._folder.make(f"{_claims_of(batch)}/{version}")
+        self._folder.rename(f"{attempt}/_commit", f"{COMMITS}/{version}")
         self._release_outdated(kept, locations)
 
     def _write(self, rows: DataFrame, attempt: str) -> dict[str, str]:
@@ -148,5 +164,5 @@ class KeyedTable:
             self._folder.remove_own(outdated)
 
 
-def _as_name(batch: int | str) -> str:
-    return quote(str(batch), safe="")
+def _claims_of(batch: int | str) -> str:
+    return f"_claims/batch={quote(str(batch), safe='')}"

@@ -106,7 +106,7 @@ class StreamJob(ABC):
     def _claim_progress(self) -> None:
         """Record the job and its settings at the first start, and insist on them afterwards."""
         folder = Folder(self.spark, self.progress)
-        if not folder.exists("checkpoint") and Folder(self.spark, self.output).count():
+        if not folder.exists("checkpoint") and Folder(self.spark, self.output).names():
             raise ProgressMismatch(
                 f"{self.output} is not empty, but {self.progress} holds no progress; "
                 "new batches would be mistaken for those already written"

@@ -66,19 +66,31 @@ def test_an_older_row_never_replaces_a_newer_one(spark, tmp_path, rows):
 
 
 def test_a_batch_committed_during_a_read_before_it_stays_unseen(spark, tmp_path, rows, monkeypatch):
-    table, count = KeyedTable(spark, tmp_path, SCHEMA), Folder.count
+    table, latest_version = KeyedTable(spark, tmp_path, SCHEMA), KeyedTable._latest_version
     table.replace(rows("('mon', 'a', 1)"), 0)
 
-    def commit_then_count(folder, name):
+    def commit_then_look(table):
         monkeypatch.undo()
         table.replace(rows("('mon', 'a', 2)"), 1)
-        return count(folder, name)
+        return latest_version(table)
 
-    monkeypatch.setattr(Folder, "count", commit_then_count)
+    monkeypatch.setattr(KeyedTable, "_latest_version", commit_then_look)
     assert rows_of(table.read(before=1)) == {("mon", "a", 1): 1}
     assert table.has(1)
 
 
+def test_a_batch_whose_version_went_to_another_is_still_due(spark, tmp_path, rows, monkeypatch):
+    table = KeyedTable(spark, tmp_path, SCHEMA)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "rename", lambda *names: 1 / 0)
+        table.replace(rows("('mon', 'a', 1)"), "failed")
+    table.replace(rows("('mon', 'a', 2)"), "other")
+    assert table.has("other") and not table.has("failed")
+    table.replace(rows("('mon', 'a', 3)"), "failed")
+    assert rows_of(table.read()) == {("mon", "a", 3): 1}
+    assert rows_of(table.read(before="failed")) == {("mon", "a", 2): 1}
+
+
 def test_a_partition_can_be_replaced_by_nothing(spark, tmp_path, rows):
     table = KeyedTable(spark, tmp_path, SCHEMA, partition_by="day")
     table.replace(rows("('mon', 'a', 1), ('tue', 'a', 2), ('wed', 'a', 3)"), 0)
