@@ -84,6 +84,10 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+# A token's hash is the sum of these over its pairs of neighbouring bytes.
+PAIR_HASHES = scramble(np.arange(1, 2**16 + 1))
+
+
 def token_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """For every word and every run of punctuation, in order: the number of its text, and a hash."""
     data = np.frombuffer(b" ".join([*texts, b" "]), np.uint8)
@@ -92,7 +96,7 @@ def token_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     pairs = data.astype(np.uint16)
     pairs[1:] |= pairs[:-1] << 8
     pairs[edges] = data[edges]
-    hashes = np.add.reduceat(scramble(np.arange(1, 2**16 + 1)).take(pairs), edges)
+    hashes = np.add.reduceat(PAIR_HASHES.take(pairs), edges)
     is_token = kinds[edges] != SPACE
     firsts = np.searchsorted(edges[is_token], offsets([len(text) + 1 for text in texts]))
     return np.repeat(np.arange(len(texts)), np.diff(firsts)), hashes[is_token]

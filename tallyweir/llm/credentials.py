@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.llm.corpus import ROW_KEY, boxed, let, row_key, whole_text, with_decisions
+from tallyweir.llm.cuts import cut_out, merge_ranges
 from tallyweir.workspace import materialize
 
 SECRET, IDENTIFIER, ENDPOINT = "secret", "identifier", "endpoint"
@@ -117,37 +118,17 @@ def redact_secrets(docs: DataFrame, reach: int = REACH, mask: str = "[REDACTED]"
     ``n_chars``, if there is such a column, follows a changed text. Rows without a span, those
     with a null text among them, stay exactly as they are.
     """
-    ordered = Window.partitionBy(*ROW_KEY).orderBy("start", "part")
-    covered = F.max("end_byte").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    clear = F.struct(F.zeroifnull("covered").alias("start"), F.col("start_byte").alias("end"))
-    opens_stretch = F.col("covered").isNull() | (F.col("covered") < F.col("start_byte"))
-    cuts = (
-        _reported(docs, reach)
-        .withColumn("covered", covered)
-        .groupBy(*ROW_KEY)
-        .agg(
-            F.sort_array(F.collect_list(F.when(opens_stretch, clear))).alias("clear"),
-            F.max("end_byte").alias("tail"),
-        )
+    ranges = _reported(docs, reach).select(
+        *ROW_KEY, F.col("start_byte").alias("start"), F.col("end_byte").alias("end")
     )
-
-    # Bytes can be cut anywhere at once, whereas code points are counted from the start each time.
-    def masked(data: Column) -> Column:
-        pieces = F.transform("clear", lambda c: F.substr(data, c.start + 1, c.end - c.start))
-        whole = F.array_append(pieces, F.substr(data, F.col("tail") + 1))
-        return F.array_join(whole.cast("array<string>"), mask)
-
-    def updated(text: Column) -> Column:
-        row = F.col("row").withField("text", text)
-        if "n_chars" not in docs.columns:
-            return row
-        return row.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-
-    redacted = with_decisions(boxed(docs), cuts, "left").withColumn(
-        "text", F.when(F.col("tail").isNotNull(), let(F.col("row.text").cast("binary"), masked))
+    masked = with_decisions(boxed(docs), merge_ranges(ranges), "left").withColumn(
+        "text", cut_out(F.col("row.text"), F.col("cuts"), mask)
     )
-    row = F.when(F.col("text").isNull(), F.col("row")).otherwise(updated(F.col("text")))
-    return redacted.select(row.alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        length = F.when(F.col("cuts").isNull(), F.col("row.n_chars")).otherwise(F.length("text"))
+        row = row.withField("n_chars", length)
+    return masked.select(row.alias("row")).select("row.*")
 
 
 def _matches(text: Column, part: Part) -> Column:

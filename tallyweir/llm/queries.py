@@ -5,8 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.llm import credentials, mixing, quality, sharding, simhash
-from tallyweir.llm.corpus import DOCUMENTS, LABELS
+from tallyweir.llm import (
+    credentials,
+    html_extraction,
+    language,
+    mixing,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    suffix_dedup,
+)
+from tallyweir.llm.corpus import DOCUMENTS, LABELS, PAGES
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all strings of 400 bytes that occur twice are removed."""
+    return suffix_dedup.remove_repeats(DOCUMENTS.read(spark, data_dir), 400).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +37,33 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(docs, model)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, by a labeller that is trained on a sample of the same pages."""
+    pages = PAGES.read(spark, data_dir)
+    return html_extraction.extract_main_text(pages, html_extraction.fit_block_labeller(pages))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, with a quarter of them held out of the training."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    identifier = language.fit_language_identifier(docs.where(~held_out))
+    return language.identify_languages(docs, identifier).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("best_language").alias("lang_pred"),
+        "score",
+        "rejected",
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of at most 2048 tokens."""
+    pieces = packing.pack_documents(DOCUMENTS.read(spark, data_dir), capacity=2048, end_id=0)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document when sources weigh 3, 1, 2 in turn and give 150% in all."""
     recipe = mixing.Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
