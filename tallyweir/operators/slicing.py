@@ -37,10 +37,11 @@ MAX_TASKS = 250_000
 # For a smaller key the extra passes would cost more than the one task that they replace.
 MIN_HOT_ROWS = 250_000
 
-# Bounds on the sample of key hashes and positions, and on the slices that it can tell apart.
+# Bounds on the sample of key hashes and positions.
 SAMPLED_PER_HOT_KEY = 200
 MAX_SAMPLE_ROWS = 4_000_000
-MAX_SLICES = 250_000
+# A cut falls between two ranges of the order, of which there are this many for each task.
+RANGES_PER_TASK = 8
 MAX_PLACED_KEYS = 32
 
 
@@ -73,12 +74,13 @@ class Sliced:
         return self.rows.where(f"{SLICE} > 0")
 
     def bundled(self, rows: DataFrame) -> DataFrame:
-        """Shuffle whole groups of ``rows`` into bundles; a key's slices go to one after another."""
-        key_hash = _key_hash(self.keys)
-        turn = f"{key_hash} DIV 2 + {SLICE if self.has_hot_keys else 0}"
+        """Shuffle whole groups of ``rows`` into bundles; slices of one number share a bundle."""
+        turn = key_hash = _key_hash(self.keys)
         if self.homes:
             homes = ", ".join(f"{key}L, {bundle}L" for key, bundle in self.homes.items())
             turn = f"coalesce(map({homes})[{key_hash}], {turn})"
+        if self.has_hot_keys:
+            turn = f"IF({SLICE} > 0, {SLICE}, {turn})"
         numbered = rows.withColumn(BUNDLE, F.expr(f"int(pmod({turn}, {self.bundles}))"))
         return numbered.repartitionById(min(self.bundles, MAX_TASKS), BUNDLE)
 
@@ -86,12 +88,15 @@ class Sliced:
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sliced:
     """Measure the keys of ``rows`` in one pass, and cut those that are too large for one task.
 
+    The hot keys are laid end to end, each in its order, and that line is cut into one piece per
+    task. So a key gets slices in proportion to its size, wherever in the order its rows lie.
+
     Without ``keys`` the whole input is one key. The first ``order`` column must be a number or a
     timestamp. Nulls sort first, which is how a caller puts saved state ahead of new rows.
     """
     keys, order = tuple(keys), tuple(order)
     spark = rows.sparkSession
-    min_hot_rows = min(MIN_HOT_ROWS, _max_rows(spark))
+    min_hot_rows = min(MIN_HOT_ROWS, max_task_rows(spark))
     fraction, (hashes, *sampled) = _sample(
         rows.selectExpr(_key_hash(keys), *_positions(rows, order)),
         min(1.0, SAMPLED_PER_HOT_KEY / min_hot_rows),
@@ -106,23 +111,32 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     is_hot = seen > most_for_one_task / 2
     hot_hashes, homes = distinct[is_hot], _homes(distinct[~is_hot], seen[~is_hot], bundles)
     log.info("cutting %d hot values of %s for %d tasks", len(hot_hashes), keys, bundles)
-    hot_sample = [values[np.isin(hashes, hot_hashes)] for values in sampled]
+    of_hot_keys = np.isin(hashes, hot_hashes)
+    hot_sample = [values[of_hot_keys] for values in sampled]
     values, repeats = np.unique(hot_sample[0], return_counts=True)
     crowded = values[repeats > most_for_one_task]
-    ranged = _with_ranges(rows, order, hot_sample, crowded, min(bundles, MAX_SLICES))
-    slice_no = F.expr(f"IF({_is_among(_key_hash(keys), hot_hashes)}, {SLICE} + 1, 0)")
+    ranged, ranges = _with_ranges(rows, order, hot_sample, crowded, RANGES_PER_TASK * bundles)
+
+    # A double holds the upper 52 bits of a hash exactly.
+    key_cuts, span = _inner((hot_hashes >> 12).astype(float)), int(ranges.max()) + 1
+    ranked = _bucketize(ranged, f"double(shiftright({_key_hash(keys)}, 12))", key_cuts, "_rank")
+    line = np.searchsorted(key_cuts, hashes[of_hot_keys] >> 12, "right") * float(span) + ranges
+    line_cuts = _inner(_even_cuts(line, bundles))
+    cut = _bucketize(ranked, f"_rank * {span} + _range", line_cuts, "_piece")
+    slice_no = f"IF({_is_among(_key_hash(keys), hot_hashes)}, bigint(_piece) + 1, 0) AS {SLICE}"
     has_large_ties = len(sampled) == 1 and bool(np.isfinite(crowded).any())
-    sliced = ranged.withColumn(SLICE, slice_no)
+    sliced = cut.selectExpr(*rows.columns, slice_no)
     return Sliced(sliced, keys, order, bundles, homes, True, has_large_ties)
 
 
 def tasks_for(spark: SparkSession, rows: float) -> int:
     """How many tasks should share so many rows."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS))
-    return max(1, worthwhile, math.ceil(rows / _max_rows(spark)))
+    return max(1, worthwhile, math.ceil(rows / max_task_rows(spark)))
 
 
-def _max_rows(spark: SparkSession) -> int:
+def max_task_rows(spark: SparkSession) -> int:
+    """The most rows that one task should take."""
     return int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
 
 
@@ -141,24 +155,30 @@ def _with_ranges(
     sampled: Sequence[np.ndarray],
     crowded: np.ndarray,
     count: int,
-) -> DataFrame:
-    """Number about ``count`` ranges of the order in ``SLICE``.
+) -> tuple[DataFrame, np.ndarray]:
+    """Number about ``count`` ranges of the order: the rows in ``_range``, and the sample alike.
 
     A ``crowded`` position, such as the time on all clocks that were never set, gets a range of its
     own, which is cut again by the tie-breaker. Rows without any order are dealt out by their hash.
     """
+    count = min(count, len(sampled[0]))
     leading, *tie_breaker = _positions(rows, order)
     tied = crowded[np.isfinite(crowded)]
-    cuts = np.concatenate([_even_cuts(sampled[0], count), tied, np.nextafter(tied, np.inf)])
+    cuts = _inner(np.concatenate([_even_cuts(sampled[0], count), tied, np.nextafter(tied, np.inf)]))
     ranged, number = _bucketize(rows, leading, cuts, "_range"), "_range"
+    numbers = np.searchsorted(cuts, sampled[0], "right")
     if tied.size and tie_breaker:
-        tie_cuts = _even_cuts(sampled[1][np.isin(sampled[0], tied)], count)
+        is_tied = np.isin(sampled[0], tied)
+        tie_cuts = _inner(_even_cuts(sampled[1][is_tied], count))
         ranged = _bucketize(ranged, tie_breaker[0], tie_cuts, "_tie")
         number = f"{number} * {count + 1} + IF({_is_among(leading, tied)}, _tie, 0)"
+        numbers = numbers * (count + 1) + is_tied * np.searchsorted(tie_cuts, sampled[1], "right")
     if tied.size < crowded.size:
         unordered = " AND ".join(f"{name} IS NULL" for name in order)
         number = f"IF({unordered}, pmod({_key_hash(rows.columns)}, {count}), {count} + {number})"
-    return ranged.selectExpr(*rows.columns, f"bigint({number}) AS {SLICE}")
+        dealt = np.random.default_rng(0).integers(count, size=len(numbers))
+        numbers = np.where(np.isinf(sampled).all(axis=0), dealt, count + numbers)
+    return ranged.selectExpr(*rows.columns, f"{number} AS _range"), numbers
 
 
 def _key_hash(keys: Sequence[str]) -> str:
@@ -190,9 +210,13 @@ def _even_cuts(sample: np.ndarray, slices: int) -> np.ndarray:
     return np.sort(sample)[np.arange(1, slices) * len(sample) // slices]
 
 
-def _bucketize(rows: DataFrame, position: str, cuts: np.ndarray, output: str) -> DataFrame:
-    inner = np.unique(cuts[np.isfinite(cuts)]).tolist() or [0.0]
-    search = Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol="_at", outputCol=output)
+def _inner(cuts: np.ndarray) -> list[float]:
+    """The distinct finite cuts, of which a search needs at least one."""
+    return np.unique(cuts[np.isfinite(cuts)]).tolist() or [0.0]
+
+
+def _bucketize(rows: DataFrame, position: str, cuts: list[float], output: str) -> DataFrame:
+    search = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_at", outputCol=output)
     return search.transform(rows.withColumn("_at", F.expr(position))).drop("_at")
 
 

@@ -52,6 +52,15 @@ def test_crowded_positions_are_cut_as_well(spark, rows_per_task, order):
     assert in_order == sorted(in_order)
 
 
+@pytest.mark.parametrize("key", ["id % 200", "id DIV 1000"], ids=["all along", "in bursts"])
+def test_hundreds_of_hot_keys_get_slices_by_their_own_size(spark, rows_per_task, key):
+    rows_per_task(500)
+    sliced = slice_hot_keys(spark.range(200_000).selectExpr("id", f"{key} AS key"), ["key"], ["id"])
+    slices = sliced.hot_rows.groupBy("key", SLICE).count().toPandas()
+    assert slices.key.nunique() == 200 and len(slices) <= sliced.bundles + 200
+    assert slices.groupby(SLICE)["count"].sum().max() < 2 * 500
+
+
 def test_small_keys_are_left_whole(spark):
     sliced = slice_hot_keys(spark.range(5000).selectExpr("id", "id % 2 AS key"), ["key"], ["id"])
     assert not sliced.has_hot_keys and sliced.group == ("key",)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallyweir.catalog import QUERIES
+from tallyweir.operators.slicing import MAX_ROWS_SETTING
 from tests.support import physical_plan
 
 
@@ -41,6 +42,17 @@ def test_one_scan_and_one_shuffle(plan_of, name):
     assert "event_id" not in plan
 
 
+def test_the_sliced_top_three_prunes_every_scan_and_joins_nothing(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    session.conf.set(MAX_ROWS_SETTING, "2000")
+    plan = physical_plan(QUERIES["store_top_three_on_fire"](session, sample_dir))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert "FlatMapCoGroupsInArrow" in plan and len(scans) <= 4
+    assert all("Not(EqualTo(event_type,page_view))" in scan for scan in scans)
+    assert not re.search("event_id|arrival_time|Join|SinglePartition", plan)
+
+
 def test_top_k_is_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of("store_top_three_all_time_by_type"))
 

@@ -108,6 +108,17 @@ def test_leaders_last_through_slices_in_which_they_do_not_occur(spark, rows_per_
     assert rows_of(leaders.drop("firings")) == by_loop(steps, [7, 4])[1]
 
 
+def test_many_hot_keys_that_share_bundles_equal_the_loop(spark, rows_per_task):
+    rng = random.Random(6)
+    steps = [(f"key {rng.randrange(40)}", rng.choice("abcdef"), n % 3, n % 2) for n in range(4000)]
+    rows_per_task(80)
+    sliced = slice_hot_keys(spark.createDataFrame(task_input(steps)), ["key"], ["seq"])
+    thresholds = {trigger_tasks.WEIGHT.format(0): 7, trigger_tasks.WEIGHT.format(1): 4}
+    leaders = Tally(Trigger(sliced, thresholds), ("item",)).leaders(at="seq")
+    assert sliced.hot_rows.count() == len(steps)
+    assert rows_of(leaders.drop("firings")) == by_loop(steps, [7, 4])[1]
+
+
 def test_a_threshold_below_one_is_refused(spark):
     sliced = slice_hot_keys(spark.range(3).selectExpr("id", "'k' AS key"), ["key"], ["id"])
     with pytest.raises(ValueError, match="at least 1"):
