@@ -17,7 +17,11 @@ from tallyweir.workspace import materialize
 MIN_PROFILE_SESSIONS = 20
 
 WEEK_HOURS = 168
-TRAINING_WEEKS = 4
+HALF_LIFE_WEEKS = 3
+# A shorter log is taken to have had empty weeks before it, which keeps early forecasts modest.
+LEAST_WEEKS = 4
+# Weights are whole multiples of one part in this many, so their sums don't depend on any order.
+FULL_WEIGHT = 2**20
 # The number of sessions at which a finer pattern of an app gets as much trust as the coarser one.
 HOUR_TRUST = 24
 DAY_KIND_TRUST = 8
@@ -49,10 +53,13 @@ def profile_clusters(usage: DataFrame, min_sessions: int = MIN_PROFILE_SESSIONS)
     return groups.select("app_name", "sessions", "cluster_no", "squared_distance")
 
 
-def hourly_forecast(usage: DataFrame, cutoff: date) -> DataFrame:
+def hourly_forecast(
+    usage: DataFrame, cutoff: date, half_life_weeks: float = HALF_LIFE_WEEKS
+) -> DataFrame:
     """Forecast each known app's sessions for every hour of the week from ``cutoff``.
 
-    Only earlier sessions go into the ``forecast``; ``actual`` is what then happened.
+    All earlier sessions go into the ``forecast``, with a weight that halves every
+    ``half_life_weeks``; ``actual`` is what then happened.
     """
     cutoff_hour = (cutoff - date(1970, 1, 1)).days * 24
     counts = materialize(
@@ -60,7 +67,7 @@ def hourly_forecast(usage: DataFrame, cutoff: date) -> DataFrame:
         .groupBy("app_name", *named(hour=f"floor(unix_seconds(start_time) / {HOUR})"))
         .count()
     )
-    habits = _learn_habits(counts.where(f"hour < {cutoff_hour}"), cutoff_hour)
+    habits = _learn_habits(counts.where(f"hour < {cutoff_hour}"), cutoff_hour, half_life_weeks)
     week = F.expr(f"explode(sequence({cutoff_hour}L, {cutoff_hour + WEEK_HOURS - 1}))")
     return (
         _predict(habits.withColumn("hour", week))
@@ -74,14 +81,19 @@ def hourly_forecast(usage: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _learn_habits(past: DataFrame, cutoff_hour: int) -> DataFrame:
-    """Per app, its ``recent`` sessions in all and in 48 ``slots``: weekday and weekend hours."""
-    is_recent = f"hour >= {cutoff_hour - TRAINING_WEEKS * WEEK_HOURS}"
+def _learn_habits(past: DataFrame, cutoff_hour: int, half_life_weeks: float) -> DataFrame:
+    """Per app, its weighted sessions in all (``recent``) and in 48 ``slots``: weekday and weekend
+    hours. ``weeks`` is the weighted number of weeks in which anything was logged."""
+    aged = past.withColumn("age", F.expr(f"({cutoff_hour} - 1 - hour) DIV {WEEK_HOURS}"))
+    weight = f"greatest(bigint({FULL_WEIGHT} * pow(0.5, age / {half_life_weeks})), 1)"
+    logged = aged.select("age").union(past.sparkSession.range(LEAST_WEEKS)).distinct()
+    (weeks,) = logged.selectExpr(f"sum({weight}) / {FULL_WEIGHT}").first()
     return (
-        past.groupBy("app_name", *named(slot=f"{HOUR_OF_DAY} + IF({IS_WEEKEND}, 24, 0)"))
-        .agg(*named(seen=f"sum(IF({is_recent}, count, 0))"))
+        aged.groupBy("app_name", *named(slot=f"{HOUR_OF_DAY} + IF({IS_WEEKEND}, 24, 0)"))
+        .agg(*named(seen=f"sum(count * {weight}) / {FULL_WEIGHT}"))
         .groupBy("app_name")
         .agg(*named(recent="sum(seen)", slots="map_from_entries(collect_list(struct(slot, seen)))"))
+        .withColumn("weeks", F.lit(weeks))
     )
 
 
@@ -98,9 +110,9 @@ def _predict(hours: DataFrame) -> DataFrame:
             on_weekdays=f"zeroifnull(slots[{HOUR_OF_DAY}])",
             on_weekends=f"zeroifnull(slots[{HOUR_OF_DAY} + 24])",
             hour_share=f"(on_weekdays + on_weekends + {HOUR_TRUST} / 24) / (recent + {HOUR_TRUST})",
-            hour_rate=f"hour_share * recent / {7 * TRAINING_WEEKS}",
+            hour_rate="hour_share * recent / (7 * weeks)",
             seen=f"IF({IS_WEEKEND}, on_weekends, on_weekdays)",
-            expected=f"hour_rate * IF({IS_WEEKEND}, 2, 5) * {TRAINING_WEEKS}",
+            expected=f"hour_rate * IF({IS_WEEKEND}, 2, 5) * weeks",
             forecast=f"hour_rate * (seen + {DAY_KIND_TRUST}) / (expected + {DAY_KIND_TRUST})",
         ),
     )

@@ -136,7 +136,10 @@ def phone_app_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def phone_hourly_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 11)
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2024, 3, 11),
+    half_life_weeks: int = models.HALF_LIFE_WEEKS,
 ) -> DataFrame:
     """Forecast each app's hourly sessions for the week from ``cutoff``, beside the actual ones."""
-    return models.hourly_forecast(PHONE_USAGE.read(spark, data_dir), cutoff)
+    return models.hourly_forecast(PHONE_USAGE.read(spark, data_dir), cutoff, half_life_weeks)

@@ -179,6 +179,15 @@ def test_forecast_learns_weekends(spark):
     assert forecast["2024-03-08 10:00Z"] < 1 and forecast["2024-03-09 11:00Z"] < 1
 
 
+def test_sessions_of_six_weeks_ago_count_but_less_than_those_of_last_week(spark):
+    cutoff = date(2024, 3, 11)
+    starts = {app: cutoff - timedelta(weeks=weeks) for app, weeks in (("old", 6), ("new", 1))}
+    rows = [(0, app, str(day), "10:00:00", "0:1:0") for app, day in starts.items()] * 200
+    usage = spark.createDataFrame(as_arrow(PHONE_USAGE, rows))
+    peaks = as_frame(hourly_forecast(usage, cutoff)).groupby("app_name").forecast.max()
+    assert 1 < peaks["old"] < peaks["new"] / 2
+
+
 def test_anomaly_model_finds_held_out_outages_and_nothing_else(spark):
     # Made-up traffic: one store fails far more often than the other, and more so at 03:00.
     rng, start, rows = random.Random(3), datetime(2024, 3, 1, tzinfo=UTC), []
