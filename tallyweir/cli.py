@@ -92,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
 
     strict = command("load-files", _load_files, input="CSV files", output="holds the tables")
     strict.add_argument("feed", choices=FEEDS)
-    strict.add_argument("--load-id", required=True, help="a load that was made before is skipped")
+    strict.add_argument("--load-id", required=True, help="names the delivery; may be repeated")
     return parser
 
 
@@ -145,7 +145,7 @@ def _load_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
     failed = load.load(read_lines(spark, arguments.input), arguments.load_id)
     if count := failed.count():
         failed.show(truncate=False)
-        raise SystemExit(f"files left out for bad lines: {count}")
+        raise SystemExit(f"files left out as changed or for bad lines: {count}")
 
 
 def _hand_over(result: DataFrame, folder: str | None, rows_to_print: int) -> None:

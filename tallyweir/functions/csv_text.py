@@ -14,10 +14,11 @@ FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 
 
 def split_record(line: str) -> Column:
-    """The fields of a line, still in their quotes; null unless it is exactly one record."""
+    """The fields of a line, still in their quotes; null unless it is one record in valid UTF-8."""
     is_plain = " AND ".join(f"NOT contains({line}, '{mark}')" for mark in ('"', r"\r", r"\n"))
     return F.expr(
-        rf"""CASE WHEN {is_plain} THEN split({line}, ',')
+        rf"""CASE WHEN NOT is_valid_utf8({line}) THEN NULL
+                  WHEN {is_plain} THEN split({line}, ',')
                   WHEN {line} RLIKE r'^{FIELD}(?:,{FIELD})*+\z'
                   THEN regexp_extract_all({line} || ',', r'({FIELD}),') END"""
     )

@@ -7,18 +7,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyweir.functions import named
 from tallyweir.operators.lookup import lookup_join
+from tallyweir.operators.ranking import top_k
 from tallyweir.plans.comments import mentions
 from tallyweir.plans.phone import sessions
-from tallyweir.sinks import AppendTable
+from tallyweir.sinks.folder import Folder, no_rows
 from tallyweir.sources.csv_files import IS_BAD
 
 REPORT_SCHEMA = (
     "feed STRING, file_name STRING, line_count BIGINT, bad_lines BIGINT, "
     "first_bad_line BIGINT, loaded_rows BIGINT"
 )
+VERDICTS_SCHEMA = f"{REPORT_SCHEMA}, load STRING, digest DECIMAL(38), attempt BIGINT"
 
 
 @dataclass(frozen=True)
@@ -36,27 +39,76 @@ FEEDS = {feed.name: feed for feed in (COMMENTS, PHONE)}
 
 
 class StrictLoad:
-    """Publishes a feed's good files in ``rows``, and a verdict per file in ``report``."""
+    """Publishes a feed's good files, and a verdict on every file.
+
+    An attempt writes ``rows`` and ``verdicts`` side by side and publishes both by one rename, so
+    rows only ever appear together with the verdict that let them in. The verdicts are also the
+    record of what has been loaded.
+    """
 
     def __init__(self, spark: SparkSession, feed: Feed, output: str) -> None:
         self.feed = feed
-        schema = f"line_id BIGINT, file_name STRING, {feed.schema}"
-        self.rows = AppendTable(spark, f"{output}/{feed.name}/rows", schema)
-        self.report = AppendTable(spark, f"{output}/{feed.name}/report", REPORT_SCHEMA)
+        self._spark = spark
+        self._folder = Folder(spark, f"{output}/{feed.name}")
+        self._no_rows = no_rows(spark, f"line_id BIGINT, file_name STRING, {feed.schema}")
+        self._no_verdicts = no_rows(spark, VERDICTS_SCHEMA)
 
     def load(self, lines: DataFrame, load: int | str = 0) -> DataFrame:
-        """Judge every line of some whole files, publish the good files, and return the others."""
-        verdicts = self.feed.parse(lines).groupBy("file_name").agg(
+        """Judge every line of some whole files, publish the good files, and return the others.
+
+        A file that has been loaded with this name and content, by any load, is passed over. So
+        after a failure or a repair the whole folder can simply be given again. A file that has
+        changed since this very ``load`` published it is refused, since its rows would be doubled.
+        """
+        attempt, number = self._folder.new_name("_attempts/"), len(self._attempts())
+        verdicts = self._judge(lines, str(load)).withColumn("attempt", F.lit(number))
+        verdicts.to(self._no_verdicts.schema).write.parquet(self._folder / f"{attempt}/verdicts")
+        verdicts = self._read("verdicts", self._no_verdicts, [attempt])
+        good = verdicts.where("loaded_rows > 0").select("file_name")
+        passed = lookup_join(lines, good, ["file_name"], spread_by="line_id", how="left_semi")
+        rows = self.feed.parse(passed).to(self._no_rows.schema)
+        rows.write.parquet(self._folder / f"{attempt}/rows")
+        self._folder.rename(attempt, f"attempt-{number}")
+        published = self._read("verdicts", self._no_verdicts, [f"attempt-{number}"])
+        return _as_report(published.where("loaded_rows = 0"))
+
+    def rows(self) -> DataFrame:
+        """The rows of all files that have been loaded."""
+        return self._read("rows", self._no_rows, self._attempts())
+
+    def report(self) -> DataFrame:
+        """One verdict for each file of each load: the one that let it in, or else the latest."""
+        ranking = "struct(loaded_rows, attempt)"
+        return _as_report(top_k(self._verdicts(), ["load", "file_name"], ranking, k=1))
+
+    def _judge(self, lines: DataFrame, load: str) -> DataFrame:
+        judged = self.feed.parse(lines).groupBy("file_name").agg(
             *named(
                 line_count="count(*)",
                 bad_lines=f"count_if({IS_BAD})",
                 first_bad_line=f"min(IF({IS_BAD}, line_id, NULL))",
-                loaded_rows=f"IF(count_if({IS_BAD}) = 0, count(*), 0)",
+                digest="sum(CAST(xxhash64(line_text) AS DECIMAL(28)))",
             )
         )
-        self.report.append(verdicts.withColumn("feed", F.lit(self.feed.name)), load)
-        failed = self.report.read(load).where("bad_lines > 0")
-        names = failed.select("file_name")
-        passed = lookup_join(lines, names, ["file_name"], spread_by="line_id", how="left_anti")
-        self.rows.append(self.feed.parse(passed), load)
-        return failed
+        loaded = self._verdicts().where("loaded_rows > 0")
+        taken = loaded.where(F.col("load") == load).selectExpr("file_name", "true AS taken")
+        return (
+            judged.join(loaded, ["file_name", "digest"], "left_anti")
+            .join(taken, "file_name", "left")
+            .withColumn("loaded_rows", F.expr("IF(bad_lines = 0 AND taken IS NULL, line_count, 0)"))
+            .withColumns({"feed": F.lit(self.feed.name), "load": F.lit(load)})
+        )
+
+    def _verdicts(self) -> DataFrame:
+        return self._read("verdicts", self._no_verdicts, self._attempts())
+
+    def _attempts(self) -> list[str]:
+        return [name for name in self._folder.names() if name.startswith("attempt-")]
+
+    def _read(self, table: str, empty: DataFrame, attempts: list[str]) -> DataFrame:
+        paths = [self._folder / f"{attempt}/{table}" for attempt in attempts]
+        return self._spark.read.schema(empty.schema).parquet(*paths) if paths else empty
+
+
+def _as_report(verdicts: DataFrame) -> DataFrame:
+    return verdicts.select(StructType.fromDDL(REPORT_SCHEMA).names)

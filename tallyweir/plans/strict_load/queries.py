@@ -18,4 +18,4 @@ def csv_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: comments.load(COMMENT_LINES.read(spark, data_dir)),
         lambda: phone.load(PHONE_LINES.read(spark, data_dir)),
     )
-    return comments.report.read().union(phone.report.read())
+    return comments.report().union(phone.report())

@@ -11,6 +11,7 @@ import pytest
 
 from tallyweir.catalog import JOBS
 from tallyweir.plans.strict_load.load import PHONE, StrictLoad
+from tallyweir.sinks.folder import Folder
 from tallyweir.sources.csv_files import read_lines, watch_lines, with_fields
 from tests import odd_tables
 from tests.support import assert_matches_definition, rows_of
@@ -94,5 +95,45 @@ def test_a_failed_file_leaves_no_rows_behind(spark, tmp_path):
     for _ in range(2):
         failed = load.load(read_lines(spark, str(tmp_path / "files")), "monday")
         assert rows_of(failed) == {("phone", "bad.csv", 4, 2, 4, 0): 1}
-        published = rows_of(load.rows.read(), "file_name", "app_name")
+        published = rows_of(load.rows(), "file_name", "app_name")
         assert published == {("good.csv", "Chat"): 1, ("good.csv", "Screen lit"): 1}
+
+
+@pytest.fixture
+def strict(spark, tmp_path):
+    """Write files of one line each, load the folder, and give the failed files and loaded apps."""
+
+    def load_with(load_id, **apps):
+        for name, app in apps.items():
+            arrive(tmp_path / "files", name, [f"{app},01.03.2024,10:00:00,0:1:0"])
+        load = StrictLoad(spark, PHONE, tmp_path / "output")
+        failed = load.load(read_lines(spark, str(tmp_path / "files")), load_id).collect()
+        loaded = load.rows().collect()
+        assert sum(file.loaded_rows for file in load.report().collect()) == len(loaded)
+        return sorted(file.file_name for file in failed), sorted(row.app_name for row in loaded)
+
+    return load_with
+
+
+def test_files_that_turn_bad_after_a_crash_publish_nothing(strict, monkeypatch):
+    def crash(*_):
+        raise OSError("crash made up for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(Folder, "rename", crash)
+        strict("monday", a="Chat", b="Mail")
+    assert strict("monday", b="Ma,il", c='Ma"ps') == (["b", "c"], ["Chat"])
+
+
+def test_a_repaired_file_loads_without_doubling_its_neighbours(strict):
+    assert strict("monday", a="Chat", b="Ma,il", c="Ma,ps") == (["b", "c"], ["Chat"])
+    assert strict("monday", b="Mail") == (["c"], ["Chat", "Mail"])
+    assert strict("again", c="Maps") == ([], ["Chat", "Mail", "Maps"])
+    assert strict("monday", a="News") == (["a"], ["Chat", "Mail", "Maps"])
+    assert strict("tuesday") == ([], ["Chat", "Mail", "Maps", "News"])
+
+
+def test_a_line_that_is_not_utf8_fails_its_file(strict, tmp_path):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "latin").write_bytes(b"Caf\xe9,01.03.2024,10:00:00,0:1:0\n")
+    assert strict("monday", proper="Café \ufffd") == (["latin"], ["Café \ufffd"])
