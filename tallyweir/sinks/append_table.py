@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyweir.sinks.folder import Folder, no_rows
 
@@ -14,6 +15,8 @@ class AppendTable:
     large as its input has those anyway and should do without.
     """
 
+    file_format = "parquet"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -36,7 +39,7 @@ class AppendTable:
         if self._rebalance:
             rows = rows.hint("rebalance", *self._layout)
         attempt = self._folder.new_name("_attempts/")
-        rows.write.partitionBy(*self._layout).parquet(self._folder / attempt)
+        rows.write.partitionBy(*self._layout).save(self._folder / attempt, self.file_format)
         self._folder.rename(attempt, f"batch={batch}")
 
     def has(self, batch: int | str) -> bool:
@@ -50,8 +53,14 @@ class AppendTable:
 
     def read(self, batch: int | str | None = None) -> DataFrame:
         """Read all published rows, or those of one batch."""
-        name = "" if batch is None else f"batch={batch}"
+        return self._read("" if batch is None else f"batch={batch}", self._empty.schema)
+
+    def read_without(self, batch: int | str) -> DataFrame:
+        """Read the rows of all other batches, so that a batch finds the same when it is rerun."""
+        rows = self._read("", StructType([*self._empty.schema]).add("batch", "string"))
+        return rows.where(rows.batch != str(batch)).drop("batch")
+
+    def _read(self, name: str, schema: StructType) -> DataFrame:
         if not self._folder.exists(name):
-            return self._empty
-        schema = self._empty.schema
-        return self._spark.read.schema(schema).parquet(self._folder / name).to(schema)
+            return self._empty.to(schema)
+        return self._spark.read.load(self._folder / name, self.file_format, schema).to(schema)

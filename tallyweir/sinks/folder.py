@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import codecs
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+BLOCK_BYTES = 2**20
+
 
 class Folder:
     """A folder on a Hadoop file system. Names passed to its methods are relative to it."""
@@ -48,14 +52,35 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(self._at(name), target):
             raise OSError(f"cannot rename {self / name} to {self / new_name}")
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
+    def set_age(self, name: str, epoch_ms: int) -> None:
+        """Set the time at which a file counts as last changed."""
+        self._files.setTimes(self._at(name), epoch_ms, -1)
+        if self._files.getFileStatus(self._at(name)).getModificationTime() != epoch_ms:
+            raise OSError(f"cannot set the time of {self / name}")
+
     def read_text(self, name: str) -> str:
         """Read a small file."""
+        return "".join(self.read_blocks(name))
+
+    def read_blocks(self, name: str) -> Iterator[str]:
+        """Read a text file of any size, a block at a time."""
         stream = self._files.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            blocks = iter(lambda: bytes(stream.readNBytes(BLOCK_BYTES)), b"")
+            yield from codecs.iterdecode(blocks, "utf-8", "replace")
         finally:
             stream.close()
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Write a small new file that appears whole or not at all."""
+        draft = self.new_name("_draft-")
+        self.write_text(draft, text)
+        self.rename(draft, name)
+
     def write_text(self, name: str, text: str) -> None:
         """Write a small new file."""
         stream = self._files.create(self._at(name), False)
@@ -65,8 +90,10 @@ class Folder:
             stream.close()
 
     def remove_own(self, name: str) -> None:
-        """Remove a subfolder named by this object's :meth:`new_name`; any other is an error."""
-        self.own_names.remove(name)
+        """Remove what this object's :meth:`new_name` has named, or a part of it; nothing else."""
+        if name.partition("/")[0] not in self.own_names or ".." in name.split("/"):
+            raise KeyError(f"{self / name} was not made by this run")
+        self.own_names.discard(name)
         self._files.delete(self._at(name), True)
 
     def _at(self, name: str) -> JavaObject:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from collections import deque
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,10 +47,17 @@ class KeyedTable:
         """Tell whether a batch has been applied."""
         return self._version_of(batch) is not None
 
+    def version(self) -> int:
+        """The number of commits. It is searched for, as a long-running job has too many to list."""
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda n: not self._has_version(n))
+
     def locations(self, before: int | str | None = None) -> dict[str, str]:
         """Each partition's folder within the table: now, or just before a batch was applied."""
         # The latest is looked up first, as another thread may commit that very batch in between.
-        version = self._latest_version()
+        version = self.version()
         if before is not None and (own_version := self._version_of(before)):
             version = own_version - 1
         return self._commit_of(version)["locations"] if version else {}
@@ -76,6 +83,8 @@ class KeyedTable:
     def rows_changed_by(self, batch: int | str) -> DataFrame:
         """The rows that are new or different since just before a batch."""
         partitions = self.changed_by(batch)
+        if not partitions & self.locations(before=batch).keys():
+            return self.read(partitions)
         return self.read(partitions).exceptAll(self.read(partitions, before=batch))
 
     def replace(self, rows: DataFrame, batch: int | str, partitions: Collection[str] = ()) -> None:
@@ -102,19 +111,36 @@ class KeyedTable:
         values = [name for name in self._empty.columns if name not in keys]
         self.merge(changes, batch, keys, **{name: f"max_by({name}, {newest})" for name in values})
 
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each partition."""
+        return {name: self._folder.size(at) for name, at in self.locations().items()}
+
+    def superseded(self) -> list[str]:
+        """The folders of rows that are no longer part of the table."""
+        attempts = [name for name in self._folder.names() if name.startswith("v")]
+        return [self._folder / name for name in self._unused_in(attempts)]
+
+    def vacuum(self) -> None:
+        """Remove at once those superseded folders that this very object wrote."""
+        for name in self._unused_in(list(self._folder.own_names)):
+            self._folder.remove_own(name)
+
+    def _unused_in(self, attempts: Sequence[str]) -> Iterator[str]:
+        used = set(self.locations().values())
+        partly_used = {at.partition("/")[0] for at in used}
+        for attempt in attempts:
+            if attempt not in partly_used:
+                yield attempt
+            elif attempt not in used:
+                parts = (f"{attempt}/{name}" for name in self._folder.names(attempt) if "=" in name)
+                yield from (part for part in parts if part not in used)
+
     def _has_version(self, version: int) -> bool:
         return self._folder.exists(f"{COMMITS}/{version}")
 
     def _commit_of(self, version: int) -> dict:
         return json.loads(self._folder.read_text(f"{COMMITS}/{version}"))
 
-    def _latest_version(self) -> int:
-        """Search the consecutive versions, as a long-running job has too many to list."""
-        beyond = 1
-        while self._has_version(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, key=lambda n: not self._has_version(n))
-
     def _version_of(self, batch: int | str) -> int | None:
         """The version that a batch has claimed and then also committed, if any."""
         for version in map(int, self._folder.names(_claims_of(batch))):
@@ -131,7 +157,7 @@ class KeyedTable:
         return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
 
     def _commit(self, rows: DataFrame, batch: int | str, kept: dict[str, str]) -> None:
-        version = self._latest_version() + 1
+        version = self.version() + 1
         attempt = self._folder.new_name(f"v{version}-")
         locations = kept | self._write(rows.to(self._empty.schema), attempt)
         commit = json.dumps({"batch": str(batch), "locations": locations})

@@ -66,7 +66,7 @@ def test_an_older_row_never_replaces_a_newer_one(spark, tmp_path, rows):
 
 
 def test_a_batch_committed_during_a_read_before_it_stays_unseen(spark, tmp_path, rows, monkeypatch):
-    table, latest_version = KeyedTable(spark, tmp_path, SCHEMA), KeyedTable._latest_version
+    table, latest_version = KeyedTable(spark, tmp_path, SCHEMA), KeyedTable.version
     table.replace(rows("('mon', 'a', 1)"), 0)
 
     def commit_then_look(table):
@@ -74,7 +74,7 @@ def test_a_batch_committed_during_a_read_before_it_stays_unseen(spark, tmp_path,
         table.replace(rows("('mon', 'a', 2)"), 1)
         return latest_version(table)
 
-    monkeypatch.setattr(KeyedTable, "_latest_version", commit_then_look)
+    monkeypatch.setattr(KeyedTable, "version", commit_then_look)
     assert rows_of(table.read(before=1)) == {("mon", "a", 1): 1}
     assert table.has(1)
 
