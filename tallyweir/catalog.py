@@ -13,7 +13,7 @@ from tallyweir.plans.comments import queries as comment_queries
 from tallyweir.plans.phone import csv_jobs as phone_csv_jobs
 from tallyweir.plans.phone import jobs as phone_jobs
 from tallyweir.plans.phone import queries as phone_queries
-from tallyweir.plans.store import apps, error_jobs, event_jobs, firing_jobs, metrics_job
+from tallyweir.plans.store import apps, error_jobs, event_jobs, firing_jobs, metrics_job, retention
 from tallyweir.plans.store import queries as store_queries
 from tallyweir.plans.strict_load import queries as load_queries
 from tallyweir.sources.tables import (
@@ -43,9 +43,11 @@ class JobEntry(NamedTuple):
 
 JOBS = {
     "app-store": JobEntry(metrics_job.AppStoreMetricsJob, STORE_EVENTS),
+    "app-store-live": JobEntry(metrics_job.AppStoreLiveJob, STORE_EVENTS),
     "store-ingest": JobEntry(event_jobs.EventIngestJob, STORE_EVENTS),
     "store-routing": JobEntry(event_jobs.EventRoutingJob, STORE_EVENTS),
     "store-merge": JobEntry(event_jobs.EventMergeJob, STORE_EVENTS),
+    "store-retention": JobEntry(retention.RetentionJob, STORE_EVENTS),
     "store-top-three": JobEntry(firing_jobs.TopThreeJob, STORE_EVENTS),
     "store-top-three-by-type": JobEntry(firing_jobs.TopThreeByTypeJob, STORE_EVENTS),
     "store-leaderboard": JobEntry(firing_jobs.LeaderboardJob, STORE_EVENTS),
@@ -56,12 +58,14 @@ JOBS = {
     "store-error-rate": JobEntry(error_jobs.ErrorRateJob, STORE_EVENTS),
     "store-error-spikes": JobEntry(error_jobs.ErrorSpikesJob, STORE_EVENTS),
     "comments": JobEntry(comment_jobs.AcronymCommentsJob, COMMENT_LINES),
+    "comments-live": JobEntry(comment_jobs.CommentsLiveJob, COMMENT_LINES),
     "comments-ingest": JobEntry(comment_jobs.CommentIngestJob, COMMENT_LINES),
     "comments-daily-counts": JobEntry(comment_jobs.AcronymCountsJob, FORUM_COMMENTS),
     "comments-running-counts": JobEntry(comment_jobs.RunningCountsJob, FORUM_COMMENTS),
     "comments-hardware": JobEntry(comment_jobs.HardwareCopyJob, FORUM_COMMENTS),
     "comments-hardware-peaks": JobEntry(comment_jobs.HardwarePeaksJob, FORUM_COMMENTS),
     "phone": JobEntry(phone_csv_jobs.PhoneUsageJob, PHONE_LINES),
+    "phone-live": JobEntry(phone_csv_jobs.PhoneLiveJob, PHONE_LINES),
     "phone-ingest": JobEntry(phone_csv_jobs.PhoneIngestJob, PHONE_LINES),
     "phone-normalize": JobEntry(phone_jobs.NormalizeJob, PHONE_USAGE),
     "phone-band": JobEntry(phone_jobs.TargetBandJob, PHONE_USAGE),

@@ -7,18 +7,21 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from zoneinfo import ZoneInfoNotFoundError
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyweir.catalog import JOBS, QUERIES
+from tallyweir.plans.comments.purge import CommentArchive
 from tallyweir.plans.store.error_jobs import DailyErrorLoad
 from tallyweir.plans.store.firing_jobs import CounterSnapshot
 from tallyweir.plans.strict_load.load import FEEDS, StrictLoad
 from tallyweir.session import build_session
-from tallyweir.sinks.text import print_rows
+from tallyweir.sinks.text import preview
 from tallyweir.sources.csv_files import read_lines, watch_lines
-from tallyweir.sources.tables import LINES, STORE_EVENTS
+from tallyweir.sources.tables import FORUM_COMMENTS, LINES, STORE_EVENTS
 from tallyweir.streaming.job import ProgressMismatch
 
 
@@ -35,7 +38,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         logging.getLogger("tallyweir").setLevel(logging.INFO)
     try:
         arguments.run(spark, arguments)
-    except (ProgressMismatch, FileNotFoundError) as error:
+    except (ProgressMismatch, FileNotFoundError, ZoneInfoNotFoundError) as error:
         raise SystemExit(str(error)) from error
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
@@ -73,7 +76,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--every", type=float, metavar="SECONDS", help="keep running at this pace")
     job.add_argument("--max-files", type=int, metavar="FILES", help="at most so many per batch")
     job.add_argument("--line-table", action="store_true", help="CSV lines come as Parquet")
-    job.add_argument("--print", type=int, metavar="ROWS", help="print so many after each batch")
+    job.add_argument("--print", action="store_true", help="print every message of each batch")
+    job.add_argument("--more-to-come", action="store_true", help="leave the last windows open")
 
     for tunable in (query, job):
         tunable.add_argument(
@@ -93,6 +97,12 @@ def _parser() -> argparse.ArgumentParser:
     strict = command("load-files", _load_files, input="CSV files", output="holds the tables")
     strict.add_argument("feed", choices=FEEDS)
     strict.add_argument("--load-id", required=True, help="names the delivery; may be repeated")
+
+    add = command("load-comments", _load_comments, input="stored comments", output="the archive")
+    add.add_argument("--load-id", required=True, help="a load that was made before is skipped")
+
+    purge = command("purge-accounts", _purge_accounts, output="the archive")
+    purge.add_argument("pattern", help="a regular expression that matches whole user names")
     return parser
 
 
@@ -108,14 +118,15 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job_type, table = JOBS[arguments.name]
     settings = _settings(job_type, arguments.set)
     job = job_type(spark, arguments.output, arguments.progress, **settings)
-    if arguments.print:
-        job.after_batch = lambda batch_id: print_rows(job.news(batch_id), arguments.print)
+    job.prints = arguments.print
     watch = watch_lines if table.schema == LINES and not arguments.line_table else table.watch
     stream = watch(spark, arguments.input, arguments.max_files)
-    if arguments.every is None:
+    if arguments.every is not None:
+        job.follow(job.start(stream, arguments.every))
+    elif arguments.more_to_come:
         job.run(stream)
     else:
-        job.start(stream, arguments.every).awaitTermination()
+        job.run(stream).finish()
 
 
 def _read_result(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -148,11 +159,27 @@ def _load_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
         raise SystemExit(f"files left out as changed or for bad lines: {count}")
 
 
+def _load_comments(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Add comments to an archive of mentions and their daily counts."""
+    comments = FORUM_COMMENTS.read_files(spark, arguments.input)
+    CommentArchive(spark, arguments.output).add(comments, arguments.load_id)
+
+
+def _purge_accounts(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Take accounts out of an archive, and list the old folders that are left to be deleted."""
+    archive = CommentArchive(spark, arguments.output)
+    if not archive.mentions.version():
+        raise FileNotFoundError(f"no comments have been loaded into {arguments.output}")
+    archive.purge(F.col("user_name").rlike(rf"\A(?:{arguments.pattern})\z"))
+    for folder in archive.mentions.superseded():
+        print(folder)
+
+
 def _hand_over(result: DataFrame, folder: str | None, rows_to_print: int) -> None:
     if folder:
         result.write.parquet(folder)
     else:
-        print_rows(result, rows_to_print)
+        preview(result, rows_to_print)
 
 
 def _tunables(target: Callable) -> dict[str, object]:

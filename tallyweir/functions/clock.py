@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,14 @@ def is_epoch_ms(value: str) -> Column:
     return F.expr(f"{value} BETWEEN 0 AND {LAST_EPOCH_MS}")
 
 
+def local_ms(epoch_ms: str, zone: str) -> str:
+    """SQL for a time moved so that, read in UTC, it shows the clock of a zone; null if far off."""
+    if zone == "UTC":
+        return epoch_ms
+    local = f"from_utc_timestamp(timestamp_millis({epoch_ms}), '{ZoneInfo(zone).key}')"
+    return f"IF({epoch_ms} BETWEEN 0 AND {LAST_EPOCH_MS + 1000 * DAY}, unix_millis({local}), NULL)"
+
+
 def utc_date(time: str) -> Column:
     """The UTC date of a timestamp."""
     return F.expr(f"date_from_unix_date(CAST(floor(unix_seconds({time}) / {DAY}) AS INT))")

@@ -1,14 +1,17 @@
-"""Streaming jobs over comments. None of them needs the rows in any order or drops late ones."""
+"""Streaming jobs over comments. None of them drops late rows."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions import named
 from tallyweir.operators.routing import copy_aside
-from tallyweir.operators.running import count_up
-from tallyweir.plans.comments.acronyms import daily_counts
+from tallyweir.operators.running import count_up, with_running
+from tallyweir.operators.slicing import slice_hot_keys
 from tallyweir.plans.comments.activity import hardware_daily_peaks
 from tallyweir.plans.comments.mentions import (
     CSV_SCHEMA,
@@ -27,6 +30,8 @@ LABELLED_SCHEMA = f"{CSV_SCHEMA}, day_part STRING, day_part_as_coded STRING"
 COUNTS_SCHEMA = "comment_date DATE, acronym STRING, mentions BIGINT, last_time_ms BIGINT"
 CHANGES_SCHEMA = "comment_date DATE, acronym STRING, running_count BIGINT"
 TOTALS_SCHEMA = "comment_date DATE, acronym STRING, mentions BIGINT, month DATE"
+UPDATES_SCHEMA = "line_id BIGINT, local_date DATE, acronym STRING, running_count BIGINT"
+PARTS_SCHEMA = "line_id BIGINT, day_part STRING, day_part_as_coded STRING"
 PEAKS_SCHEMA = "comment_date DATE, peak_part STRING, peak_mentions BIGINT, mentions BIGINT"
 
 
@@ -36,9 +41,12 @@ class AcronymCountsJob(StreamJob):
     def declare_tables(self) -> None:
         self.counts = self.keyed_table("acronym_counts", COUNTS_SCHEMA, partition_by="comment_date")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return mentions(stream).select("comment_date", "acronym", "time_ms")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.merge(
-            mentions(batch).selectExpr("*", "1L AS mentions", "time_ms AS last_time_ms"),
+            batch.selectExpr("*", "1L AS mentions", "time_ms AS last_time_ms"),
             batch_id,
             keys=["comment_date", "acronym"],
             mentions="sum(mentions)",
@@ -49,7 +57,23 @@ class AcronymCountsJob(StreamJob):
         return self.counts.read()
 
 
-class AcronymCommentsJob(LinesJob):
+@dataclass
+class ZonedCommentsJob(LinesJob):
+    """A job on comment lines that takes dates and hours in ``zone``, and reports in ``text``."""
+
+    writes_text = True
+
+    zone: str = "UTC"
+
+    def __post_init__(self) -> None:
+        self.zone = ZoneInfo(self.zone).key
+        super().__post_init__()
+
+    def parse(self, lines: DataFrame) -> DataFrame:
+        return parse_comment_lines(lines, self.zone)
+
+
+class AcronymCommentsJob(ZonedCommentsJob):
     """Turns CSV lines into daily acronym counts and Hardware rows by part of the day.
 
     ``acronym_counts`` has the mentions per date and acronym. ``hardware`` gets the Hardware rows
@@ -61,15 +85,12 @@ class AcronymCommentsJob(LinesJob):
         self.counting = AcronymCountsJob(self.spark, self.output, self.progress)
         self.hardware = self.append_table("hardware", LABELLED_SCHEMA, rebalance=False)
 
-    def parse(self, lines: DataFrame) -> DataFrame:
-        return parse_comment_lines(lines)
-
     def publish(self, parsed: DataFrame, batch_id: int) -> None:
         comments = parsed.where("status = 'ok'")
         together(
             self.spark,
-            lambda: self.counting.apply(comments, batch_id),
-            lambda: self.hardware.append(hardware_mentions(comments), batch_id),
+            lambda: self.counting.apply(mentions(comments, self.zone), batch_id),
+            lambda: self.hardware.append(hardware_mentions(comments, self.zone), batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -93,6 +114,51 @@ class AcronymCommentsJob(LinesJob):
         )
 
 
+class CommentsLiveJob(ZonedCommentsJob):
+    """The comment job as a feed: every good line updates its acronym's count for the day.
+
+    ``changes`` gets those updates, and ``hardware`` the part of the day of each Hardware line.
+    ``quarantine`` gets the lines that can't be read, and ``text`` every row of both outputs.
+    """
+
+    def declare_tables(self) -> None:
+        super().declare_tables()
+        self.changes = self.append_table("changes", UPDATES_SCHEMA, rebalance=False)
+        self.hardware = self.append_table("hardware", PARTS_SCHEMA, rebalance=False)
+        self.totals = self.state_table("totals", TOTALS_SCHEMA, partition_by="month")
+
+    def publish(self, parsed: DataFrame, batch_id: int) -> None:
+        comments, keys = parsed.where("status = 'ok'"), ["comment_date", "acronym", "month"]
+        ones = mentions(comments, self.zone).select(
+            "line_id", *keys[:2], *named(mentions="1L", month="trunc(comment_date, 'month')")
+        )
+        together(
+            self.spark,
+            lambda: self.changes.append(self._updates(ones, batch_id), batch_id),
+            lambda: self.totals.merge(ones, batch_id, keys, mentions="sum(mentions)"),
+            lambda: self.hardware.append(hardware_mentions(comments, self.zone), batch_id),
+            lambda: self.check_order(parsed, batch_id, "line_id"),
+        )
+
+    def news(self, batch_id: int) -> DataFrame:
+        count = "format_string('%s %s: %d', string(local_date), acronym, running_count) AS message"
+        part = "format_string('Hardware: %s (as coded: %s)', day_part, day_part_as_coded)"
+        counts = self.changes.read(batch_id).selectExpr("line_id", count)
+        parts = self.hardware.read(batch_id).selectExpr("line_id", part)
+        return counts.union(parts).orderBy("line_id", "message")
+
+    def result(self) -> DataFrame:
+        """Every update, with the parts of the day if its line is about Hardware."""
+        return self.changes.read().join(self.hardware.read(), "line_id", "left")
+
+    def _updates(self, ones: DataFrame, batch_id: int) -> DataFrame:
+        months = self.totals.partitions_of(ones) if batch_id else ()
+        rows = ones.unionByName(self.totals.read(months, before=batch_id), allowMissingColumns=True)
+        sliced = slice_hot_keys(rows, ["comment_date", "acronym"], ["line_id"])
+        running = with_running(sliced, running_count=("sum", "mentions"))
+        return running.where("line_id IS NOT NULL").withColumnRenamed("comment_date", "local_date")
+
+
 class CommentIngestJob(LinesJob):
     """Loads CSV lines into ``comments``, by date, and the unreadable ones into ``quarantine``."""
 
@@ -146,10 +212,13 @@ class RunningCountsJob(StreamJob):
         self.changes = self.append_table("changes", CHANGES_SCHEMA, rebalance=False)
         self.totals = self.state_table("totals", TOTALS_SCHEMA, partition_by="month")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        month = F.trunc("comment_date", "month").alias("month")
+        return mentions(stream).select("comment_date", "acronym", month)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         keys = ["comment_date", "acronym", "month"]
-        counts = daily_counts(batch).withColumn("month", F.trunc("comment_date", "month"))
-        with cached(counts):
+        with cached(batch.groupBy(*keys).agg(*named(mentions="count(*)"))) as counts:
             self.totals.merge(counts, batch_id, keys, mentions="sum(mentions)")
             saved = self.totals.read(self.totals.changed_by(batch_id), before=batch_id)
             ranges = counts.join(saved.withColumnRenamed("mentions", "saved"), keys, "left").select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.clock import is_epoch_ms, utc_date, utc_hour
+from tallyweir.functions.clock import is_epoch_ms, local_ms, utc_date, utc_hour
 from tallyweir.functions.day_parts import day_part, twelve_hour_day_part
 from tallyweir.sources.csv_files import with_fields
 
@@ -22,30 +22,32 @@ def is_hardware() -> Column:
     return F.col("topic") == HARDWARE
 
 
-def parse_comment_lines(lines: DataFrame) -> DataFrame:
+def parse_comment_lines(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     """Add the typed fields to CSV lines, and a ``status``: ok, bad_shape or bad_time."""
     status = (
         F.when(~F.col("is_record"), "bad_shape")
-        .when(is_epoch_ms("time_ms"), "ok")
+        .when(is_epoch_ms(local_ms("time_ms", zone)), "ok")
         .otherwise("bad_time")
     )
     return with_fields(lines, CSV_SCHEMA).withColumn("status", status).drop("is_record")
 
 
-def mentions(comments: DataFrame) -> DataFrame:
-    """The rows with a usable time, with ``comment_date``, ``hour_of_day`` and ``day_part`` in UTC.
+def mentions(comments: DataFrame, zone: str = "UTC") -> DataFrame:
+    """The rows with a usable time, with ``comment_date``, ``hour_of_day`` and ``day_part``.
 
     Missing text becomes empty text, as it is in a CSV file. Repeated rows all count.
     """
+    local = local_ms("time_ms", zone)
+    posted = f"timestamp_millis({local})"
     calendar = {
-        "comment_date": utc_date(POSTED),
-        "hour_of_day": utc_hour(POSTED),
-        "day_part": day_part(POSTED),
+        "comment_date": utc_date(posted),
+        "hour_of_day": utc_hour(posted),
+        "day_part": day_part(posted),
     }
-    return comments.where(is_epoch_ms("time_ms")).fillna("", TEXT_FIELDS).withColumns(calendar)
+    return comments.where(is_epoch_ms(local)).fillna("", TEXT_FIELDS).withColumns(calendar)
 
 
-def hardware_mentions(comments: DataFrame) -> DataFrame:
+def hardware_mentions(comments: DataFrame, zone: str = "UTC") -> DataFrame:
     """The Hardware mentions, with the twelve-hour label beside the true part of the day."""
-    hardware = mentions(comments.where(is_hardware()))
-    return hardware.withColumn("day_part_as_coded", twelve_hour_day_part(POSTED))
+    label = twelve_hour_day_part(f"timestamp_millis({local_ms('time_ms', zone)})")
+    return mentions(comments.where(is_hardware()), zone).withColumn("day_part_as_coded", label)

@@ -7,18 +7,21 @@ the cluster's shared folder, and their result is read back from there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyweir.plans.comments import acronyms, activity, leaders
 from tallyweir.plans.comments.jobs import (
     AcronymCommentsJob,
     AcronymCountsJob,
     CommentIngestJob,
+    CommentsLiveJob,
     HardwareCopyJob,
     HardwarePeaksJob,
     RunningCountsJob,
 )
+from tallyweir.plans.comments.purge import CommentArchive
 from tallyweir.sources.tables import COMMENT_LINES, FORUM_COMMENTS
-from tallyweir.streaming.replay import load_in_batches, stream_once
+from tallyweir.streaming.replay import load_in_batches, stream_in_order, stream_once
 from tallyweir.workspace import new_folder
 
 
@@ -27,6 +30,22 @@ def acronym_comments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_once(AcronymCommentsJob, COMMENT_LINES.stream(spark, data_dir))
 
 
+def acronym_comments_live_job(
+    spark: SparkSession, data_dir: str, zone: str = "Europe/Berlin"
+) -> DataFrame:
+    """Run the whole job as a feed in local time: an update for every good line."""
+    job = CommentsLiveJob.in_new_folder(spark, zone=zone)
+    return stream_in_order(job, COMMENT_LINES.read(spark, data_dir), "line_id", least_batches=2)
+
+
+def comments_account_purge(spark: SparkSession, data_dir: str, suffix: str = "_bot") -> DataFrame:
+    """Store and count all mentions, then purge the accounts whose names end in ``suffix``."""
+    archive = CommentArchive(spark, new_folder(spark, "comment-archive"))
+    archive.add(FORUM_COMMENTS.read(spark, data_dir))
+    archive.purge(F.col("user_name").endswith(suffix))
+    return archive.counts.read()
+
+
 def comments_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV lines into a typed table, and tell what became of each line."""
     return stream_once(CommentIngestJob, COMMENT_LINES.stream(spark, data_dir))

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions import named
-from tallyweir.plans.phone.late_sessions import HourlyCounts, flag_late_sessions
-from tallyweir.plans.phone.sessions import IS_IN_BAND, parse_usage_lines
+from tallyweir.functions.clock import HOUR
+from tallyweir.plans.phone.jobs import RunningUsageJob
+from tallyweir.plans.phone.late_sessions import WAIT_SECONDS, HourlyCounts, flag_late_sessions
+from tallyweir.plans.phone.sessions import IS_IN_BAND, hour_start, parse_usage_lines
 from tallyweir.plans.phone.usage import hourly_messages
+from tallyweir.streaming.closing import ClosingJob
 from tallyweir.streaming.lines import LinesJob
 from tallyweir.workspace import together
 
@@ -33,8 +36,11 @@ class PhoneUsageJob(LinesJob):
     ``hourly`` has the sessions per app and hour, up to the newest hour; a session counts as on
     time unless it came a second or more after its hour. ``totals`` has each app's seconds.
     ``band`` gets the raw rows of 30 to 60 minutes, and ``quarantine`` the unreadable lines.
+    ``text`` gets every band row, and every count and total that a batch has changed.
     """
 
+    writes_text = True
+
     def declare_tables(self) -> None:
         super().declare_tables()
         self.hourly = HourlyCounts(self.spark, f"{self.output}/hourly")
@@ -51,6 +57,7 @@ class PhoneUsageJob(LinesJob):
             lambda: self._count_hours(sessions, batch_id),
             lambda: self._add_to_totals(sessions, batch_id),
             lambda: self.band.append(sessions.where(IS_IN_BAND), batch_id),
+            lambda: self.check_order(parsed, batch_id, "line_id"),
         )
 
     def result(self) -> DataFrame:
@@ -65,13 +72,8 @@ class PhoneUsageJob(LinesJob):
     def news(self, batch_id: int) -> DataFrame:
         hours = self.hourly.table.rows_changed_by(batch_id).where("on_time > 0")
         totals = self.totals.rows_changed_by(batch_id)
-        raw_row = F.concat_ws(" ", "app_name", "usage_date", "usage_time", "duration")
-        return (
-            hourly_messages(hours.withColumn("sessions", F.col("on_time")))
-            .select("message")
-            .union(totals.selectExpr("format_string('%s: %d s in all', app_name, total_seconds)"))
-            .union(self.band.read(batch_id).select(raw_row))
-        )
+        counts = hours.withColumn("sessions", F.col("on_time"))
+        return _messages(counts, totals, self.band.read(batch_id))
 
     def _count_hours(self, sessions: DataFrame, batch_id: int) -> None:
         earlier = self.totals.read(before=batch_id)
@@ -96,6 +98,68 @@ class PhoneUsageJob(LinesJob):
         )
 
 
+class PhoneLiveJob(ClosingJob, LinesJob):
+    """The phone job as a feed: an update for every session, and each hour's count once.
+
+    ``changes`` gets the app's new total for each session, with the line's id as its ``seq``.
+    ``closed_windows`` gets the sessions that were on time, per app and hour, when the hour has
+    passed. ``band`` and ``quarantine`` are as in the job that keeps tables. ``text`` gets every
+    update, hour and band row.
+    """
+
+    key = "app_name"
+    start_column = "hour_start"
+    count_column = "sessions"
+
+    def declare_tables(self) -> None:
+        super().declare_tables()
+        self.running = RunningUsageJob(self.spark, self.output, self.progress)
+        self.band = self.append_table("band", BAND_SCHEMA)
+        self.clock = self.state_table("clock", "second BIGINT")
+
+    def parse(self, lines: DataFrame) -> DataFrame:
+        return parse_usage_lines(lines)
+
+    def publish(self, parsed: DataFrame, batch_id: int) -> None:
+        sessions = parsed.where("status = 'ok'")
+        usage = sessions.selectExpr("line_id AS seq", "app_name", "start_time", "duration_seconds")
+        together(
+            self.spark,
+            lambda: self._count_hours(sessions, batch_id),
+            lambda: self.running.apply(usage, batch_id),
+            lambda: self.band.append(sessions.where(IS_IN_BAND), batch_id),
+        )
+
+    def window_messages(self, windows: DataFrame) -> DataFrame:
+        return hourly_messages(windows).orderBy("hour_start", "app_name")
+
+    def news(self, batch_id: int) -> DataFrame:
+        changes = self.running.changes.read(batch_id).orderBy("seq")
+        return _messages(
+            self.closed.read(batch_id).orderBy("hour_start", "app_name"),
+            changes.withColumnRenamed("running_seconds", "total_seconds"),
+            self.band.read(batch_id).orderBy("line_id"),
+        )
+
+    def result(self) -> DataFrame:
+        """Every update, hourly count and band session so far, told apart by ``kind``."""
+        changes = self.running.result()
+        return (
+            _of_kind(changes, "running", "first_time", "seq", "running_seconds")
+            .union(_of_kind(self.closed.read(), "hourly", "hour_start", "NULL", "sessions"))
+            .union(_of_kind(self.band.read(), "band", "start_time", "line_id", "duration_seconds"))
+        )
+
+    def _count_hours(self, sessions: DataFrame, batch_id: int) -> None:
+        earlier = self.clock.read(before=batch_id)
+        starts = earlier.union(sessions.select(F.unix_seconds("start_time")))
+        self.clock.replace(starts.selectExpr("max(second) AS second"), batch_id)
+        (before,), (after,) = earlier.first() or [None], self.clock.read().first()
+        on_time = flag_late_sessions(sessions, "line_id", before).where("NOT is_late")
+        first_open = None if after is None else (after - WAIT_SECONDS) // HOUR * HOUR
+        self.count_in(on_time.select("app_name", hour_start()), batch_id, first_open)
+
+
 class PhoneIngestJob(LinesJob):
     """Loads CSV lines into ``sessions``, by date, and the unreadable ones into ``quarantine``.
 
@@ -128,6 +192,15 @@ class PhoneIngestJob(LinesJob):
         return loaded.unionByName(others, allowMissingColumns=True)
 
 
+def _messages(hours: DataFrame, totals: DataFrame, band: DataFrame) -> DataFrame:
+    return (
+        hourly_messages(hours)
+        .select("message")
+        .union(totals.selectExpr("format_string('%s: %d s in all', app_name, total_seconds)"))
+        .union(band.select(F.concat_ws(" ", "app_name", "usage_date", "usage_time", "duration")))
+    )
+
+
 def _of_kind(rows: DataFrame, kind: str, start_time: str, line_id: str, amount: str) -> DataFrame:
     values = named(start_time=start_time, line_id=f"bigint({line_id})", amount=amount)
     return rows.select(F.lit(kind).alias("kind"), "app_name", *values)

@@ -128,7 +128,11 @@ class RunningUsageJob(StreamJob):
             rows = batch.unionByName(self.so_far.read(before=batch_id), allowMissingColumns=True)
             first = "coalesce(max(IF(seq IS NULL, start_time, NULL)), min_by(start_time, seq))"
             summed = named(start_time=first, duration_seconds="sum(duration_seconds)")
-            self.so_far.replace(rows.groupBy("app_name").agg(*summed), batch_id)
+            together(
+                self.spark,
+                lambda: self.so_far.replace(rows.groupBy("app_name").agg(*summed), batch_id),
+                lambda: self.check_order(batch, batch_id),
+            )
 
             sliced = slice_hot_keys(rows, ["app_name"], ["seq"])
             running = with_running(sliced, running_seconds=("sum", "duration_seconds"))
@@ -165,7 +169,11 @@ class QuotaAlertsJob(StreamJob):
                 *named(seq="max(seq)", seconds="sum(duration_seconds)", sessions="sum(sessions)")
             )
             with cached(stretches):
-                self._publish(stretches, batch_id)
+                together(
+                    self.spark,
+                    lambda: self._publish(stretches, batch_id),
+                    lambda: self.check_order(rows, batch_id),
+                )
 
     def result(self) -> DataFrame:
         return self.alerts.read()

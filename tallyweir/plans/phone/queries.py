@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.plans.phone import late_sessions, models, usage
-from tallyweir.plans.phone.csv_jobs import PhoneIngestJob, PhoneUsageJob
+from tallyweir.plans.phone.csv_jobs import PhoneIngestJob, PhoneLiveJob, PhoneUsageJob
 from tallyweir.plans.phone.jobs import (
     AppTotalsJob,
     HourlySessionsJob,
@@ -22,7 +22,7 @@ from tallyweir.plans.phone.jobs import (
 )
 from tallyweir.sinks.text import write_messages
 from tallyweir.sources.tables import PHONE_LINES, PHONE_USAGE
-from tallyweir.streaming.replay import load_once, replay, stream_once
+from tallyweir.streaming.replay import load_once, replay, stream_in_order, stream_once
 from tallyweir.workspace import new_folder
 
 
@@ -31,6 +31,12 @@ def phone_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_once(PhoneUsageJob, PHONE_LINES.stream(spark, data_dir))
 
 
+def phone_usage_live_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job as a feed: every updated total, closed hour and session in the band."""
+    lines = PHONE_LINES.read(spark, data_dir)
+    return stream_in_order(PhoneLiveJob.in_new_folder(spark), lines, "line_id", least_batches=2)
+
+
 def phone_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV lines into a table of sessions, and tell what became of each line."""
     return stream_once(PhoneIngestJob, PHONE_LINES.stream(spark, data_dir))
@@ -64,7 +70,8 @@ def phone_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phone_usage_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the hourly counts, waiting a second for stragglers before an hour closes."""
-    return stream_once(HourlySessionsJob, PHONE_USAGE.stream(spark, data_dir))
+    job = HourlySessionsJob.in_new_folder(spark)
+    return stream_in_order(job, PHONE_USAGE.read(spark, data_dir), "seq")
 
 
 def phone_hourly_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:

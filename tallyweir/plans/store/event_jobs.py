@@ -6,18 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions import named
-from tallyweir.functions.clock import DAY, utc_date, window_start
+from tallyweir.functions.clock import utc_date
 from tallyweir.plans.store.events import IDENTITY, actions, complete, incomplete, routes
 from tallyweir.sources.tables import STORE_EVENTS
 from tallyweir.streaming.job import StreamJob
-from tallyweir.workspace import together
+from tallyweir.workspace import cached, together
 
 DATED_SCHEMA = f"{STORE_EVENTS.schema}, event_date DATE"
 QUARANTINE_SCHEMA = f"{STORE_EVENTS.schema}, reason STRING"
+DELIVERIES_SCHEMA = "first_seq BIGINT, first_arrival TIMESTAMP, deliveries BIGINT, event_date DATE"
 UNIQUE_SCHEMA = (
-    "first_seq BIGINT, event_id STRING, store_name STRING, app_id STRING, event_type STRING, "
-    "event_time TIMESTAMP, first_arrival TIMESTAMP, deliveries BIGINT, dates STRING"
+    "event_id STRING, store_name STRING, app_id STRING, event_type STRING, "
+    f"event_time TIMESTAMP, {DELIVERIES_SCHEMA}"
 )
+COMBINED = {
+    "first_seq": "min(first_seq)",
+    "first_arrival": "min_by(first_arrival, first_seq)",
+    "deliveries": "sum(deliveries)",
+}
+MAX_BROADCAST_HASHES = 1_000_000
 
 
 class EventIngestJob(StreamJob):
@@ -73,60 +80,62 @@ class EventRoutingJob(StreamJob):
 
 
 class EventMergeJob(StreamJob):
-    """Merges an at-least-once feed into ``events``, with one row per event.
+    """Merges an at-least-once feed into a table with one row per event.
 
-    The table is laid out by event date and date of first arrival. A redelivery has the event time
-    of the first delivery, so however late it comes, only the event dates of a batch are searched.
-    A late event that is merely new goes to a partition of its own day of arrival, so an older
-    partition is rewritten only if one of its events came again. Batches may come in any order.
+    Redeliveries reach back into nearly every partition, however fine, so no stored event is ever
+    rewritten. New events are appended to ``events``. The few that come again are upserted in
+    ``redelivered``, under the ``seq`` with which they were stored, and a read joins the two.
+
+    A redelivery has the event time of the first delivery, so however late it comes, only the event
+    dates of a batch are searched. Batches may come in any order.
     """
 
     def declare_tables(self) -> None:
-        self.events = self.keyed_table(
-            "events", UNIQUE_SCHEMA, partition_by="dates", rebalance=False
+        self.events = self.append_table(
+            "events", UNIQUE_SCHEMA, partition_by="event_date", rebalance=False
+        )
+        self.redelivered = self.keyed_table(
+            "redelivered", f"stored_seq BIGINT, {DELIVERIES_SCHEMA}", partition_by="event_date"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         once = named(first_seq="seq", first_arrival="arrival_time", deliveries="1L")
-        return _with_dates(complete(stream).select(*IDENTITY, *once))
+        return complete(stream).select(*IDENTITY, *once)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = [window_start(time, DAY).alias(time) for time in ("event_time", "first_arrival")]
-        own = {pair.dates for pair in _with_dates(batch.select(days).distinct()).collect()}
-        touched = own | self._others_with_redeliveries(batch, own)
-        merged = (
-            self.events.read(touched)
-            .unionByName(batch)
-            .groupBy(*IDENTITY)
-            .agg(
-                *named(
-                    first_seq="min(first_seq)",
-                    first_arrival="min_by(first_arrival, first_seq)",
-                    deliveries="sum(deliveries)",
+        reduced = batch.groupBy(*IDENTITY).agg(*named(**COMBINED))
+        with cached(reduced.withColumn("event_date", utc_date("event_time"))) as delivered:
+            stored = self._candidates(delivered, batch_id)
+            is_same = [delivered[name].eqNullSafe(stored[name]) for name in IDENTITY]
+            matches = delivered.join(stored, is_same).select(delivered["*"], "stored_seq")
+            with cached(matches.drop(*IDENTITY)) as again:
+                new = delivered.join(again, "first_seq", "left_anti")
+                keys = ["stored_seq", "event_date"]
+                together(
+                    self.spark,
+                    lambda: self.events.append(new, batch_id),
+                    lambda: self.redelivered.merge(again, batch_id, keys, **COMBINED),
                 )
-            )
-        )
-        self.events.replace(_with_dates(merged), batch_id, touched)
 
     def result(self) -> DataFrame:
-        return self.events.read().drop("dates")
-
-    def _others_with_redeliveries(self, batch: DataFrame, own: set[str]) -> set[str]:
-        """Compare by hash, which is cheap to shuffle; a collision only costs a needless rewrite."""
-        event_dates = set(map(_event_date, own))
-        others = self.events.locations().keys() - own
-        searched = {dates for dates in others if _event_date(dates) in event_dates}
-        fingerprint = F.xxhash64(*IDENTITY).alias("fingerprint")
-        stored = self.events.read(searched).select("dates", fingerprint)
-        may_match = utc_date("event_time").isin(set(map(_event_date, searched)))
-        delivered = batch.where(may_match).select(fingerprint).distinct()
-        return self.events.partitions_of(stored.join(delivered, "fingerprint", "left_semi"))
-
-
-def _event_date(dates: str) -> str:
-    return dates.partition("_")[0]
-
+        again = self.redelivered.read().selectExpr("stored_seq AS first_seq", "struct(*) AS again")
+        is_earlier = "again.first_seq < first_seq"
+        return (
+            self.events.read()
+            .join(again, "first_seq", "left")
+            .selectExpr(
+                "least(first_seq, again.first_seq) AS first_seq",
+                *IDENTITY,
+                f"IF({is_earlier}, again.first_arrival, first_arrival) AS first_arrival",
+                "deliveries + zeroifnull(again.deliveries) AS deliveries",
+            )
+        )
 
-def _with_dates(events: DataFrame) -> DataFrame:
-    dates = F.concat_ws("_", utc_date("event_time"), utc_date("first_arrival"))
-    return events.withColumn("dates", dates)
+    def _candidates(self, delivered: DataFrame, batch_id: int) -> DataFrame:
+        """The stored events of the batch's dates; for a small batch only those of equal hash."""
+        sizes = dict(delivered.groupBy(F.unix_date("event_date")).count().collect())
+        stored = self.events.read_without(batch_id).where(F.unix_date("event_date").isin(*sizes))
+        if sum(sizes.values()) <= MAX_BROADCAST_HASHES:
+            hashes = F.broadcast(delivered.select(F.xxhash64(*IDENTITY).alias("hash")))
+            stored = stored.join(hashes, F.xxhash64(*IDENTITY) == F.col("hash"), "left_semi")
+        return stored.selectExpr(*IDENTITY, "first_seq AS stored_seq")

@@ -4,15 +4,19 @@ The counters are saved in a table between batches, and each batch goes through t
 as stored events do. Keyed state in Spark's store would send all events of a store through one
 task; this way a store with a third of the traffic is still spread over the cluster.
 
-Within a batch events are taken in ``seq`` order; batches count in the order in which they come.
+Within a batch events are taken in ``seq`` order; batches count in the order in which they come,
+with a warning if that is not the order of ``seq``.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
+from contextlib import ExitStack
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyweir.plans.store.events import installs_and_uninstalls, routes
 from tallyweir.plans.store.firings import (
@@ -25,6 +29,7 @@ from tallyweir.plans.store.firings import (
     app_counters,
     app_stretches,
     closing_counters,
+    live_counters,
     tally,
     trigger,
 )
@@ -74,7 +79,14 @@ class CounterSnapshot:
 
 @dataclass
 class ThresholdJob(StreamJob):
-    """A job that fires after so many ``installs`` or ``uninstalls``, and saves its counters."""
+    """A job that fires after so many ``installs`` or ``uninstalls``, and saves its counters.
+
+    The counters are laid out in ``state_parts`` by the hash of the ``trigger_key``. A batch reads
+    and rewrites only the parts of its own keys.
+    """
+
+    trigger_key: ClassVar[str] = "store_name"
+    state_parts: ClassVar[int] = 4096
 
     installs: int = THRESHOLDS["install"]
     uninstalls: int = THRESHOLDS["uninstall"]
@@ -85,14 +97,15 @@ class ThresholdJob(StreamJob):
         return {"install": self.installs, "uninstall": self.uninstalls}
 
     def declare_tables(self) -> None:
-        self.counters = self.state_table("counters", COUNTERS_SCHEMA)
+        schema = f"{COUNTERS_SCHEMA}, part BIGINT"
+        self.counters = self.state_table("counters", schema, partition_by="part")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return installs_and_uninstalls(stream).select(*TRIGGER_COLUMNS)
 
-    def opening_counters(self, batch_id: int) -> DataFrame | None:
-        """The counters as they stood before a batch; the first one has none."""
-        return self.counters.read(before=batch_id) if batch_id else None
+    def with_part(self, rows: DataFrame) -> DataFrame:
+        """Add the part of the state to which each row belongs."""
+        return rows.withColumn("part", F.pmod(F.xxhash64(self.trigger_key), self.state_parts))
 
 
 class RefreshJob(ThresholdJob):
@@ -100,16 +113,43 @@ class RefreshJob(ThresholdJob):
 
     lists = LIST_PER_TYPE
 
+    def first_counters(self) -> DataFrame | None:
+        """The counters before the first batch, if there are any."""
+        return None
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        refreshes = trigger(batch, self.opening_counters(batch_id), self.thresholds)
-        counted = tally(refreshes, self.lists)
-        with cached(counted.leaders_and_balances(fire_seq="seq")) as outcome:
+        with cached(batch):
+            self.refresh(batch, batch_id)
+
+    def refresh(self, events: DataFrame, batch_id: int) -> None:
+        """Publish the refreshes that a cached batch causes, and save the counters that changed."""
+        first = None if batch_id else self.first_counters()
+        saved = first
+        if batch_id:
+            parts = self.counters.partitions_of(self.with_part(events))
+            saved = self.counters.read(parts, before=batch_id).drop("part")
+        with ExitStack() as caches:
+            live = saved and caches.enter_context(cached(live_counters(saved, events)))
+            counted = tally(trigger(events, live, self.thresholds), self.lists)
+            outcome = caches.enter_context(cached(counted.leaders_and_balances(fire_seq="seq")))
+            changed = counted.counters(outcome)
             together(
                 self.spark,
                 lambda: self.publish(outcome.where("place IS NOT NULL"), batch_id),
-                lambda: self.counters.replace(counted.counters(outcome), batch_id),
+                lambda: self._save(changed.unionByName(first) if first else changed, batch_id),
+                lambda: self.check_order(events, batch_id),
             )
 
+    def _save(self, changed: DataFrame, batch_id: int) -> None:
+        self.counters.merge(
+            self.with_part(changed),
+            batch_id,
+            keys=["part", "store_name", *COUNTER],
+            published="max(published)",
+            pending="max(published + pending) - max(published)",
+            firings="max(firings)",
+        )
+
     @abstractmethod
     def publish(self, leaders: DataFrame, batch_id: int) -> None:
         """Write the refreshes of one batch."""
@@ -154,10 +194,8 @@ class TopThreeJob(RefreshJob):
         events = self.history.unseen(stream) if self.history else stream
         return routes(events).main.select(*TRIGGER_COLUMNS)
 
-    def opening_counters(self, batch_id: int) -> DataFrame | None:
-        if self.history and batch_id == 0:
-            return self.history.counters()
-        return super().opening_counters(batch_id)
+    def first_counters(self) -> DataFrame | None:
+        return self.history and self.history.counters()
 
     def publish(self, leaders: DataFrame, batch_id: int) -> None:
         self.refreshes.append(leaders, batch_id)
@@ -184,18 +222,29 @@ class LeaderboardJob(RefreshJob):
 class AppAlertsJob(ThresholdJob):
     """Runs the trigger per app, over all stores, and appends each alert to ``alerts``."""
 
+    trigger_key = "app_id"
+    state_parts = 32
+
     def declare_tables(self) -> None:
         super().declare_tables()
         self.alerts = self.append_table("alerts", APP_ALERTS_SCHEMA)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        alerting = trigger(batch, self.opening_counters(batch_id), self.thresholds, key="app_id")
-        with cached(app_stretches(alerting)) as stretches:
-            together(
-                self.spark,
-                lambda: self.alerts.append(app_alerts(stretches), batch_id),
-                lambda: self.counters.replace(app_counters(stretches), batch_id),
-            )
+        with cached(batch):
+            parts = self.counters.partitions_of(self.with_part(batch)) if batch_id else ()
+            saved = self.counters.read(parts, before=batch_id)
+            apps = batch.select("app_id").distinct()
+            live = saved.join(apps, "app_id", "left_semi") if batch_id else None
+            alerting = trigger(batch, live, self.thresholds, self.trigger_key)
+            with cached(app_stretches(alerting)) as stretches:
+                untouched = saved.join(apps, "app_id", "left_anti")
+                counters = untouched.unionByName(self.with_part(app_counters(stretches)))
+                together(
+                    self.spark,
+                    lambda: self.alerts.append(app_alerts(stretches), batch_id),
+                    lambda: self.counters.replace(counters, batch_id),
+                    lambda: self.check_order(batch, batch_id),
+                )
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallyweir.functions import named
 from tallyweir.operators.leaders import Tally
+from tallyweir.operators.ranking import top_k
 from tallyweir.operators.slicing import slice_hot_keys
 from tallyweir.operators.trigger import Trigger
 from tallyweir.plans.store.events import complete, first_deliveries, routes
@@ -49,6 +50,18 @@ def trigger(
     return Trigger(slice_hot_keys(rows, [key], order), limits, earlier)
 
 
+def live_counters(counters: DataFrame, events: DataFrame) -> DataFrame:
+    """The saved counters that can matter to the refreshes that some further ``events`` cause.
+
+    Totals only grow. So a counter that gets no event, has nothing pending and isn't among the
+    leaders of its store and type can neither change nor enter a list.
+    """
+    identity = ["store_name", *COUNTER]
+    leaders = top_k(counters, ["store_name", "event_type"], "published + pending", "app_id")
+    touched = counters.join(events.select(identity).distinct(), identity, "left_semi")
+    return leaders.drop("place").union(counters.where("pending > 0")).union(touched).distinct()
+
+
 def tally(refreshes: Trigger, lists: tuple[str, ...] = ONE_LIST) -> Tally:
     """Each store's counters per app and event type, under its :func:`trigger`."""
     amounts = ("events", "pending") if refreshes.is_resumed else ("1", "1")

@@ -1,42 +1,68 @@
-"""The whole app-store job."""
+"""The whole app-store job: on recorded arrival times, or live on the cluster's clock."""
 
 from __future__ import annotations
 
+import time
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyweir.functions import named
 from tallyweir.plans.store.error_jobs import ArrivalWindows
+from tallyweir.plans.store.errors import WINDOW_SECONDS
 from tallyweir.plans.store.event_jobs import QUARANTINE_SCHEMA
-from tallyweir.plans.store.events import error_events, incomplete
+from tallyweir.plans.store.events import IS_COMPLETE, error_events, incomplete
 from tallyweir.plans.store.firing_jobs import TopThreeJob
 from tallyweir.plans.store.firings import COUNTER
 from tallyweir.plans.store.messages import error_messages, list_messages
-from tallyweir.workspace import together
+from tallyweir.streaming.closing import ClosingJob
+from tallyweir.workspace import cached, together
+
+
+class StoreMetricsJob(TopThreeJob):
+    """Reads each batch once for the refreshes, the error counts and the quarantine."""
+
+    writes_text = True
+
+    def declare_tables(self) -> None:
+        super().declare_tables()
+        self.quarantine = self.append_table("quarantine", QUARANTINE_SCHEMA)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        needed = stream.where(f"NOT ({IS_COMPLETE}) OR event_type != 'page_view'")
+        return needed.withColumn("event_id", F.expr(f"IF({IS_COMPLETE}, NULL, event_id)"))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            counted = super().prepare(batch)
+            together(
+                self.spark,
+                lambda: self.refresh(counted, batch_id),
+                lambda: self.count_errors(error_events(batch), batch_id),
+                lambda: self.quarantine.append(incomplete(batch), batch_id),
+            )
 
+    @abstractmethod
+    def count_errors(self, errors: DataFrame, batch_id: int) -> None:
+        """Add the errors of one batch to their windows."""
 
-class AppStoreMetricsJob(TopThreeJob):
+
+class AppStoreMetricsJob(StoreMetricsJob):
     """Turns one event stream into top-three refreshes and ten-second error counts.
 
     ``top_three`` gets each store's three largest counters after every 100 installs or 50
     uninstalls. ``errors`` has its errors per ten seconds of arrival, up to the newest window.
-    ``quarantine`` gets the events that lack a required field.
+    ``quarantine`` gets the events that lack a required field, and ``text`` every refresh and every
+    count that a batch has changed.
     """
 
     def declare_tables(self) -> None:
         super().declare_tables()
         self.errors = ArrivalWindows(self.spark, f"{self.output}/errors")
-        self.quarantine = self.append_table("quarantine", QUARANTINE_SCHEMA)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        refresh, counted = super().apply, super().prepare(batch)
-        together(
-            self.spark,
-            lambda: refresh(counted, batch_id),
-            lambda: self.errors.add(error_events(batch), batch_id),
-            lambda: self.quarantine.append(incomplete(batch), batch_id),
-        )
+    def count_errors(self, errors: DataFrame, batch_id: int) -> None:
+        self.errors.add(errors, batch_id)
 
     def result(self) -> DataFrame:
         """Refreshes and error counts in one table, told apart by ``kind``."""
@@ -48,5 +74,55 @@ class AppStoreMetricsJob(TopThreeJob):
 
     def news(self, batch_id: int) -> DataFrame:
         lists = list_messages(self.refreshes.read(batch_id))
-        errors = error_messages(self.errors.table.rows_changed_by(batch_id))
-        return lists.unionByName(errors).orderBy("tick", "store_name")
+        return _in_order(lists.union(error_messages(self.errors.table.rows_changed_by(batch_id))))
+
+
+class AppStoreLiveJob(ClosingJob, StoreMetricsJob):
+    """The app-store job for events without an arrival time: errors count when they are processed.
+
+    ``top_three`` and ``quarantine`` are as in the job on recorded times. ``closed_windows`` gets
+    each store's errors per ten seconds of the cluster's clock, once, when they have passed.
+    ``text`` gets every refresh and every such window.
+    """
+
+    key = "store_name"
+    start_column = "window_start"
+    count_column = "errors"
+
+    _open_until = float("inf")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return super().prepare(stream.drop("arrival_time"))
+
+    def count_errors(self, errors: DataFrame, batch_id: int) -> None:
+        reported = self.closed.read(f"{batch_id - 1}-end")
+        (start,) = reported.selectExpr("unix_seconds(max(window_start))").first()
+        # A window that the end of an earlier run has cut short is not opened a second time.
+        earliest = 0 if start is None else start + WINDOW_SECONDS
+        time.sleep(min(max(earliest - time.time(), 0), WINDOW_SECONDS))
+        start = max(int(time.time()) // WINDOW_SECONDS * WINDOW_SECONDS, earliest)
+        stamped = errors.withColumn("window_start", F.timestamp_seconds(F.lit(start)))
+        self.count_in(stamped, batch_id, start)
+        self._open_until = start + WINDOW_SECONDS
+
+    def while_idle(self) -> None:
+        if time.time() >= self._open_until:
+            self._open_until = float("inf")
+            self.finish()
+
+    def window_messages(self, windows: DataFrame) -> DataFrame:
+        return error_messages(windows)
+
+    def news(self, batch_id: int) -> DataFrame:
+        lists = list_messages(self.refreshes.read(batch_id))
+        return _in_order(lists.union(error_messages(self.closed.read(batch_id))))
+
+    def result(self) -> DataFrame:
+        """Each refresh as its message, and each store's sum of the error windows reported."""
+        lists = list_messages(self.refreshes.read()).withColumnRenamed("tick", "fire_no")
+        errors = self.closed.read().groupBy("store_name").agg(*named(errors="sum(errors)"))
+        return lists.unionByName(errors.withColumn("kind", F.lit("errors")), True)
+
+
+def _in_order(messages: DataFrame) -> DataFrame:
+    return messages.orderBy(F.desc("kind"), "tick", "store_name")

@@ -6,6 +6,8 @@ write to a new folder in the cluster's shared folder, and their result is read b
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.plans.store import anomalies, apps, delivery, errors, firings, messages, spellings
@@ -17,7 +19,7 @@ from tallyweir.plans.store.error_jobs import (
     WatermarkedErrorsJob,
 )
 from tallyweir.plans.store.event_jobs import EventIngestJob, EventMergeJob, EventRoutingJob
-from tallyweir.plans.store.events import REQUIRED_FIELDS, before_latest_day
+from tallyweir.plans.store.events import REQUIRED_FIELDS, actions, before_latest_day, error_events
 from tallyweir.plans.store.firing_jobs import (
     AppAlertsJob,
     CounterSnapshot,
@@ -25,13 +27,14 @@ from tallyweir.plans.store.firing_jobs import (
     TopThreeByTypeJob,
     TopThreeJob,
 )
-from tallyweir.plans.store.metrics_job import AppStoreMetricsJob
+from tallyweir.plans.store.metrics_job import AppStoreLiveJob, AppStoreMetricsJob
+from tallyweir.plans.store.retention import RetentionJob
 from tallyweir.sinks.text import write_messages
 from tallyweir.sources.tables import STORE_EVENTS
-from tallyweir.streaming.replay import load_in_batches, replay, stream_once
+from tallyweir.streaming.replay import load_in_batches, replay, stream_in_order, stream_once
 from tallyweir.workspace import new_folder
 
-# All that a replay has to deliver to the leaderboard jobs.
+# All that a replay has to deliver to the leaderboard and error jobs.
 COUNTED = ("seq", *REQUIRED_FIELDS)
 
 
@@ -40,6 +43,12 @@ def app_store_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_once(AppStoreMetricsJob, STORE_EVENTS.stream(spark, data_dir))
 
 
+def app_store_live_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job without arrival times: its refreshes, and the errors that it reported."""
+    events = STORE_EVENTS.read(spark, data_dir).drop("arrival_time")
+    return stream_in_order(AppStoreLiveJob.in_new_folder(spark), events, "seq", least_batches=2)
+
+
 def store_events_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the stream by event date, quarantine incomplete events, and account for all rows."""
     return stream_once(EventIngestJob, STORE_EVENTS.stream(spark, data_dir))
@@ -55,6 +64,13 @@ def store_events_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_in_batches(EventMergeJob, STORE_EVENTS.read(spark, data_dir), "seq")
 
 
+def store_events_retention(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 2, 29)
+) -> DataFrame:
+    """Land the feed batch by batch, folding the events from before ``cutoff`` into counters."""
+    return load_in_batches(RetentionJob, STORE_EVENTS.read(spark, data_dir), "seq", cutoff=cutoff)
+
+
 def store_fire_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the events at which a store has gathered 100 installs or 50 uninstalls."""
     return firings.fire_points(STORE_EVENTS.read(spark, data_dir))
@@ -149,12 +165,14 @@ def store_errors_zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_errors_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the errors per ten seconds of event time, waiting a second for stragglers."""
-    return stream_once(WatermarkedErrorsJob, STORE_EVENTS.stream(spark, data_dir))
+    events = actions(STORE_EVENTS.read(spark, data_dir)).select(*COUNTED)
+    return stream_in_order(WatermarkedErrorsJob.in_new_folder(spark), events, "seq")
 
 
 def store_errors_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the errors per ten seconds of the cluster's clock, as they are read."""
-    return stream_once(WallClockErrorsJob, STORE_EVENTS.stream(spark, data_dir))
+    events = error_events(STORE_EVENTS.read(spark, data_dir)).select(*COUNTED)
+    return stream_in_order(WallClockErrorsJob.in_new_folder(spark), events, "seq")
 
 
 def store_error_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

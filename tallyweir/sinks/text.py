@@ -2,11 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyweir.sinks.append_table import AppendTable
 from tallyweir.workspace import materialize
 
 
+class TextLog(AppendTable):
+    """Plain text files with every ``message`` of each batch once, written by the executors."""
+
+    file_format = "text"
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, "message STRING", rebalance=False)
+
+    def show(self, batch: int | str) -> None:
+        """Print all lines of a batch, holding only one block of one file at a time."""
+        folder = f"batch={batch}"
+        for name in self._folder.names(folder):
+            if name.startswith("part-"):
+                for block in self._folder.read_blocks(f"{folder}/{name}"):
+                    print(block, end="", flush=True)
+
+
 def write_messages(messages: DataFrame, path: str) -> DataFrame:
     """Write the messages to text files in a new folder, and return the rows that were written."""
     written = materialize(messages)
@@ -14,10 +32,13 @@ def write_messages(messages: DataFrame, path: str) -> DataFrame:
     return written
 
 
-def print_rows(rows: DataFrame, limit: int) -> None:
-    """Show some rows on the console: as their messages if they have any, else as a table."""
+def preview(rows: DataFrame, limit: int) -> None:
+    """Show the first rows, as their messages if they have any, and say if there are more."""
     if "message" not in rows.columns:
         rows.show(limit, truncate=False)
         return
-    for (message,) in rows.select("message").take(limit):
+    first = rows.selectExpr("coalesce(message, to_json(struct(*)))").take(limit + 1)
+    for (message,) in first[:limit]:
         print(message)
+    if len(first) > limit:
+        print(f"only showing top {limit} messages")

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import json
 import logging
+import threading
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.sinks import AppendTable, KeyedTable
 from tallyweir.sinks.folder import Folder
+from tallyweir.sinks.text import TextLog
 from tallyweir.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
+IDLE_SECONDS = 1
+
 
 class ProgressMismatch(ValueError):
     """Saved progress doesn't fit this job, its settings or its output."""
@@ -32,6 +37,8 @@ class StreamJob(ABC):
     so a job that failed between two writes simply completes the batch when it is started again.
 
     Further fields of a subclass are its settings, which must stay the same across restarts.
+    With ``writes_text`` every message of each batch goes to the output ``text``, and with
+    ``prints`` from there to the console as well.
     """
 
     spark: SparkSession = field(repr=False)
@@ -39,10 +46,14 @@ class StreamJob(ABC):
     progress: str = field(repr=False)
 
     output_mode: ClassVar[str] = "append"
+    writes_text: ClassVar[bool] = False
 
     def __post_init__(self) -> None:
         self.checkpoint = f"{self.progress}/checkpoint"
-        self.after_batch: Callable[[int], None] = lambda batch_id: None
+        self.text = TextLog(self.spark, f"{self.output}/text")
+        self.prints = False
+        self._order = Folder(self.spark, f"{self.progress}/order")
+        self._busy = threading.Lock()
         self.declare_tables()
 
     @classmethod
@@ -75,8 +86,33 @@ class StreamJob(ABC):
         """Read what the job has published so far."""
 
     def news(self, batch_id: int) -> DataFrame:
-        """What to show on the console right after a batch."""
-        return self.result()
+        """Each ``message`` that is due right after a batch; by default the result, as JSON."""
+        return self.result().selectExpr("to_json(struct(*), map('timeZone', 'UTC')) AS message")
+
+    def announce(self, messages: DataFrame, batch: int | str) -> None:
+        """Write the messages of a batch to ``text`` and print them, unless that has been done."""
+        if not self.text.has(batch):
+            self.text.append(messages, batch)
+            if self.prints:
+                self.text.show(batch)
+
+    def check_order(self, batch: DataFrame, batch_id: int, order: str = "seq") -> None:
+        """Warn of rows that belong before the end of earlier batches. They count all the same."""
+        if self._order.exists(str(batch_id)):
+            return
+        reached = self.order_of(batch_id - 1)["reached"]
+        count, greatest = batch.agg(
+            F.count_if(F.col(order) < reached), F.greatest(F.max(order), F.lit(reached))
+        ).first()
+        if count:
+            log.warning("%r: %d rows of batch %d belong before %d", self, count, batch_id, reached)
+        self._order.publish_text(str(batch_id), json.dumps({"reached": greatest, "behind": count}))
+
+    def order_of(self, batch_id: int) -> dict[str, int | None]:
+        """The greatest position ``reached`` after a batch, and its number of rows ``behind``."""
+        if not self._order.exists(str(batch_id)):
+            return {"reached": None, "behind": 0}
+        return json.loads(self._order.read_text(str(batch_id)))
 
     def run(self, stream: DataFrame) -> Self:
         """Process all input that has arrived and was not yet read, then stop."""
@@ -91,6 +127,19 @@ class StreamJob(ABC):
         """Keep processing new input until the returned query is stopped."""
         return self._start(stream, processingTime=f"{every_seconds} seconds")
 
+    def follow(self, query: StreamingQuery) -> None:
+        """Wait for a started query to end, calling :meth:`while_idle` between its batches."""
+        while not query.awaitTermination(IDLE_SECONDS):
+            with self._busy:
+                self.while_idle()
+
+    def while_idle(self) -> None:
+        """Do what falls due through the mere passing of time."""
+
+    def finish(self) -> Self:
+        """Declare that the input has ended, and deliver whatever was waiting for more."""
+        return self
+
     def append_table(self, name: str, schema: str, **layout) -> AppendTable:
         """An output that only grows."""
         return AppendTable(self.spark, f"{self.output}/{name}", schema, **layout)
@@ -112,9 +161,7 @@ class StreamJob(ABC):
                 "new batches would be mistaken for those already written"
             )
         if not folder.exists("job"):
-            draft = folder.new_name("_job-")
-            folder.write_text(draft, repr(self))
-            folder.rename(draft, "job")
+            folder.publish_text("job", repr(self))
         elif (owner := folder.read_text("job")) != repr(self):
             raise ProgressMismatch(f"{self.progress} belongs to {owner}, not to {self!r}")
 
@@ -132,9 +179,11 @@ class StreamJob(ABC):
 
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
         began = time.monotonic()
-        self.apply(batch, batch_id)
+        with self._busy:
+            self.apply(batch, batch_id)
+            if self.writes_text or self.prints:
+                self.announce(self.news(batch_id), batch_id)
         log.info("%r finished batch %d in %.1f s", self, batch_id, time.monotonic() - began)
-        self.after_batch(batch_id)
 
 
 class AggregatingJob(StreamJob):

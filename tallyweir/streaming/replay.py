@@ -2,19 +2,52 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
+from tallyweir.operators.slicing import max_task_rows, tasks_for
 from tallyweir.sinks.folder import Folder
 from tallyweir.streaming.job import StreamJob
 from tallyweir.workspace import together
 
+# A micro-batch gives every core one file of this many tasks' worth of rows at most.
+TASK_LOADS_PER_FILE = 4
+LEAST_BATCHES = 4
+FIRST_FILE_MS = 1_000_000_000_000
+
 
 def stream_once(job_type: type[StreamJob], stream: DataFrame, **options) -> DataFrame:
     """Run a job until the stream has no more input, and return its result."""
-    return job_type.in_new_folder(stream.sparkSession, **options).run(stream).result()
+    return job_type.in_new_folder(stream.sparkSession, **options).run(stream).finish().result()
+
+
+def stream_in_order(
+    job: StreamJob, rows: DataFrame, order: str, least_batches: int = LEAST_BATCHES
+) -> DataFrame:
+    """Stream stored rows in micro-batches of bounded size, each a range of ``order``.
+
+    A table's files need not be in any order, so the given columns are copied to files that are.
+    Their ages are then set to that order, which is the one in which Spark's file source reads.
+    """
+    spark, total = job.spark, rows.count()
+    cores = spark.sparkContext.defaultParallelism
+    most_rows = cores * TASK_LOADS_PER_FILE * max_task_rows(spark)
+    batches = max(least_batches, math.ceil(total / most_rows))
+    files_per_batch = min(cores, tasks_for(spark, total / batches))
+
+    folder = Folder(spark, job.progress)
+    copy = folder.new_name("ordered-")
+    rows.repartitionByRange(batches * files_per_batch, order).write.parquet(folder / copy)
+    files = [name for name in folder.names(copy) if name.startswith("part-")]
+    for name in files:
+        folder.set_age(f"{copy}/{name}", FIRST_FILE_MS + 1_000 * int(name.split("-")[1]))
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="9999d")
+    job.run(reader.schema(rows.schema).parquet(folder / copy)).finish()
+    folder.remove_own(copy)
+    return job.result()
 
 
 def replay(job_type: type[StreamJob], rows: DataFrame, order: str, count: int = 3) -> DataFrame:
@@ -41,10 +74,10 @@ def load_once(job_type: type[StreamJob], rows: DataFrame) -> DataFrame:
 
 
 def load_in_batches(
-    job_type: type[StreamJob], rows: DataFrame, order: str, count: int = 3
+    job_type: type[StreamJob], rows: DataFrame, order: str, count: int = 3, **options
 ) -> DataFrame:
     """Apply instalments of stored rows straight to the tables of a job, and return its result."""
-    return _load(job_type, instalments(rows, order, count))
+    return _load(job_type, instalments(rows, order, count), **options)
 
 
 def instalments(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
@@ -64,8 +97,8 @@ def instalments(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
     return [rows.where(condition) for condition in ranges]
 
 
-def _load(job_type: type[StreamJob], batches: list[DataFrame]) -> DataFrame:
-    job = job_type.in_new_folder(batches[0].sparkSession)
+def _load(job_type: type[StreamJob], batches: list[DataFrame], **options) -> DataFrame:
+    job = job_type.in_new_folder(batches[0].sparkSession, **options)
     for batch_id, batch in enumerate(batches):
         job.apply(job.prepare(batch), batch_id)
     return job.result()

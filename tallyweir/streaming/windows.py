@@ -48,6 +48,8 @@ class WindowCountJob(AggregatingJob):
             self.ticks(stream)
             .withColumn("time", seconds_after("time", CLOCK_LEAD_SECONDS))
             .withWatermark("time", f"{self.wait_seconds} seconds")
+            # A condition that also names the time is not pushed down below the watermark.
+            .where(f"IF(time IS NULL, NULL, {self.key}) IS NOT NULL")
             .groupBy(self.key, F.window("time", f"{self.window_seconds} seconds"))
             .count()
         )
@@ -75,7 +77,7 @@ class WindowCountJob(AggregatingJob):
         return max(map(int, self.closed.batches()), default=-1)
 
     def _as_output(self, counts: DataFrame) -> DataFrame:
-        return counts.where(f"{self.key} IS NOT NULL").select(
+        return counts.select(
             self.key,
             seconds_after("window.start", -CLOCK_LEAD_SECONDS).alias(self.start_column),
             F.col("count").alias(self.count_column),

@@ -4,10 +4,11 @@ import pytest
 
 from tallyweir.catalog import JOBS, QUERIES
 from tallyweir.cli import main
+from tallyweir.plans.comments.purge import CommentArchive
 from tallyweir.plans.store.error_jobs import DailyErrorLoad
 from tallyweir.plans.store.firing_jobs import CounterSnapshot
-from tallyweir.sources.tables import STORE_EVENTS
-from tests.support import assert_matches_definition, sql_frame
+from tallyweir.sources.tables import FORUM_COMMENTS, STORE_EVENTS
+from tests.support import assert_matches_definition, rows_of, sql_frame
 
 
 @pytest.fixture
@@ -54,31 +55,73 @@ def test_a_missing_folder_is_named(run, tmp_path):
 
 
 def test_app_store_job_prints_its_messages(run, odd_dir, folders):
-    printed = run("job", "app-store", **folders | {"input": STORE_EVENTS.path(odd_dir)}, print=9999)
+    printed = run("job", "app-store", "--print", **folders | {"input": STORE_EVENTS.path(odd_dir)})
     messages = sql_frame(odd_dir, "FROM ${store_report_lines}").message
     assert sorted(printed.splitlines()) == sorted("\n".join(messages).splitlines())
 
 
 def test_phone_job_prints_what_each_batch_changed(run, folders):
     (folders["input"] / "1.csv").write_text("Chat,01.03.2024,10:00:00,0:30:0\nbroken\n")
-    assert sorted(run("job", "phone", **folders, print=9).splitlines()) == [
+    assert sorted(run("job", "phone", "--print", **folders).splitlines()) == [
         "Chat 01.03.2024 10:00:00 0:30:0",
         "Chat: 1",
         "Chat: 1800 s in all",
     ]
     (folders["input"] / "2.csv").write_text("Mail,01.03.2024,10:05:00,0:0:7\n")
-    assert run("job", "phone", **folders, print=9).splitlines() == ["Mail: 1", "Mail: 7 s in all"]
+    assert run("job", "phone", "--print", **folders).splitlines() == ["Mail: 1", "Mail: 7 s in all"]
 
 
 def test_comment_job_prints_counts_and_parts(run, folders):
     (folders["input"] / "1.csv").write_text("1,0,ann,Hardware,CPU\n2,1,bob,Games,CPU\n")
-    printed = run("job", "comments", **folders, print=9)
+    printed = run("job", "comments", "--print", **folders)
     assert sorted(printed.splitlines()) == ["1970-01-01 CPU: 2", "night: +1"]
     assert "|acronym          |1970-01-01  |CPU       |2    |" in run(
         "result", "comments", output=folders["output"]
     )
 
 
+def test_the_comment_job_keeps_its_zone_across_a_restart(run, folders):
+    for count in (1, 2):
+        (folders["input"] / f"{count}.csv").write_text("1,72000000,ann,Hardware,CPU\n")
+        printed = run("job", "comments", "--print", **folders, set="zone=Asia/Tokyo")
+        assert sorted(printed.splitlines()) == [f"1970-01-02 CPU: {count}", "morning: +1"]
+    with pytest.raises(SystemExit, match="Asia/Tokyo"):
+        run("job", "comments", **folders)
+
+
+def test_an_unknown_zone_is_refused_before_anything_is_saved(run, folders):
+    with pytest.raises(SystemExit, match="Mars/Olympus"):
+        run("job", "comments-live", **folders, set="zone=Mars/Olympus")
+    assert not folders["progress"].exists()
+
+
+def test_every_comment_in_a_file_prints_its_update(run, folders):
+    (folders["input"] / "1.csv").write_text("1,0,ann,Hardware,CPU\nbroken\n2,1,bob,Games,CPU\n")
+    assert run("job", "comments-live", "--print", **folders).splitlines() == [
+        "1970-01-01 CPU: 1",
+        "Hardware: night (as coded: night)",
+        "1970-01-01 CPU: 2",
+    ]
+    (folders["input"] / "2.csv").write_text("3,2,bob,Games,CPU\n")
+    assert run("job", "comments-live", "--print", **folders) == "1970-01-01 CPU: 3\n"
+
+
+def test_the_last_hour_is_printed_when_no_more_is_to_come(run, folders):
+    (folders["input"] / "1.csv").write_text("Chat,01.03.2024,10:00:00,0:0:5\n")
+    assert run("job", "phone-live", "--print", "--more-to-come", **folders) == "Chat: 5 s in all\n"
+    (folders["input"] / "2.csv").write_text("Chat,01.03.2024,10:05:00,0:0:7\n")
+    assert run("job", "phone-live", "--print", **folders) == "Chat: 12 s in all\nChat: 2\n"
+
+
+def test_a_later_purge_names_the_folders_that_it_may_not_delete(spark, run, odd_dir, tmp_path):
+    run("load-comments", "--load-id", "1", input=FORUM_COMMENTS.path(odd_dir), output=tmp_path)
+    outdated = run("purge-accounts", "b.t|an", output=tmp_path).splitlines()
+    users = rows_of(CommentArchive(spark, tmp_path).mentions.read(), "user_name")
+    assert users.keys() == {("ann",), ("Ann",), ("",)}
+    bots = sql_frame(odd_dir, "FROM ${mentions} WHERE user_name = 'bot'")
+    assert spark.read.parquet(*outdated).where("user_name = 'bot'").count() == len(bots)
+
+
 def test_batch_loads(spark, run, odd_dir, tmp_path):
     run("snapshot", input=STORE_EVENTS.path(odd_dir), output=tmp_path / "snapshot")
     counters = CounterSnapshot(spark, tmp_path / "snapshot").counters()

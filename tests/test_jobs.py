@@ -26,6 +26,7 @@ from tests.support import assert_matches_definition, deliver, rows_of, sql_frame
 
 DEFINITIONS = {
     "app-store": "app_store_metrics_job",
+    "app-store-live": "app_store_live_job",
     "store-ingest": "store_events_ingest",
     "store-routing": "store_events_routed",
     "store-merge": "store_events_merge",
@@ -35,11 +36,13 @@ DEFINITIONS = {
     "store-error-rate": "store_error_rate_hourly",
     "store-error-spikes": "store_error_spikes",
     "comments": "acronym_comments_job",
+    "comments-live": "acronym_comments_live_job",
     "comments-ingest": "comments_csv_ingest",
     "comments-running-counts": "acronym_running_counts",
     "comments-hardware": "hardware_comments",
     "comments-hardware-peaks": "hardware_daily_peak_part",
     "phone": "phone_usage_job",
+    "phone-live": "phone_usage_live_job",
     "phone-ingest": "phone_csv_ingest",
     "phone-normalize": "phone_usage_normalized",
     "phone-band": "phone_target_band",
@@ -47,6 +50,7 @@ DEFINITIONS = {
     "phone-running-totals": "phone_usage_running",
     "phone-quota-alerts": "phone_usage_quota_alerts",
 }
+SETTINGS = {"comments-live": {"zone": "Europe/Berlin"}}
 
 
 def crash_after_first_publication(monkeypatch):
@@ -72,7 +76,7 @@ def test_job_survives_a_crash_between_its_writes(spark, odd_dir, tmp_path, monke
     first, second = len(rows) // 4, 2 * len(rows) // 3
 
     def run():
-        job = job_type(spark, tmp_path / "output", tmp_path / "progress")
+        job = job_type(spark, tmp_path / "output", tmp_path / "progress", **SETTINGS.get(name, {}))
         return job.run(table.watch(spark, str(inbox), max_files=1))
 
     deliver(inbox, rows[:first])
@@ -84,7 +88,7 @@ def test_job_survives_a_crash_between_its_writes(spark, odd_dir, tmp_path, monke
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
         crash_after_first_publication(patch)
         run()
-    assert_matches_definition(run().result(), DEFINITIONS[name], odd_dir)
+    assert_matches_definition(run().finish().result(), DEFINITIONS[name], odd_dir)
 
 
 @pytest.mark.parametrize("lost", ["output/top_three", "progress/counters"])
@@ -192,7 +196,7 @@ def test_every_usage_row_is_a_session_a_screen_row_or_set_aside(spark, odd_dir):
 def test_counts_of_untouched_dates_are_not_rewritten(spark):
     def on_days(*days):
         rows = [("1", day * 86_400_000, "ann", "Hardware", "CPU") for day in days]
-        return spark.createDataFrame(as_arrow(FORUM_COMMENTS, rows))
+        return job.prepare(spark.createDataFrame(as_arrow(FORUM_COMMENTS, rows)))
 
     job = AcronymCountsJob.in_new_folder(spark)
     job.apply(on_days(0, 1), 0)
@@ -206,22 +210,24 @@ def test_counts_of_untouched_dates_are_not_rewritten(spark):
     }
 
 
-def test_only_a_redelivery_rewrites_events_that_arrived_on_another_day(spark):
+def test_redeliveries_are_found_however_late_and_rewrite_no_event(spark, tmp_path):
     def delivery(seq, event_id, day):
         times = datetime(2024, 3, 1, tzinfo=UTC), datetime(2024, 3, day, tzinfo=UTC)
         rows = as_arrow(STORE_EVENTS, [(seq, event_id, "shop", "app", "install", *times)])
         return job.prepare(spark.createDataFrame(rows))
 
-    job = EventMergeJob.in_new_folder(spark)
+    job = EventMergeJob(spark, tmp_path, tmp_path / "progress")
     job.apply(delivery(20, None, day=2), 0)
     job.apply(delivery(30, "", day=3), 1)
-    assert job.events.changed_by(1) == {"2024-03-01_2024-03-03"}
+    events = data_files(tmp_path / "events")
     job.apply(delivery(90, "", day=30), 2)
-    for _ in range(2):
-        job.apply(delivery(10, None, day=1), 3)
-    assert job.events.locations().keys() == {"2024-03-01_2024-03-01", "2024-03-01_2024-03-03"}
-    merged = rows_of(job.result(), "event_id", "first_seq", "deliveries")
-    assert merged == {(None, 10, 2): 1, ("", 30, 2): 1}
+    job.apply(delivery(10, None, day=1), 3)
+    written = data_files(tmp_path)
+    job.apply(delivery(10, None, day=1), 3)
+    assert data_files(tmp_path) == written and data_files(tmp_path / "events") == events
+    delay = "unix_seconds(first_arrival) - unix_seconds(event_time)"
+    merged = job.result().selectExpr("event_id", "first_seq", "deliveries", delay)
+    assert rows_of(merged) == {(None, 10, 2, 0): 1, ("", 30, 2, 2 * 86_400): 1}
 
 
 def test_late_errors_withdraw_a_spike_after_midnight(spark):

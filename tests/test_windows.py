@@ -1,15 +1,17 @@
 """Windows that a watermark closes."""
 
+import threading
 import time
 
 import pytest
+from pyspark.sql.streaming import StreamingQueryListener
 
-from tallyweir.catalog import QUERIES
+from tallyweir.catalog import JOBS, QUERIES
 from tallyweir.plans.definitions import expand
 from tallyweir.plans.phone.jobs import HourlySessionsJob
 from tallyweir.plans.store.error_jobs import WallClockErrorsJob, WatermarkedErrorsJob
 from tallyweir.sources.tables import PHONE_USAGE, STORE_EVENTS
-from tallyweir.streaming.replay import replay
+from tallyweir.streaming.replay import replay, stream_once
 from tests.odd_tables import as_arrow
 from tests.support import as_frame, assert_same_table, connect, deliver, sql_frame
 
@@ -28,17 +30,45 @@ ERROR_BOUNDS = """
 """
 
 
+class StateSizes(StreamingQueryListener):
+    """Notes the most rows of state that any batch has written or kept."""
+
+    def __init__(self):
+        self.peak, self.ended = 0, threading.Event()
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        for state in event.progress.stateOperators:
+            self.peak = max(self.peak, state.numRowsTotal, state.numRowsUpdated)
+
+    def onQueryTerminated(self, event):
+        self.ended.set()
+
+
+def late_rows_lost(result, job_type, data_dir, bounds):
+    """The number of rows that are missing from the counts, all of which must be late."""
+    keys = [job_type.key, job_type.start_column]
+    both = sql_frame(data_dir, bounds).merge(result, "outer", keys, validate="1:1").fillna(0)
+    counted = both[job_type.count_column]
+    assert counted.between(both.on_time, both.everything).all()
+    assert (result[job_type.count_column] > 0).all()
+    return both.everything.sum() - counted.sum()
+
+
 @pytest.mark.parametrize(
     ("name", "statement"),
     [
-        ("store_errors_watermarked", "SELECT * EXCLUDE window_end FROM ${store_errors_tumbling}"),
-        ("phone_usage_hourly_stream", "SELECT * EXCLUDE hour_end FROM ${phone_usage_hourly}"),
+        ("store-errors", "SELECT * EXCLUDE window_end FROM ${store_errors_tumbling}"),
+        ("phone-hourly", "SELECT * EXCLUDE hour_end FROM ${phone_usage_hourly}"),
     ],
 )
 def test_nothing_is_late_within_one_batch(spark, data_dir, name, statement):
     with connect(data_dir) as database:
         expected = database.sql(expand(statement)).to_arrow_table()
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected)
+    job_type, table = JOBS[name]
+    assert_same_table(stream_once(job_type, table.stream(spark, data_dir)).toArrow(), expected)
 
 
 @pytest.mark.parametrize(
@@ -51,11 +81,27 @@ def test_nothing_is_late_within_one_batch(spark, data_dir, name, statement):
 )
 def test_only_late_rows_are_lost_across_batches(spark, odd_dir, job_type, table, bounds):
     result = as_frame(replay(job_type, table.read(spark, odd_dir), "seq"))
-    keys = [job_type.key, job_type.start_column]
-    both = sql_frame(odd_dir, bounds).merge(result, "outer", keys, validate="1:1").fillna(0)
-    counted = both[job_type.count_column]
-    assert counted.between(both.on_time, both.everything).all()
-    assert counted.sum() < both.everything.sum() and (result[job_type.count_column] > 0).all()
+    assert late_rows_lost(result, job_type, odd_dir, bounds) > 0
+
+
+@pytest.mark.parametrize(
+    ("name", "job_type", "bounds"),
+    [
+        ("phone_usage_hourly_stream", HourlySessionsJob, HOUR_BOUNDS),
+        ("store_errors_watermarked", WatermarkedErrorsJob, ERROR_BOUNDS),
+    ],
+    ids=["hours", "errors"],
+)
+def test_the_queries_keep_only_a_part_of_the_windows(spark, data_dir, name, job_type, bounds):
+    sizes = StateSizes()
+    spark.streams.addListener(sizes)
+    try:
+        result = as_frame(QUERIES[name](spark, data_dir))
+        assert sizes.ended.wait(30)
+    finally:
+        spark.streams.removeListener(sizes)
+    late_rows_lost(result, job_type, data_dir, bounds)
+    assert 0 < sizes.peak < len(result) / 2
 
 
 def test_hours_close_once_and_open_ones_go_on_after_a_stop(spark, tmp_path):
@@ -73,6 +119,16 @@ def test_hours_close_once_and_open_ones_go_on_after_a_stop(spark, tmp_path):
     assert run_with("00:30:00", "01:30:00", "05:00:00") == [[(0, 2), (1, 3)], [(5, 1)]]
 
 
+def test_events_other_than_errors_close_windows_but_keep_no_state(spark, tmp_path):
+    micros = {"error": 0, "install": 11_000_000}
+    rows = [(time, None, "shop", "app", kind, time, 0) for kind, time in micros.items()]
+    deliver(tmp_path / "inbox", as_arrow(STORE_EVENTS, rows))
+    job = WatermarkedErrorsJob.in_new_folder(spark)
+    job.run(STORE_EVENTS.watch(spark, str(tmp_path / "inbox")))
+    assert job.closed.read().count() == 1
+    assert spark.read.format("statestore").load(job.checkpoint).isEmpty()
+
+
 def test_wall_clock_counts_go_on_after_a_restart(spark, odd_dir):
     result = replay(WallClockErrorsJob, STORE_EVENTS.read(spark, odd_dir), "seq", count=2)
     counts = as_frame(result)
@@ -80,9 +136,17 @@ def test_wall_clock_counts_go_on_after_a_restart(spark, odd_dir):
     assert counts.errors.sum() == sql_frame(odd_dir, "FROM ${arrival_errors}").errors.sum()
 
 
-def test_wall_clock_windows_hold_every_error_at_the_time_of_the_run(spark, odd_dir):
-    began = time.time()
+def test_wall_clock_windows_hold_every_error_at_the_time_of_the_run(spark, odd_dir, monkeypatch):
+    began, apply = time.time(), WallClockErrorsJob.apply
+
+    def apply_and_let_the_first_window_pass(job, batch, batch_id):
+        window_end = (time.time() // 10 + 1) * 10
+        apply(job, batch, batch_id)
+        time.sleep(0 if batch_id else max(window_end - time.time(), 0))
+
+    monkeypatch.setattr(WallClockErrorsJob, "apply", apply_and_let_the_first_window_pass)
     result = as_frame(QUERIES["store_errors_wall_clock"](spark, odd_dir))
+    assert result.window_start.nunique() > 1
     for start in result.window_start:
         assert start.timestamp() % 10 == 0 and began - 10 < start.timestamp() <= time.time()
     truth = sql_frame(odd_dir, "FROM ${arrival_errors}")
