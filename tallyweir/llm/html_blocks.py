@@ -168,7 +168,7 @@ class _Splitter(HTMLParser):
         self._linked = 0
 
     def _close_from(self, depth: int) -> None:
-        """Close elements. Text counts in full for its container, and halves with each further one."""
+        """Close elements. Text counts in full for its container, and halves further out."""
         while len(self._open) > depth:
             if self._open[-1].is_block:
                 self._end_block()

@@ -83,7 +83,7 @@ def _without(block: Block, roles: int) -> Block:
 
 
 def _layout(random: Random, texts: Sequence[str], hidden: int) -> str:
-    """A random page. Undeclared furniture looks like furniture; declared, it may look like prose."""
+    """A random page. Its furniture may look like prose, unless all roles are to be hidden."""
     disguised = hidden != CONTENT | FURNITURE
     furniture_roles = [role for role, bit in ROLES.items() if bit & FURNITURE]
 

@@ -87,7 +87,7 @@ def remove_repeats(
 
 
 def _splitters(leads: DataFrame, shared: DataFrame, windows: Windows, size: int) -> list[bytes]:
-    """Evenly spaced members of the sorted sample, cut short wherever they need not split a group."""
+    """Evenly spaced members of the sorted sample, cut short unless they must split a group."""
     suffixes = shared.agg(F.sum("count")).first()[0] or 0
     buckets = min(MAX_BUCKETS, max(shuffle_partitions(leads), math.ceil(suffixes / size)))
     step = max(1, math.ceil(suffixes / SAMPLE_EVERY / buckets))

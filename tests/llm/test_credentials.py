@@ -40,7 +40,8 @@ def test_sample_documents(spark, sample_dir, sample_docs):
         listed = ["{}:{}:{}".format(*span) for span in spans]
         assert result["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert all(result[f"n_{kind}"] == sum(s[0] == kind for s in spans) for kind in RULES)
-        assert set(listed) <= set(result["spans"].split(",")) and bool(spans) == bool(result["spans"])
+        assert set(listed) <= set(result["spans"].split(","))
+        assert bool(spans) == bool(result["spans"])
 
 
 def test_certain_matches_in_random_fragments(spark):

@@ -61,7 +61,8 @@ def test_blocks(page, blocks):
 
 def test_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
-    network = BiLstm({k: 10.0 * v.astype(float) for k, v in BiLstm.new(5, 3, random).weights.items()})
+    weights = BiLstm.new(5, 3, random).weights
+    network = BiLstm({name: 10 * value.astype(float) for name, value in weights.items()})
     batch = Batch(random.normal(size=(9, 5)), random.integers(2, size=9), [2, 0, 4, 3])
 
     def loss():

@@ -38,10 +38,10 @@ def encoder():
 
 def expected_pieces(rows, ids_of, capacity):
     for doc in rows:
-        ids = [*ids_of(doc["text"]), 0]
+        ids = np.array([*ids_of(doc["text"]), 0], "<u4")
         for piece, end in enumerate(reversed(range(len(ids), 0, -capacity))):
             start = max(end - capacity, 0)
-            yield doc["doc_id"], piece, start, end - start, np.array(ids[start:end], "<u4").tobytes()
+            yield doc["doc_id"], piece, start, end - start, ids[start:end].tobytes()
 
 
 def count_sequences(pieces, capacity):

@@ -58,9 +58,10 @@ def test_the_mix_has_half_as_many_words_again(after):
 def test_the_pieces_spell_every_row_of_the_mix(after):
     tokenizer = Tokenizer.from_str(definition())
     copies, ids = Counter(doc.doc_id for doc in after["mixing"]), {}
-    for piece, count in sorted(Counter((p.doc_id, p.piece, p.ids) for p in after["packing"]).items()):
-        assert count == copies[piece[0]]
-        ids.setdefault(piece[0], []).extend(np.frombuffer(piece[2], "<u4").tolist())
+    pieces = Counter((piece.doc_id, piece.piece, piece.ids) for piece in after["packing"])
+    for (doc_id, _, data), count in sorted(pieces.items()):
+        assert count == copies[doc_id]
+        ids.setdefault(doc_id, []).extend(np.frombuffer(data, "<u4").tolist())
     assert all(tokenizer.decode(ids[doc.doc_id][:-1]) == doc.text for doc in after["mixing"])
 
 

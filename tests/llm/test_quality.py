@@ -70,7 +70,8 @@ def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
 def test_the_bounds_of_the_rules_without_any_trusted_text(spark, no_docs):
     distinct = [" ".join(f"w{n}" for n in range(count)) for count in (9, 10, 39, 40)]
     docs = numbered(spark, [*distinct[:2], *(f"a b c d e {t} a b c d e" for t in distinct[2:])])
-    assert rows_of(keep_quality(docs, fit_quality_model(docs, no_docs)), "doc_id").keys() == {(1,), (3,)}
+    kept = keep_quality(docs, fit_quality_model(docs, no_docs))
+    assert rows_of(kept, "doc_id").keys() == {(1,), (3,)}
 
 
 def test_awkward_rows(awkward):
