@@ -15,7 +15,7 @@ from tallyweir.workspace import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what fails the rules, as null and empty texts do, or is unlike the text labelled good."""
+    """Drop what fails the rules, as null and empty texts do, or is unlike trusted text."""
     trusted = quality.trusted_ids(LABELS.read(spark, sf_dir))
     return quality.keep_quality(docs, quality.fit_quality_model(docs, trusted))
 
