@@ -90,8 +90,8 @@ def _cut_into_pieces(
     for load in loads(batches, TEXT_BYTES_PER_LOAD):
         encoder = encoder or Encoder(definition)
         dtype = "<u2" if max(encoder.vocabulary_size - 1, end_id) < 2**16 else "<u4"
-        rows, chunks = zip(*text_chunks(load["text"]))
-        for part, (ids, counts) in zip(rows, encoder.encode(chunks)):
+        doc_ids = load["doc_id"].combine_chunks()
+        for ids, counts in encoder.encode(texts for _, texts in text_chunks(load["text"])):
             ids = np.insert(ids, np.cumsum(counts), end_id).astype(dtype)
             pieces = counts // capacity + 1
             owner = np.repeat(np.arange(len(counts)), pieces)
@@ -100,13 +100,14 @@ def _cut_into_pieces(
             start = np.maximum(end - capacity, 0)
             yield pa.record_batch(
                 {
-                    "doc_id": load["doc_id"][part].combine_chunks().take(owner),
+                    "doc_id": doc_ids.take(owner),
                     "piece": piece.astype(np.int32),
                     "start": start,
                     "length": end - start,
                     "ids": _binaries(ids, end - start),
                 }
             )
+            doc_ids = doc_ids[len(counts) :]
 
 
 def _pack_pool(

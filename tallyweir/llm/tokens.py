@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, pairwise
 
 import numpy as np
@@ -39,16 +39,18 @@ class Encoder:
         self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
-    def encode(self, chunks: Sequence[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def encode(self, chunks: Iterable[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each chunk of texts: all their ids in one array, and how many each text has."""
         if not self._cuts_are_safe:
             yield from map(self._encode_whole, chunks)
             return
         fragments, firsts = zip(*map(_cut, chunks))
-        coded = pa.concat_arrays(fragments).dictionary_encode()
+        edges = offsets([len(chunk) for chunk in fragments])
+        coded = pa.chunked_array(fragments).unify_dictionaries().combine_chunks()
+        del fragments
         ids, bounds = self._encode_fragments(coded.dictionary)
         sizes, numbers = np.diff(bounds), coded.indices.to_numpy()
-        for (start, stop), first in zip(pairwise(offsets([len(f) for f in fragments])), firsts):
+        for (start, stop), first in zip(pairwise(edges), firsts):
             lengths = sizes[numbers[start:stop]]
             places = expand(bounds[numbers[start:stop]], lengths)
             yield ids[places], np.diff(offsets(lengths)[first])
@@ -78,7 +80,7 @@ class Encoder:
         return ids, np.searchsorted(offsets(self._token_bytes[ids]), bounds)
 
 
-def _cut(texts: list[bytes]) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+def _cut(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The fragments of some texts, and the number of each text's first (and of all at the end)."""
     data, bounds = b"".join(texts), offsets([len(text) for text in texts])
     codes = np.frombuffer(b" " + data + b"  ", np.uint8)
@@ -91,7 +93,7 @@ def _cut(texts: list[bytes]) -> tuple[pa.LargeBinaryArray, np.ndarray]:
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
     fragments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-    return fragments, np.searchsorted(cuts, bounds)
+    return fragments.dictionary_encode(), np.searchsorted(cuts, bounds)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
