@@ -54,13 +54,17 @@ class AppStoreMetricsJob(StoreMetricsJob):
     ``top_three`` gets each store's three largest counters after every 100 installs or 50
     uninstalls. ``errors`` has its errors per ten seconds of arrival, up to the newest window.
     ``quarantine`` gets the events that lack a required field, and ``text`` every refresh and every
-    count that a batch has changed.
+    count that a batch has changed. An event without an arrival time arrives when its batch begins.
     """
 
     def declare_tables(self) -> None:
         super().declare_tables()
         self.errors = ArrivalWindows(self.spark, f"{self.output}/errors")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        arrival = F.coalesce("arrival_time", F.current_timestamp())
+        return super().prepare(stream).withColumn("arrival_time", arrival)
+
     def count_errors(self, errors: DataFrame, batch_id: int) -> None:
         self.errors.add(errors, batch_id)
 

@@ -46,6 +46,16 @@ def test_every_message_is_written_and_a_repeated_batch_adds_none(spark, sample_d
             record.unlink()
 
 
+def test_events_without_an_arrival_time_arrive_now_also_after_a_restart(spark, tmp_path):
+    began = time.time()
+    for _ in range(2):
+        deliver_errors(tmp_path / "inbox", "a")
+        job = AppStoreMetricsJob(spark, tmp_path / "output", tmp_path / "progress")
+        job.run(STORE_EVENTS.watch(spark, str(tmp_path / "inbox")))
+    total, first = job.result().selectExpr("sum(total)", "unix_seconds(min(window_start))").first()
+    assert total == 2 and began - 10 < first <= time.time()
+
+
 def test_each_wall_clock_window_is_reported_once(spark, tmp_path, clock):
     def run_at(second, *stores):
         clock.now = second
