@@ -121,6 +121,8 @@ class CommentsLiveJob(ZonedCommentsJob):
     ``quarantine`` gets the lines that can't be read, and ``text`` every row of both outputs.
     """
 
+    needs_order = True
+
     def declare_tables(self) -> None:
         super().declare_tables()
         self.changes = self.append_table("changes", UPDATES_SCHEMA, rebalance=False)

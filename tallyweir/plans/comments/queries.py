@@ -21,13 +21,13 @@ from tallyweir.plans.comments.jobs import (
 )
 from tallyweir.plans.comments.purge import CommentArchive
 from tallyweir.sources.tables import COMMENT_LINES, FORUM_COMMENTS
-from tallyweir.streaming.replay import load_in_batches, stream_in_order, stream_once
+from tallyweir.streaming.replay import load_in_batches, stream_in_order, stream_table
 from tallyweir.workspace import new_folder
 
 
 def acronym_comments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job: from CSV lines to daily acronym counts and Hardware activity."""
-    return stream_once(AcronymCommentsJob, COMMENT_LINES.stream(spark, data_dir))
+    return stream_table(AcronymCommentsJob, spark, COMMENT_LINES, data_dir)
 
 
 def acronym_comments_live_job(
@@ -48,7 +48,7 @@ def comments_account_purge(spark: SparkSession, data_dir: str, suffix: str = "_b
 
 def comments_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV lines into a typed table, and tell what became of each line."""
-    return stream_once(CommentIngestJob, COMMENT_LINES.stream(spark, data_dir))
+    return stream_table(CommentIngestJob, spark, COMMENT_LINES, data_dir)
 
 
 def acronym_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def acronym_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def acronym_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a change log with the acronym's new daily count for every mention."""
-    return stream_once(RunningCountsJob, FORUM_COMMENTS.stream(spark, data_dir))
+    return stream_table(RunningCountsJob, spark, FORUM_COMMENTS, data_dir)
 
 
 def acronym_counts_local_time(
@@ -103,7 +103,7 @@ def acronym_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hardware_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all rows to a main output, and return the unchanged copy of the Hardware rows."""
-    return stream_once(HardwareCopyJob, FORUM_COMMENTS.stream(spark, data_dir))
+    return stream_table(HardwareCopyJob, spark, FORUM_COMMENTS, data_dir)
 
 
 def hardware_day_part_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def hardware_day_part_agreement(spark: SparkSession, data_dir: str) -> DataFrame
 
 def hardware_daily_peak_part(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the busiest part of each day in the Hardware topic."""
-    return stream_once(HardwarePeaksJob, FORUM_COMMENTS.stream(spark, data_dir))
+    return stream_table(HardwarePeaksJob, spark, FORUM_COMMENTS, data_dir)
 
 
 def hardware_acronyms_by_day_part(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,7 @@ class PhoneUsageJob(LinesJob):
     ``text`` gets every band row, and every count and total that a batch has changed.
     """
 
+    needs_order = True
     writes_text = True
 
     def declare_tables(self) -> None:

@@ -116,6 +116,8 @@ class RunningUsageJob(StreamJob):
     The state sums up an app's past as one session, which goes ahead of those of the next batch.
     """
 
+    needs_order = True
+
     def declare_tables(self) -> None:
         self.changes = self.append_table("changes", CHANGES_SCHEMA, rebalance=False)
         self.so_far = self.state_table("so_far", SO_FAR_SCHEMA)
@@ -148,6 +150,8 @@ class RunningUsageJob(StreamJob):
 class QuotaAlertsJob(StreamJob):
     """Appends to ``alerts`` whenever an app has gathered another ``quota_seconds`` of use."""
 
+    needs_order = True
+
     quota_seconds: int = QUOTA_SECONDS
 
     def declare_tables(self) -> None:

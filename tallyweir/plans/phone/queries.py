@@ -22,13 +22,13 @@ from tallyweir.plans.phone.jobs import (
 )
 from tallyweir.sinks.text import write_messages
 from tallyweir.sources.tables import PHONE_LINES, PHONE_USAGE
-from tallyweir.streaming.replay import load_once, replay, stream_in_order, stream_once
+from tallyweir.streaming.replay import load_once, replay, stream_in_order, stream_table
 from tallyweir.workspace import new_folder
 
 
 def phone_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job: from CSV lines to hourly counts, totals and the sessions in the band."""
-    return stream_once(PhoneUsageJob, PHONE_LINES.stream(spark, data_dir))
+    return stream_table(PhoneUsageJob, spark, PHONE_LINES, data_dir)
 
 
 def phone_usage_live_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def phone_usage_live_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phone_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV lines into a table of sessions, and tell what became of each line."""
-    return stream_once(PhoneIngestJob, PHONE_LINES.stream(spark, data_dir))
+    return stream_table(PhoneIngestJob, spark, PHONE_LINES, data_dir)
 
 
 def phone_usage_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,12 +99,12 @@ def phone_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phone_usage_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a change log with the app's new total for every session."""
-    return stream_once(RunningUsageJob, PHONE_USAGE.stream(spark, data_dir))
+    return stream_table(RunningUsageJob, spark, PHONE_USAGE, data_dir)
 
 
 def phone_usage_quota_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert whenever an app has gathered another hour of use."""
-    return stream_once(QuotaAlertsJob, PHONE_USAGE.stream(spark, data_dir))
+    return stream_table(QuotaAlertsJob, spark, PHONE_USAGE, data_dir)
 
 
 def phone_app_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,7 @@ class ThresholdJob(StreamJob):
     and rewrites only the parts of its own keys.
     """
 
+    needs_order = True
     trigger_key: ClassVar[str] = "store_name"
     state_parts: ClassVar[int] = 4096
 

@@ -31,7 +31,7 @@ from tallyweir.plans.store.metrics_job import AppStoreLiveJob, AppStoreMetricsJo
 from tallyweir.plans.store.retention import RetentionJob
 from tallyweir.sinks.text import write_messages
 from tallyweir.sources.tables import STORE_EVENTS
-from tallyweir.streaming.replay import load_in_batches, replay, stream_in_order, stream_once
+from tallyweir.streaming.replay import load_in_batches, replay, stream_in_order, stream_table
 from tallyweir.workspace import new_folder
 
 # All that a replay has to deliver to the leaderboard and error jobs.
@@ -40,7 +40,7 @@ COUNTED = ("seq", *REQUIRED_FIELDS)
 
 def app_store_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job: top-three refreshes and ten-second error counts from one stream."""
-    return stream_once(AppStoreMetricsJob, STORE_EVENTS.stream(spark, data_dir))
+    return stream_table(AppStoreMetricsJob, spark, STORE_EVENTS, data_dir)
 
 
 def app_store_live_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +51,12 @@ def app_store_live_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_events_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the stream by event date, quarantine incomplete events, and account for all rows."""
-    return stream_once(EventIngestJob, STORE_EVENTS.stream(spark, data_dir))
+    return stream_table(EventIngestJob, spark, STORE_EVENTS, data_dir)
 
 
 def store_events_routed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop page views and send each other event to either the error or the main output."""
-    return stream_once(EventRoutingJob, STORE_EVENTS.stream(spark, data_dir))
+    return stream_table(EventRoutingJob, spark, STORE_EVENTS, data_dir)
 
 
 def store_events_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def store_top_three_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_top_three_by_type_on_fire(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the three most installed and three most uninstalled apps at every refresh."""
-    return stream_once(TopThreeByTypeJob, STORE_EVENTS.stream(spark, data_dir))
+    return stream_table(TopThreeByTypeJob, spark, STORE_EVENTS, data_dir)
 
 
 def store_leaderboard_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,12 +132,12 @@ def store_top_three_from_snapshot(spark: SparkSession, data_dir: str) -> DataFra
     """Backfill up to the latest arrival day, and stream that day's refreshes from the snapshot."""
     path = new_folder(spark, "counter-snapshot")
     CounterSnapshot(spark, path).save(before_latest_day(STORE_EVENTS.read(spark, data_dir)))
-    return stream_once(TopThreeJob, STORE_EVENTS.stream(spark, data_dir), snapshot=path)
+    return stream_table(TopThreeJob, spark, STORE_EVENTS, data_dir, snapshot=path)
 
 
 def app_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert at every 100 installs or 50 uninstalls of an app, naming the leading store."""
-    return stream_once(AppAlertsJob, STORE_EVENTS.stream(spark, data_dir))
+    return stream_table(AppAlertsJob, spark, STORE_EVENTS, data_dir)
 
 
 def store_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,12 +177,12 @@ def store_errors_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_error_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each store's hourly error rate and its worst ten seconds."""
-    return stream_once(ErrorRateJob, STORE_EVENTS.stream(spark, data_dir))
+    return stream_table(ErrorRateJob, spark, STORE_EVENTS, data_dir)
 
 
 def store_error_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream alerts for the windows whose errors jump above the last five minutes."""
-    return stream_once(ErrorSpikesJob, STORE_EVENTS.stream(spark, data_dir))
+    return stream_table(ErrorSpikesJob, spark, STORE_EVENTS, data_dir)
 
 
 def store_error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +209,7 @@ def store_top_three_all_time_by_type(spark: SparkSession, data_dir: str) -> Data
 
 def store_top_three_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the same two lists on a stream, with a fixed number of counters per store."""
-    return stream_once(apps.FrequentAppsJob, STORE_EVENTS.stream(spark, data_dir))
+    return stream_table(apps.FrequentAppsJob, spark, STORE_EVENTS, data_dir)
 
 
 def store_top_three_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+BATCH_BYTES_PER_CORE = 2**28
+# By default a file source forgets files that are a week older than the newest.
+ANY_AGE = "99999d"
+
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table that lies in a data folder as ``<name>.parquet``, a file or a folder."""
+    """A Parquet table that lies in a data folder as ``<name>.parquet``, a file or a folder.
+
+    ``order`` names the column that gives the order of arrival, if there is one.
+    """
 
     name: str
     schema: str
+    order: str | None = None
 
     def path(self, data_dir: str) -> str:
         """Where the table lies in ``data_dir``."""
@@ -27,11 +35,15 @@ class Table:
         """Read rows of this kind from any Parquet file or folder."""
         return spark.read.schema(self.schema).parquet(path)
 
-    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Stream the stored table in one micro-batch, since its files need not be in order."""
+    def stream(self, spark: SparkSession, data_dir: str, any_order: bool = False) -> DataFrame:
+        """Stream the stored table: in one micro-batch, since its files need not be in order, or
+        with ``any_order`` in batches of bounded size."""
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", ANY_AGE)
+        if any_order:
+            cores = spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
         # The file source accepts a single file only if it is named by a pattern.
-        pattern = self.path(data_dir).removesuffix(".parquet") + ".{parquet}"
-        return self.watch(spark, pattern)
+        return reader.parquet(self.path(data_dir).removesuffix(".parquet") + ".{parquet}")
 
     def watch(self, spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
         """Stream the Parquet files that arrive in ``folder``, oldest first."""
@@ -50,6 +62,7 @@ STORE_EVENTS = Table(
     "store_events",
     "seq BIGINT, event_id STRING, store_name STRING, app_id STRING, event_type STRING, "
     "event_time TIMESTAMP, arrival_time TIMESTAMP",
+    order="seq",
 )
 FORUM_COMMENTS = Table(
     "forum_comments",
@@ -58,6 +71,7 @@ FORUM_COMMENTS = Table(
 PHONE_USAGE = Table(
     "phone_usage",
     "seq BIGINT, app_name STRING, usage_date STRING, usage_time STRING, duration STRING",
+    order="seq",
 )
-COMMENT_LINES = Table("comment_lines", LINES)
-PHONE_LINES = Table("phone_lines", LINES)
+COMMENT_LINES = Table("comment_lines", LINES, order="line_id")
+PHONE_LINES = Table("phone_lines", LINES, order="line_id")

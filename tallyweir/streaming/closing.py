@@ -22,6 +22,7 @@ class ClosingJob(StreamJob):
     start_column: ClassVar[str]
     count_column: ClassVar[str]
 
+    needs_order = True
     writes_text = True
 
     def declare_tables(self) -> None:

@@ -7,6 +7,8 @@ import logging
 import threading
 import time
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import ClassVar, Self
 
@@ -22,6 +24,12 @@ from tallyweir.workspace import new_folder
 log = logging.getLogger(__name__)
 
 IDLE_SECONDS = 1
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class ProgressMismatch(ValueError):
@@ -37,8 +45,8 @@ class StreamJob(ABC):
     so a job that failed between two writes simply completes the batch when it is started again.
 
     Further fields of a subclass are its settings, which must stay the same across restarts.
-    With ``writes_text`` every message of each batch goes to the output ``text``, and with
-    ``prints`` from there to the console as well.
+    ``needs_order`` says that its result depends on the order of the batches. With ``writes_text``
+    every message of each batch goes to the output ``text``, and with ``prints`` to the console too.
     """
 
     spark: SparkSession = field(repr=False)
@@ -46,6 +54,7 @@ class StreamJob(ABC):
     progress: str = field(repr=False)
 
     output_mode: ClassVar[str] = "append"
+    needs_order: ClassVar[bool] = False
     writes_text: ClassVar[bool] = False
 
     def __post_init__(self) -> None:
@@ -187,7 +196,10 @@ class StreamJob(ABC):
 
 
 class AggregatingJob(StreamJob):
-    """A job whose prepared stream is an aggregation in Spark's state store, with one output."""
+    """A job whose prepared stream is an aggregation in Spark's state store, with one output.
+
+    The state is kept in RocksDB, off the heap, unless the session names a provider itself.
+    """
 
     output_mode = "update"
 
@@ -195,9 +207,26 @@ class AggregatingJob(StreamJob):
     def has(self, batch_id: int) -> bool:
         """Tell whether the output already holds a batch."""
 
+    def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        with _defaults(self.spark, STATE_STORE_SETTINGS):
+            return super()._start(stream, **trigger)
+
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
         if self.has(batch_id):
             # Spark saves the state by computing the batch, so that must happen all the same.
             batch.write.format("noop").mode("append").save()
         else:
             super()._deliver(batch, batch_id)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings for a while. A query that starts meanwhile keeps its own copy."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import math
-from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.operators.slicing import max_task_rows, tasks_for
 from tallyweir.sinks.folder import Folder
+from tallyweir.sources.tables import ANY_AGE, Table
 from tallyweir.streaming.job import StreamJob
-from tallyweir.workspace import together
 
 # A micro-batch gives every core one file of this many tasks' worth of rows at most.
 TASK_LOADS_PER_FILE = 4
@@ -24,48 +23,54 @@ def stream_once(job_type: type[StreamJob], stream: DataFrame, **options) -> Data
     return job_type.in_new_folder(stream.sparkSession, **options).run(stream).finish().result()
 
 
+def stream_table(
+    job_type: type[StreamJob], spark: SparkSession, table: Table, data_dir: str, **options
+) -> DataFrame:
+    """Run a job over a stored table in micro-batches of bounded size, and return its result.
+
+    The files are streamed where they lie, unless the job needs several batches in order.
+    """
+    if not job_type.needs_order:
+        return stream_once(job_type, table.stream(spark, data_dir, any_order=True), **options)
+    rows = table.read(spark, data_dir)
+    if rows.count() <= _rows_per_batch(spark):
+        return stream_once(job_type, table.stream(spark, data_dir), **options)
+    return stream_in_order(job_type.in_new_folder(spark, **options), rows, table.order, 1)
+
+
 def stream_in_order(
-    job: StreamJob, rows: DataFrame, order: str, least_batches: int = LEAST_BATCHES
+    job: StreamJob, rows: DataFrame, order: str, least_batches: int = LEAST_BATCHES, runs: int = 1
 ) -> DataFrame:
     """Stream stored rows in micro-batches of bounded size, each a range of ``order``.
 
     A table's files need not be in any order, so the given columns are copied to files that are.
     Their ages are then set to that order, which is the one in which Spark's file source reads.
+    With several ``runs`` the job stops after each share of the files, and is started again.
     """
     spark, total = job.spark, rows.count()
-    cores = spark.sparkContext.defaultParallelism
-    most_rows = cores * TASK_LOADS_PER_FILE * max_task_rows(spark)
-    batches = max(least_batches, math.ceil(total / most_rows))
-    files_per_batch = min(cores, tasks_for(spark, total / batches))
+    batches = max(least_batches, math.ceil(total / _rows_per_batch(spark)))
+    files_per_batch = min(spark.sparkContext.defaultParallelism, tasks_for(spark, total / batches))
 
     folder = Folder(spark, job.progress)
     copy = folder.new_name("ordered-")
-    rows.repartitionByRange(batches * files_per_batch, order).write.parquet(folder / copy)
-    files = [name for name in folder.names(copy) if name.startswith("part-")]
-    for name in files:
-        folder.set_age(f"{copy}/{name}", FIRST_FILE_MS + 1_000 * int(name.split("-")[1]))
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="9999d")
-    job.run(reader.schema(rows.schema).parquet(folder / copy)).finish()
+    ranges = rows.repartitionByRange(batches * files_per_batch, order)
+    ranges.write.option("maxRecordsPerFile", 0).parquet(folder / copy)
+    names = (name for name in folder.names(copy) if name.startswith("part-"))
+    files = list(enumerate(sorted(names, key=lambda name: int(name.split("-")[1]))))
+    folder.make(f"{copy}/inbox")
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
+    for run in range(runs):
+        for number, name in files[run * len(files) // runs : (run + 1) * len(files) // runs]:
+            folder.set_age(f"{copy}/{name}", FIRST_FILE_MS + 1_000 * number)
+            folder.rename(f"{copy}/{name}", f"{copy}/inbox/{name}")
+        job.run(reader.schema(rows.schema).parquet(folder / f"{copy}/inbox"))
     folder.remove_own(copy)
-    return job.result()
+    return job.finish().result()
 
 
 def replay(job_type: type[StreamJob], rows: DataFrame, order: str, count: int = 3) -> DataFrame:
-    """Deliver stored rows as files, one instalment at a time, and return the job's result.
-
-    The job stops after each instalment and restarts from its saved progress for the next.
-    """
-    spark = rows.sparkSession
-    job = job_type.in_new_folder(spark)
-    folder = Folder(spark, job.progress)
-    copy = folder.new_name("replay-")
-    parts = enumerate(instalments(rows, order, count))
-    together(spark, *(partial(part.write.parquet, folder / f"{copy}/{n}") for n, part in parts))
-    for number in range(count):
-        folder.rename(f"{copy}/{number}", f"{copy}/inbox/{number}")
-        job.run(spark.readStream.schema(rows.schema).parquet(folder / f"{copy}/inbox/*"))
-    folder.remove_own(copy)
-    return job.result()
+    """Stream stored rows in ``count`` instalments, restarting the job from its saved progress."""
+    return stream_in_order(job_type.in_new_folder(rows.sparkSession), rows, order, count, count)
 
 
 def load_once(job_type: type[StreamJob], rows: DataFrame) -> DataFrame:
@@ -97,6 +102,10 @@ def instalments(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
     return [rows.where(condition) for condition in ranges]
 
 
+def _rows_per_batch(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism * TASK_LOADS_PER_FILE * max_task_rows(spark)
+
+
 def _load(job_type: type[StreamJob], batches: list[DataFrame], **options) -> DataFrame:
     job = job_type.in_new_folder(batches[0].sparkSession, **options)
     for batch_id, batch in enumerate(batches):

@@ -26,6 +26,7 @@ class WindowCountJob(AggregatingJob):
     """
 
     output_mode = "append"
+    needs_order = True
 
     key: ClassVar[str]
     start_column: ClassVar[str]

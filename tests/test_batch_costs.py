@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyweir.catalog import JOBS
+from tallyweir.catalog import JOBS, QUERIES
 from tallyweir.plans.store import event_jobs
 from tallyweir.plans.store.firing_jobs import TopThreeJob
 from tallyweir.plans.store.firings import live_counters
@@ -42,6 +42,15 @@ def test_each_row_is_read_once(spark, odd_dir, rows_per_task, name, task_rows):
     assert read == len(odd_tables.build()["store_events"])
 
 
+@pytest.mark.parametrize("name", ["phone_usage_running", "acronym_running_counts"])
+def test_a_large_table_is_streamed_in_several_batches(spark, odd_dir, monkeypatch, caplog, name):
+    monkeypatch.setattr("tallyweir.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr("tallyweir.streaming.replay._rows_per_batch", lambda spark: 400)
+    with caplog.at_level("INFO", "tallyweir"):
+        assert_matches_definition(QUERIES[name](spark, odd_dir), name, odd_dir)
+    assert "finished batch 1" in caplog.text
+
+
 @pytest.mark.parametrize("name", ["comments-daily-counts", "comments-running-counts"])
 def test_count_jobs_read_two_columns(spark, odd_dir, name):
     prepared = JOBS[name].job.in_new_folder(spark).prepare(FORUM_COMMENTS.read(spark, odd_dir))
