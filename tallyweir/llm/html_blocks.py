@@ -35,6 +35,8 @@ HEADING = sum(PROSE_BITS[tag] for tag in PROSE[:6])
 # A path is a set of bits: the roles, the prose tags, and hashes of all other tags and names.
 NAMED_BITS = len(ROLES) + len(PROSE)
 PATH_BITS = 128
+# A container begins at a headline that is within this many blocks of its start.
+HEADLINE_REACH = 2
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset(
@@ -63,13 +65,20 @@ NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class Block(NamedTuple):
-    """A run of text between block boundaries. ``in_densest`` says whether it lies in the
-    container that holds most of the page's plain text."""
+    """A run of text between block boundaries.
+
+    ``closed`` and ``opened`` count the elements left and entered since the block before.
+    ``in_densest`` says whether it lies in the container with most plain text, and ``in_headed``
+    whether in that with most text of its own among those that begin at a headline.
+    """
 
     text: str
     path: int
     link_share: float
+    closed: int
+    opened: int
     in_densest: bool
+    in_headed: bool
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -90,24 +99,28 @@ class _Element:
     unseen: bool
     in_link: bool
     first_block: int
+    depth: int
     mass: float = 0.0
+    own_mass: int = 0
 
 
 class _Splitter(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self._open = [_Element("", 0, True, False, False, 0)]
+        self._open = [_Element("", 0, True, False, False, 0, 0)]
         self._depths: dict[str, list[int]] = {}
         self._pending: list[str] = []
         self._linked = 0
         self._blocks: list[tuple[str, int, float]] = []
         self._masses: Counter[range] = Counter({range(0): 0})
+        self._headed: Counter[range] = Counter({range(0): 0})
+        self._last_depth = self._least_depth = 0
 
     def finish(self) -> list[Block]:
         self.close()
         self._close_from(0)
-        ((densest, _),) = self._masses.most_common(1)
-        return [Block(*block, index in densest) for index, block in enumerate(self._blocks)]
+        densest, headed = (max(masses, key=masses.get) for masses in (self._masses, self._headed))
+        return [Block(*block, n in densest, n in headed) for n, block in enumerate(self._blocks)]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -133,7 +146,8 @@ class _Splitter(HTMLParser):
             path &= ~(FURNITURE if tag == "main" else ROLES["form"])
         in_link, unseen = parent.in_link or tag == "a", parent.unseen or unseen
         self._depths.setdefault(tag, []).append(len(self._open))
-        self._open.append(_Element(tag, path, is_block, unseen, in_link, len(self._blocks)))
+        first, depth = len(self._blocks), parent.depth + is_block
+        self._open.append(_Element(tag, path, is_block, unseen, in_link, first, depth))
 
     def handle_endtag(self, tag: str) -> None:
         if depths := self._depths.get(tag):
@@ -161,9 +175,13 @@ class _Splitter(HTMLParser):
     def _end_block(self) -> None:
         if self._pending and (text := " ".join("".join(self._pending).split())):
             element = self._open[-1]
-            self._blocks.append((text, element.path, min(self._linked / len(text), 1.0)))
+            moves = self._last_depth - self._least_depth, element.depth - self._least_depth
+            self._blocks.append((text, element.path, min(self._linked / len(text), 1.0), *moves))
+            self._last_depth = self._least_depth = element.depth
             if not element.path & FURNITURE:
-                element.mass += max(len(text) - self._linked, 0)
+                plain = max(len(text) - self._linked, 0)
+                element.mass += plain
+                element.own_mass += plain
         self._pending.clear()
         self._linked = 0
 
@@ -177,9 +195,18 @@ class _Splitter(HTMLParser):
             is_container = len(blocks) > 1 or not self._open
             if is_container and element.mass > self._masses[blocks]:
                 self._masses[blocks] = element.mass
+            if is_container and self._is_headed(blocks) and element.own_mass > self._headed[blocks]:
+                self._headed[blocks] = element.own_mass
             if self._open:
+                parent = self._open[-1]
+                parent.mass += element.mass / (2 if is_container else 1)
+                parent.own_mass += 0 if is_container else element.own_mass
+                self._least_depth = min(self._least_depth, parent.depth)
                 self._depths[element.tag].pop()
-                self._open[-1].mass += element.mass / (2 if is_container else 1)
+
+    def _is_headed(self, blocks: range) -> bool:
+        nearby = self._blocks[max(blocks.start - HEADLINE_REACH, 0) : blocks.start + HEADLINE_REACH]
+        return any(path & PROSE_BITS["h1"] for _, path, *_ in nearby)
 
 
 def _describe(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[int, bool]:

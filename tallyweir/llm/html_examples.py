@@ -8,6 +8,7 @@ meets more arrangements than the sample has, and learns to manage from the conte
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from html import escape
 from random import Random
 
@@ -23,6 +24,7 @@ from tallyweir.llm.html_blocks import (
 
 Example = tuple[list[Block], list[bool]]
 
+HEADLINE = "<h1>{phrase}</h1>"
 ARTICLE_PARTS = (
     *["<p>{text}</p>"] * 8,
     "<p>{phrase}</p>",
@@ -42,13 +44,27 @@ FURNITURE_PARTS = (
     "<div>{phrase}</div>",
     "<p>{phrase}</p>",
 )
+# Furniture that reads like an article: comments, teasers and notices.
+WORDY_PARTS = (
+    "<div>{phrase}<p>{text}</p></div>",
+    "<div><p>{text}</p></div>",
+    "<div><h3><a>{phrase}</a></h3><p>{text}</p></div>",
+    "<p>{text}</p>",
+)
+BOXES = (
+    *['<div class="{names}">{parts}</div>'] * 7,
+    '<table class="{names}"><tr><td>{parts}</td></tr></table>',
+)
+# The roles that an example may have hidden.
+ALL_ROLES = FURNITURE | CONTENT
+HIDDEN_ROLES = (0, 0, 0, CONTENT, FURNITURE, ALL_ROLES - ROLES["main"], ALL_ROLES, ALL_ROLES)
 
 
 def declared_labels(blocks: Sequence[Block]) -> list[bool]:
     """Which blocks are main text, going by the markup.
 
-    That is whatever is not furniture in the article, or else in the main part, or else (lists of
-    links excepted) in the densest container. The article's headline counts even in its header.
+    That is whatever is not furniture in the article, or failing that in the main part. The
+    article's headline counts even in its header.
     """
 
     def is_headline(block: Block) -> bool:
@@ -61,63 +77,83 @@ def declared_labels(blocks: Sequence[Block]) -> list[bool]:
     for role in (ROLES["article"], ROLES["main"]):
         if any(block.path & role and is_plain(block) for block in blocks):
             return [is_plain(b) and bool(b.path & role or is_headline(b)) for b in blocks]
-    return [is_plain(b) and b.in_densest and b.link_share < 0.5 for b in blocks]
+    return [False] * len(blocks)
 
 
 def training_examples(pages: Sequence[str], layouts: int, seed: int) -> Iterator[Example]:
-    """The pages with their declared labels, and ``layouts`` rearrangements of their text."""
+    """The pages that declare their article, and ``layouts`` rearrangements of the text of all."""
     random, texts = Random(seed), []
-    for blocks in filter(None, map(split_blocks, pages)):
+    for blocks in map(split_blocks, pages):
         texts += [block.text for block in blocks if not block.link_share]
-        yield blocks, declared_labels(blocks)
-    for _ in range(layouts):
-        hidden = random.choice((0, 0, 0, CONTENT, FURNITURE, CONTENT | FURNITURE))
-        blocks = split_blocks(_layout(random, texts or ["Some plain words. " * 9], hidden))
+        if any(block.path & (ROLES["article"] | FURNITURE) == ROLES["article"] for block in blocks):
+            yield blocks, declared_labels(blocks)
+    for hidden in random.choices(HIDDEN_ROLES, k=layouts):
+        blocks = split_blocks(_Layout(random, texts or ["Some plain words. " * 9]).page(hidden))
         yield [_without(block, hidden) for block in blocks], declared_labels(blocks)
 
 
 def _without(block: Block, roles: int) -> Block:
-    """Hide roles, but not furniture inside the content, which nothing else would give away."""
-    hidden = roles & CONTENT if block.path & CONTENT else roles
+    """Hide roles, but not furniture inside the article, which nothing else would give away."""
+    hidden = roles & CONTENT if block.path & ROLES["article"] else roles
     return block._replace(path=block.path & ~hidden)
 
 
-def _layout(random: Random, texts: Sequence[str], hidden: int) -> str:
-    """A random page. Its furniture may look like prose, unless all roles are to be hidden."""
-    disguised = hidden != CONTENT | FURNITURE
-    furniture_roles = [role for role, bit in ROLES.items() if bit & FURNITURE]
+@dataclass(frozen=True)
+class _Layout:
+    """Pours texts into random pages."""
+
+    random: Random
+    texts: Sequence[str]
+
+    def page(self, hidden: int) -> str:
+        """A page. If roles are to be hidden, its article has what readers know one by."""
+        random = self.random
+        if hidden:
+            body = self._fill(ARTICLE_PARTS[:1], 1)
+            body += self._fill(ARTICLE_PARTS, random.choice((0, 1, 3, 6, 20)))
+            random.shuffle(body)
+        else:
+            parts = ARTICLE_PARTS + FURNITURE_PARTS[1:]
+            body = self._fill(parts, random.choice((0, 1, 1, 2, 4, 8, 30)))
+        for box in self._furniture(random.choice((0, 0, 2)), 0):
+            body.insert(random.randint(0, len(body)), box)
+        if random.random() < 0.3:
+            body = [self._box("", body)]
+        headlines = [HEADLINE] * 8 + [f"<header>{HEADLINE}</header>", ""]
+        role = "article" if hidden else random.choice(("article", "article", "main"))
+        content = self._box(role, self._fill(headlines, 1) + body)
+        if random.random() < 0.5:
+            strays = self._fill(FURNITURE_PARTS, random.randint(0, 2) * (not hidden))
+            strays *= role == "article"
+            before, after = self._furniture(1, hidden), self._furniture(2, hidden)
+            content = self._box("main", [*before, *strays[:1], content, *strays[1:], *after])
+        page = self._box("", [*self._furniture(4, hidden), content, *self._furniture(3, hidden)])
+        return random.choice(("", "<html><body>")) + page
+
+    def _furniture(self, most: int, hidden: int) -> list[str]:
+        random, boxes = self.random, []
+        roles = [role for role, bit in ROLES.items() if bit & FURNITURE]
+        for role in random.choices(roles, k=random.randint(0, most)):
+            parts = self._fill(["", "", "<h2>{phrase}</h2>", "<h3>{phrase}</h3>"], 1)
+            if (kind := random.random()) < 0.5:
+                parts += self._fill((*FURNITURE_PARTS * 2, HEADLINE), random.randint(1, 2))
+            elif kind < 0.8 or hidden & FURNITURE:
+                parts += self._fill([random.choice(WORDY_PARTS)], random.choice((1, 1, 2, 6)))
+            else:
+                parts += self._fill((*ARTICLE_PARTS, HEADLINE), random.randint(1, 6))
+                if role not in ("form", "header"):
+                    parts = [self._box(random.choice(("", "article", "content")), parts)]
+            boxes.append(self._box(role, parts))
+        return boxes
 
-    def filled(templates: Sequence[str], count: int) -> list[str]:
-        chosen = zip(random.choices(templates, k=count), random.choices(texts, k=count))
+    def _fill(self, templates: Sequence[str], count: int) -> list[str]:
+        random = self.random
+        chosen = zip(random.choices(templates, k=count), random.choices(self.texts, k=count))
         return [
             template.format(text=escape(text), phrase=escape(text[: random.randint(2, 60)]))
             for template, text in chosen
         ]
 
-    def boxed(name: str, parts: Sequence[str]) -> str:
-        arbitrary = "".join(random.choices("bcdfgjklqvwxz", k=random.choice((0, 4))))
-        return f'<div class="{name} {arbitrary}">{"".join(parts)}</div>'
-
-    def furniture(most: int) -> list[str]:
-        boxes = []
-        for role in random.choices(furniture_roles, k=random.randint(0, most)):
-            prose = disguised and random.random() < 0.5
-            templates = (*ARTICLE_PARTS, "<h1>{phrase}</h1>") if prose else FURNITURE_PARTS
-            parts = filled(templates, random.choice((1, 1, 2, 3, 8) if prose else (1, 2)))
-            inner = random.choice(("", "", "", "article", "content")) if prose else ""
-            boxes.append(boxed(role, [boxed(inner * (role not in ("form", "header")), parts)]))
-        return boxes
-
-    if hidden:
-        body = filled(ARTICLE_PARTS[:1], 2) + filled(ARTICLE_PARTS, random.choice((0, 2, 5, 20)))
-    else:
-        body = filled(ARTICLE_PARTS + FURNITURE_PARTS[1:], random.choice((0, 1, 1, 2, 4, 8, 30)))
-    for box in furniture(random.choice((0, 0, 2))):
-        body.insert(random.randint(0, len(body)), box)
-    headline = filled(["<h1>{phrase}</h1>"] * 4 + ["<header><h1>{phrase}</h1></header>", ""], 1)
-    content = boxed(random.choice(("article", "article", "main")), headline + body)
-    if random.random() < 0.4:
-        strays = filled(FURNITURE_PARTS, random.randint(0, 2) * (not hidden))
-        content = boxed("main", [*furniture(1), *strays[:1], content, *strays[1:], *furniture(2)])
-    page = "".join([*furniture(3), content, *furniture(3)])
-    return random.choice(("{}", "<html><body>{}")).format(boxed("", [page]))
+    def _box(self, name: str, parts: Sequence[str]) -> str:
+        arbitrary = "".join(self.random.choices("bcdfgjklqvwxz", k=self.random.choice((0, 4))))
+        return self.random.choice(BOXES).format(names=f"{name} {arbitrary}", parts="".join(parts))

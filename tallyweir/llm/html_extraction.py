@@ -26,7 +26,7 @@ WORD_BUCKETS = 64
 HIDDEN = 24
 # Hashed names mean less than declared roles, and most of those met later are new.
 HASHED_NAME_WEIGHT = 0.25
-LAYOUTS = 1_500
+LAYOUTS = 2_500
 PAGES_PER_STEP = 24
 TRAINING_BLOCKS = 64
 LEARNING_RATE = 0.02
@@ -85,7 +85,7 @@ def fit_block_labeller(
 
 
 def train_block_labeller(
-    examples: Sequence[Example], steps: int = 700, seed: int = 0
+    examples: Sequence[Example], steps: int = 1_000, seed: int = 0
 ) -> BlockLabeller:
     """Train on pages whose blocks are labelled, by their markup or by hand."""
     random = np.random.default_rng(seed)
@@ -127,6 +127,6 @@ def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
     cells = owners * WORD_BUCKETS + (hashes % np.uint64(WORD_BUCKETS)).view(np.int64)
     words = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
     counts = words.sum(axis=1, keepdims=True)
-    measures = np.array([(1, block.link_share, block.in_densest) for block in blocks])
-    columns = [paths, words / (counts + 1), np.log1p(counts) / 4, measures.reshape(-1, 3)]
+    measures = np.array([(1, *block[2:]) for block in blocks]).reshape(-1, len(Block._fields) - 1)
+    columns = [paths, words / (counts + 1), np.log1p(counts) / 4, np.log2(1 + measures)]
     return np.concatenate(columns, axis=1, dtype=np.float32)

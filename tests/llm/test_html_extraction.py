@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -98,6 +99,25 @@ def test_unseen_layouts(labeller, layout):
     assert labeller.extract([LAYOUTS[layout].encode()]).to_pylist() == [MAIN_TEXT]
 
 
+def test_context_tells_the_article_from_wordy_furniture_when_nothing_is_declared(labeller):
+    random, pages, articles = Random(1), [], []
+
+    def lines(least, most):
+        seeds = random.sample(range(10**6), random.randint(least, most))
+        return [prose(seed, random.randint(8, 70), 70) for seed in seeds]
+
+    for _ in range(100):
+        (notice, blurb), article = lines(2, 2), lines(2, 9)
+        comments = "".join(f"<div><b>A reader</b><p>{line}</div>" for line in lines(0, 9))
+        pages.append(
+            f"<div><p>{notice}</p><a>Agree</a></div><div>{LINKS}</div><div>"
+            f"<div><h1>A title</h1><p>{'<p>'.join(article)}</div><div><h3>Talk</h3>{comments}</div>"
+            f"</div><div>{LINKS}<p>{blurb}</div>".encode()
+        )
+        articles.append("\n".join(["A title", *article]))
+    assert np.mean(np.equal(labeller.extract(pages).to_pylist(), articles)) >= 0.9
+
+
 def test_awkward_rows_after_training_on_an_empty_table(spark):
     no_pages = spark.createDataFrame([], PAGES.schema)
     labeller = fit_block_labeller(no_pages)
