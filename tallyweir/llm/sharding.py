@@ -29,23 +29,26 @@ from tallyweir.workspace import materialize
 
 RECORD_OVERHEAD = 8
 LOAD = ["bytes", "tokens", "rows"]
+# Bytes weigh most in the dot product: a shard that runs out of them can't make up for lacking rows.
+WEIGHTS = np.array([4.0, 1.0, 1.0])
 # A group with over 1/256 of a shard in some dimension is heavy: there are at most 768 per shard.
 HEAVY_PER_SHARD = 256
-# A group is split only if it would overfill a shard by more than this factor, into eighths of one.
-OVERFILL = 1.05
+# A group that has to be split is cut into parts of about an eighth of a shard.
 PARTS_PER_SHARD = 8
 # A lane holds groups whose sizes are within this factor, so that none dwarfs the lane's capacity.
 BAND_RATIO = 64.0
 LEAST_LANE = 2_048
 
 
-def assign_shards(docs: DataFrame, shards: int = 24, groups_per_lane: int = 200_000) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int = 24, split_above: float = 1.5, groups_per_lane: int = 200_000
+) -> DataFrame:
     """The manifest of a sharded corpus, with a row for each input row.
 
     Its columns are ``doc_id``, the row key, ``size`` (UTF-8 bytes plus ``RECORD_OVERHEAD``),
     ``tokens`` (words), ``text_crc32``, ``shard``, and ``slot``, gapless from 0 in a shuffled order.
     Bytes are the hard limit, so shards are of nearly equal size. Equal texts share a shard, unless
-    together they are too large for one.
+    together they have more than ``split_above`` times a shard's share of the bytes.
 
     A null text is empty. Repeated rows and null ids get slots like any others, ties go by the hash
     of the text, and other columns are ignored. Shards stay empty if there are too few groups.
@@ -65,7 +68,7 @@ def assign_shards(docs: DataFrame, shards: int = 24, groups_per_lane: int = 200_
     )
     totals = np.array([max(total or 0, 1) for total in records.agg(*_load()).first()], float)
     share = totals / shards
-    records, groups = _split_oversized(records, share[0])
+    records, groups = _split_oversized(records, share[0], split_above)
     placements = materialize(_place_groups(groups, shards, share, groups_per_lane))
     placed = materialize(look_up(records, placements, "group").drop("group"))
     return with_sum_before(placed, ["shard"], ["key_hash", "key_id"], F.lit(1), "slot")
@@ -91,9 +94,9 @@ def place(loads: np.ndarray, room: np.ndarray) -> np.ndarray:
     """
     chosen = np.empty(len(loads), np.int32)
     free_bytes = room[:, 0]
-    for item in np.argsort(-loads[:, 0], kind="stable"):
+    for item in np.argsort(-loads.sum(axis=1), kind="stable"):
         load = loads[item]
-        shard = np.where(free_bytes >= load[0], room @ load, -np.inf).argmax()
+        shard = np.where(free_bytes >= load[0], room @ (WEIGHTS * load), -np.inf).argmax()
         if free_bytes[shard] < load[0]:
             shard = free_bytes.argmax()
         room[shard] -= load
@@ -106,11 +109,13 @@ def _load() -> list[Column]:
     return [total.alias(name) for total, name in zip(sums, LOAD)]
 
 
-def _split_oversized(records: DataFrame, shard_bytes: float) -> tuple[DataFrame, DataFrame]:
+def _split_oversized(
+    records: DataFrame, shard_bytes: float, split_above: float
+) -> tuple[DataFrame, DataFrame]:
     """The records and the loads of their groups, after cutting up groups that fit no shard."""
     groups = materialize(records.groupBy("group").agg(*_load()))
     parts = F.ceil(F.col("bytes") * PARTS_PER_SHARD / shard_bytes)
-    oversized = groups.where((F.col("bytes") > OVERFILL * shard_bytes) & (F.col("rows") > 1))
+    oversized = groups.where((F.col("bytes") > split_above * shard_bytes) & (F.col("rows") > 1))
     if oversized.isEmpty():
         return records, groups
     # There are fewer such groups than shards.

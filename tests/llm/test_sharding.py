@@ -21,7 +21,7 @@ def loads_of(manifest):
 
 
 def test_the_highest_dot_product_wins_among_shards_with_enough_bytes():
-    room = np.array([[0.9, 0.1, 0.1], [0.6, 0.9, 0.1], [0.4, 1.0, 1.0]])
+    room = np.array([[0.7, 0.1, 0.1], [0.6, 0.9, 0.1], [0.4, 2.0, 1.0]])
     assert place(np.array([[0.1, 0.0, 0.5], [0.5, 0.5, 0.0]]), room).tolist() == [2, 1]
 
 
