@@ -53,7 +53,7 @@ def awkward_rows() -> list[dict]:
         row(2, ""),
         row(3, " \t\r\n\x0b\x0c\n"),
         row(4, "one"),
-        row(5, "😀 İstanbul ǅ a\x00b   ΣΑΣ 中文 é ﻿￿ " + prose(5, 12)),
+        row(5, "😀 İstanbul\xa0ǅ a\x00b \u2003 ΣΑΣ 中文 e\u0301 \ufeff\uffff " + prose(5, 12)),
         row(6, prose(6, 200_000)),
         row(7, prose(7, 120), None, None),
         row(7, prose(7, 120), None, None),

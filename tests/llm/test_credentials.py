@@ -45,7 +45,7 @@ def test_sample_documents(spark, sample_dir, sample_docs):
 
 
 def test_certain_matches_in_random_fragments(spark):
-    fragments = ["token", "PassWD", "api_key", "ſecret", "toKen", "AKIA", ACCESS, HEX[:12]]
+    fragments = ["token", "PassWD", "api_key", "ſecret", "to\u212aen", "AKIA", ACCESS, HEX[:12]]
     fragments += [*"==::\"'  \n😀é", "abcde", "f", "token="]
     random = Random(8)
     texts = ["".join(random.choices(fragments, k=40)) for _ in range(600)]

@@ -1,7 +1,7 @@
 """Targets against repeated resharing, and the statistics of the weighted draw."""
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import cycle
 
 import pytest
@@ -47,7 +47,7 @@ def test_sample_documents(spark, sample_dir, sample_docs):
 
 
 def test_a_hot_source_and_odd_names_give_the_same_mix_in_any_order(spark):
-    sources = [*["Z"] * 12, None, None, "", "~", "é", "😀", "￿", "a", "a"]
+    sources = [*["Z"] * 12, None, None, "", "~", "é", "😀", "\uffff", "a", "a"]
     rows = [row(n, prose(n, n % 40), source=sources[n % len(sources)]) for n in range(900)]
     rows.append(row(900, None, source="wordless"))
     found = by_id(plan_mix(documents(spark, rows)))

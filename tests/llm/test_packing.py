@@ -18,7 +18,8 @@ from tallyweir.llm.queries import packed_pieces
 from tallyweir.llm.tokens import Encoder
 from tests.llm.support import awkward_rows, documents, numbered, prose, row
 
-TRICKY = [*" \n\t\r\x1c\x85\xa0 　'.,!&|aZé9中😀", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+TRICKY = [*" \n\t\r\x1c\x85\xa0\u2003\u3000'.,!&|aZé9中😀"]
+TRICKY += ["  ", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 def definition(name=DEFAULT_TOKENIZER):

@@ -78,7 +78,8 @@ def test_the_bounds_of_a_repeat(spark):
     texts = [f"<{exact}>", f"[{exact}]", f"<{short[1:]}>", f"[{short[1:]}]", halves]
     texts += [halves[:200], halves[200:], "x" * 400, "y" * 401, f"{accented}é", f"{accented}è"]
     found = assert_exact(spark, [*texts, "ab " * 50_000], 400)
-    assert [found[at]["text"] for at in (0, 2, 7, 8, 9)] == ["<>", texts[2], texts[7], "", "�"]
+    remains = [found[doc_id]["text"] for doc_id in (0, 2, 7, 8, 9)]
+    assert remains == ["<>", texts[2], texts[7], "", "\ufffd"]
 
 
 @pytest.mark.parametrize(("alphabet", "size"), [("ab", 16), ("aaaaaaab", 40)])
