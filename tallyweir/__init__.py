@@ -1,3 +1,3 @@
 """Event metrics on Spark: app-store events, forum comments and phone usage, stored or live."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

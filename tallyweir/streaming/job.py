@@ -23,6 +23,8 @@ from tallyweir.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
+# Raised whenever tables are laid out anew, so that older progress is refused rather than misread.
+LAYOUT = 2
 IDLE_SECONDS = 1
 STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -169,10 +171,11 @@ class StreamJob(ABC):
                 f"{self.output} is not empty, but {self.progress} holds no progress; "
                 "new batches would be mistaken for those already written"
             )
+        identity = f"{self!r} in layout {LAYOUT}"
         if not folder.exists("job"):
-            folder.publish_text("job", repr(self))
-        elif (owner := folder.read_text("job")) != repr(self):
-            raise ProgressMismatch(f"{self.progress} belongs to {owner}, not to {self!r}")
+            folder.publish_text("job", identity)
+        elif (owner := folder.read_text("job")) != identity:
+            raise ProgressMismatch(f"{self.progress} belongs to {owner}, not to {identity}")
 
     def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         self._claim_progress()

@@ -175,6 +175,13 @@ def test_a_restart_with_other_settings_is_refused(spark, tmp_path):
         TopThreeJob(spark, tmp_path / "output", tmp_path / "progress").run(stream)
 
 
+def test_progress_in_an_older_layout_is_refused(spark, odd_dir, tmp_path):
+    (tmp_path / "job").write_text("HardwareCopyJob()")
+    job = HardwareCopyJob(spark, tmp_path / "output", tmp_path)
+    with pytest.raises(ProgressMismatch, match="in layout"):
+        job.run(FORUM_COMMENTS.stream(spark, odd_dir))
+
+
 def test_incomplete_events_are_set_aside_with_their_reason(spark, odd_dir):
     job = AppStoreMetricsJob.in_new_folder(spark).run(STORE_EVENTS.stream(spark, odd_dir))
     statuses = sql_frame(odd_dir, "FROM ${store_events_ingest} WHERE status != 'loaded'")
