@@ -92,7 +92,10 @@ def _splitters(leads: DataFrame, shared: DataFrame, windows: Windows, size: int)
     buckets = min(MAX_BUCKETS, max(shuffle_partitions(leads), math.ceil(suffixes / size)))
     step = max(1, math.ceil(suffixes / SAMPLE_EVERY / buckets))
     sample = leads.select(F.inline("sample")).join(shared, "lead", "left_semi").select("suffix")
-    spaced = sample.sort("suffix").where(F.monotonically_increasing_id() % step == 0)
+    # Spark fetches a sample of its own for each task of a sort, so there are no more than needed.
+    tasks = max(1, math.ceil(suffixes / SAMPLE_EVERY / size))
+    ordered = sample.repartitionByRange(tasks, "suffix").sortWithinPartitions("suffix")
+    spaced = ordered.where(F.monotonically_increasing_id() % step == 0)
     chosen = sorted(spaced.toArrow()["suffix"].to_pylist())
     heads = [None, *(suffix[: windows.lead - 1] for suffix in chosen), None]
     return [
