@@ -11,7 +11,7 @@ with a warning if that is not the order of ``seq``.
 from __future__ import annotations
 
 from abc import abstractmethod
-from contextlib import ExitStack
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -32,6 +32,7 @@ from tallyweir.plans.store.firings import (
     live_counters,
     tally,
     trigger,
+    updated_counters,
 )
 from tallyweir.streaming.job import ProgressMismatch, StreamJob
 from tallyweir.workspace import cached, together
@@ -108,6 +109,11 @@ class ThresholdJob(StreamJob):
         """Add the part of the state to which each row belongs."""
         return rows.withColumn("part", F.pmod(F.xxhash64(self.trigger_key), self.state_parts))
 
+    def _saved_for(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """The parts of the state that a batch touches, as they stood before it."""
+        parts = self.counters.partitions_of(self.with_part(events)) if batch_id else ()
+        return self.counters.read(parts, before=batch_id).drop("part")
+
 
 class RefreshJob(ThresholdJob):
     """Refreshes each store's ``lists`` batch after batch, and saves the counters in between."""
@@ -124,32 +130,17 @@ class RefreshJob(ThresholdJob):
 
     def refresh(self, events: DataFrame, batch_id: int) -> None:
         """Publish the refreshes that a cached batch causes, and save the counters that changed."""
-        first = None if batch_id else self.first_counters()
-        saved = first
-        if batch_id:
-            parts = self.counters.partitions_of(self.with_part(events))
-            saved = self.counters.read(parts, before=batch_id).drop("part")
-        with ExitStack() as caches:
-            live = saved and caches.enter_context(cached(live_counters(saved, events)))
+        saved = self._saved_for(events, batch_id) if batch_id else self.first_counters()
+        with nullcontext() if saved is None else cached(live_counters(saved, events)) as live:
             counted = tally(trigger(events, live, self.thresholds), self.lists)
-            outcome = caches.enter_context(cached(counted.leaders_and_balances(fire_seq="seq")))
-            changed = counted.counters(outcome)
-            together(
-                self.spark,
-                lambda: self.publish(outcome.where("place IS NOT NULL"), batch_id),
-                lambda: self._save(changed.unionByName(first) if first else changed, batch_id),
-                lambda: self.check_order(events, batch_id),
-            )
-
-    def _save(self, changed: DataFrame, batch_id: int) -> None:
-        self.counters.merge(
-            self.with_part(changed),
-            batch_id,
-            keys=["part", "store_name", *COUNTER],
-            published="max(published)",
-            pending="max(published + pending) - max(published)",
-            firings="max(firings)",
-        )
+            with cached(counted.leaders_and_balances(fire_seq="seq")) as outcome:
+                counters = self.with_part(updated_counters(saved, counted.counters(outcome)))
+                together(
+                    self.spark,
+                    lambda: self.publish(outcome.where("place IS NOT NULL"), batch_id),
+                    lambda: self.counters.replace(counters, batch_id),
+                    lambda: self.check_order(events, batch_id),
+                )
 
     @abstractmethod
     def publish(self, leaders: DataFrame, batch_id: int) -> None:
@@ -232,14 +223,12 @@ class AppAlertsJob(ThresholdJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            parts = self.counters.partitions_of(self.with_part(batch)) if batch_id else ()
-            saved = self.counters.read(parts, before=batch_id)
-            apps = batch.select("app_id").distinct()
+            saved, apps = self._saved_for(batch, batch_id), batch.select("app_id").distinct()
             live = saved.join(apps, "app_id", "left_semi") if batch_id else None
             alerting = trigger(batch, live, self.thresholds, self.trigger_key)
             with cached(app_stretches(alerting)) as stretches:
                 untouched = saved.join(apps, "app_id", "left_anti")
-                counters = untouched.unionByName(self.with_part(app_counters(stretches)))
+                counters = self.with_part(untouched.unionByName(app_counters(stretches)))
                 together(
                     self.spark,
                     lambda: self.alerts.append(app_alerts(stretches), batch_id),

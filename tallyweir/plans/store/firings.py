@@ -54,12 +54,31 @@ def live_counters(counters: DataFrame, events: DataFrame) -> DataFrame:
     """The saved counters that can matter to the refreshes that some further ``events`` cause.
 
     Totals only grow. So a counter that gets no event, has nothing pending and isn't among the
-    leaders of its store and type can neither change nor enter a list.
+    three largest such of its store and type can neither change nor enter a list.
     """
     identity = ["store_name", *COUNTER]
-    leaders = top_k(counters, ["store_name", "event_type"], "published + pending", "app_id")
-    touched = counters.join(events.select(identity).distinct(), identity, "left_semi")
-    return leaders.drop("place").union(counters.where("pending > 0")).union(touched).distinct()
+    saved = {name: f"max({name})" for name in ("published", "pending", "firings")}
+    marked = (
+        counters.unionByName(events.select(identity), allowMissingColumns=True)
+        .groupBy(identity)
+        .agg(*named(is_idle="bool_and(pending <=> 0)", **saved))
+        .where("published IS NOT NULL")
+    )
+    idle = marked.where("is_idle")
+    leaders = top_k(idle, ["store_name", "event_type"], "published + pending", "app_id")
+    return marked.where("NOT is_idle").union(leaders.drop("place")).drop("is_idle")
+
+
+def updated_counters(saved: DataFrame | None, changed: DataFrame) -> DataFrame:
+    """The saved counters with the changed ones in their place; the later of two is never less."""
+    if saved is None:
+        return changed
+    later = named(
+        pending="max(published + pending) - max(published)",
+        published="max(published)",
+        firings="max(firings)",
+    )
+    return saved.unionByName(changed).groupBy("store_name", *COUNTER).agg(*later)
 
 
 def tally(refreshes: Trigger, lists: tuple[str, ...] = ONE_LIST) -> Tally:

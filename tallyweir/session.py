@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     # Caches last for one batch, too short for compression to pay.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Lets a small cached result have few partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
