@@ -178,10 +178,10 @@ class _Splitter(HTMLParser):
             moves = self._last_depth - self._least_depth, element.depth - self._least_depth
             self._blocks.append((text, element.path, min(self._linked / len(text), 1.0), *moves))
             self._last_depth = self._least_depth = element.depth
-            if not element.path & FURNITURE:
-                plain = max(len(text) - self._linked, 0)
-                element.mass += plain
-                element.own_mass += plain
+            # Furniture counts too, or the masses would give away roles that an example hides.
+            plain = max(len(text) - self._linked, 0)
+            element.mass += plain
+            element.own_mass += plain
         self._pending.clear()
         self._linked = 0
 

@@ -31,6 +31,8 @@ ARTICLE_PARTS = (
     "<p>{phrase} <a>{phrase}</a></p>",
     "<div>{text}</div>",
     "<h2>{phrase}</h2>",
+    "<h2>{phrase}</h2><p>{phrase}</p>",
+    "<h3>{phrase}</h3><p>{text}</p>",
     "<section><h3>{phrase}</h3><p>{text}</p></section>",
     "<ul><li>{phrase}<li>{text}</ul>",
     "<blockquote><p>{text}</p></blockquote>",
@@ -44,13 +46,10 @@ FURNITURE_PARTS = (
     "<div>{phrase}</div>",
     "<p>{phrase}</p>",
 )
+FURNITURE_HEADINGS = ("", "<h2>{phrase}</h2>", "<h3>{phrase}</h3>")
 # Furniture that reads like an article: comments, teasers and notices.
-WORDY_PARTS = (
-    "<div>{phrase}<p>{text}</p></div>",
-    "<div><p>{text}</p></div>",
-    "<div><h3><a>{phrase}</a></h3><p>{text}</p></div>",
-    "<p>{text}</p>",
-)
+COMMENT_PARTS = ("<div>{phrase}<p>{text}</p></div>", "<div><p>{text}</p></div>")
+WORDY_PARTS = (*COMMENT_PARTS, "<div><h3><a>{phrase}</a></h3><p>{text}</p></div>", "<p>{text}</p>")
 BOXES = (
     *['<div class="{names}">{parts}</div>'] * 7,
     '<table class="{names}"><tr><td>{parts}</td></tr></table>',
@@ -122,19 +121,31 @@ class _Layout:
         headlines = [HEADLINE] * 8 + [f"<header>{HEADLINE}</header>", ""]
         role = "article" if hidden else random.choice(("article", "article", "main"))
         content = self._box(role, self._fill(headlines, 1) + body)
+        if random.random() < 0.3:
+            content += self._discussion()
         if random.random() < 0.5:
             strays = self._fill(FURNITURE_PARTS, random.randint(0, 2) * (not hidden))
             strays *= role == "article"
             before, after = self._furniture(1, hidden), self._furniture(2, hidden)
             content = self._box("main", [*before, *strays[:1], content, *strays[1:], *after])
-        page = self._box("", [*self._furniture(4, hidden), content, *self._furniture(3, hidden)])
+        top = [self._masthead()] * (random.random() < 0.4) + self._furniture(3, hidden)
+        page = self._box("", [*top, content, *self._furniture(3, hidden)])
         return random.choice(("", "<html><body>")) + page
 
+    def _masthead(self) -> str:
+        name = self._fill([HEADLINE, HEADLINE, "<h1><a>{phrase}</a></h1>"], 1)
+        return self._box("header", name + self._fill(FURNITURE_PARTS, self.random.randint(0, 1)))
+
+    def _discussion(self) -> str:
+        heading = self._fill(FURNITURE_HEADINGS, 1)
+        comments = self._fill([self.random.choice(COMMENT_PARTS)], self.random.randint(0, 10))
+        return self._box("comments", heading + comments)
+
     def _furniture(self, most: int, hidden: int) -> list[str]:
         random, boxes = self.random, []
         roles = [role for role, bit in ROLES.items() if bit & FURNITURE]
         for role in random.choices(roles, k=random.randint(0, most)):
-            parts = self._fill(["", "", "<h2>{phrase}</h2>", "<h3>{phrase}</h3>"], 1)
+            parts = self._fill(("", *FURNITURE_HEADINGS), 1)
             if (kind := random.random()) < 0.5:
                 parts += self._fill((*FURNITURE_PARTS * 2, HEADLINE), random.randint(1, 2))
             elif kind < 0.8 or hidden & FURNITURE:

@@ -23,6 +23,8 @@ from tallyweir.llm.html_examples import Example, training_examples
 from tallyweir.llm.lstm import Batch, BiLstm
 
 WORD_BUCKETS = 64
+# Added to a block's word count, so that the one or two words of a short block don't weigh heavily.
+WORD_PRIOR = 16
 HIDDEN = 24
 # Hashed names mean less than declared roles, and most of those met later are new.
 HASHED_NAME_WEIGHT = 0.25
@@ -128,5 +130,5 @@ def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
     words = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
     counts = words.sum(axis=1, keepdims=True)
     measures = np.array([(1, *block[2:]) for block in blocks]).reshape(-1, len(Block._fields) - 1)
-    columns = [paths, words / (counts + 1), np.log1p(counts) / 4, np.log2(1 + measures)]
+    columns = [paths, words / (counts + WORD_PRIOR), np.log1p(counts) / 4, np.log2(1 + measures)]
     return np.concatenate(columns, axis=1, dtype=np.float32)
