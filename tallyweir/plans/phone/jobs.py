@@ -23,7 +23,7 @@ from tallyweir.sources.csv_files import IS_BAD
 from tallyweir.sources.tables import PHONE_USAGE
 from tallyweir.streaming.job import AggregatingJob, StreamJob
 from tallyweir.streaming.windows import WindowCountJob
-from tallyweir.workspace import cached, together
+from tallyweir.workspace import cached, precomputed, together
 
 QUOTA_SECONDS = HOUR
 
@@ -126,7 +126,7 @@ class RunningUsageJob(StreamJob):
         return sessions(stream).select("seq", "app_name", "start_time", "duration_seconds")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with precomputed(batch):
             rows = batch.unionByName(self.so_far.read(before=batch_id), allowMissingColumns=True)
             first = "coalesce(max(IF(seq IS NULL, start_time, NULL)), min_by(start_time, seq))"
             summed = named(start_time=first, duration_seconds="sum(duration_seconds)")
@@ -172,7 +172,7 @@ class QuotaAlertsJob(StreamJob):
             stretches = numbered.groupBy("app_name", "fire_no", "firings").agg(
                 *named(seq="max(seq)", seconds="sum(duration_seconds)", sessions="sum(sessions)")
             )
-            with cached(stretches):
+            with precomputed(stretches):
                 together(
                     self.spark,
                     lambda: self._publish(stretches, batch_id),

@@ -16,7 +16,7 @@ from tallyweir.operators.lateness import flag_late
 from tallyweir.operators.routing import divert
 from tallyweir.plans.phone.sessions import hour_start, sessions
 from tallyweir.sinks import AppendTable, KeyedTable
-from tallyweir.workspace import cached, together
+from tallyweir.workspace import precomputed, together
 
 WAIT_SECONDS = 1
 WAITS_COMPARED = (WAIT_SECONDS, MINUTE, HOUR, DAY)
@@ -85,7 +85,7 @@ class LateCorrection:
 
     def publish(self, usage: DataFrame, load: int | str = 0) -> None:
         """Count the sessions that were on time, and set the late ones aside."""
-        with cached(sessions(usage).select("seq", "app_name", "start_time")) as starts:
+        with precomputed(sessions(usage).select("seq", "app_name", "start_time")) as starts:
             on_time, late = divert(flag_late_sessions(starts, "seq"), F.col("is_late"))
             together(
                 self._spark,

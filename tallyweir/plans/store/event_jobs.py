@@ -10,7 +10,7 @@ from tallyweir.functions.clock import utc_date
 from tallyweir.plans.store.events import IDENTITY, actions, complete, incomplete, routes
 from tallyweir.sources.tables import STORE_EVENTS
 from tallyweir.streaming.job import StreamJob
-from tallyweir.workspace import cached, together
+from tallyweir.workspace import cached, precomputed, together
 
 DATED_SCHEMA = f"{STORE_EVENTS.schema}, event_date DATE"
 QUARANTINE_SCHEMA = f"{STORE_EVENTS.schema}, reason STRING"
@@ -108,7 +108,7 @@ class EventMergeJob(StreamJob):
             stored = self._candidates(delivered, batch_id)
             is_same = [delivered[name].eqNullSafe(stored[name]) for name in IDENTITY]
             matches = delivered.join(stored, is_same).select(delivered["*"], "stored_seq")
-            with cached(matches.drop(*IDENTITY)) as again:
+            with precomputed(matches.drop(*IDENTITY)) as again:
                 new = delivered.join(again, "first_seq", "left_anti")
                 keys = ["stored_seq", "event_date"]
                 together(

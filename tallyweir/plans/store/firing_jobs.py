@@ -35,7 +35,7 @@ from tallyweir.plans.store.firings import (
     updated_counters,
 )
 from tallyweir.streaming.job import ProgressMismatch, StreamJob
-from tallyweir.workspace import cached, together
+from tallyweir.workspace import cached, precomputed, together
 
 TRIGGER_COLUMNS = ("seq", "store_name", *COUNTER)
 
@@ -133,7 +133,7 @@ class RefreshJob(ThresholdJob):
         saved = self._saved_for(events, batch_id) if batch_id else self.first_counters()
         with nullcontext() if saved is None else cached(live_counters(saved, events)) as live:
             counted = tally(trigger(events, live, self.thresholds), self.lists)
-            with cached(counted.leaders_and_balances(fire_seq="seq")) as outcome:
+            with precomputed(counted.leaders_and_balances(fire_seq="seq")) as outcome:
                 counters = self.with_part(updated_counters(saved, counted.counters(outcome)))
                 together(
                     self.spark,
@@ -226,7 +226,7 @@ class AppAlertsJob(ThresholdJob):
             saved, apps = self._saved_for(batch, batch_id), batch.select("app_id").distinct()
             live = saved.join(apps, "app_id", "left_semi") if batch_id else None
             alerting = trigger(batch, live, self.thresholds, self.trigger_key)
-            with cached(app_stretches(alerting)) as stretches:
+            with precomputed(app_stretches(alerting)) as stretches:
                 untouched = saved.join(apps, "app_id", "left_anti")
                 counters = self.with_part(untouched.unionByName(app_counters(stretches)))
                 together(

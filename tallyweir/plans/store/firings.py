@@ -63,10 +63,11 @@ def live_counters(counters: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy(identity)
         .agg(*named(is_idle="bool_and(pending <=> 0)", **saved))
         .where("published IS NOT NULL")
+        .selectExpr("*", "IF(is_idle, NULL, app_id) AS active_app")
     )
-    idle = marked.where("is_idle")
-    leaders = top_k(idle, ["store_name", "event_type"], "published + pending", "app_id")
-    return marked.where("NOT is_idle").union(leaders.drop("place")).drop("is_idle")
+    # An active counter is ranked in a group of its own, so one pass keeps both kinds.
+    rivals = ["store_name", "event_type", "active_app"]
+    return top_k(marked, rivals, "published + pending", "app_id").select(*identity, *saved)
 
 
 def updated_counters(saved: DataFrame | None, changed: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tallyweir.plans.store.firing_jobs import TopThreeJob
 from tallyweir.plans.store.firings import COUNTER
 from tallyweir.plans.store.messages import error_messages, list_messages
 from tallyweir.streaming.closing import ClosingJob
-from tallyweir.workspace import cached, together
+from tallyweir.workspace import precomputed, together
 
 
 class StoreMetricsJob(TopThreeJob):
@@ -34,7 +34,7 @@ class StoreMetricsJob(TopThreeJob):
         return needed.withColumn("event_id", F.expr(f"IF({IS_COMPLETE}, NULL, event_id)"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with precomputed(batch):
             counted = super().prepare(batch)
             together(
                 self.spark,

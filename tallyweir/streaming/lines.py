@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyweir.sources.csv_files import IS_BAD, number_lines
 from tallyweir.sources.tables import LINES
 from tallyweir.streaming.job import StreamJob
-from tallyweir.workspace import cached, together
+from tallyweir.workspace import precomputed, together
 
 
 class LinesJob(StreamJob):
@@ -35,7 +35,7 @@ class LinesJob(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch if "line_id" in batch.columns else self._numbered(batch, batch_id)
         text_if_needed = F.expr(f"IF({IS_BAD}, line_text, NULL)")
-        with cached(self.parse(lines).withColumn("line_text", text_if_needed)) as parsed:
+        with precomputed(self.parse(lines).withColumn("line_text", text_if_needed)) as parsed:
             rejected = parsed.where(IS_BAD).withColumnRenamed("status", "reason")
             together(
                 self.spark,

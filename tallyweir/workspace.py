@@ -53,6 +53,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def precomputed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` and fill the cache at once, for actions that then run :func:`together`.
+
+    Otherwise each of them would compute the rows itself, on whichever executors are free.
+    """
+    with cached(rows):
+        rows.select().write.format("noop").mode("append").save()
+        yield rows
+
+
 def together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions side by side; once all have ended, raise the first failure."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -13,6 +13,7 @@ from tallyweir.plans.store.firing_jobs import TopThreeJob
 from tallyweir.plans.store.firings import live_counters
 from tallyweir.sources.tables import FORUM_COMMENTS, STORE_EVENTS
 from tallyweir.streaming.replay import load_in_batches
+from tallyweir.workspace import precomputed, together
 from tests import odd_tables
 from tests.odd_tables import as_arrow
 from tests.support import assert_matches_definition, physical_plan
@@ -42,6 +43,20 @@ def test_each_row_is_read_once(spark, odd_dir, rows_per_task, name, task_rows):
     assert read == len(odd_tables.build()["store_events"])
 
 
+def test_shared_rows_are_computed_before_their_writers_start(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    with precomputed(spark.range(100).mapInArrow(count, "id LONG")) as rows:
+        assert computed.value == 100
+        together(spark, rows.collect, rows.collect)
+    assert computed.value == 100 and not rows.is_cached
+
+
 @pytest.mark.parametrize("name", ["phone_usage_running", "acronym_running_counts"])
 def test_a_large_table_is_streamed_in_several_batches(spark, odd_dir, monkeypatch, caplog, name):
     monkeypatch.setattr("tallyweir.sources.tables.BATCH_BYTES_PER_CORE", 1)
@@ -66,6 +81,7 @@ def test_one_event_leaves_the_state_of_other_stores_alone(spark, sample_dir):
     rewritten = job.counters.read(job.counters.changed_by(1)).drop("part")
     assert rewritten.agg(F.collect_set("store_name")).first() == (["ZorvaStore"],)
     assert live_counters(rewritten, batch).count() < min(200, rewritten.count() / 5)
+    assert physical_plan(live_counters(rewritten, batch)).count("FileScan") == 1
 
 
 def test_events_out_of_order_between_batches_are_counted_and_kept(spark, caplog):
