@@ -1,9 +1,12 @@
 """Document fingerprints that can be subtracted: invertible Bloom lookup tables of paragraphs.
 
-Each distinct paragraph (a line with a word) has a 64-bit digest, which is added to three cells of
-a small table. Subtracting two tables cancels what the texts share, however long they are. Cells
-that hold a single digest are then peeled off until none is left (Goodrich and Mitzenmacher, 2011).
-If the difference was too large for that, both tables are made again, wider.
+Each distinct paragraph has a 64-bit digest, which is added to three cells of a small table.
+Subtracting two tables cancels what the texts share, however long they are. Cells that hold a
+single digest are then peeled off until none is left (Goodrich and Mitzenmacher, 2011). If the
+difference was too large for that, both tables are made again, wider.
+
+A paragraph is a line with a word. A line that runs on is closed at the first end of a sentence
+after ``RUN_ON`` code points, or else one edit would change all of a text without line breaks.
 
 Everything here is a column expression: nothing is shuffled, and no Python runs on the executors.
 """
@@ -15,6 +18,9 @@ from pyspark.sql import functions as F
 
 from tallyweir.llm.corpus import WORD, let
 
+RUN_ON = 400
+PARAGRAPH = rf"[^\n]{{{RUN_ON},}}?[.!?]\x20|[^\n]+"
+
 # A table has one band of ``width`` cells for each hash. Only cells that are not zero are kept.
 HASHES = 3
 WIDTH = 16
@@ -27,7 +33,7 @@ DIFFERENCE = "STRUCT<removed: ARRAY<BIGINT>, added: ARRAY<BIGINT>, width: BIGINT
 
 def version(text: Column) -> Column:
     """A struct of a text's paragraph ``digests`` and their ``sketch``. A null text is empty."""
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
+    lines = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), 0)
     paragraphs = F.filter(lines, lambda line: line.rlike(WORD))
     return let(
         F.array_distinct(F.transform(paragraphs, lambda paragraph: F.xxhash64(paragraph))),

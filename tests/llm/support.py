@@ -27,6 +27,19 @@ def prose(seed: int, words: int, words_per_line: int = 25) -> str:
     return "\n".join(map(" ".join, lines))
 
 
+def paragraphs(text: str | None, run_on: int = 400) -> set[bytes]:
+    """The lines with a word, each cut at the first end of a sentence after ``run_on`` letters."""
+    found = []
+    for line in (text or "").split("\n"):
+        start = 0
+        for at in range(len(line)):
+            if at - start >= run_on and line[at : at + 2] in (". ", "! ", "? "):
+                found.append(line[start : at + 2])
+                start = at + 2
+        found.append(line[start:])
+    return {piece.encode() for piece in found if piece.encode().strip()}
+
+
 def row(doc_id: int | None, text: str | None, lang="en", source="web") -> dict:
     """A row of the documents table."""
     n_chars = None if text is None else len(text)

@@ -8,13 +8,12 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tallyweir.llm.fingerprints import WIDTH, compare_versions, fingerprint_difference
-from tests.llm.support import awkward_rows, by_id, prose
+from tests.llm.support import awkward_rows, by_id, paragraphs, prose
 from tests.support import physical_plan, rows_of
 
 
 def digests(text):
-    lines = (text or "").encode().split(b"\n")
-    hashes = (xxhash.xxh64_digest(line, 42) for line in lines if line.strip())
+    hashes = (xxhash.xxh64_digest(paragraph, 42) for paragraph in paragraphs(text))
     return {int.from_bytes(digest, signed=True) for digest in hashes}
 
 
@@ -22,6 +21,8 @@ def edited_pairs():
     random, book = Random(3), prose(0, 15_000, 3)
     pairs = [(None, ""), ("a", None), ("a\n\nb\n \n", "b\na\na"), (book, book + "\nthe end")]
     pairs.append((book, prose(1, 9_000, 3)))
+    one_line, no_sentence = prose(2, 6_000, 12).replace("\n", "😀. "), prose(3, 90_000, 90_000)
+    pairs += [(one_line, one_line + " more"), (no_sentence, no_sentence + " more")]
     for seed in range(150):
         lines = prose(seed, 4 * random.randint(1, 70), 4).split("\n")
         kept = [line for line in lines if random.random() < 0.7]
@@ -50,6 +51,10 @@ def test_the_width_follows_the_difference_and_not_the_text(compared):
     assert compared[4]["width"] > 100 * WIDTH
 
 
+def test_a_text_without_line_breaks_is_compared_in_parts(compared):
+    assert len(compared[5]["removed"]) == 1 and compared[5]["likeness"] > 0.95
+
+
 def test_stored_fingerprints_are_enough_for_small_differences(spark, compared):
     rows = [(n, row["old_fingerprint"], row["new_fingerprint"]) for n, row in compared.items()]
     stored = spark.createDataFrame([*rows, (-1, None, "w16")], "doc_id LONG, a STRING, b STRING")
