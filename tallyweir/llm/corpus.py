@@ -43,6 +43,16 @@ def boxed(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *row_key(*more))
 
 
+def without_repeats(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """One of the boxed ``rows`` per row key. ``keys`` is a narrow table with the key of each row.
+
+    Folding repeats sorts the texts, so it is done only if there are any. It begins ahead of the
+    shuffle, so that a row with very many repeats doesn't bring them all to one task.
+    """
+    repeated = keys.groupBy(*ROW_KEY).count().where(F.col("count") > 1)
+    return rows if repeated.isEmpty() else rows.dropDuplicates(ROW_KEY)
+
+
 def with_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
     """Join on the row key. The narrow side is hashed, so that the texts are never sorted."""
     return docs.join(decisions.hint("shuffle_hash"), ROW_KEY, how)

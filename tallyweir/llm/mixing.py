@@ -13,7 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.llm.corpus import ROW_KEY, boxed, row_key, whole_text, with_decisions, word_count
+from tallyweir.llm.corpus import (
+    ROW_KEY,
+    boxed,
+    row_key,
+    whole_text,
+    with_decisions,
+    without_repeats,
+    word_count,
+)
 from tallyweir.llm.skew import look_up, with_sum_before
 from tallyweir.workspace import materialize
 
@@ -96,11 +104,11 @@ def mix(docs: DataFrame, recipe: Recipe = Recipe(), quality: Column | None = Non
 
     Of rows that agree in id, text, source and quality, one stands for all.
     """
-    copies = plan_mix(docs, recipe, quality).groupBy(*ROW_KEY).agg(F.sum("copies").alias("copies"))
-    rows = boxed(docs, "source", *([] if quality is None else [quality]))
+    plan = plan_mix(docs, recipe, quality)
+    copies = plan.groupBy(*ROW_KEY).agg(F.sum("copies").alias("copies"))
+    rows = without_repeats(boxed(docs, "source", *([] if quality is None else [quality])), plan)
     return (
         with_decisions(rows, copies.where("copies > 0"), "inner")
-        .dropDuplicates(ROW_KEY)
         .select("row", F.explode(F.sequence(F.lit(1), "copies")))
         .select("row.*")
     )

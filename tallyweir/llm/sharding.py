@@ -22,6 +22,7 @@ from tallyweir.llm.corpus import (
     shuffle_partitions,
     whole_text,
     with_decisions,
+    without_repeats,
     word_count,
 )
 from tallyweir.llm.skew import look_up, with_sum_before
@@ -81,7 +82,7 @@ def write_shards(docs: DataFrame, path: str, shards: int = 24) -> None:
     Of rows that agree in id and text, one stands for all.
     """
     manifest = materialize(assign_shards(docs, shards).select(*ROW_KEY, "shard", "slot"))
-    placed = with_decisions(boxed(docs).dropDuplicates(ROW_KEY), manifest, "inner")
+    placed = with_decisions(without_repeats(boxed(docs), manifest), manifest, "inner")
     ordered = placed.select("shard", "slot", F.col("row").alias("document")).sort("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 

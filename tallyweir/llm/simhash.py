@@ -27,7 +27,14 @@ from pyspark.sql import functions as F
 
 from tallyweir.llm.batches import text_function
 from tallyweir.llm.components import connected_components, lowest_members
-from tallyweir.llm.corpus import ROW_KEY, boxed, row_key, shuffle_partitions, with_decisions
+from tallyweir.llm.corpus import (
+    ROW_KEY,
+    boxed,
+    row_key,
+    shuffle_partitions,
+    with_decisions,
+    without_repeats,
+)
 from tallyweir.llm.skew import look_up
 from tallyweir.workspace import materialize
 
@@ -73,8 +80,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """Keep exactly one row of each of the :func:`near_duplicate_groups`: its first, unchanged."""
-    firsts = near_duplicate_groups(docs, shingle_words, radius).where("is_first").select(*ROW_KEY)
-    return with_decisions(boxed(docs), firsts, "left_semi").dropDuplicates(ROW_KEY).select("row.*")
+    groups = near_duplicate_groups(docs, shingle_words, radius)
+    firsts = groups.where("is_first").select(*ROW_KEY)
+    return with_decisions(without_repeats(boxed(docs), groups), firsts, "left_semi").select("row.*")
 
 
 def simhash(text: bytes, shingle_words: int) -> int:

@@ -1,9 +1,13 @@
-"""The prefix sum and the join against their plain forms."""
+"""The prefix sum and the joins against their plain forms, and the plans that move texts."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from tallyweir.llm.corpus import DOCUMENTS, boxed, row_key, without_repeats
+from tallyweir.llm.mixing import mix
+from tallyweir.llm.simhash import drop_near_duplicates
 from tallyweir.llm.skew import look_up, with_sum_before
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 def skewed(spark):
@@ -21,3 +25,15 @@ def test_sums_run_on_across_ranges(spark):
 def test_hot_and_other_keys_are_joined_alike(spark):
     rows, table = skewed(spark), spark.range(6).selectExpr("id AS key", "-id AS value")
     assert rows_of(look_up(rows, table, "key", hot_keys=2)) == rows_of(rows.join(table, "key"))
+
+
+@pytest.mark.parametrize("keep", [drop_near_duplicates, mix])
+def test_texts_are_not_sorted_unless_rows_repeat(spark, sample_dir, keep):
+    assert "SortAggregate" not in physical_plan(keep(DOCUMENTS.read(spark, sample_dir)))
+
+
+def test_repeated_rows_are_folded_ahead_of_the_shuffle(spark):
+    docs = spark.range(3_000).selectExpr("IF(id % 3 = 0, 0, id) AS doc_id", "'word' AS text")
+    folded = without_repeats(boxed(docs), docs.select(*row_key())).select("row.*")
+    assert rows_of(folded) == rows_of(docs.distinct())
+    assert "partial_first" in physical_plan(folded).rpartition("Exchange")[2]
