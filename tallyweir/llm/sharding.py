@@ -121,9 +121,12 @@ def _split_oversized(
         return records, groups
     # There are fewer such groups than shards.
     cuts = F.broadcast(oversized.select("group", parts.alias("parts")))
-    part = F.pmod("key_hash", "parts").cast("string").cast("binary")
-    renamed = F.coalesce(F.concat("group", part), "group")
-    records = records.join(cuts, "group", "left").withColumn("group", renamed).drop("parts")
+    # Members are dealt in turn, as no hash of a row could tell it from its own repeats.
+    members = materialize(records.join(cuts, "group"))
+    ranked = materialize(with_sum_before(members, ["group"], ROW_KEY, F.lit(1), "turn"))
+    part = F.pmod("turn", "parts").cast("string").cast("binary")
+    dealt = ranked.withColumn("group", F.concat("group", part)).drop("turn", "parts")
+    records = records.join(cuts, "group", "left_anti").unionByName(dealt)
     return records, materialize(records.groupBy("group").agg(*_load()))
 
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from tallyweir.llm.queries import shard_manifest
 from tallyweir.llm.sharding import assign_shards, place, write_shards
-from tests.llm.support import numbered, prose
+from tests.llm.support import documents, numbered, prose, row
 from tests.support import as_frame, rows_of
 
 
@@ -50,6 +50,13 @@ def test_only_a_group_too_large_for_a_shard_is_split(spark):
     assert loads_of(manifest)["size"].between(0.99, 1.01).all()
 
 
+def test_a_third_of_all_rows_may_be_repeats_of_one(spark):
+    rows = [row(None, prose(0, 30)) if n % 3 == 0 else row(n, prose(n, 30)) for n in range(3_000)]
+    manifest = as_frame(assign_shards(documents(spark, rows), 8))
+    assert len(manifest) == len(rows) and manifest.doc_id.isna().sum() == 1_000
+    assert (loads_of(manifest)["size"] - 1).abs().max() < 0.01
+
+
 def test_awkward_rows_come_back_from_the_files(spark, awkward, tmp_path):
     write_shards(awkward, str(tmp_path / "shards"), 3)
     stored = spark.read.parquet(str(tmp_path / "shards"))
