@@ -1,7 +1,7 @@
 """Find secrets, and link the parts of credentials that are harmless on their own.
 
 Three kinds of match are reported wherever they stand. The others are weak: a user name, an address
-or a random-looking word is reported only if its complement is near, in the same scope. A secret
+or a random-looking word is reported only if its complement is in the same scope. A secret
 complements an identifier or an endpoint, and the other way round. Scopes end at blank lines and at
 ``[section]`` headings. Only DataFrame functions are used.
 """
@@ -87,15 +87,14 @@ WEAK = (
 )
 SCOPE_END = Part("scope_end", "", ["\n"], r"\n[\x20\t\r]*+(?=\n|\[[^\]\n]{1,80}\][\x20\t\r]*\n)")
 PARTS = (*CERTAIN, *WEAK, SCOPE_END)
-REACH = 200
 
 
-def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def scan_secrets(docs: DataFrame, reach: int | None = None) -> DataFrame:
     """Return ``doc_id`` and ``spans`` for each input row.
 
     A span has a ``kind``, and a ``start`` and an exclusive ``end`` in code points from 0. Spans are
     ordered by start, then by kind as in ``PARTS``, and those of different kinds may overlap. Two
-    parts are near if at most ``reach`` code points lie between them.
+    parts link anywhere in their scope, unless ``reach`` limits the code points between them.
 
     A null or empty text has no spans. Repeated rows and null ids each get their own row, and other
     columns are ignored.
@@ -112,7 +111,9 @@ def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     )
 
 
-def redact_secrets(docs: DataFrame, reach: int = REACH, mask: str = "[REDACTED]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, reach: int | None = None, mask: str = "[REDACTED]"
+) -> DataFrame:
     """Return every row of ``docs``, with each stretch of overlapping spans replaced by ``mask``.
 
     ``n_chars``, if there is such a column, follows a changed text. Rows without a span, those
@@ -180,8 +181,22 @@ def _located(docs: DataFrame) -> DataFrame:
     )
 
 
-def _reported(docs: DataFrame, reach: int) -> DataFrame:
-    """The certain matches, and the weak ones that an interval join links to a complement.
+def _reported(docs: DataFrame, reach: int | None) -> DataFrame:
+    """The certain matches, and the weak ones that are linked to a complement."""
+    is_secret = F.lit([part.role == SECRET for part in PARTS])[F.col("part")]
+    is_certain = F.col("part") < len(CERTAIN)
+    if reach is not None:
+        return _reported_within(docs, reach, is_secret, is_certain)
+    scope = Window.partitionBy(*ROW_KEY, "scope")
+    has_both_sides = F.bool_or(is_secret).over(scope) & F.bool_or(~is_secret).over(scope)
+    parts = _located(docs).withColumn("linked", has_both_sides)
+    return materialize(parts.where(is_certain | F.col("linked")).drop("linked"))
+
+
+def _reported_within(
+    docs: DataFrame, reach: int, is_secret: Column, is_certain: Column
+) -> DataFrame:
+    """The certain matches, and the weak ones that an interval join links to a near complement.
 
     The join runs on cells of ``reach`` code points. A cell's parts of one side are first reduced to
     their hull, so no pairs are formed. That is exact, as a candidate's surroundings are wider than
@@ -194,8 +209,6 @@ def _reported(docs: DataFrame, reach: int) -> DataFrame:
         return F.explode(F.sequence(F.floor(start / reach), F.floor(end / reach)))
 
     parts = materialize(_located(docs))
-    is_secret = F.lit([part.role == SECRET for part in PARTS])[F.col("part")]
-    is_certain = F.col("part") < len(CERTAIN)
     place = [*ROW_KEY, "scope", "cell", "secret_side"]
     hulls = (
         parts.withColumn("cell", cells(F.col("start"), F.col("end")))

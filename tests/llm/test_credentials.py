@@ -70,6 +70,19 @@ def test_weak_parts_need_their_complement_in_the_same_scope(spark):
     assert [[span[0] for span in spans] for spans in found] == list(cases.values())
 
 
+def test_parts_link_across_their_whole_scope_and_no_further(spark):
+    key, comments = f"aws_secret_access_key={RANDOM}", "; a comment\n" * 1_000
+    texts = [
+        f"[one]\n{ACCESS}\n{comments}{key}",
+        f"[one]\n{key}\n{comments}{ACCESS}",
+        f"[one]\n{ACCESS}\n{comments}[two]\n{key}",
+    ]
+    kinds = [[span[0] for span in spans] for spans in spans_of(spark, texts)]
+    assert kinds == [["access", "random"], ["random", "access"], ["access"]]
+    redacted = by_id(redact_secrets(numbered(spark, texts)))
+    assert [RANDOM in redacted[n]["text"] for n in range(3)] == [False, False, True]
+
+
 def test_the_interval_join_equals_a_comparison_of_all_pairs(spark):
     random = Random(2)
     parts = ["user=ann ", "pin=1234 ", *[" ", "x ", "and so "] * 4]
