@@ -30,7 +30,8 @@ HIDDEN = 24
 HASHED_NAME_WEIGHT = 0.25
 LAYOUTS = 2_500
 PAGES_PER_STEP = 24
-TRAINING_BLOCKS = 64
+# To save memory, the vectors of a longer training page are made anew whenever it is drawn.
+CACHED_BLOCKS = 256
 LEARNING_RATE = 0.02
 WEIGHT_DECAY = 0.05
 
@@ -89,18 +90,22 @@ def fit_block_labeller(
 def train_block_labeller(
     examples: Sequence[Example], steps: int = 1_000, seed: int = 0
 ) -> BlockLabeller:
-    """Train on pages whose blocks are labelled, by their markup or by hand."""
+    """Train on whole pages whose blocks are labelled, by their markup or by hand."""
     random = np.random.default_rng(seed)
-    prepared = []
-    for blocks, labels in examples:
-        # Of a long page the two ends are enough to learn from.
-        rows = np.delete(np.arange(len(blocks)), slice(TRAINING_BLOCKS // 2, -TRAINING_BLOCKS // 2))
-        prepared.append((block_vectors([blocks[row] for row in rows]), np.array(labels)[rows]))
+    cached = {
+        index: block_vectors(blocks)
+        for index, (blocks, _) in enumerate(examples)
+        if len(blocks) <= CACHED_BLOCKS
+    }
+
+    def prepared(index: int) -> tuple[np.ndarray, np.ndarray]:
+        blocks, labels = examples[index]
+        return cached[index] if index in cached else block_vectors(blocks), np.array(labels)
 
     def batches() -> Iterator[Batch]:
         while True:
-            drawn = random.integers(len(prepared), size=PAGES_PER_STEP)
-            inputs, labels = zip(*(prepared[index] for index in drawn))
+            drawn = random.integers(len(examples), size=PAGES_PER_STEP)
+            inputs, labels = zip(*map(prepared, drawn))
             yield Batch(np.concatenate(inputs), np.concatenate(labels), list(map(len, labels)))
 
     network = BiLstm.new(block_vectors([]).shape[1], HIDDEN, random)

@@ -11,7 +11,12 @@ import pytest
 
 from tallyweir.llm.corpus import PAGES
 from tallyweir.llm.html_blocks import split_blocks
-from tallyweir.llm.html_extraction import extract_main_text, fit_block_labeller
+from tallyweir.llm.html_examples import training_examples
+from tallyweir.llm.html_extraction import (
+    extract_main_text,
+    fit_block_labeller,
+    train_block_labeller,
+)
 from tallyweir.llm.lstm import Batch, BiLstm
 from tests.llm.support import by_id, prose, with_clashing_columns
 from tests.support import rows_of
@@ -118,6 +123,13 @@ def test_context_tells_the_article_from_wordy_furniture_when_nothing_is_declared
     assert np.mean(np.equal(labeller.extract(pages).to_pylist(), articles)) >= 0.9
 
 
+@pytest.mark.parametrize("menus", [11, 50])
+def test_an_article_in_the_middle_of_a_long_page_is_learned(menus):
+    page = f"<nav>{LINKS * menus}</nav><article>{BODY}</article><footer>{LINKS * menus}</footer>"
+    labeller = train_block_labeller(list(training_examples([page], 0, 0)), steps=60)
+    assert labeller.extract([page.encode()]).to_pylist() == [MAIN_TEXT]
+
+
 def test_awkward_rows_after_training_on_an_empty_table(spark):
     no_pages = spark.createDataFrame([], PAGES.schema)
     labeller = fit_block_labeller(no_pages)
