@@ -1,7 +1,7 @@
 """The threshold trigger: a key fires when one of its counters reaches a limit, and all reset.
 
 Where a key fires depends on where it fired last, which no window function can express, so this
-operator runs NumPy on task-sized bundles of rows. A hot key is still spread over the cluster: a
+operator runs NumPy on bundles of bounded size. A hot key is still spread over the cluster: a
 slice can only open in a few ways that matter, each slice is summarised for all of them, and a
 pass over the summaries alone tells which one applies.
 """
