@@ -9,6 +9,7 @@ from tests.support import assert_matches_definition
 
 TRIGGERED = [
     "store_leaderboard_upsert",
+    "store_report_lines",
 ]
 
 
