@@ -18,7 +18,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.plans.store.events import installs_and_uninstalls, routes
+from tallyweir.plans.store.events import COUNTED, installs_and_uninstalls, routes
 from tallyweir.plans.store.firings import (
     COUNTER,
     COUNTERS_SCHEMA,
@@ -87,6 +87,7 @@ class ThresholdJob(StreamJob):
     """
 
     needs_order = True
+    reads = COUNTED
     trigger_key: ClassVar[str] = "store_name"
     state_parts: ClassVar[int] = 4096
 

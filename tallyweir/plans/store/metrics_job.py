@@ -24,6 +24,7 @@ class StoreMetricsJob(TopThreeJob):
     """Reads each batch once for the refreshes, the error counts and the quarantine."""
 
     writes_text = True
+    reads = ("*",)
 
     def declare_tables(self) -> None:
         super().declare_tables()

@@ -19,7 +19,7 @@ from tallyweir.plans.store.error_jobs import (
     WatermarkedErrorsJob,
 )
 from tallyweir.plans.store.event_jobs import EventIngestJob, EventMergeJob, EventRoutingJob
-from tallyweir.plans.store.events import REQUIRED_FIELDS, actions, before_latest_day, error_events
+from tallyweir.plans.store.events import COUNTED, actions, before_latest_day, error_events
 from tallyweir.plans.store.firing_jobs import (
     AppAlertsJob,
     CounterSnapshot,
@@ -34,9 +34,6 @@ from tallyweir.sources.tables import STORE_EVENTS
 from tallyweir.streaming.replay import load_in_batches, replay, stream_in_order, stream_table
 from tallyweir.workspace import new_folder
 
-# All that a replay has to deliver to the leaderboard and error jobs.
-COUNTED = ("seq", *REQUIRED_FIELDS)
-
 
 def app_store_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job: top-three refreshes and ten-second error counts from one stream."""

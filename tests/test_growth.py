@@ -1,17 +1,21 @@
 """What a worker holds at once, and what is copied or shuffled, stays small as the input grows."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyweir.catalog import QUERIES
 from tallyweir.operators import slicing
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, physical_plan
 
 TRIGGERED = [
     "store_leaderboard_upsert",
     "store_report_lines",
     "topic_top_three_on_count",
 ]
+COPIED = [
+    "store_top_three_from_snapshot",
+]
 
 
 @pytest.mark.parametrize("name", TRIGGERED)
@@ -29,3 +33,24 @@ def test_a_task_takes_its_rows_in_small_bundles(spark, odd_dir, monkeypatch, nam
     monkeypatch.setattr(slicing.Sliced, "bundled", measured)
     assert assert_matches_definition(QUERIES[name](spark, odd_dir), name, odd_dir) > 0
     assert max(largest) <= 120
+
+
+@pytest.mark.parametrize("name", COPIED)
+def test_ordering_a_large_table_copies_five_columns_and_shuffles_none(
+    spark, odd_dir, monkeypatch, caplog, name
+):
+    monkeypatch.setattr("tallyweir.streaming.replay._rows_per_batch", lambda spark: 1000)
+    write, copies = DataFrameWriter.parquet, []
+
+    def recorded(writer, path, **options):
+        if "/ordered-" in path:
+            copies.append(writer._df)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    with caplog.at_level("INFO", "tallyweir"):
+        assert assert_matches_definition(QUERIES[name](spark, odd_dir), name, odd_dir) > 0
+    assert "finished batch 2" in caplog.text and "belong before" not in caplog.text
+    (copy,) = copies
+    assert "Exchange" not in physical_plan(copy)
+    assert not {"event_id", "arrival_time"} & set(copy.columns)
