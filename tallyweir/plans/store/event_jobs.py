@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions import named
 from tallyweir.functions.clock import utc_date
+from tallyweir.operators.sieve import sieve_of, sift
 from tallyweir.plans.store.events import IDENTITY, actions, complete, incomplete, routes
 from tallyweir.sources.tables import STORE_EVENTS
 from tallyweir.streaming.job import StreamJob
@@ -25,6 +26,8 @@ COMBINED = {
     "deliveries": "sum(deliveries)",
 }
 MAX_BROADCAST_HASHES = 1_000_000
+EVENT_HASH = f"xxhash64({', '.join(IDENTITY)})"
+SEQ_HASH = "xxhash64(first_seq)"
 
 
 class EventIngestJob(StreamJob):
@@ -88,6 +91,9 @@ class EventMergeJob(StreamJob):
 
     A redelivery has the event time of the first delivery, so however late it comes, only the event
     dates of a batch are searched. Batches may come in any order.
+
+    Of an event that comes once, only a hash is shuffled. Rows whose hash may occur twice, in the
+    batch or the table, are shuffled whole and compared by their values.
     """
 
     def declare_tables(self) -> None:
@@ -103,33 +109,34 @@ class EventMergeJob(StreamJob):
         return complete(stream).select(*IDENTITY, *once)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        reduced = batch.groupBy(*IDENTITY).agg(*named(**COMBINED))
-        with cached(reduced.withColumn("event_date", utc_date("event_time"))) as delivered:
+        with cached(batch.withColumn("event_date", utc_date("event_time"))) as delivered:
             stored = self._candidates(delivered, batch_id)
-            is_same = [delivered[name].eqNullSafe(stored[name]) for name in IDENTITY]
-            matches = delivered.join(stored, is_same).select(delivered["*"], "stored_seq")
-            with precomputed(matches.drop(*IDENTITY)) as again:
-                new = delivered.join(again, "first_seq", "left_anti")
-                keys = ["stored_seq", "event_date"]
-                together(
-                    self.spark,
-                    lambda: self.events.append(new, batch_id),
-                    lambda: self.redelivered.merge(again, batch_id, keys, **COMBINED),
-                )
+            both = delivered.select(*IDENTITY).union(stored.select(*IDENTITY))
+            repeated = both.groupBy(F.expr(EVENT_HASH).alias("hash")).count().where("count > 1")
+            with precomputed(sieve_of(repeated, "hash")) as sieve:
+                single, suspects = sift(delivered, EVENT_HASH, sieve)
+                known = sift(stored, EVENT_HASH, sieve).side
+                with precomputed(_combine(suspects, known)) as combined:
+                    first = combined.where("NOT is_stored").select(*single.columns)
+                    again = combined.where("is_stored")
+                    keys = ["stored_seq", "event_date"]
+                    together(
+                        self.spark,
+                        lambda: self.events.append(single.union(first), batch_id),
+                        lambda: self.redelivered.merge(again, batch_id, keys, **COMBINED),
+                    )
 
     def result(self) -> DataFrame:
         again = self.redelivered.read().selectExpr("stored_seq AS first_seq", "struct(*) AS again")
+        unchanged, suspects = sift(self.events.read(), SEQ_HASH, sieve_of(again, SEQ_HASH))
         is_earlier = "again.first_seq < first_seq"
-        return (
-            self.events.read()
-            .join(again, "first_seq", "left")
-            .selectExpr(
-                "least(first_seq, again.first_seq) AS first_seq",
-                *IDENTITY,
-                f"IF({is_earlier}, again.first_arrival, first_arrival) AS first_arrival",
-                "deliveries + zeroifnull(again.deliveries) AS deliveries",
-            )
+        updated = suspects.join(again, "first_seq", "left").selectExpr(
+            "least(first_seq, again.first_seq) AS first_seq",
+            *IDENTITY,
+            f"IF({is_earlier}, again.first_arrival, first_arrival) AS first_arrival",
+            "deliveries + zeroifnull(again.deliveries) AS deliveries",
         )
+        return updated.union(unchanged.select(*updated.columns))
 
     def _candidates(self, delivered: DataFrame, batch_id: int) -> DataFrame:
         """The stored events of the batch's dates; for a small batch only those of equal hash."""
@@ -138,4 +145,15 @@ class EventMergeJob(StreamJob):
         if sum(sizes.values()) <= MAX_BROADCAST_HASHES:
             hashes = F.broadcast(delivered.select(F.xxhash64(*IDENTITY).alias("hash")))
             stored = stored.join(hashes, F.xxhash64(*IDENTITY) == F.col("hash"), "left_semi")
-        return stored.selectExpr(*IDENTITY, "first_seq AS stored_seq")
+        return stored.selectExpr(*IDENTITY, "event_date", "first_seq AS stored_seq")
+
+
+def _combine(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row per delivered event, with its ``stored_seq`` if it ``is_stored`` already."""
+    found = {"stored_seq": "min(stored_seq)", "is_stored": "bool_or(deliveries IS NULL)"}
+    return (
+        deliveries.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*IDENTITY, "event_date")
+        .agg(*named(**COMBINED, **found))
+        .where("deliveries IS NOT NULL")
+    )
