@@ -14,6 +14,7 @@ TRIGGERED = [
     "topic_top_three_on_count",
     "app_store_metrics_job",
     "store_top_three_restart",
+    "app_store_live_job",
 ]
 COPIED = [
     "store_top_three_from_snapshot",
