@@ -8,9 +8,10 @@ a hot key, aggregations and windows over its slices give the state that each one
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -22,6 +23,7 @@ from tallyweir.operators import leader_tasks as tasks
 from tallyweir.operators.ranking import top_k
 from tallyweir.operators.slicing import SLICE
 from tallyweir.operators.trigger import Trigger
+from tallyweir.workspace import cached, precomputed
 
 cloudpickle.register_pickle_by_value(tasks)
 
@@ -49,7 +51,7 @@ class Tally:
         source = self.trigger.source
         if not source.has_hot_keys:
             return self._run(tasks.Totals.per_stretch, columns)
-        parts = self._run(tasks.Totals.per_stretch, columns, self._opening_totals(self._closing()))
+        parts = self._run(tasks.Totals.per_stretch, columns, self._opening_totals(self._closing))
         # A stretch that crosses a cut has rows in several slices.
         stretches = parts.groupBy(*source.keys, "fire_no", *self.item)
         return stretches.agg(*named(added="sum(added)", total="max(total)"))
@@ -74,6 +76,19 @@ class Tally:
         columns = f"{self._leader_columns(details)}, pending BIGINT"
         return self._run(reduce, columns, self._openings(), details.values())
 
+    @contextmanager
+    def outcome(self, **details: str) -> Iterator[DataFrame]:
+        """:meth:`leaders_and_balances`, computed once and cached within a block.
+
+        The totals per slice have two readers, between which Spark shares no shuffle if the source
+        is cached. So they are cached as well.
+        """
+        with (
+            cached(self._closing) if self.trigger.source.has_hot_keys else nullcontext(),
+            precomputed(self.leaders_and_balances(**details)) as rows,
+        ):
+            yield rows
+
     def counters(self, balances: DataFrame) -> DataFrame:
         """Each item's amount ``published`` up to its key's last firing, and ``pending`` since."""
         sums = {"published": "sum(total - pending)", "pending": "sum(pending)"}
@@ -120,6 +135,7 @@ class Tally:
     def _with_list(self, items: DataFrame) -> DataFrame:
         return items.selectExpr("*", f"bigint({self._list_number}) AS {tasks.LIST}")
 
+    @cached_property
     def _closing(self) -> DataFrame:
         """For each slice of a hot key and each item in it, the item's total when the slice ends."""
         source = self.trigger.source
@@ -140,7 +156,7 @@ class Tally:
         source, item, size = self.trigger.source, self.item, self.size
         if not source.has_hot_keys:
             return None
-        group, closing = source.group, self._closing()
+        group, closing = source.group, self._closing
         inherited = (
             top_k(self._with_list(closing), [*group, tasks.LIST], "total", *item, k=size)
             .groupBy(*source.keys)
@@ -149,4 +165,4 @@ class Tally:
                 self.trigger.schema([*group, *item], "place INT, total BIGINT"),
             )
         )
-        return self._opening_totals(closing).unionByName(inherited.drop("place")).distinct()
+        return self._opening_totals(closing).unionByName(inherited.drop("place"))

@@ -69,7 +69,8 @@ class Trigger:
         """Shuffle the rows once, number each bundle, and let ``task`` reduce it on the spot.
 
         The task sees the key, the order, ``columns``, and ``numbers``, which are named integer
-        expressions. ``openings`` are further rows with what it needs at the start of each slice.
+        expressions. ``openings`` are further rows with what it needs at the start of each slice;
+        equal ones count once.
         """
         source, rule = self.source, self._rule
         bundles, complete = self._bundles(source.rows, columns, numbers or {})
@@ -86,8 +87,10 @@ class Trigger:
         if openings is not None:
             marked = openings.selectExpr("*", f"0L AS {tasks.FINAL}")
             state = state.unionByName(marked, allowMissingColumns=True)
+        # Equal rows share a bundle, so dropping them there takes no shuffle of its own.
+        state = source.bundled(state).distinct()
         # Unlike a union, a cogroup lets the rows be shuffled while the state is still worked out.
-        return bundles.cogroup(source.bundled(state).groupBy(BUNDLE)).applyInArrow(opened, schema)
+        return bundles.cogroup(state.groupBy(BUNDLE)).applyInArrow(opened, schema)
 
     def schema(self, columns: Sequence[str], added: str) -> str:
         """The schema of some columns of the source, followed by ``added``."""

@@ -134,7 +134,7 @@ class RefreshJob(ThresholdJob):
         saved = self._saved_for(events, batch_id) if batch_id else self.first_counters()
         with nullcontext() if saved is None else cached(live_counters(saved, events)) as live:
             counted = tally(trigger(events, live, self.thresholds), self.lists)
-            with precomputed(counted.leaders_and_balances(fire_seq="seq")) as outcome:
+            with counted.outcome(fire_seq="seq") as outcome:
                 counters = self.with_part(updated_counters(saved, counted.counters(outcome)))
                 together(
                     self.spark,

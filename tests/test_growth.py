@@ -1,11 +1,16 @@
 """What a worker holds at once, and what is copied or shuffled, stays small as the input grows."""
 
+from random import Random
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyweir.catalog import QUERIES
 from tallyweir.operators import slicing
+from tallyweir.sinks.folder import Folder
+from tallyweir.sources.tables import STORE_EVENTS
+from tests import odd_tables
 from tests.support import assert_matches_definition, physical_plan
 
 TRIGGERED = [
@@ -22,6 +27,17 @@ COPIED = [
     "store_top_three_by_type_on_fire",
     "app_threshold_alerts",
 ]
+EVENTS = 20_000
+
+
+def installs(folder, stores, apps):
+    """A data folder with a made-up log of installs, about a second apart."""
+    rng, micros, rows = Random(5), 1_700_000_000_000_000, []
+    for seq in range(EVENTS):
+        micros += 1_000 * rng.randrange(2_000)
+        store, app = f"shop {rng.randrange(stores)}", f"app {rng.randrange(apps)}"
+        rows.append((seq, None, store, app, "install", micros, micros))
+    return odd_tables.write(folder, {"store_events": odd_tables.as_arrow(STORE_EVENTS, rows)})
 
 
 @pytest.mark.parametrize("name", TRIGGERED)
@@ -60,3 +76,36 @@ def test_ordering_a_large_table_copies_five_columns_and_shuffles_none(
     (copy,) = copies
     assert "Exchange" not in physical_plan(copy)
     assert not {"event_id", "arrival_time"} & set(copy.columns)
+
+
+def test_the_ordered_copy_of_a_log_takes_a_few_bytes_per_event(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyweir.streaming.replay._rows_per_batch", lambda spark: EVENTS // 2)
+    remove, sizes = Folder.remove_own, []
+
+    def measured(folder, name):
+        if name.startswith("ordered-"):
+            sizes.append(folder.size(name))
+        remove(folder, name)
+
+    monkeypatch.setattr(Folder, "remove_own", measured)
+    name, data_dir = "store_top_three_by_type_on_fire", installs(tmp_path, stores=4, apps=200)
+    assert assert_matches_definition(QUERIES[name](spark, data_dir), name, data_dir) > 0
+    (size,) = sizes
+    assert size / EVENTS < 10
+
+
+def test_a_sliced_batch_gathers_its_totals_once(spark, tmp_path, monkeypatch, rows_per_task):
+    rows_per_task(2_000)
+    hot_rows, read = slicing.Sliced.hot_rows.fget, spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    counted = property(lambda sliced: hot_rows(sliced).mapInArrow(count, sliced.rows.schema))
+    monkeypatch.setattr(slicing.Sliced, "hot_rows", counted)
+    name, data_dir = "store_top_three_by_type_on_fire", installs(tmp_path, stores=1, apps=200)
+    assert assert_matches_definition(QUERIES[name](spark, data_dir), name, data_dir) > 0
+    # One pass is for the trigger's summaries, and one for the totals.
+    assert read.value == 2 * EVENTS
