@@ -58,6 +58,17 @@ class Trigger:
         schema = self.schema(kept, "fire_no BIGINT, fires BOOLEAN, firings BIGINT")
         return self.run(partial(tasks.number_rows, columns=kept), schema, columns)
 
+    def shares(self, item: Sequence[str], amount: str) -> DataFrame:
+        """Like :meth:`numbered`, but only the last row of each ``item`` in a stretch comes back.
+
+        Its ``share`` is the sum of ``amount`` over the rows that it stands for. A stretch that
+        crosses a cut has such rows for each of its slices.
+        """
+        kept = [*self.source.keys, *self.source.order, *item]
+        schema = self.schema(kept, "fire_no BIGINT, fires BOOLEAN, firings BIGINT, share BIGINT")
+        reduce = partial(tasks.sum_shares, item=item, columns=kept)
+        return self.run(reduce, schema, item, {tasks.SHARE: amount})
+
     def run(
         self,
         task: Callable[[tasks.Numbered], pa.Table],

@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 # Helper columns: what a row adds to each counter, and its key's firings before the row's group
 # and by the end of the input. Only the rows that open a slice have the last one.
 WEIGHT, EARLIER, FINAL = "_weight_{}", "_earlier", "_final"
+# What a row adds to the share of its item in its stretch.
+SHARE = "_share"
 
 
 class Rule(NamedTuple):
@@ -80,6 +82,11 @@ class Numbered(Bundle):
         self.fire_no = before + shift[self.member] + 1
         self.firings = np.maximum(through[self.ends - 1] + shift, self.greatest(final))[self.member]
 
+    def numbered(self, names: Sequence[str], rows: np.ndarray) -> dict:
+        """Some columns of some rows, followed by their numbers."""
+        numbers = {"fire_no": self.fire_no, "fires": self.fires, "firings": self.firings}
+        return self.pick(names, rows) | {name: values[rows] for name, values in numbers.items()}
+
 
 def with_constants(table: pa.Table, **constants: int) -> pa.Table:
     """Add columns that have one value throughout."""
@@ -90,9 +97,17 @@ def with_constants(table: pa.Table, **constants: int) -> pa.Table:
 
 def number_rows(bundle: Numbered, columns: Sequence[str]) -> pa.Table:
     """Return the input rows with their numbers."""
+    return pa.table(bundle.numbered(columns, np.flatnonzero(bundle.is_input)))
+
+
+def sum_shares(bundle: Numbered, item: Sequence[str], columns: Sequence[str]) -> pa.Table:
+    """Per group, stretch and item, the last input row with its numbers and the item's share."""
     rows = np.flatnonzero(bundle.is_input)
-    numbers = {"fire_no": bundle.fire_no, "fires": bundle.fires, "firings": bundle.firings}
-    return pa.table(bundle.pick(columns, rows) | {name: v[rows] for name, v in numbers.items()})
+    parts = [values[rows] for values in (bundle.ranks(item), bundle.fire_no, bundle.member)]
+    by_part = np.lexsort(parts)
+    starts, ends = run_bounds(*(values[by_part] for values in parts))
+    shares = np.add.reduceat(bundle.longs(SHARE)[rows[by_part]], starts)
+    return pa.table(bundle.numbered(columns, rows[by_part[ends - 1]]) | {"share": shares})
 
 
 def summarise_slices(table: pa.Table, rule: Rule) -> pa.Table:

@@ -182,10 +182,16 @@ def errors_per_firing(events: DataFrame) -> DataFrame:
 
 
 def app_stretches(alerts: Trigger) -> DataFrame:
-    """For a trigger keyed by app: the events of each stretch, per type and store."""
-    numbered = alerts.numbered("event_type", "store_name", "pending")
-    return numbered.groupBy("app_id", "fire_no", "firings", "event_type", "store_name").agg(
-        *named(share="sum(pending)", alert_seq="max(IF(fires, seq, NULL))")
+    """For a trigger keyed by app: the events of each stretch, per type and store.
+
+    The thresholds keep a stretch small, so it is gathered in one task, where its alert is found.
+    """
+    return (
+        alerts.shares(("event_type", "store_name"), "pending" if alerts.is_resumed else "1")
+        .selectExpr("* EXCEPT (seq, fires)", "IF(fires, seq, NULL) AS alert_seq")
+        .repartition("app_id", "fire_no")
+        .groupBy("app_id", "fire_no", "firings", "event_type", "store_name")
+        .agg(*named(share="sum(share)", alert_seq="max(alert_seq)"))
     )
 
 
@@ -208,8 +214,12 @@ def app_alerts(stretches: DataFrame) -> DataFrame:
 
 
 def app_counters(stretches: DataFrame) -> DataFrame:
-    """What the next alerts need of :func:`app_stretches`: waiting events, and alerts so far."""
-    waiting = "sum(IF(fire_no > firings, share, 0))"
-    return stretches.groupBy("store_name", *COUNTER).agg(
-        *named(published="0L", pending=waiting, firings="max(firings)")
+    """What the next alerts need of :func:`app_stretches`: waiting events, and alerts so far.
+
+    An app's latest alert leaves one empty counter, which keeps its number if no event is waiting.
+    """
+    needed = "IF(fire_no > firings, share > 0, fire_no = firings AND alert_seq IS NOT NULL)"
+    waiting = "IF(fire_no > firings, share, 0) AS pending"
+    return stretches.where(needed).selectExpr(
+        "store_name", *COUNTER, "0L AS published", waiting, "firings"
     )

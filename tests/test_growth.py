@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tallyweir.catalog import QUERIES
 from tallyweir.operators import slicing
+from tallyweir.plans.store import firings
+from tallyweir.plans.store.firing_jobs import AppAlertsJob
 from tallyweir.sinks.folder import Folder
 from tallyweir.sources.tables import STORE_EVENTS
 from tests import odd_tables
-from tests.support import assert_matches_definition, physical_plan
+from tests.support import assert_matches_definition, physical_plan, rows_of
 
 TRIGGERED = [
     "store_leaderboard_upsert",
@@ -109,3 +111,24 @@ def test_a_sliced_batch_gathers_its_totals_once(spark, tmp_path, monkeypatch, ro
     assert assert_matches_definition(QUERIES[name](spark, data_dir), name, data_dir) > 0
     # One pass is for the trigger's summaries, and one for the totals.
     assert read.value == 2 * EVENTS
+
+
+def test_the_stores_behind_an_alert_are_gathered_once(spark, tmp_path, rows_per_task):
+    rows_per_task(5_000)
+    events = STORE_EVENTS.read(spark, installs(tmp_path, stores=4, apps=20))
+    stretches = firings.app_stretches(firings.trigger(events, key="app_id"))
+    for output in (stretches, firings.app_alerts(stretches), firings.app_counters(stretches)):
+        assert physical_plan(output).count("Exchange") == 2
+
+
+def test_alerts_save_no_spent_counters_and_still_count_on(spark):
+    job = AppAlertsJob.in_new_folder(spark, installs=3)
+    batches = [("abcdef", {("f", 0, 2): 1}), ("g", {("g", 1, 2): 1}), ("ag", {("g", 0, 3): 1})]
+    for batch_id, (stores, saved) in enumerate(batches):
+        events = enumerate(stores, 10 * batch_id)
+        rows = [(seq, None, store, "app", "install", 0, 0) for seq, store in events]
+        batch = spark.createDataFrame(odd_tables.as_arrow(STORE_EVENTS, rows))
+        job.apply(job.prepare(batch), batch_id)
+        assert rows_of(job.counters.read(), "store_name", "pending", "firings") == saved
+    alerts = rows_of(job.result(), "alert_no", "alert_seq", "top_store", "top_store_events")
+    assert alerts == {(1, 2, "a", 1): 1, (2, 5, "d", 1): 1, (3, 21, "g", 2): 1}
