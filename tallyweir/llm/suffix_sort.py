@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 import numpy as np
+import xxhash
 
 from tallyweir.llm.batches import expand, offsets, scramble
 
@@ -47,9 +48,11 @@ class Windows:
 
     The anchor is the window's minimiser: the place whose eight bytes hash lowest, among those that
     leave ``lead`` bytes to its end. It depends on the content alone, so equal windows agree on it.
+    Windows and anchors start at multiples of ``unit``.
     """
 
     size: int
+    unit: ClassVar[int] = 1
 
     @property
     def lead(self) -> int:
@@ -60,12 +63,12 @@ class Windows:
         """Cover every window of every text by exactly one run."""
         data, bounds = b"".join(texts), offsets([len(text) for text in texts])
         words = words_of(data + bytes(self.size), "<u8")
-        changes, anchors = self._minimisers(words, len(data))
-        stops = np.maximum(bounds[:-1], bounds[1:] - self.size + 1)
+        changes, anchors = self._minimisers(words[:: self.unit], len(data) // self.unit)
+        stops = np.maximum(bounds[:-1], bounds[1:] - self.size + self.unit)
         edges = np.unique(np.concatenate([changes, bounds, stops]))
         text = np.searchsorted(bounds, edges[:-1], "right") - 1
         inside = edges[:-1] < stops[text]
-        start, end = edges[:-1][inside], edges[1:][inside] + self.size - 1
+        start, end = edges[:-1][inside], edges[1:][inside] + self.size - self.unit
         anchor = anchors[np.searchsorted(changes, start, "right") - 1]
         lead = np.zeros(len(anchor), np.uint64)
         for shift in range(0, self.lead, 8):
@@ -94,7 +97,7 @@ class Windows:
 
         first, last = np.zeros(count, np.int64), np.full(count, -1)
         open_windows = [np.empty((0, 3), np.int64)]
-        for before in range(self.size - self.lead + 1):
+        for before in range(0, self.size - self.lead + 1, self.unit):
             after, back = self.size - before, before + self.lead
             is_open = (with_fence >= after) & (anchors >= before)
             members = np.flatnonzero(is_open | (right.longest >= after) & (left.longest >= back))
@@ -112,7 +115,7 @@ class Windows:
 
     def _minimisers(self, words: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The windows at which the anchor changes, and the new anchors."""
-        span = self.size - self.lead + 1
+        span = (self.size - self.lead) // self.unit + 1
         changes, anchors, previous = [np.empty(0, np.int64)], [np.empty(0, np.int64)], -1
         for start in range(0, count, BLOCK):
             stop = min(start + BLOCK, count) + span - 1
@@ -127,7 +130,23 @@ class Windows:
             changes.append(start + changed)
             anchors.append(places[changed])
             previous = places[-1]
-        return np.concatenate(changes), np.concatenate(anchors)
+        return np.concatenate(changes) * self.unit, np.concatenate(anchors) * self.unit
+
+
+class WordWindows(Windows):
+    """Windows of whole words. Each word stands as its 32-bit hash, and so counts as four bytes."""
+
+    unit = 4
+
+    @property
+    def lead(self) -> int:
+        """Up to eight words, which seldom repeat by chance."""
+        return min(8 * self.unit, super().lead)
+
+    def runs(self, texts: list[bytes]) -> Runs:
+        """Cover every window of the texts' words, which ASCII white space separates."""
+        hashes = (map(xxhash.xxh32_intdigest, text.split()) for text in texts)
+        return super().runs([np.fromiter(own, "<u4").tobytes() for own in hashes])
 
 
 class _Order(NamedTuple):

@@ -35,6 +35,16 @@ def brute_force(texts, size):
         yield runs.tolist(), np.frombuffer(data, np.uint8)[~covered].tobytes()
 
 
+def repeated_words(texts, size):
+    """The number of each text's words that lie in ``size`` consecutive ones found twice."""
+    lists = [tuple((text or "").encode().split()) for text in texts]
+    windows = [[hash(ws[at : at + size]) for at in range(len(ws) - size + 1)] for ws in lists]
+    counts = Counter(window for own in windows for window in own)
+    for own in windows:
+        starts = (at for at, window in enumerate(own) if counts[window] > 1)
+        yield len({place for at in starts for place in range(at, at + size)})
+
+
 def assert_exact(spark, texts, size, **options):
     found = by_id(remove_repeats(numbered(spark, texts), size, **options))
     for doc_id, (runs, kept) in enumerate(brute_force(texts, size)):
@@ -61,7 +71,8 @@ def test_runs_cover_each_window_once():
 def test_sample_documents(spark, sample_dir, sample_docs):
     found = by_id(repeated_passages(spark, sample_dir))
     expected = brute_force([doc["text"] for doc in sample_docs], 400)
-    for doc, (runs, kept) in zip(sample_docs, expected):
+    words = repeated_words([doc["text"] for doc in sample_docs], 51)
+    for doc, (runs, kept), n_words in zip(sample_docs, expected, words):
         size = len(doc["text"].encode())
         assert found[doc["doc_id"]] == {
             "doc_id": doc["doc_id"],
@@ -69,9 +80,30 @@ def test_sample_documents(spark, sample_dir, sample_docs):
             "n_removed": size - len(kept),
             "n_spans": len(runs),
             "kept_sha256": hashlib.sha256(kept).hexdigest(),
+            "n_repeated_words": n_words,
         }
 
 
+def test_passages_of_many_words_but_few_bytes_are_reported_and_kept(spark, tmp_path):
+    long, short = [f"a{n}" for n in range(51)], [f"b{n}" for n in range(50)]
+    texts = [" ".join(["one", *long, "two"]), " \n".join(["three", *long])]
+    texts += [" ".join(["one", *short, "two"]), " ".join(["three", *short, "four"])]
+    texts += [" ".join(long[:25]), " ".join(long[25:]), None]
+    numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(repeated_passages(spark, str(tmp_path)))
+    assert [found[doc_id]["n_repeated_words"] for doc_id in range(7)] == [51, 51, 0, 0, 0, 0, 0]
+    assert all(row["n_removed"] == 0 for row in found.values())
+
+
+def test_repeated_words_in_many_buckets(spark):
+    random, before, after = Random(3), prose(1, 12), prose(2, 12)
+    texts = [" ".join(random.choices(["a", "bé"], k=random.randint(0, 60))) for _ in range(120)]
+    texts += [f"{before} own{number} {after}" for number in range(1_500)]
+    found = assert_exact(spark, texts, 400, suffixes_per_bucket=600, report_words=12)
+    counted = [found[doc_id]["n_repeated_words"] for doc_id in range(len(texts))]
+    assert counted == list(repeated_words(texts, 12))
+
+
 def test_the_bounds_of_a_repeat(spark):
     letters = "".join(Random(1).choices("abcdefghij", k=2_000))
     exact, short, halves, accented = (letters[at : at + 400] for at in (0, 400, 800, 1200))
@@ -110,5 +142,13 @@ def test_awkward_rows(awkward):
     assert found == Counter((row["doc_id"], kept) for row, (_, kept) in expected)
 
 
+def test_repeated_words_of_awkward_rows_and_of_none(awkward, no_docs):
+    rows = awkward_rows()
+    expected = zip(rows, repeated_words([row["text"] for row in rows], 51))
+    found = rows_of(remove_repeats(awkward, report_words=51), "doc_id", "n_repeated_words")
+    assert found == Counter((row["doc_id"], n_words) for row, n_words in expected)
+    assert remove_repeats(no_docs, report_words=51).collect() == []
+
+
 def test_empty_table(no_docs):
     assert remove_repeats(no_docs).collect() == []
